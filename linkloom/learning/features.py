@@ -1,0 +1,54 @@
+"""Link counts per page, and the logistic model that the scoring jobs share."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linkloom.plans.lineage import observed
+
+# Sums over partitions differ in their last bits from run to run; weights cut to these digits do not.
+_WEIGHT_DIGITS = 5
+
+
+def neighbour_ties(edges: DataFrame) -> DataFrame:
+    """(id, other, links_out, links_in) for each page and neighbour, from (src, dst) links."""
+    return (
+        edges.where("src != dst")
+        .selectExpr("stack(2, src, dst, true, dst, src, false) AS (id, other, outgoing)")
+        .groupBy("id", "other")
+        .agg(F.expr("any(outgoing) AS links_out"), F.expr("any(NOT outgoing) AS links_in"))
+    )
+
+
+def link_counts(vertices: DataFrame, ties: DataFrame) -> DataFrame:
+    """Add `in_degree`, `out_degree` and `mutual`, all in distinct other pages, to `vertices`."""
+    counts = ties.groupBy("id").agg(
+        F.count_if("links_in").alias("in_degree"),
+        F.count_if("links_out").alias("out_degree"),
+        F.expr("count_if(links_in AND links_out) AS mutual"),
+    )
+    return vertices.join(counts, "id", "left").fillna(0, ["in_degree", "out_degree", "mutual"])
+
+
+def fit_probability(examples: DataFrame, features: Sequence[str], label: str, shrinkage: float) -> Column:
+    """Fit a logistic regression on the SQL expressions `features`, and return its probability as a column.
+
+    If the boolean `label` never varies there is nothing to learn, and the smoothed base rate is returned.
+    """
+    vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS array<double>)"))
+    stored, seen = observed(
+        examples.select(vector.alias("features"), F.col(label).cast("double").alias("label")),
+        F.expr("count(*) AS examples"),
+        F.expr("count_if(label = 1) AS positives"),
+    )
+    if seen["positives"] in (0, seen["examples"]):
+        return F.lit((seen["positives"] + 1) / (seen["examples"] + 2))
+    model = LogisticRegression(regParam=shrinkage, maxIter=30, tol=1e-5).fit(stored)
+    terms = zip([model.intercept, *model.coefficients], ["1", *features], strict=True)
+    margin = " + ".join(f"{weight:.{_WEIGHT_DIGITS}f}D * ({feature})" for weight, feature in terms)
+    return F.expr(f"1 / (1 + exp(-({margin})))")
