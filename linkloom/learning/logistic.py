@@ -1,4 +1,4 @@
-"""Link counts per page, and the logistic model that the scoring jobs share."""
+"""The logistic model that the scoring jobs share."""
 
 from __future__ import annotations
 
@@ -15,26 +15,6 @@ from linkloom.plans.lineage import observed
 _WEIGHT_DIGITS = 5
 
 
-def neighbour_ties(edges: DataFrame) -> DataFrame:
-    """(id, other, links_out, links_in) for each page and neighbour, from (src, dst) links."""
-    return (
-        edges.where("src != dst")
-        .selectExpr("stack(2, src, dst, true, dst, src, false) AS (id, other, outgoing)")
-        .groupBy("id", "other")
-        .agg(F.expr("any(outgoing) AS links_out"), F.expr("any(NOT outgoing) AS links_in"))
-    )
-
-
-def link_counts(vertices: DataFrame, ties: DataFrame) -> DataFrame:
-    """Add `in_degree`, `out_degree` and `mutual`, all in distinct other pages, to `vertices`."""
-    counts = ties.groupBy("id").agg(
-        F.count_if("links_in").alias("in_degree"),
-        F.count_if("links_out").alias("out_degree"),
-        F.expr("count_if(links_in AND links_out) AS mutual"),
-    )
-    return vertices.join(counts, "id", "left").fillna(0, ["in_degree", "out_degree", "mutual"])
-
-
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str, shrinkage: float) -> Column:
     """Fit a logistic regression on the SQL expressions `features`, and return its probability as a column.
 

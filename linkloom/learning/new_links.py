@@ -7,9 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.learning.features import fit_probability, link_counts, neighbour_ties
-from linkloom.operators.graph import Graph
-from linkloom.plans.lineage import checkpoint, measure
+from linkloom.learning.logistic import fit_probability
+from linkloom.operators.graph import Graph, link_counts, linked_pairs
+from linkloom.plans.lineage import checkpoint
 from linkloom.plans.ordering import number_rows
 from linkloom.plans.skew import lookup, lookup_ends, repeat_rows, top_per_group
 
@@ -67,7 +67,7 @@ class LinkForecast:
     def _candidates(self, known: str) -> DataFrame:
         """The missing links worth scoring among the edges flagged `known`, with the counts of both ends."""
         edges = self._edges.where(known).select("src", "dst")
-        counts = checkpoint(link_counts(self._graph.vertices.frame.select("id"), neighbour_ties(edges)))
+        counts = checkpoint(link_counts(self._graph.vertices.frame.select("id"), linked_pairs(edges)))
         pages = number_rows(counts, [F.desc("in_degree"), "id"], "place")
         # Enough of the most popular pages remain even if a page is one of them and links to the others.
         seekers = counts.where("out_degree > 0").selectExpr("id AS src", f"out_degree + 1 + {self._count} AS needed")
@@ -77,8 +77,9 @@ class LinkForecast:
             .union(edges.selectExpr("stack(2, src, dst, NULL, 0, true, dst, src, NULL, 1, false)"))
             .groupBy("src", "dst")
             .agg(F.min("place").alias("place"), F.max("returning").alias("returning"), F.max("present").alias("present"))
-            .where("NOT present")
+            .where("NOT present AND src != dst")
         )
         most_popular = top_per_group(missing.where("returning = 0"), ["src"], ["place"], self._count).drop("position")
-        candidates = measure(most_popular.union(missing.where("returning = 1")).select("src", "dst", "returning"))
-        return lookup_ends(candidates.frame, pages.project("id", "in_degree", "out_degree", "mutual"), "id")
+        candidates = checkpoint(most_popular.union(missing.where("returning = 1")).select("src", "dst", "returning"))
+        described = lookup_ends(candidates, pages.project("id", "in_degree", "out_degree", "mutual"), "id")
+        return described.where("src_out_degree > 0")

@@ -7,8 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.learning.features import link_counts, neighbour_ties
-from linkloom.operators.graph import Graph
+from linkloom.operators.graph import Graph, link_counts, linked_pairs
 from linkloom.plans.lineage import checkpoint, measure
 from linkloom.plans.ordering import number_rows
 from linkloom.plans.settings import partitions_for
@@ -23,7 +22,7 @@ def cluster_link_roles(graph: Graph, clusters: int = 6) -> DataFrame:
     Most pages share their counts with many others, so the distinct points are clustered, weighted by
     their pages. That is the same objective on a far smaller table.
     """
-    pages = checkpoint(link_counts(graph.vertices.frame, neighbour_ties(graph.links)))
+    pages = checkpoint(link_counts(graph.vertices.frame, linked_pairs(graph.links)))
     points = number_rows(pages.groupBy(*_COUNTS).count(), _COUNTS, "point")
     if points.rows <= clusters:
         assigned = points.frame.withColumn("cluster", F.col("point").cast("int"))

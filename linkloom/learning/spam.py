@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.learning.features import fit_probability, link_counts, neighbour_ties
-from linkloom.operators.graph import Graph
+from linkloom.learning.logistic import fit_probability
+from linkloom.operators.graph import Graph, link_counts, neighbour_ties
 from linkloom.plans.lineage import checkpoint, measure
 from linkloom.plans.ordering import running_totals
 from linkloom.plans.skew import lookup
@@ -27,8 +27,8 @@ def spam_scores(graph: Graph, labels: DataFrame) -> DataFrame:
     it (Castillo et al., 2007). A page's own label is never among its features.
     """
     known = labels.where("NOT held_out").select("page", "is_spam")
-    ties = checkpoint(neighbour_ties(graph.links))
-    counted = link_counts(graph.vertices.frame.join(known, "page", "left"), ties)
+    pairs = graph.pairs().frame
+    counted = link_counts(graph.vertices.frame.join(known, "page", "left"), pairs)
     pages = measure(counted.selectExpr("id", "is_spam", *(f"{sql} AS {name}" for name, sql in _TRAITS.items())))
 
     around = {}
@@ -37,7 +37,7 @@ def spam_scores(graph: Graph, labels: DataFrame) -> DataFrame:
         around[f"{side}_spam"] = f"count_if({side} AND is_spam) / (count_if({side} AND is_spam IS NOT NULL) + 1)"
         around[f"{side}_clean"] = f"log1p(count_if({side} AND NOT is_spam))"
     neighbourhoods = (
-        lookup(ties, pages.project("id AS other", "is_spam", *_TRAITS), "other")
+        lookup(neighbour_ties(pairs), pages.project("id AS other", "is_spam", *_TRAITS), "other")
         .groupBy("id")
         .agg(*(F.expr(f"{sql} AS {name}") for name, sql in around.items()))
     )

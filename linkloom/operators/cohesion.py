@@ -26,9 +26,7 @@ def page_triangles(graph: Graph) -> DataFrame:
     sqrt(2E) pages above it, a hub hardly any, and each triangle is found once, by intersecting the lists
     of its two lower corners. Pairs of neighbours are never listed.
     """
-    pairs = measure(
-        graph.links.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-    ).frame
+    pairs = graph.pairs().frame.select("src", "dst")
     sizes = measure(pairs.selectExpr("explode(array(src, dst)) AS id").groupBy("id").agg(F.count("*").alias("neighbours")))
     upward = checkpoint(
         lookup_ends(pairs, sizes, "id").selectExpr(

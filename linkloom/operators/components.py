@@ -1,40 +1,62 @@
 """Connectivity: weak components, strong components and the bow tie around the core.
 
 All three rest on one loop that gives each vertex the lowest label among the vertices that reach it.
-Labels are in random order, and a vertex also takes over the label of its label's owner, so a chain of n
-pages settles in about log(n) passes instead of n.
+Labels are in random order and travel along shortcuts as well as edges (Shiloach and Vishkin, 1982), so
+a chain of n pages takes a number of passes that grows with log(n), not with n.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import Graph, degrees
-from linkloom.plans.lineage import Measured, measure, write_through
+from linkloom.operators.graph import Graph, link_counts
+from linkloom.plans.lineage import Measured, measure, observed, write_through
 from linkloom.plans.loops import adjacency_of, store_pass, union_all
 from linkloom.plans.skew import lookup, lookup_ends
 
-# The ways in which labels may travel over an edge, as (from, to) columns.
-Direction = Sequence[tuple[str, str]]
-_FORWARD: Direction = [("src", "dst")]
-_BACKWARD: Direction = [("dst", "src")]
-_EITHER_WAY: Direction = [*_FORWARD, *_BACKWARD]
+# When a label may cross a linked pair from src to dst, and when from dst to src.
+Direction = tuple[str, str]
+_FORWARD: Direction = ("ahead", "back")
+_BACKWARD: Direction = ("back", "ahead")
+_EITHER_WAY: Direction = ("true", "true")
 
 _LOWEST_LABEL = -(1 << 63)
 _MOST_ORDERS = 12
-_PASSES_BEFORE_SHORTCUTS = 3
+_PASSES_BEFORE_SHORTCUTS = 2
+
+
+@dataclass(frozen=True)
+class _Subgraph:
+    """Linked pairs, the vertices that they may touch, and the pivot, whose label is the lowest of all."""
+
+    pairs: Measured
+    vertices: Measured
+    pivot: int
+
+    @classmethod
+    def whole(cls, graph: Graph) -> _Subgraph:
+        """The pivot is a vertex that most likely lies in the giant component, which it then covers at once."""
+        pairs = graph.pairs()
+        linked = link_counts(graph.vertices.frame.select("id"), pairs.frame).where("in_degree + out_degree > 0")
+        best = F.expr("max(struct(double(in_degree) * out_degree, in_degree + out_degree, id)).id AS pivot")
+        stored, seen = observed(linked, F.expr("count(*) AS rows"), best)
+        return cls(pairs, Measured.of_numbers(stored.select("id"), seen["rows"]), seen["pivot"] or 0)
+
+    def own_label(self, order: str = "0") -> Column:
+        """The label of `id` in one of several random orders. Hashing one long is one-to-one, so none repeats."""
+        hashes = F.expr(f"xxhash64(id * {_MOST_ORDERS} + {order}) ^ xxhash64({self.pivot * _MOST_ORDERS}L)")
+        return hashes.bitwiseXOR(_LOWEST_LABEL)
 
 
 def weak_components(graph: Graph) -> DataFrame:
     """(page, component, component_size): pages connected in any direction, named after the first."""
-    edges = graph.simple()
-    pivot = _best_connected(graph, edges)
-    labels = _lowest_labels(edges, [_EITHER_WAY], pivot)
-    return graph.named_groups(_alone_by_default(graph, labels, pivot), "component")
+    whole = _Subgraph.whole(graph)
+    return graph.named_groups(_alone_by_default(graph, whole, _lowest_labels(whole, [_EITHER_WAY])), "component")
 
 
 def strong_components(graph: Graph) -> DataFrame:
@@ -42,38 +64,35 @@ def strong_components(graph: Graph) -> DataFrame:
 
     A trap has a link inside it and none that leaves, so it keeps all the rank that flows in.
     """
-    edges = graph.simple()
-    members = measure(graph.named_groups(_strong_labels(graph, edges, _best_connected(graph, edges)), "component"))
-    component_of = measure(members.frame.join(graph.vertices.frame, "page").select("id", "component"))
-    traps = (
-        lookup_ends(graph.weighted().frame, component_of, "id")
-        .groupBy(F.col("src_component").alias("component"))
-        .agg(F.expr("every(src_component = dst_component) AS is_trap"))
-        .where("is_trap")
+    labels = measure(_strong_labels(graph, _Subgraph.whole(graph)))
+    closed = (
+        lookup_ends(graph.weighted().frame, labels, "id")
+        .groupBy(F.col("src_label").alias("label"))
+        .agg(F.expr("every(src_label = dst_label) AS is_trap"))
     )
-    flagged = lookup(members.frame, measure(traps), "component", "left").fillna({"is_trap": False})
-    return flagged.select("page", "component", "component_size", "is_trap")
+    flagged = lookup(labels.frame, measure(closed.where("is_trap")), "label", "left").fillna({"is_trap": False})
+    return graph.named_groups(flagged, "component").select("page", "component", "component_size", "is_trap")
 
 
 def bow_tie_regions(graph: Graph) -> DataFrame:
     """(page, region) around the largest strong component: core, in, out, attached or detached."""
-    edges = graph.simple()
-    pivot = _best_connected(graph, edges)
-    regions = _regions_around(graph, edges, pivot)
+    whole = _Subgraph.whole(graph)
+    regions = _regions_around_pivot(graph, whole)
     sizes = dict(regions.groupBy("region").count().collect())
     # Every other strong component lies within one region, so a core larger than each is the largest.
-    if sizes.pop("core", 0) <= max(sizes.values(), default=-1):
-        components = _strong_labels(graph, edges, pivot).groupBy("label").agg(F.count("*").alias("size"), F.min("id").alias("id"))
-        regions = _regions_around(graph, edges, components.orderBy(F.desc("size"), "id").first().id)
-    return regions
+    if sizes.pop("core", 0) > max(sizes.values(), default=-1):
+        return regions
+    components = _strong_labels(graph, whole).groupBy("label").agg(F.count("*").alias("size"), F.min("id").alias("id"))
+    largest = components.orderBy(F.desc("size"), "id").first()
+    return _regions_around_pivot(graph, _Subgraph(whole.pairs, whole.vertices, largest.id))
 
 
-def _regions_around(graph: Graph, edges: Measured, pivot: int) -> DataFrame:
-    reached = _lowest_labels(edges, [_FORWARD, _BACKWARD, _EITHER_WAY], pivot).where(F.col("label") == _LOWEST_LABEL)
+def _regions_around_pivot(graph: Graph, whole: _Subgraph) -> DataFrame:
+    reached = _lowest_labels(whole, [_FORWARD, _BACKWARD, _EITHER_WAY]).where(F.col("label") == _LOWEST_LABEL)
     flags = reached.groupBy("id").agg(F.expr("any(layer = 0) AS from_pivot"), F.expr("any(layer = 1) AS to_pivot"))
     return graph.vertices.frame.join(flags, "id", "left").selectExpr(
         "page",
-        f"""CASE WHEN id = {pivot} OR (from_pivot AND to_pivot) THEN 'core'
+        f"""CASE WHEN id = {whole.pivot} OR (from_pivot AND to_pivot) THEN 'core'
                  WHEN to_pivot THEN 'in'
                  WHEN from_pivot THEN 'out'
                  WHEN from_pivot IS NOT NULL THEN 'attached'
@@ -81,81 +100,84 @@ def _regions_around(graph: Graph, edges: Measured, pivot: int) -> DataFrame:
     )
 
 
-def _strong_labels(graph: Graph, edges: Measured, pivot: int) -> DataFrame:
+def _strong_labels(graph: Graph, whole: _Subgraph) -> DataFrame:
     """(id, label) for every vertex, equal exactly within a strong component.
 
     Members of a component have the same lowest ancestor and the same lowest descendant. Where the two
-    are one vertex, the component is found. An edge whose ends differ in either lies in no component and
-    is dropped. As edges get fewer, the freed capacity tries several label orders at once.
+    are one vertex, the component is found. A pair whose ends differ in either lies in no component and
+    is dropped. As pairs get fewer, the freed capacity tries several label orders at once.
     """
-    all_edges = edges.rows
-    found = [graph.vertices.frame.selectExpr("id", "id AS label").where("false")]
-    while edges.rows:
-        orders = min(_MOST_ORDERS, all_edges // edges.rows)
-        signatures = (
-            _lowest_labels(edges, [_FORWARD, _BACKWARD], pivot, orders)
+    found = [graph.vertices.frame.selectExpr("id", "id AS label").limit(0)]
+    rest = whole
+    while rest.pairs.rows:
+        orders = min(_MOST_ORDERS, whole.pairs.rows // rest.pairs.rows)
+        agreeing = "filter(labels, (label, layer) -> layer % 2 = 0 AND label = get(labels, layer + 1))"
+        judged = measure(
+            _lowest_labels(rest, [_FORWARD, _BACKWARD], orders)
             .groupBy("id")
             .agg(F.expr("sort_array(collect_list(struct(layer, label))).label AS labels"))
-        )
-        agreeing = "filter(labels, (label, layer) -> layer % 2 = 0 AND label = get(labels, layer + 1))"
-        judged = write_through(signatures.selectExpr("id", "labels", f"get({agreeing}, 0) AS label"))
+            .selectExpr("id", "labels", f"get({agreeing}, 0) AS label")
+        ).frame
         found.append(judged.where("label IS NOT NULL").select("id", "label"))
         undecided = measure(judged.where("label IS NULL").select("id", "labels"))
-        kept = lookup_ends(edges.frame, undecided, "id").where("src_labels = dst_labels")
-        edges = measure(kept.select("src", "dst"))
-    return _alone_by_default(graph, union_all(found), pivot)
+        kept = lookup_ends(rest.pairs.frame, undecided, "id").where("src_labels = dst_labels")
+        pairs = measure(kept.select(rest.pairs.frame.columns), cut=write_through)
+        rest = _Subgraph(pairs, measure(pairs.frame.selectExpr("explode(array(src, dst)) AS id").distinct()), rest.pivot)
+    return _alone_by_default(graph, whole, union_all(found))
 
 
-def _best_connected(graph: Graph, edges: Measured) -> int:
-    """A vertex that most likely lies in the giant component. Its label is lowest, so it spreads at once."""
-    order = (F.expr("double(in_degree) * out_degree").desc(), F.expr("in_degree + out_degree").desc(), "id")
-    best = degrees(graph.vertices.frame.select("id"), edges.frame).orderBy(*order).first()
-    return best.id if best else 0
-
-
-def _own_label(pivot: int, vertex: str = "id", order: str = "0") -> Column:
-    """A vertex's label in one of several random orders. Hashing one long is one-to-one, so none repeats."""
-    hashes = F.expr(f"xxhash64({vertex} * {_MOST_ORDERS} + {order}) ^ xxhash64({pivot * _MOST_ORDERS}L)")
-    return hashes.bitwiseXOR(_LOWEST_LABEL)
-
-
-def _alone_by_default(graph: Graph, labels: DataFrame, pivot: int) -> DataFrame:
+def _alone_by_default(graph: Graph, whole: _Subgraph, labels: DataFrame) -> DataFrame:
     every_vertex = graph.vertices.frame.join(labels, "id", "left")
-    return every_vertex.select("id", F.coalesce("label", _own_label(pivot)).alias("label"))
+    return every_vertex.select("id", F.coalesce("label", whole.own_label()).alias("label"))
 
 
-def _lowest_labels(edges: Measured, directions: Sequence[Direction], pivot: int, orders: int = 1) -> DataFrame:
-    """(id, layer, label): the lowest label that reaches each vertex with an edge.
+def _lowest_labels(subgraph: _Subgraph, directions: Sequence[Direction], orders: int = 1) -> DataFrame:
+    """(id, layer, label): the lowest label that reaches each vertex.
 
-    There is one layer per order and direction. Layers are disjoint copies of the graph in one loop.
+    There is one layer per order and direction, each a separate copy of the graph within one loop. A node
+    knows its label's `owner` and whether the way there is `two_way`. That allows two shortcuts: it takes
+    over the owner's label, and it reports a better label to a `former` owner that it is known to reach.
     """
     layers = list(directions) * orders
     count = len(layers)
-    arcs = [f"{a} * {count} + {layer}, {b} * {count} + {layer}" for layer, way in enumerate(layers) for a, b in way]
-    layered = edges.frame.selectExpr(f"stack({len(arcs)}, {', '.join(arcs)}) AS (src, dst)")
-    vertices = measure(edges.frame.selectExpr("explode(array(src, dst)) AS vertex").distinct())
-    own = _own_label(pivot, "vertex", f"layer DIV {len(directions)}")
+    cells = ", ".join(
+        f"{start} * {count} + {layer}, {end} * {count} + {layer}, {allowed}, {there} AND {back}"
+        for layer, (there, back) in enumerate(layers)
+        for start, end, allowed in (("src", "dst", there), ("dst", "src", back))
+    )
+    arcs = subgraph.pairs.frame.selectExpr(f"stack({2 * count}, {cells}) AS (src, dst, allowed, both_ways)")
+    edges = Measured.of_numbers(arcs.where("allowed").drop("allowed"), subgraph.pairs.rows * 2 * count)
+    node_count = subgraph.vertices.rows * count
     state = (
-        vertices.frame.selectExpr("vertex", f"explode(sequence(0, {count - 1})) AS layer")
-        .withColumn("own", own)
-        .selectExpr(f"vertex * {count} + layer AS id", "layer", "own", "own AS label", "true AS changed")
+        subgraph.vertices.frame.selectExpr("id", f"explode(sequence(0, {count - 1})) AS layer")
+        .select(F.expr(f"id * {count} + layer AS id"), subgraph.own_label(f"layer DIV {len(directions)}").alias("label"))
+        .selectExpr("*", "id AS owner", "true AS two_way", "true AS changed", "bigint(NULL) AS former")
     )
-    lowest, changes = F.expr("min(label) AS offered"), F.expr("count_if(changed) AS changed")
-    changed_count = vertices.rows * count
+    best_offer = [F.expr(f"min_by({name}, label) AS new_{name}") for name in ("label", "owner", "two_way")]
+    changes = F.expr("count_if(changed) AS changes")
 
-    with adjacency_of(Measured.of_numbers(layered, edges.rows * len(arcs)), changed_count) as adjacency:
+    with adjacency_of(edges, node_count) as adjacency:
         for number in itertools.count(1):
             changed = state.where("changed")
-            offers = adjacency.send(changed.select("id", "label")).selectExpr("dst AS id", "label")
+            offers = adjacency.send(changed).selectExpr("dst AS id", "label", "owner", "two_way AND both_ways AS two_way")
             if number > _PASSES_BEFORE_SHORTCUTS:
-                owners = Measured.of_numbers(changed.selectExpr("layer", "own AS label", "label AS lower"), changed_count)
-                followers = state.where(F.col("label") != _LOWEST_LABEL)
-                offers = offers.union(lookup(followers, owners, ["layer", "label"]).select("id", "lower"))
-            lowered = state.join(offers.groupBy("id").agg(lowest).hint("shuffle_hash"), "id", "left").selectExpr(
-                "id", "layer", "own", "least(label, offered) AS label", "coalesce(offered < label, false) AS changed"
+                offers = offers.union(_shortcuts(state, node_count))
+            lowered = state.join(offers.groupBy("id").agg(*best_offer).hint("shuffle_hash"), "id", "left").selectExpr(
+                "id",
+                *(f"if(new_label < label, new_{name}, {name}) AS {name}" for name in ("label", "owner", "two_way")),
+                "coalesce(new_label < label, false) AS changed",
+                "if(new_label < label AND two_way, owner, NULL) AS former",
             )
             state, seen = store_pass(lowered, number, changes)
-            changed_count = seen["changed"]
-            if not changed_count:
+            if not seen["changes"]:
                 break
-    return write_through(state.selectExpr(f"id DIV {count} AS id", "layer", "label"))
+    return write_through(state.selectExpr(f"id DIV {count} AS id", f"id % {count} AS layer", "label"))
+
+
+def _shortcuts(state: DataFrame, node_count: int) -> DataFrame:
+    """(id, label, owner, two_way) offers that do not follow an edge."""
+    owners = state.selectExpr("id AS owner", "label AS its_label", "owner AS its_owner", "two_way AS its_two_way")
+    followers = state.where(F.col("label") != _LOWEST_LABEL)
+    from_owners = lookup(followers, Measured.of_numbers(owners, node_count), "owner").where("its_label < label")
+    to_former_owners = state.where("former != id").select("former", "label", "owner", "two_way")
+    return from_owners.selectExpr("id", "its_label", "its_owner", "two_way AND its_two_way").union(to_former_owners)

@@ -140,7 +140,7 @@ def build_funnel(records: DataFrame) -> DataFrame:
         (titled, {"titled": "1"}),
         (roles, {"pages": "1"}),
         (titled, {"mentions": "mentions", "targets": "found", "links": "size(targets)"}),
-        (pairs, {"edges": "count", "distinct_edges": "1", "self_links": "src = dst"}),
+        (pairs, {"edges": "count", "distinct_edges": "1", "self_links": "if(src = dst, count, 0)"}),
         (roles, {"dangling": "dangling", "orphans": "orphan", "isolated": "dangling AND orphan"}),
     ]
     subtotals = (

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.plans.lineage import Measured, measure
+from linkloom.plans.lineage import Measured, checkpoint, measure
 from linkloom.plans.ordering import number_rows
 from linkloom.plans.skew import lookup, lookup_ends
 
@@ -72,6 +72,10 @@ class Graph:
         """One (src, dst) edge per linked pair of different pages."""
         return measure(self.links.select("src", "dst").where("src != dst").distinct())
 
+    def pairs(self) -> Measured:
+        """One row per two linked pages, as `linked_pairs` gives them."""
+        return measure(linked_pairs(self.links))
+
     def undirected(self) -> Measured:
         """The simple edges in both directions."""
         both_ways = "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
@@ -82,16 +86,28 @@ class Graph:
         return self.vertices.frame.join(values, "id", "left").drop("id")
 
     def named_groups(self, labels: DataFrame, name: str) -> DataFrame:
-        """From an (id, label) row per page, give (page, <name>, <name>_size): its group's first page and size."""
-        members = measure(self.named(labels.select("id", "label"))).frame
+        """In one (id, label, ...) row per page, put its group's first page and size as <name> and <name>_size."""
+        members = checkpoint(self.named(labels))
         groups = members.groupBy("label").agg(F.min("page").alias(name), F.count("*").alias(f"{name}_size"))
         return lookup(members, measure(groups), "label").drop("label")
 
 
-def degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add `in_degree` and `out_degree`, in rows of `edges`, to `vertices`."""
-    ends = edges.selectExpr("stack(2, src, true, dst, false) AS (id, outgoing)")
-    counts = ends.groupBy("id").agg(
-        F.expr("count_if(NOT outgoing) AS in_degree"), F.expr("count_if(outgoing) AS out_degree")
+def linked_pairs(links: DataFrame) -> DataFrame:
+    """(src, dst, ahead, back) with src below dst; the flags say in which directions links run."""
+    return (
+        links.where("src != dst")
+        .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        .agg(F.expr("any(src < dst) AS ahead"), F.expr("any(src > dst) AS back"))
     )
-    return vertices.join(counts, "id", "left").fillna(0, ["in_degree", "out_degree"])
+
+
+def neighbour_ties(pairs: DataFrame) -> DataFrame:
+    """(id, other, links_out, links_in): each of the `linked_pairs` as seen from either end."""
+    return pairs.selectExpr("stack(2, src, dst, ahead, back, dst, src, back, ahead) AS (id, other, links_out, links_in)")
+
+
+def link_counts(vertices: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add `in_degree`, `out_degree` and `mutual`, all in distinct other pages, to `vertices`."""
+    counts = {"in_degree": "links_in", "out_degree": "links_out", "mutual": "links_in AND links_out"}
+    counted = neighbour_ties(pairs).groupBy("id").agg(*(F.expr(f"count_if({when}) AS {name}") for name, when in counts.items()))
+    return vertices.join(counted, "id", "left").fillna(0, list(counts))

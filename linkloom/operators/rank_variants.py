@@ -84,22 +84,32 @@ def rank_from_scores(graph: Graph, scores: DataFrame, iterations: int = ITERATIO
 
 
 def rank_within(graph: Graph, scores: DataFrame, relative_error: float, damping: float = DAMPING) -> DataFrame:
-    """(page, rank) with every page within `relative_error` of its settled rank, starting from `scores`.
+    """(page, rank) with every page provably within `relative_error` of its settled rank, from `scores`.
 
-    The settled ranks are what the links make of every page's base rank, and the remaining error is what
-    they make of the last change. So once no page changed by more than that fraction of its base rank,
-    no page is off by more than that fraction of its settled rank.
+    The error left is what the links will still make of the last change. To bound it, a second lane, the
+    echo, tracks what the links make of a known input about the size of the ranks. If the change is
+    nowhere more than c times that input, the error is nowhere more than c times the echo.
     """
     if relative_error <= 0:
         raise ValueError("the relative error must be positive")
+    echo_input = "(base_echo - (echo - previous_echo))"
+    factor = f"max(if({echo_input} > 0, abs(rank - previous_rank) / {echo_input}, double('inf')))"
+    error = F.expr(f"coalesce({factor} * max(previous_echo / rank), 0) AS error")
+
     vertices = checkpoint(graph.vertices.frame.join(scores, "page", "left"))
     with adjacency_of(graph.weighted(), graph.page_count) as adjacency:
-        loop = RankLoop(adjacency, vertices, {"rank": _warm_lane(graph, damping)})
+        lane = _warm_lane(graph, damping)
+        rough = RankLoop(adjacency, vertices, {"rank": lane})
+        rank = F.col("rank")
+        lanes = {"rank": replace(lane, start=rank), "echo": Lane(rank / jump_chance(damping), rank, damping)}
+        loop = RankLoop(adjacency, repeat(rough.start, rough.update, ITERATIONS), lanes)
 
         def four_updates(state: DataFrame) -> DataFrame:
             return loop.update_keeping_previous(repeat(state, loop.update, 3))
 
-        state = settle(loop.start, four_updates, f"abs(rank - previous_rank) > {relative_error!r}D * base_rank")
+        # The bound is relative to the present rank, which may itself be too high by that much.
+        allowed = relative_error / (1 + relative_error)
+        state = next(state for state, seen in passes(loop.start, four_updates, error) if seen["error"] <= allowed)
     return graph.named(state.select("id", "rank"))
 
 

@@ -69,7 +69,8 @@ class Adjacency:
 def adjacency_of(edges: Measured, vertex_count: int, state_width: int = 1) -> Iterator[Adjacency]:
     """Lay out distinct (src, dst, ...) `edges` for a loop, under `fixed_partitions`.
 
-    `state_width` is the size of a vertex's state, counted in narrow rows.
+    The layout is cached, and a lost part of it is rebuilt from the stored edges. `state_width` is the
+    size of a vertex's state, counted in narrow rows.
     """
     spark = edges.frame.sparkSession
     by_source = edges.frame.withColumnRenamed("src", "id")
@@ -80,7 +81,7 @@ def adjacency_of(edges: Measured, vertex_count: int, state_width: int = 1) -> It
             placed = by_source.repartition("id")
         else:
             placed = hubs.scatter(by_source, ["id"], F.xxhash64("dst")).repartition("id", SLICE)
-        cached = checkpoint(placed).persist()
+        cached = placed.persist()
         try:
             yield Adjacency(cached, hubs)
         finally:

@@ -29,6 +29,7 @@ class HotKeys:
     """
 
     table: DataFrame
+    key_types: tuple[str, ...]
 
     @classmethod
     def find(cls, frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -37,16 +38,15 @@ class HotKeys:
         limit = slice_rows(spark)
         per_slice = min(limit, _SAMPLED_ROWS_PER_SLICE)
         hot = measure(
-            frame.select(F.xxhash64(*keys).alias("_key"))
-            .sample(per_slice / limit, seed=0)
-            .groupBy("_key")
+            frame.sample(per_slice / limit, seed=0)
+            .groupBy(F.xxhash64(*keys).alias("_key"))
             .count()
             .where(f"count > {per_slice}")
             .orderBy(F.desc("count"))
             .limit(_MOST_HOT_KEYS)
             .selectExpr("_key", f"least(ceil(count / {per_slice}), {4 * shuffle_partitions(spark)}) AS _slices")
         )
-        return cls(hot.frame) if hot.rows else None
+        return cls(hot.frame, tuple(dict(frame.dtypes)[key] for key in keys)) if hot.rows else None
 
     def scatter(self, frame: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
         """Put each row into the one slice of its key that `salt` picks."""
@@ -57,8 +57,10 @@ class HotKeys:
         return self._sliced(frame, keys, F.expr("explode(sequence(0L, _slices - 1))"))
 
     def _sliced(self, frame: DataFrame, keys: Sequence[str], slice_number: Column) -> DataFrame:
+        # Equal keys of different types, such as int and bigint, would hash differently.
+        typed_keys = (F.col(key).try_cast(kind) for key, kind in zip(keys, self.key_types, strict=True))
         return (
-            frame.join(F.broadcast(self.table), F.xxhash64(*keys) == F.col("_key"), "left")
+            frame.join(F.broadcast(self.table), F.xxhash64(*typed_keys) == F.col("_key"), "left")
             .fillna({"_slices": 1})
             .withColumn(SLICE, slice_number)
             .drop("_key", "_slices")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.jobs.maintained_tables import ScoreTable
 from linkloom.operators import rank_variants, ranking
@@ -18,6 +19,18 @@ def rank_pages(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.rank_pages(wiki_graph(spark, folder))
 
 
+def rank_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages with at least 5/N after eight updates, best first."""
+    graph = wiki_graph(spark, folder)
+    return ranking.top_pages(ranking.rank_pages(graph), graph.page_count).orderBy(F.desc("rank"), "page")
+
+
+def rank_step(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's stored score beside its rank one update later, which shows how stale the scores are."""
+    scores = read_table(spark, folder, "prior_ranks")
+    return rank_variants.rank_from_scores(wiki_graph(spark, folder), scores, iterations=1)
+
+
 def rank_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages stay in, enter or leave the report between iterations 1 and 8."""
     return rank_variants.compare_reports(wiki_graph(spark, folder))

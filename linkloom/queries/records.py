@@ -35,6 +35,11 @@ def extract_link_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return extraction.link_mentions(_records(spark, folder))
 
 
+def distinct_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's links, every target once, before links to missing pages are dropped."""
+    return extraction.links_of(extraction.record_targets(_records(spark, folder)), "record_id")
+
+
 def build_link_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Store the vertex and edge tables, and list them: pages with their records, edges with their copies."""
     output = scratch_path(spark, "link-graph")

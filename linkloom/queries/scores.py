@@ -23,6 +23,11 @@ def sort_by_rank(spark: SparkSession, folder: str) -> DataFrame:
     return rank_statistics.standings(_scores(spark, folder))
 
 
+def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """The rank that each page would send to each of its targets, to trace where a score comes from."""
+    return rank_statistics.contributions(*pages_and_links(spark, folder), _scores(spark, folder))
+
+
 def top_rank_contributors(spark: SparkSession, folder: str) -> DataFrame:
     """For each page, the three pages that would send it the most rank."""
     return rank_statistics.top_contributors(*pages_and_links(spark, folder), _scores(spark, folder))

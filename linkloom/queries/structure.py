@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.jobs.graph_tables import store_clean_edges, store_encoded_graph
-from linkloom.operators import cocitation, cohesion, communities, components, distances, link_statistics, repairs
+from linkloom.operators import (
+    cocitation,
+    cohesion,
+    communities,
+    components,
+    distances,
+    link_lists,
+    link_statistics,
+    repairs,
+)
+from linkloom.operators.graph import between_pages
 from linkloom.plans.lineage import measure, scratch_path
 from linkloom.plans.ordering import join_sorted
 from linkloom.queries.inputs import pages_and_links, wiki_graph
@@ -30,6 +40,18 @@ def encode_graph_ids(spark: SparkSession, folder: str) -> DataFrame:
     return pages.selectExpr("page", "vertex_id", "coalesce(text, '') AS target_ids")
 
 
+def inlink_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """For every page, the sorted list of the pages that link to it."""
+    pages, links = pages_and_links(spark, folder)
+    return link_lists.inlink_lists(pages.frame, between_pages(links, pages))
+
+
+def outlink_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """For every page, the sorted list of the existing pages that it links to."""
+    pages, links = pages_and_links(spark, folder)
+    return link_lists.outlink_lists(pages.frame, between_pages(links, pages))
+
+
 def page_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's in-links, out-links and red links, and whether it is orphaned, dangling or isolated."""
     return link_statistics.page_degrees(*pages_and_links(spark, folder))

@@ -40,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at `path`, or of all files below it."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def mark(spark: SparkSession, folder: str, marker: str) -> None:
     """Put an empty file named `marker` into `folder` unless it is there already."""
     system, location = _locate(spark, f"{folder}/{marker}")

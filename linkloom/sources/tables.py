@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.sources.folders import total_bytes
+
 _LINES = "line_id bigint, line_text string"
 
 SCHEMAS = {
@@ -23,10 +25,21 @@ SCHEMAS = {
     "topic_portals": "topic string, page string",
 }
 
+# Markup costs far more to parse than to read. When such a table is too small for its scan to use every
+# core, its rows are dealt out by this column first.
+_SPREAD_BY = {"dump_records": "record_id", "page_edits": "edit_id"}
+_BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
+_LEAST_BYTES_TO_SPREAD = 512 * 1024
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if name in _SPREAD_BY and _LEAST_BYTES_TO_SPREAD < total_bytes(spark, path) < cores * _BYTES_PER_SCAN_TASK:
+        return table.repartition(cores, _SPREAD_BY[name])
+    return table
 
 
 def read_parquet(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
