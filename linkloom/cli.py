@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +19,18 @@ from linkloom.sources.tables import read_table
 from linkloom.streaming.edits import CurrentOutlinkStream, EditBurstStream, LinkChangeStream, TrendingTargetStream
 from linkloom.streaming.links import InlinkCountStream, LinkGraphStream, RankRefreshStream
 
-QUERIES = {
-    name: function
-    for module in (records, ranks, scores, structure, estimates, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that `modules` define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = public_functions(records, ranks, scores, structure, estimates, models)
 
 # Each streaming job, and the fixed tables that it reads besides its stream.
 STREAMS = {

@@ -32,7 +32,8 @@ def count_pages(spark: SparkSession, outlinks: str, output: str) -> Row:
 def explode_adjacency(spark: SparkSession, outlinks: str, output: str) -> None:
     """Convert out-link lists into a Parquet edge table (src, dst, copies, share)."""
     with publishing(spark, output) as draft:
-        link_lists.edge_shares(link_lists.current_link_lists(text_files.read_lines(spark, outlinks))).write.parquet(draft)
+        lists = link_lists.current_link_lists(text_files.read_lines(spark, outlinks))
+        link_lists.edge_shares(lists).write.parquet(draft)
 
 
 def set_malformed_aside(text: DataFrame, page_of: PageOfLine, output: str) -> None:

@@ -27,16 +27,17 @@ class TargetTable:
         """Start the table from a dump."""
         if self.pages.next_version():
             raise FileExistsError(f"the table at {self.pages.path} has been started already")
-        self.pages.replace(0, page_targets(records).selectExpr("*", "NULL AS edit_id", "NULL AS edited_at", "false AS deleted"))
+        unedited = ("NULL AS edit_id", "NULL AS edited_at", "false AS deleted")
+        self.pages.replace(0, page_targets(records).selectExpr("*", *unedited))
 
     def apply(self, edits: DataFrame, version: int | None = None) -> None:
         """Merge a batch of edits. Only those newer than their page's row are written, so repeats do nothing."""
         version = self.pages.next_version() if version is None else version
         latest = measure(last_edits(titled_edits(edits)))
         stored = self.pages.read(before=version, matching=latest.project("page"))
-        newer = latest.frame.join(stored.selectExpr("page", "struct(edited_at, edit_id) AS stored"), "page", "left").where(
-            "stored.edit_id IS NULL OR struct(edited_at, edit_id) > stored"
-        )
+        stamps = stored.selectExpr("page", "struct(edited_at, edit_id) AS stored")
+        is_newer = "stored.edit_id IS NULL OR struct(edited_at, edit_id) > stored"
+        newer = latest.frame.join(stamps, "page", "left").where(is_newer)
         self.quarantine.write(self.quarantine.next_version(), untitled_edits(edits))
         self.pages.write(version, newer)
 

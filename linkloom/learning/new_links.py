@@ -59,7 +59,8 @@ class LinkForecast:
         suggested = self._best("score").selectExpr("src", "dst", "true AS by_model")
         both = suggested.union(self._best("dst_in_degree").selectExpr("src", "dst", "false"))
         came_true = both.join(self._edges.where("NOT old"), ["src", "dst"], "left_semi")
-        return came_true.selectExpr("count_if(by_model) AS model", "count_if(NOT by_model) AS baseline").first().asDict()
+        counts = came_true.selectExpr("count_if(by_model) AS model", "count_if(NOT by_model) AS baseline")
+        return counts.first().asDict()
 
     def _best(self, by: str) -> DataFrame:
         return top_per_group(self._scored, ["src"], [F.desc(by), F.desc("dst_in_degree"), "dst"], self._count)
@@ -76,7 +77,11 @@ class LinkForecast:
             popular.selectExpr("src", "dst", "place", "0 AS returning", "false AS present")
             .union(edges.selectExpr("stack(2, src, dst, NULL, 0, true, dst, src, NULL, 1, false)"))
             .groupBy("src", "dst")
-            .agg(F.min("place").alias("place"), F.max("returning").alias("returning"), F.max("present").alias("present"))
+            .agg(
+                F.min("place").alias("place"),
+                F.max("returning").alias("returning"),
+                F.bool_or("present").alias("present"),
+            )
             .where("NOT present AND src != dst")
         )
         most_popular = top_per_group(missing.where("returning = 0"), ["src"], ["place"], self._count).drop("position")

@@ -7,15 +7,15 @@ the edges and rarely opens a hub (Borassi and Natale, 2016).
 
 from __future__ import annotations
 
-import itertools
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.chance import uniform_sql
 from linkloom.operators.graph import Graph
-from linkloom.plans.lineage import Measured, measure
-from linkloom.plans.loops import Adjacency, adjacency_of, store_pass
+from linkloom.plans.lineage import Measured, checkpoint, measure
+from linkloom.plans.loops import Adjacency, adjacency_of, settle
 from linkloom.plans.skew import lookup
 
 
@@ -33,23 +33,11 @@ def approximate_betweenness(graph: Graph, pair_count: int = 2048) -> DataFrame:
     arcs = edges.frame.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
     fanouts = measure(arcs.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("fanout")))
     priced = measure(lookup(arcs, fanouts.project("id AS dst", "fanout"), "dst", "left").fillna(0))
-    ends = (
-        edges.frame.sparkSession.range(pair_count)
-        .selectExpr("id AS pair", f"pmod(xxhash64(id, 0), {pages}) AS start", f"pmod(xxhash64(id, 1), {pages - 1}) AS gap")
-        .selectExpr("pair", f"explode(array(2 * start, 2 * ((start + 1 + gap) % {pages}) + 1)) AS id")
-    )
-    start = measure(
-        lookup(ends, fanouts, "id", "left").selectExpr(
-            "pair", "id", "coalesce(fanout, 0) AS fanout", "1D AS paths", "array(id DIV 2) AS trail", "'open' AS role"
-        )
-    )
+    ends = lookup(_random_ends(arcs.sparkSession, pages, pair_count), fanouts, "id", "left").fillna(0)
+    state = checkpoint(ends.selectExpr("*", "1D AS paths", "array(id DIV 2) AS trail", "'open' AS role"))
 
     with adjacency_of(priced, 2 * pages) as adjacency:
-        state = start.frame
-        for number in itertools.count(1):
-            state, seen = store_pass(_search_on(adjacency, state, pair_count), number, F.expr("count_if(role != 'path') AS live"))
-            if not seen["live"]:
-                break
+        state = settle(state, partial(_search_on, adjacency, pair_count), "role != 'path'")
 
     passed = state.selectExpr("explode(slice(trail, 2, size(trail) - 2)) AS id").groupBy("id").count()
     # A page's share is taken over the pairs that it is no end of.
@@ -57,7 +45,14 @@ def approximate_betweenness(graph: Graph, pair_count: int = 2048) -> DataFrame:
     return graph.named(passed.select("id", share.alias("betweenness"))).fillna(0.0)
 
 
-def _search_on(adjacency: Adjacency, state: DataFrame, pair_count: int) -> DataFrame:
+def _random_ends(spark: SparkSession, pages: int, pair_count: int) -> DataFrame:
+    """(pair, id): the start node and the end node of each pair of two different pages."""
+    start, gap = f"pmod(xxhash64(pair, 0), {pages})", f"1 + pmod(xxhash64(pair, 1), {pages - 1})"
+    end = f"({start} + {gap}) % {pages}"
+    return spark.range(pair_count).toDF("pair").selectExpr("pair", f"explode(array(2 * {start}, {end} * 2 + 1)) AS id")
+
+
+def _search_on(adjacency: Adjacency, pair_count: int, state: DataFrame) -> DataFrame:
     """Advance every pair's search by one level on one side.
 
     A row is a node that a pair has reached, with the number of shortest `paths` to it and one of them,
@@ -69,7 +64,8 @@ def _search_on(adjacency: Adjacency, state: DataFrame, pair_count: int) -> DataF
         F.expr("sum(if(role = 'open' AND id % 2 = 1, fanout, 0)) AS back"),
         F.expr(f"min_by(id, if(role IN ('met', 'path'), {_lot('pair', 'id')}, NULL)) AS winner"),
     )
-    plans = plans.where("winner IS NOT NULL OR least(ahead, back) > 0").selectExpr("pair", "winner", "int(back < ahead) AS side")
+    # A pair with a side that has run dry before any meeting has no path, and drops out here.
+    plans = plans.where("winner IS NOT NULL OR least(ahead, back) > 0").withColumn("side", F.expr("int(back < ahead)"))
     planned = state.join(Measured.of_numbers(plans, pair_count).for_join(), "pair")
     found = planned.where("id = winner").selectExpr("pair", "id", "fanout", "paths", "trail", "'path' AS role")
     searching = planned.where("winner IS NULL").withColumn("moves", F.expr("role = 'open' AND id % 2 = side"))

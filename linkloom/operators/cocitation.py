@@ -49,7 +49,8 @@ def cocited_pages(graph: Graph, count: int = 5, list_links: int = 256) -> DataFr
         .selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared")
     )
     pairs = through_ordinary.union(_through_lists_alone(signatures, count))
-    best = top_per_group(pairs.groupBy("a", "b").agg(F.max("shared").alias("shared")), ["a"], [F.desc("shared"), "b"], count)
+    pairs = pairs.groupBy("a", "b").agg(F.max("shared").alias("shared"))
+    best = top_per_group(pairs, ["a"], [F.desc("shared"), "b"], count)
     return lookup_ends(checkpoint(best), graph.vertices, "id", ends=("a", "b")).selectExpr(
         "a_page AS page", "position", "b_page AS related", "shared"
     )

@@ -18,6 +18,10 @@ _H_INDEX = """aggregate(
         'seen', so_far.seen + entry.value,
         'h', greatest(so_far.h, least(entry.key, so_far.seen + entry.value)))).h"""
 
+_CHANGED_TALLY = """map_filter(
+    map_zip_with(tally, change, (value, old, more) -> coalesce(old, 0) + coalesce(more, 0)),
+    (value, votes) -> votes > 0)"""
+
 
 def page_triangles(graph: Graph) -> DataFrame:
     """(page, neighbours, triangles, clustering) for every page.
@@ -27,12 +31,10 @@ def page_triangles(graph: Graph) -> DataFrame:
     of its two lower corners. Pairs of neighbours are never listed.
     """
     pairs = graph.pairs().frame.select("src", "dst")
-    sizes = measure(pairs.selectExpr("explode(array(src, dst)) AS id").groupBy("id").agg(F.count("*").alias("neighbours")))
-    upward = checkpoint(
-        lookup_ends(pairs, sizes, "id").selectExpr(
-            "if(src_neighbours <= dst_neighbours, src, dst) AS src", "if(src_neighbours <= dst_neighbours, dst, src) AS dst"
-        )
-    )
+    ends = pairs.selectExpr("explode(array(src, dst)) AS id")
+    sizes = measure(ends.groupBy("id").agg(F.count("*").alias("neighbours")))
+    sized = lookup_ends(pairs, sizes, "id").withColumn("rises", F.expr("src_neighbours <= dst_neighbours"))
+    upward = checkpoint(sized.selectExpr("if(rises, src, dst) AS src", "if(rises, dst, src) AS dst"))
     above = measure(upward.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("above")))
     triangles = (
         lookup_ends(upward, above, "id")
@@ -61,10 +63,9 @@ def core_numbers(graph: Graph) -> DataFrame:
         def lower(state: DataFrame) -> DataFrame:
             news = adjacency.send(state.where("bound < told").select("id", "bound", "told"))
             changes = tallied(news.selectExpr("dst AS id", "stack(2, told, -1L, bound, 1L) AS (value, vote)"), "change")
-            summed = "map_zip_with(tally, change, (value, old, more) -> coalesce(old, 0) + coalesce(more, 0))"
             return (
                 state.join(changes.hint("shuffle_hash"), "id", "left")
-                .withColumn("tally", F.expr(f"if(change IS NULL, tally, map_filter({summed}, (value, votes) -> votes > 0))"))
+                .withColumn("tally", F.expr(f"if(change IS NULL, tally, {_CHANGED_TALLY})"))
                 .selectExpr("id", "tally", "bound AS told", f"if(change IS NULL, bound, {_H_INDEX}) AS bound")
             )
 

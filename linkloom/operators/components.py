@@ -122,7 +122,8 @@ def _strong_labels(graph: Graph, whole: _Subgraph) -> DataFrame:
         undecided = measure(judged.where("label IS NULL").select("id", "labels"))
         kept = lookup_ends(rest.pairs.frame, undecided, "id").where("src_labels = dst_labels")
         pairs = measure(kept.select(rest.pairs.frame.columns), cut=write_through)
-        rest = _Subgraph(pairs, measure(pairs.frame.selectExpr("explode(array(src, dst)) AS id").distinct()), rest.pivot)
+        vertices = measure(pairs.frame.selectExpr("explode(array(src, dst)) AS id").distinct())
+        rest = _Subgraph(pairs, vertices, rest.pivot)
     return _alone_by_default(graph, whole, union_all(found))
 
 
@@ -150,7 +151,8 @@ def _lowest_labels(subgraph: _Subgraph, directions: Sequence[Direction], orders:
     node_count = subgraph.vertices.rows * count
     state = (
         subgraph.vertices.frame.selectExpr("id", f"explode(sequence(0, {count - 1})) AS layer")
-        .select(F.expr(f"id * {count} + layer AS id"), subgraph.own_label(f"layer DIV {len(directions)}").alias("label"))
+        .withColumn("label", subgraph.own_label(f"layer DIV {len(directions)}"))
+        .selectExpr(f"id * {count} + layer AS id", "label")
         .selectExpr("*", "id AS owner", "true AS two_way", "true AS changed", "bigint(NULL) AS former")
     )
     best_offer = [F.expr(f"min_by({name}, label) AS new_{name}") for name in ("label", "owner", "two_way")]
@@ -158,8 +160,8 @@ def _lowest_labels(subgraph: _Subgraph, directions: Sequence[Direction], orders:
 
     with adjacency_of(edges, node_count) as adjacency:
         for number in itertools.count(1):
-            changed = state.where("changed")
-            offers = adjacency.send(changed).selectExpr("dst AS id", "label", "owner", "two_way AND both_ways AS two_way")
+            sent = adjacency.send(state.where("changed"))
+            offers = sent.selectExpr("dst AS id", "label", "owner", "two_way AND both_ways AS two_way")
             if number > _PASSES_BEFORE_SHORTCUTS:
                 offers = offers.union(_shortcuts(state, node_count))
             lowered = state.join(offers.groupBy("id").agg(*best_offer).hint("shuffle_hash"), "id", "left").selectExpr(

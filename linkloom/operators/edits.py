@@ -50,7 +50,8 @@ def page_targets(records: DataFrame) -> DataFrame:
     parsed = record_targets(records)
     entries = measure(links_of(parsed).distinct().selectExpr("src AS owner", "dst AS item", "1L AS copies"))
     lists = join_sorted(entries, TAB).select(F.col("owner").alias("page"), F.split("text", TAB).alias("targets"))
-    return distinct_pages(parsed).join(lists, "page", "left").selectExpr("page", "coalesce(targets, array()) AS targets")
+    pages = distinct_pages(parsed).join(lists, "page", "left")
+    return pages.selectExpr("page", "coalesce(targets, array()) AS targets")
 
 
 def _both_states(records: DataFrame, edits: DataFrame) -> tuple[Measured, DataFrame]:
@@ -107,24 +108,30 @@ def rerank(records: DataFrame, edits: DataFrame) -> DataFrame:
     return ranks.selectExpr("page", *(f"if({state}, rank_{state}, NULL) AS rank_{state}" for state in states))
 
 
-def link_changes(edits: DataFrame, starting_targets: Measured) -> DataFrame:
-    """Add to distinct titled edits the targets that each `added` and `removed`.
+def link_changes(edits: DataFrame, starting_links: DataFrame) -> DataFrame:
+    """(page, edit_id, edited_at, target, change) for each target that an edit 'added' or 'removed'.
 
-    `starting_targets` is (page, targets) before the first of these edits.
+    `edits` are distinct titled edits, and `starting_links` the distinct (page, target) rows from before
+    them. An edit is compared with the one before within its own row. What a page starts with may stem
+    from any number of records, so its first edit is compared link by link.
     """
-    paired = with_previous(edits, "page", EDIT_ORDER, "targets", "previous").drop(PART)
-    firsts = lookup(
-        paired.where("previous IS NULL").drop("previous"),
-        starting_targets.project("page", "targets AS previous"),
-        "page",
-        "left",
+    edit = ["page", "edit_id", "edited_at"]
+    paired = with_previous(edits, "page", EDIT_ORDER, "targets", "previous")
+    differences = "'added', array_except(targets, previous), 'removed', array_except(previous, targets)"
+    later_changes = paired.selectExpr(*edit, f"stack(2, {differences}) AS (change, changed)").selectExpr(
+        *edit, "explode(changed) AS target", "change"
     )
-    return (
-        paired.where("previous IS NOT NULL")
-        .unionByName(firsts.withColumn("previous", F.expr("coalesce(previous, array())")))
-        .withColumns({"added": F.array_except("targets", "previous"), "removed": F.array_except("previous", "targets")})
-        .drop("previous")
+
+    firsts = paired.where("previous IS NULL")
+    had = lookup(starting_links, measure(firsts.select(*edit)), "page")
+    first_changes = (
+        had.selectExpr(*edit, "target", "'removed' AS change")
+        .union(firsts.selectExpr(*edit, "explode(targets)", "'added'"))
+        .groupBy(*edit, "target")
+        .agg(F.expr("if(count(*) = 1, max(change), NULL) AS change"))
+        .where("change IS NOT NULL")
     )
+    return first_changes.union(later_changes)
 
 
 def edit_bursts(edits: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions import markup
 from linkloom.functions.names import page_name
-from linkloom.operators.graph import Graph, page_set
+from linkloom.operators.graph import Graph, number_pages, page_set
 from linkloom.plans.lineage import checkpoint
 from linkloom.plans.loops import union_all
 from linkloom.plans.skew import lookup
@@ -54,7 +54,11 @@ def links_of(parsed: DataFrame, *keep: str) -> DataFrame:
 
 def graph_of(parsed: DataFrame) -> Graph:
     """The graph of stored (page, targets) rows. Several rows of one page can give parallel edges."""
-    return Graph.build(parsed, links_of(parsed))
+    vertices = number_pages(parsed)
+    # Sources are looked up once per row, before the rows fan out into links.
+    links = lookup(parsed, vertices, "page").selectExpr("id AS src", "explode(targets) AS dst")
+    encoded = lookup(links, vertices.project("page AS dst", "id"), "dst", keys_like=links_of(parsed))
+    return Graph(vertices, encoded.selectExpr("src", "id AS dst"))
 
 
 def edges_of(parsed: DataFrame) -> DataFrame:
@@ -125,7 +129,8 @@ def build_funnel(records: DataFrame) -> DataFrame:
     parsed = checkpoint(
         records.select(record_page().alias("page"), markup.mentions(markup.body("record_xml")).alias("mentions"))
         .withColumn("targets", F.array_remove(markup.target_of_each("mentions"), ""))
-        .selectExpr("page", "size(mentions) AS mentions", "size(targets) AS found", "array_distinct(targets) AS targets")
+        .withColumns({"mentions": F.size("mentions"), "found": F.size("targets")})
+        .withColumn("targets", F.array_distinct("targets"))
     )
     titled = parsed.where("page IS NOT NULL")
     pairs = checkpoint(edges_of(titled).groupBy("src", "dst").count())

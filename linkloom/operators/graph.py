@@ -103,11 +103,13 @@ def linked_pairs(links: DataFrame) -> DataFrame:
 
 def neighbour_ties(pairs: DataFrame) -> DataFrame:
     """(id, other, links_out, links_in): each of the `linked_pairs` as seen from either end."""
-    return pairs.selectExpr("stack(2, src, dst, ahead, back, dst, src, back, ahead) AS (id, other, links_out, links_in)")
+    both_ends = "stack(2, src, dst, ahead, back, dst, src, back, ahead)"
+    return pairs.selectExpr(f"{both_ends} AS (id, other, links_out, links_in)")
 
 
 def link_counts(vertices: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add `in_degree`, `out_degree` and `mutual`, all in distinct other pages, to `vertices`."""
     counts = {"in_degree": "links_in", "out_degree": "links_out", "mutual": "links_in AND links_out"}
-    counted = neighbour_ties(pairs).groupBy("id").agg(*(F.expr(f"count_if({when}) AS {name}") for name, when in counts.items()))
+    aggregates = (F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items())
+    counted = neighbour_ties(pairs).groupBy("id").agg(*aggregates)
     return vertices.join(counted, "id", "left").fillna(0, list(counts))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions import lines
 from linkloom.operators.graph import distinct_pages
-from linkloom.plans.lineage import checkpoint, measure
+from linkloom.plans.lineage import measure
 from linkloom.plans.ordering import join_sorted
 from linkloom.plans.skew import lookup, top_per_group
 
@@ -95,19 +95,19 @@ def check_state_lines(text: DataFrame) -> DataFrame:
     """
     parsed = text.withColumn("page", lines.state_page("line_text"))
     well_formed = parsed.where("page IS NOT NULL")
-    winners = measure(
-        top_per_group(well_formed, ["page"], [F.desc("line_text"), "line_id"], 1).selectExpr("page", "line_id AS winner")
-    )
+    greatest = top_per_group(well_formed, ["page"], [F.desc("line_text"), "line_id"], 1)
+    winners = measure(greatest.selectExpr("page", "line_id AS winner"))
     links = well_formed.select("line_id", F.explode(lines.links("line_text")).alias("page"))
     unknown = lookup(links, winners, "page", "left_anti").groupBy("line_id").count()
     has_page = F.col("page").isNotNull()
+    status = F.when(~has_page, "malformed").when(F.expr("line_id = winner"), "ok").otherwise("superseded")
     return (
         lookup(parsed, winners, "page", "left")
         .join(unknown, "line_id", "left")
         .select(
             "line_id",
             "line_text",
-            F.when(~has_page, "malformed").when(F.expr("line_id = winner"), "ok").otherwise("superseded").alias("status"),
+            status.alias("status"),
             "page",
             lines.state_rank("line_text").alias("rank"),
             F.when(has_page, F.size(lines.links("line_text"))).cast("bigint").alias("out_degree"),

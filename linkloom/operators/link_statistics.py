@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import between_pages
 from linkloom.plans.lineage import Measured, checkpoint, measure
-from linkloom.plans.skew import lookup
+from linkloom.plans.skew import lookup, lookup_ends
 
 
 def clean_edges(pages: Measured, links: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def wanted_pages(pages: Measured, links: DataFrame, scores: DataFrame) -> DataFr
     pairs = checkpoint(
         red_links(pages, links).groupBy("src", "dst").agg(F.count("*").alias("links"), F.min("added_at").alias("added"))
     )
-    sources = measure(pages.frame.join(scores, "page", "left").selectExpr("page AS src", "coalesce(old_rank, 0) AS rank"))
+    sources = measure(pages.frame.join(scores, "page", "left").fillna(0.0)).project("page AS src", "old_rank AS rank")
     return (
         lookup(pairs, sources, "src")
         .groupBy(F.col("dst").alias("target"))
@@ -79,10 +79,14 @@ def wanted_pages(pages: Measured, links: DataFrame, scores: DataFrame) -> DataFr
 
 
 def mutual_links(pages: Measured, links: DataFrame) -> DataFrame:
-    """(page_a, page_b, a_to_b, b_to_a) for pages that link to each other; one aggregation, no self-join."""
-    return (
-        between_pages(links.select("src", "dst").where("src != dst"), pages)
+    """(page_a, page_b, a_to_b, b_to_a) for pages that link to each other.
+
+    One aggregation finds the mutual pairs, and only those few are checked against the pages.
+    """
+    mutual = checkpoint(
+        links.where("src != dst")
         .groupBy(F.least("src", "dst").alias("page_a"), F.greatest("src", "dst").alias("page_b"))
         .agg(F.expr("count_if(src < dst) AS a_to_b"), F.expr("count_if(src > dst) AS b_to_a"))
         .where("a_to_b > 0 AND b_to_a > 0")
     )
+    return lookup_ends(mutual, pages, "page", "left_semi", ends=("page_a", "page_b")).select(mutual.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.names import namespace
 from linkloom.operators.graph import between_pages
 from linkloom.plans.lineage import Measured, checkpoint, measure
-from linkloom.plans.ordering import PART, number_rows, running_totals
+from linkloom.plans.ordering import number_rows, running_totals
 from linkloom.plans.skew import lookup, top_per_group
 
 
@@ -16,14 +16,13 @@ def standings(scores: DataFrame) -> DataFrame:
     """Add each page's `position`, its `tied_position` and the `running_share` of rank down to it."""
     ordered, totals = running_totals(scores, [F.desc("old_rank"), "page"], position=F.lit(1), running=F.col("old_rank"))
     ties = measure(ordered.groupBy("old_rank").agg(F.min("position").alias("tied_position")))
-    return lookup(ordered.drop(PART), ties, "old_rank").select(
-        "page", "old_rank", "position", "tied_position", (F.col("running") / (totals["running"] or 1)).alias("running_share")
-    )
+    share = (F.col("running") / (totals["running"] or 1)).alias("running_share")
+    return lookup(ordered, ties, "old_rank").select("page", "old_rank", "position", "tied_position", share)
 
 
 def top_pages_per_namespace(pages: Measured, scores: DataFrame, count: int = 10) -> DataFrame:
     """The best existing pages of each namespace, each with its share of the namespace's rank."""
-    existing = lookup(scores, pages, "page", "left_semi").withColumn("namespace", namespace("page"))
+    existing = scores.join(pages.for_join(), "page", "left_semi").withColumn("namespace", namespace("page"))
     totals = existing.groupBy("namespace").agg(F.sum("old_rank").alias("total"))
     best = top_per_group(existing, ["namespace"], [F.desc("old_rank"), "page"], count)
     return best.join(totals, "namespace").selectExpr(
@@ -48,7 +47,8 @@ def indegree_correlation(pages: Measured, links: DataFrame, scores: DataFrame) -
     """One row: the Pearson and Spearman correlations between a page's score and its in-degree."""
     from_pages = lookup(links.select("src", "dst"), pages.project("page AS src"), "src", "left_semi")
     in_degrees = from_pages.groupBy(F.col("dst").alias("page")).agg(F.count("*").alias("in_degree"))
-    points = checkpoint(lookup(scores, pages, "page", "left_semi").join(in_degrees, "page", "left").fillna(0).drop("page"))
+    scored = scores.join(pages.for_join(), "page", "left_semi")
+    points = checkpoint(scored.join(in_degrees, "page", "left").fillna(0).select("old_rank", "in_degree"))
     placed = points
     for name in points.columns:
         placed = lookup(placed, _mean_places(points, name), name, keys_like=points)

@@ -23,8 +23,8 @@ from linkloom.operators.ranking import (
     rank_snapshots,
     top_pages,
 )
-from linkloom.plans.lineage import Measured, checkpoint, measure, observed
-from linkloom.plans.loops import adjacency_of, passes, repeat, settle, union_all
+from linkloom.plans.lineage import Measured, checkpoint, observed
+from linkloom.plans.loops import adjacency_of, passes, repeat, union_all
 from linkloom.plans.ordering import number_rows
 from linkloom.plans.skew import lookup
 
@@ -138,7 +138,8 @@ def rank_history(graph: Graph, period_ends: Mapping[int, datetime], period: str)
 
 def rank_both_ways(graph: Graph) -> DataFrame:
     """(page, rank, reverse_rank, ratio). A high ratio marks a starting point such as a list."""
-    both = Graph(graph.vertices, graph.links.selectExpr("stack(2, src, dst, false, dst, src, true) AS (src, dst, turned)"))
+    links = graph.links.selectExpr("stack(2, src, dst, false, dst, src, true) AS (src, dst, turned)")
+    both = Graph(graph.vertices, links)
     edges = both.weighted(weight=F.expr("count_if(NOT turned)"), turned_weight=F.expr("count_if(turned)"))
     lanes = {
         "rank": Lane.uniform(graph.page_count),

@@ -178,7 +178,8 @@ def later_states(state: DataFrame, page_count: int, damping: float = DAMPING) ->
             ranks = loop.start
             while True:
                 ranks = checkpoint(loop.update(ranks))
-                yield lists.drop("rank").join(ranks.hint("shuffle_hash"), "id").selectExpr("id AS page", "rank", "links")
+                ranked = lists.drop("rank").join(ranks.hint("shuffle_hash"), "id")
+                yield ranked.selectExpr("id AS page", "rank", "links")
 
         yield states()
 

@@ -27,7 +27,8 @@ def rank_by_walks(graph: Graph, walks_per_page: int = 30, damping: float = DAMPI
         )
     )
     # The walk runs over link numbers: each leads to its target and to the numbers of that page's links.
-    links = repeat_rows(lookup(numbered, exits.project("id AS dst", "first_link", "choices"), "dst", "left"), "weight", "copy")
+    edges = lookup(numbered, exits.project("id AS dst", "first_link", "choices"), "dst", "left")
+    links = repeat_rows(edges, "weight", "copy")
     onward = measure(links.selectExpr("links_so_far - weight + copy AS src", "dst", "first_link", "choices"))
 
     goes_on = f"{uniform_sql('id', 'step', 'walk', '0')} < {damping!r}D"

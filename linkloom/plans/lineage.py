@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkloom.plans.settings import broadcast_limit
+from linkloom.plans.settings import broadcast_limit, shuffle_partitions
 
 Cut = Callable[[DataFrame], DataFrame]
 
 _FIELD_BYTES = 16
+_HASH_TABLE_BYTES = 32 * 1024 * 1024
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -83,6 +84,12 @@ class Measured:
         """Whether the measured size is within the session's broadcast limit."""
         return self.size_bytes <= broadcast_limit(self.frame.sparkSession)
 
+    @property
+    def shuffle_strategy(self) -> str:
+        """The join hint for a table too large to broadcast: hashing spares the sort, but cannot spill."""
+        per_task = self.size_bytes / shuffle_partitions(self.frame.sparkSession)
+        return "shuffle_hash" if per_task <= _HASH_TABLE_BYTES else "merge"
+
     def for_join(self) -> DataFrame:
         """The frame, marked for broadcast only if it fits."""
         return F.broadcast(self.frame) if self.fits_broadcast else self.frame

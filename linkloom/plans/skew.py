@@ -16,6 +16,7 @@ SLICE = "_slice"
 
 # Keys beyond this many are joined unsplit; each of them holds under a ten-thousandth of the rows.
 _MOST_HOT_KEYS = 10_000
+_MOST_SLICES = 1 << 20
 _SAMPLED_ROWS_PER_SLICE = 200
 _STREAM_SLICES = 4
 
@@ -34,9 +35,10 @@ class HotKeys:
     @classmethod
     def find(cls, frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         """Estimate the key frequencies of `frame`; None if no key is hot."""
-        spark = frame.sparkSession
-        limit = slice_rows(spark)
+        limit = slice_rows(frame.sparkSession)
         per_slice = min(limit, _SAMPLED_ROWS_PER_SLICE)
+        # Slices land in tasks at random, so they are cut finer than the limit to even the tasks out.
+        slices = f"least(ceil(4 * count / {per_slice}), {_MOST_SLICES}) AS _slices"
         hot = measure(
             frame.sample(per_slice / limit, seed=0)
             .groupBy(F.xxhash64(*keys).alias("_key"))
@@ -44,7 +46,7 @@ class HotKeys:
             .where(f"count > {per_slice}")
             .orderBy(F.desc("count"))
             .limit(_MOST_HOT_KEYS)
-            .selectExpr("_key", f"least(ceil(count / {per_slice}), {4 * shuffle_partitions(spark)}) AS _slices")
+            .selectExpr("_key", slices)
         )
         return cls(hot.frame, tuple(dict(frame.dtypes)[key] for key in keys)) if hot.rows else None
 
@@ -86,21 +88,18 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), keys, how)
+    others = [name for name in rows.columns if name not in keys]
     if rows.isStreaming:
-        return _lookup_in_stream(rows, table.frame, keys, how)
-    hot = HotKeys.find(rows if keys_like is None else keys_like, keys)
-    if hot is None:
-        return rows.join(table.frame.hint("merge"), keys, how)
-    # The input partition is a salt that a retried task repeats and that also separates identical rows.
-    scattered = hot.scatter(rows, keys, F.spark_partition_id())
-    return scattered.join(hot.replicate(table.frame, keys).hint("merge"), [*keys, SLICE], how).drop(SLICE)
-
-
-def _lookup_in_stream(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A stream cannot be sampled ahead, so every key gets the same few slices. A batch bounds each."""
-    scattered = rows.withColumn(SLICE, F.pmod(F.xxhash64(*rows.columns), _STREAM_SLICES))
-    copies = table.selectExpr("*", f"explode(sequence(0L, {_STREAM_SLICES - 1})) AS {SLICE}")
-    return scattered.join(copies.hint("merge"), [*keys, SLICE], how).drop(SLICE)
+        # A stream cannot be sampled ahead, so every key gets the same few slices; a batch bounds each.
+        scattered = rows.withColumn(SLICE, F.pmod(F.xxhash64(*keys, *others), _STREAM_SLICES))
+        copies = table.frame.selectExpr("*", f"explode(sequence(0L, {_STREAM_SLICES - 1})) AS {SLICE}")
+    elif hot := HotKeys.find(rows if keys_like is None else keys_like, keys):
+        # A retried task repeats this salt, and the input partition in it separates even identical rows.
+        scattered = hot.scatter(rows, keys, F.xxhash64(F.spark_partition_id(), *others[:1]))
+        copies = hot.replicate(table.frame, keys)
+    else:
+        return rows.join(table.frame.hint(table.shuffle_strategy), keys, how)
+    return scattered.join(copies.hint(table.shuffle_strategy), [*keys, SLICE], how).drop(SLICE)
 
 
 def lookup_ends(

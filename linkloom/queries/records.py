@@ -44,9 +44,9 @@ def build_link_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Store the vertex and edge tables, and list them: pages with their records, edges with their copies."""
     output = scratch_path(spark, "link-graph")
     store_link_graph(_records(spark, folder), output)
-    pages = spark.read.parquet(f"{output}/vertices").selectExpr("'page' AS kind", "page AS src", "'' AS dst", "records AS copies")
-    edges = spark.read.parquet(f"{output}/edges").groupBy("src", "dst").count()
-    return pages.union(edges.selectExpr("'edge'", "src", "dst", "count"))
+    pages = spark.read.parquet(f"{output}/vertices").selectExpr("'page'", "page", "''", "records")
+    edges = spark.read.parquet(f"{output}/edges").groupBy("src", "dst").count().selectExpr("'edge'", "*")
+    return pages.union(edges).toDF("kind", "src", "dst", "copies")
 
 
 def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,8 +95,8 @@ def merge_page_edits(spark: SparkSession, folder: str) -> DataFrame:
     table = TargetTable(spark, scratch_path(spark, "targets"))
     table.load_dump(_records(spark, folder))
     table.apply(read_table(spark, folder, "page_edits"))
-    remaining = table.pages.read().where("NOT deleted")
-    return remaining.select("page", F.concat_ws(TAB, "targets").alias("targets"), F.col("edit_id").alias("last_edit_id"))
+    remaining = table.pages.read().where("NOT deleted").withColumnRenamed("edit_id", "last_edit_id")
+    return remaining.select("page", F.concat_ws(TAB, "targets").alias("targets"), "last_edit_id")
 
 
 def graph_diff_after_edits(spark: SparkSession, folder: str) -> DataFrame:

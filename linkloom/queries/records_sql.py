@@ -62,7 +62,8 @@ walks AS (
   UNION ALL
   SELECT walks.page, redirects.target, list_append(seen, redirects.page)
   FROM walks JOIN redirects ON redirects.page = walks.target WHERE NOT list_contains(seen, redirects.page)),
-chain_ends AS (SELECT page, target, len(seen)::INT AS hops FROM walks WHERE target NOT IN (SELECT page FROM redirects))"""
+chain_ends AS (
+  SELECT page, target, len(seen)::INT AS hops FROM walks WHERE target NOT IN (SELECT page FROM redirects))"""
 
 REDIRECT_ENDS = f"""WITH RECURSIVE {DUMP}, {_CHAINS}
 SELECT page, CASE WHEN hops IS NULL THEN 'loop' WHEN chain_ends.target IN (FROM pages) THEN 'resolved'

@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.lines import TAB
 from linkloom.jobs.maintained_tables import TargetTable
-from linkloom.operators.edits import (
-    BURST_GAP,
-    edit_bursts,
-    last_edits,
-    link_changes,
-    microseconds,
-    page_targets,
-    titled_edits,
-)
+from linkloom.operators.edits import BURST_GAP, edit_bursts, last_edits, link_changes, microseconds, titled_edits
+from linkloom.operators.extraction import links_of, record_targets
 from linkloom.plans.lineage import Measured, checkpoint, measure, observed
 from linkloom.plans.skew import lookup
 from linkloom.sources.tables import SCHEMAS
@@ -49,40 +42,43 @@ class CurrentOutlinkStream(StreamJob):
 class LinkChangeStream(StreamJob):
     """A log of the links that each edit adds and removes, starting from the dump in `records`.
 
-    An edit that comes late alters what the edit after it did, so that edit's row is written again.
+    An edit that comes late alters what the edit after it did. So a page's history is worked out again
+    from its earliest new edit on, and the stored rows that no longer hold are corrected.
     """
 
     input_table = "page_edits"
 
     def __init__(self, spark: SparkSession, store: str, records: DataFrame) -> None:
         super().__init__(spark, store)
-        lists = "targets array<string>, added array<string>, removed array<string>"
-        self.log = self.table("log", f"page string, edit_id bigint, edited_at timestamp, {lists}", "page", "edit_id")
-        self.dump = self.table("dump", "page string, targets array<string>", "page")
+        edit = "page string, edit_id bigint, edited_at timestamp"
+        self.edits = self.table("edits", f"{edit}, targets array<string>")
+        self.log = self.table("log", f"{edit}, target string, change string", "page", "edit_id", "target")
+        self.dump = self.table("dump", "page string, target string")
         if not self.dump.next_version():
-            self.dump.replace(0, page_targets(records))
+            self.dump.write(0, links_of(record_targets(records)).distinct().toDF("page", "target"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        columns = ["page", "edit_id", "edited_at", "targets"]
-        arrived = checkpoint(titled_edits(batch).select(*columns))
+        arrived = titled_edits(batch)
+        self.edits.write(version, arrived)
         touched = _earliest_per_page(arrived)
-        history = checkpoint(lookup(self.log.read(before=version, matching=touched.project("page")), touched, "page"))
-        in_question = history.where("edited_at >= since")
-
-        # A dump row has no time, so it is a page's last word only if no logged edit came before.
-        past = history.where("edited_at < since").select(*columns)
-        starts = last_edits(past.unionByName(self.dump.read(matching=touched.project("page")), allowMissingColumns=True))
-        replayed = checkpoint(arrived.union(in_question.select(*columns)).dropDuplicates(["edit_id"]))
-        changes = link_changes(replayed, measure(starts.select("page", "targets")))
-        self.log.write(version, changes.join(in_question, ["edit_id", "added", "removed"], "left_anti"))
+        history = lookup(self.edits.read(before=version + 1), touched, "page")
+
+        predecessors = checkpoint(last_edits(history.where("edited_at < since")))
+        unedited = measure(touched.frame.select("page").join(predecessors, "page", "left_anti"))
+        starts = self.dump.read(matching=unedited).union(predecessors.selectExpr("page", "explode(targets)"))
+        changes = checkpoint(link_changes(history.where("edited_at >= since").dropDuplicates(["edit_id"]), starts))
+
+        logged = self.log.read(before=version, matching=touched.project("page"))
+        in_question = checkpoint(lookup(logged, touched, "page").where("edited_at >= since"))
+        self.log.write(
+            version,
+            changes.join(in_question, ["edit_id", "target", "change"], "left_anti"),
+            deleted_keys=in_question.join(changes, ["edit_id", "target"], "left_anti"),
+        )
 
     def result(self) -> DataFrame:
         """(edit_id, target, page, change) for each target that an edit 'added' or 'removed'."""
-        return (
-            self.log.read()
-            .selectExpr("edit_id", "page", "stack(2, 'added', added, 'removed', removed) AS (change, changed)")
-            .selectExpr("edit_id", "explode(changed) AS target", "page", "change")
-        )
+        return self.log.read().select("edit_id", "target", "page", "change")
 
 
 class TrendingTargetStream(StreamJob):
@@ -166,7 +162,8 @@ class EditBurstStream(StreamJob):
         touched = _earliest_per_page(arrived)
 
         stored = lookup(self.bursts.read(before=version, matching=touched.project("page")), touched, "page")
-        reopened = checkpoint(stored.where(F.unix_micros("since") - F.unix_micros("burst_end") <= microseconds(self.gap)))
+        pause = F.unix_micros("since") - F.unix_micros("burst_end")
+        reopened = checkpoint(stored.where(pause <= microseconds(self.gap)))
         redo = _earliest_per_page(reopened.selectExpr("page", "burst_start AS edited_at").union(touched.frame))
         edits = lookup(self.edits.read(before=version + 1), redo, "page").where("edited_at >= since")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators.extraction import links_of, record_targets, untitled_records
-from linkloom.operators.graph import Graph, between_pages, number_pages, page_set
+from linkloom.operators.graph import Graph, number_pages, page_set
 from linkloom.operators.rank_variants import rank_within
 from linkloom.operators.ranking import Lane
 from linkloom.plans.lineage import checkpoint, measure
@@ -38,7 +38,8 @@ class LinkGraphStream(StreamJob):
         earlier = self.pages.read(before=version, matching=names.project("page")).withColumn("known", F.lit(True))
         pages = measure(names.frame.join(earlier, "page", "left").where("arrives OR known"))
         new_pages = measure(pages.frame.where("known IS NULL").select("page"))
-        links = checkpoint(lookup(links_of(parsed, "record_id"), pages.project("page AS dst", "true AS found"), "dst", "left"))
+        targets = pages.project("page AS dst", "true AS found")
+        links = checkpoint(lookup(links_of(parsed, "record_id"), targets, "dst", "left"))
 
         # A page is new only once, so each waiting link is released once.
         released = self.waiting.read(before=version, matching=new_pages.project("page AS dst"))
@@ -61,15 +62,15 @@ class InlinkCountStream(StreamJob):
     def __init__(self, spark: SparkSession, store: str, titles: DataFrame) -> None:
         super().__init__(spark, store)
         self.pages = page_set(titles)
-        self.counts = self.table("counts", "page string, in_degree bigint, linking_pages bigint, last_added timestamp", "page")
+        counts = "page string, in_degree bigint, linking_pages bigint, last_added timestamp"
+        self.counts = self.table("counts", counts, "page")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        edges = between_pages(stream, self.pages)
-        first_sightings = edges.select("src", "dst").dropDuplicates()
+        first_sightings = stream.select("src", "dst").dropDuplicates().selectExpr("src", "dst", "NULL", "true")
+        events = stream.selectExpr("src", "dst", "added_at", "false AS new_linker").union(first_sightings)
         return (
-            edges.selectExpr("dst AS page", "added_at", "false AS new_linker")
-            .union(first_sightings.selectExpr("dst", "NULL", "true"))
-            .groupBy("page")
+            lookup(events, self.pages.project("page AS src"), "src", "left_semi")
+            .groupBy(F.col("dst").alias("page"))
             .agg(
                 F.expr("count_if(NOT new_linker) AS in_degree"),
                 F.expr("count_if(new_linker) AS linking_pages"),
@@ -79,7 +80,8 @@ class InlinkCountStream(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         # The batch must be computed even when it is a replay, or the state store would not advance.
-        self.counts.write(version, checkpoint(batch))
+        changed = checkpoint(batch)
+        self.counts.write(version, changed.join(self.pages.for_join(), "page", "left_semi"))
 
     def result(self) -> DataFrame:
         """(page, in_degree, linking_pages, last_added) for each page with an edge to it."""

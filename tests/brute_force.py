@@ -72,12 +72,10 @@ class Wiki:
 
     def trapped_pages(self) -> set[str]:
         components = self.strong_components()
-        first = {page: min(members) for page, members in components.items() if len(members) == 1}
-        for page, members in components.items():
-            if page not in first:
-                first |= dict.fromkeys(members, min(members))
-        closed = {first[src] for src, _ in self.edges} - {first[src] for src, dst in self.edges if first[src] != first[dst]}
-        return {page for page in self.pages if first[page] in closed}
+        linking = {id(components[src]) for src, _ in self.edges}
+        leaking = {id(components[src]) for src, dst in self.edges if dst not in components[src]}
+        closed = linking - leaking
+        return {page for page, members in components.items() if id(members) in closed}
 
     def bow_tie(self) -> dict[str, str]:
         components = self.strong_components()
@@ -88,11 +86,11 @@ class Wiki:
         return regions | dict.fromkeys(components[pivot], "core")
 
     def click_depths(self, portals: Iterable[str]) -> dict[str, tuple[int | None, str | None]]:
-        searches = {portal: distances_from(portal, self.out) for portal in set(portals) & set(self.pages)}
-        return {
-            page: min(((found[page], portal) for portal, found in searches.items() if page in found), default=(None, None))
-            for page in self.pages
-        }
+        routes = defaultdict(list)
+        for portal in set(portals) & set(self.pages):
+            for page, depth in distances_from(portal, self.out).items():
+                routes[page].append((depth, portal))
+        return {page: min(routes[page], default=(None, None)) for page in self.pages}
 
     def core_numbers(self) -> dict[str, int]:
         cores, left, level = {}, set(self.pages), 0
@@ -139,7 +137,7 @@ class Wiki:
         totals = dict.fromkeys(self.pages, 0.0)
         for start in self.pages:
             distance = distances_from(start, self.out)
-            onward = {page: [other for other in self.out[page] if distance[other] > hops] for page, hops in distance.items()}
+            onward = {page: [to for to in self.out[page] if distance[to] > distance[page]] for page in distance}
             paths, passing = Counter({start: 1}), {}
             for page in distance:
                 for other in onward[page]:

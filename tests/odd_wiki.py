@@ -41,14 +41,16 @@ def write(folder: Path) -> str:
         page_titles=enumerate(titles),
         page_links=links,
         prior_ranks=[(page, chance.choice([0.001, 0.001, 0.25, chance.random()])) for page in [*NAMES[:-5], "Gone"]],
-        page_labels=[
-            (page, chance.choice(["art", "sport", None]), chance.choice([True, False, False, None]), chance.random() < 0.3)
-            for page in [*NAMES[::2], "Gone"]
-        ],
+        page_labels=[_label(chance, page) for page in [*NAMES[::2], "Gone"]],
         topic_portals=[("art", HUB), ("art", HUB), ("art", "a"), ("sport", "a"), ("sport", "In_0"), ("none", "Gone")],
     )
 
 
+def _label(chance: random.Random, page: str) -> tuple:
+    topic, is_spam = chance.choice(["art", "sport", None]), chance.choice([True, False, False, None])
+    return page, topic, is_spam, chance.random() < 0.3
+
+
 def _name(chance: random.Random) -> str:
     return HUB if chance.random() < 1 / 3 else chance.choice(NAMES)
 
@@ -97,13 +99,15 @@ def _blocks(records: list[str | None]) -> list[tuple[str, int, str]]:
         "cut [1].xml.gz": "<page><title>Cut</title>",
         "none.xml.bz2": "",
     }
-    return [(name, 2 * place, line) for name, text in files.items() for place, line in enumerate(text.split("\n"))][::-1]
+    blocks = [(name, 2 * place, line) for name, text in files.items() for place, line in enumerate(text.split("\n"))]
+    return blocks[::-1]
 
 
 def _edits(chance: random.Random) -> list[tuple]:
     edits = []
     for edit_id in chance.sample(range(1000), 150):
-        title = chance.choice([None, "", *NEAR_MISSES[:3]]) if chance.random() < 0.15 else _spelling(chance, _name(chance))
+        unknown = chance.random() < 0.15
+        title = chance.choice([None, "", *NEAR_MISSES[:3]]) if unknown else _spelling(chance, _name(chance))
         made = _START + timedelta(minutes=30 * chance.randrange(70), microseconds=chance.choice([0, 0, 0, 1]))
         delay = chance.choice([timedelta(0)] * 4 + [timedelta(hours=24), timedelta(hours=24, microseconds=1)])
         kind = chance.choice(["save", "save", "save", "restore", "delete"])
@@ -119,7 +123,8 @@ def _lines(chance: random.Random, head: str) -> list[str | None]:
         for page in [*NAMES, *(_name(chance) for _ in range(20))]
     ]
     lines += [head.format("List", "0.5") + "\t" + "\t\t".join([*NAMES, "a name, 0.5", "with space"]) + "\t"]
-    broken = [None, "", "\t", "\tHub", "No_tab", "No_tab, 0.5", ", 0.5\ta", "B, NaN\ta", "B, -0.5\ta", "B, 1\ta", "B c, 0.5\t"]
+    broken = [None, "", "\t", "\tHub", "No_tab", "No_tab, 0.5", ", 0.5\ta"]
+    broken += ["B, NaN\ta", "B, -0.5\ta", "B, 1\ta", "B c, 0.5\t"]
     return [*lines, *broken, lines[0], lines[1][:-1]]
 
 
@@ -127,13 +132,15 @@ def _linked_pages(chance: random.Random) -> tuple[list[str | None], list[tuple]]
     def row(prefix: str, length: int) -> list[str]:
         return [f"{prefix}_{number}" for number in range(length)]
 
-    ways_in, ways_out, ring, island, farm = row("In", 4), row("Out", 4), row("Ring", 5), row("Island", 3), row("Farm", 10)
+    ways_in, ways_out, ring = row("In", 4), row("Out", 4), row("Ring", 5)
+    island, farm = row("Island", 3), row("Farm", 10)
     pairs = [(chance.choice(NAMES), _target(chance)) for _ in range(330)]
     pairs += [(HUB, page) for page in NAMES[::2]] + [("a", page) for page in NAMES[::3]] + [("A", HUB)] * 25
     pairs += [(HUB, page) for page in NEAR_MISSES] + list(itertools.permutations(farm, 2))
     for path in ([*ways_in, HUB], [HUB, *ways_out], [HUB, *ring, ring[0]], island, [ways_in[1], "Tendril"]):
         pairs += itertools.pairwise(path)
-    pairs += [("Selfish", "Selfish"), (None, HUB), (HUB, None), (None, None), (HUB, ""), ("Gone", HUB), ("Gone", "Lost")]
+    pairs += [("Selfish", "Selfish"), ("Gone", HUB), ("Gone", "Lost")]
+    pairs += [(None, HUB), (HUB, None), (None, None), (HUB, "")]
     quarter_start = datetime(2024, 4, 1, tzinfo=UTC)
     times = [None, quarter_start, quarter_start - timedelta(microseconds=1)]
     times += [datetime(2024, month, 15, tzinfo=UTC) for month in range(1, 13)]

@@ -92,5 +92,6 @@ def test_loading_again_adds_only_new_files(spark, tmp_path):
     assert dumps.load_dump(spark, dump, table) == 1
 
     page = ("A_b", 4, None, "x")
-    assert rows_of(dumps.read_page_table(spark, table)) == [("1.xml.gz", "gzip", *page)] * 2 + [("2.xml", "none", *page)]
+    expected = [("1.xml.gz", "gzip", *page), ("1.xml.gz", "gzip", *page), ("2.xml", "none", *page)]
+    assert rows_of(dumps.read_page_table(spark, table)) == expected
     assert rows_of(dumps.read_quarantined_records(spark, table)) == [("1.xml.gz", "<page></page>")]

@@ -30,7 +30,8 @@ def record(title, body):
 def dump(tmp_path):
     leaves = "".join(record(page, "[[Hub]] [[Hub|again]] [[Missing]]") for page in LEAVES)
     rest = record("Hub", "[[Hub#top]] [[Paris, Texas]]") + record("Paris, Texas", "") + record("", "[[Hub]]")
-    files = {"1.xml.gz": leaves, "2.xml.bz2": rest, "3.xml": record("$", "[[1999]] [[Hub]]") + "<page><title>Cut</title>"}
+    cut_off = record("$", "[[1999]] [[Hub]]") + "<page><title>Cut</title>"
+    files = {"1.xml.gz": leaves, "2.xml.bz2": rest, "3.xml": cut_off}
     return write_files(tmp_path / "dump", files)
 
 
@@ -68,7 +69,8 @@ def test_results_appear_together_and_a_restart_skips_finished_stages(spark, run,
     assert sorted(lines_in(output / "results/outlinks")) == OUTLINK_LINES
     assert lines_in(output / "results/page-count") == ["N=\t13"]
     for iteration in (1, 8):
-        assert report_in(output / f"results/report-{iteration}") == [("Hub", pytest.approx(WIKI.ranks(iteration)["Hub"]))]
+        rank = WIKI.ranks(iteration)["Hub"]
+        assert report_in(output / f"results/report-{iteration}") == [("Hub", pytest.approx(rank))]
     with pytest.raises(ValueError, match="other arguments"):
         run("rank-dump", dump, output, "--damping", 0.5)
 
@@ -125,7 +127,14 @@ def test_existing_output_is_left_alone(run, tmp_path):
 
 @pytest.mark.parametrize(
     "arguments",
-    ["", "rank-dump in", "rank-dump in out extra", "run in out --damping 1", "query unknown in out", "stream link-changes a b"],
+    [
+        "",
+        "rank-dump in",
+        "rank-dump in out extra",
+        "run in out --damping 1",
+        "query unknown in out",
+        "stream link-changes a b",
+    ],
 )
 def test_wrong_arguments_are_rejected(arguments):
     with pytest.raises(SystemExit, match="2"):

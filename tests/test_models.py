@@ -1,7 +1,6 @@
 """Models are judged on held-out data, which must have no influence on them."""
 
 import itertools
-from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 import numpy as np
@@ -35,7 +34,8 @@ def labels(spark, larger_tables):
 
 @pytest.fixture(scope="module")
 def spoilt_labels(labels):
-    return labels.withColumns({"topic": F.expr("if(held_out, 'other', topic)"), "is_spam": F.expr("is_spam != held_out")})
+    spoilt = {"topic": F.expr("if(held_out, 'other', topic)"), "is_spam": F.expr("is_spam != held_out")}
+    return labels.withColumns(spoilt)
 
 
 def held_out(labels, column, wiki):
@@ -66,7 +66,8 @@ def test_spam(graph, wiki, labels, spoilt_labels):
 
 
 def test_without_labels_every_page_still_gets_an_answer(spark):
-    tiny, labels = graph_from(spark, "abc", ["ab"]), frame(spark, [("gone", "art", True, False)], SCHEMAS["page_labels"])
+    tiny = graph_from(spark, "abc", ["ab"])
+    labels = frame(spark, [("gone", "art", True, False)], SCHEMAS["page_labels"])
     assert by_page(topics.predict_topics(tiny, labels)) == dict.fromkeys("abc", (None, 0.0))
     assert by_page(spam.spam_scores(tiny, labels)) == dict.fromkeys("abc", 0.5)
 

@@ -11,7 +11,8 @@ LEAVES = "012345678"
 
 
 def test_rank_is_lost_at_pages_without_links(spark):
-    ranks = by_page(rank_snapshots(graph_from(spark, "ABCDE", ["AB", "AC", "A?", "BC", "CA", "CC", "CD"]), (0, 1, 2, 8)))
+    graph = graph_from(spark, "ABCDE", ["AB", "AC", "A?", "BC", "CA", "CC", "CD"])
+    ranks = by_page(rank_snapshots(graph, (0, 1, 2, 8)))
     assert ranks == {
         "A": pytest.approx((0.2, 0.086666666667, 0.126805555556, 0.079316128118), abs=1e-11),
         "B": pytest.approx((0.2, 0.115000000000, 0.066833333333, 0.064401495855), abs=1e-11),
@@ -44,7 +45,8 @@ def test_the_error_bound_holds_from_a_misleading_start(spark):
 
 
 def test_more_topics_than_fit_one_run(spark):
-    seeds = frame(spark, [(f"topic {number:02}", "ab"[number % 2]) for number in range(18)], "topic string, page string")
+    portals = [(f"topic {number:02}", "ab"[number % 2]) for number in range(18)]
+    seeds = frame(spark, portals, "topic string, page string")
     ranks = rank_variants.rank_by_topic(graph_from(spark, "abc", ["ab", "bc"]), seeds, iterations=1)
     assert rows_of(ranks) == [
         (f"topic {number:02}", "abc"[number % 2 + clicks], rank)

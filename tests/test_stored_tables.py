@@ -37,7 +37,7 @@ def test_late_and_repeated_edits_change_nothing(spark, tmp_path):
     table = TargetTable(spark, str(tmp_path))
     table.load_dump(frame(spark, records, SCHEMAS["dump_records"]))
     newer = [edit(5, "A", "save", "[[Y]] [[X]]", 9), edit(6, "B", "delete", None, 9), edit(7, None, "save", "", 9)]
-    older = [edit(4, "A", "save", "[[Stale]]", 9), edit(8, "B", "save", "[[Revived]]", 8), edit(9, "D", "save", None, 1)]
+    older = [edit(4, "A", "save", "[[Stale]]", 9), edit(8, "B", "save", "[[Back]]", 8), edit(9, "D", "save", None, 1)]
     for edits in (newer, older, newer):
         table.apply(frame(spark, edits, SCHEMAS["page_edits"]))
     current = table.pages.read().where("NOT deleted").select("page", "targets", "edit_id")
@@ -60,7 +60,8 @@ def test_a_score_table_is_never_a_mix_of_old_and_new(spark, tmp_path):
 
 def test_rejected_input_is_kept_or_counted(spark, tmp_path):
     store_link_graph(frame(spark, [(1, None), (2, "<page/>")], SCHEMAS["dump_records"]), f"{tmp_path}/graph")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/graph/quarantine")) == [(1, None, "null"), (2, "<page/>", "untitled")]
+    quarantined = rows_of(spark.read.parquet(f"{tmp_path}/graph/quarantine"))
+    assert quarantined == [(1, None, "null"), (2, "<page/>", "untitled")]
 
     links = frame(spark, [("a", dst, None) for dst in ("a", "a", "A", None)], SCHEMAS["page_links"])
     assert store_clean_edges(frame(spark, zip("aa"), "page string"), links, f"{tmp_path}/edges") == 2

@@ -66,7 +66,8 @@ def histories(spark, odd_tables, raw_edits):
     pages = defaultdict(list)
     for edit in sorted(raw_edits.values(), key=lambda edit: (edit["edited_at"], edit["edit_id"])):
         if edit["title"]:
-            pages[re.sub(r"\s", "_", edit["title"], flags=re.ASCII)].append({**edit, "targets": targets[edit["edit_id"]]})
+            page = re.sub(r"\s", "_", edit["title"], flags=re.ASCII)
+            pages[page].append({**edit, "targets": targets[edit["edit_id"]]})
     return pages
 
 
@@ -108,7 +109,8 @@ def test_late_edits_correct_the_log_of_link_changes(spark, replay, histories, od
     for page, edits in histories.items():
         states = itertools.pairwise(map(set, [at_first.get(page, []), *(edit["targets"] for edit in edits)]))
         for edit, (before, after) in zip(edits, states, strict=True):
-            expected += [(edit["edit_id"], link, page, "added" if link in after else "removed") for link in before ^ after]
+            expected += [(edit["edit_id"], link, page, "added") for link in after - before]
+            expected += [(edit["edit_id"], link, page, "removed") for link in before - after]
     assert rows_of(replay(LinkChangeStream, "dump_records").result()) == sorted(expected)
 
 
