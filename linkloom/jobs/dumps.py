@@ -5,19 +5,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions import markup
 from linkloom.operators.extraction import edges_of, graph_of, link_fields, record_page
-from linkloom.operators.graph import distinct_pages
+from linkloom.operators.graph import page_set
 from linkloom.operators.link_lists import inlink_lists, outlink_lists
 from linkloom.operators.ranking import DAMPING, ITERATIONS, REPORT_FACTOR, jump_chance, rank_snapshots, top_pages
+from linkloom.plans.actions import concurrently
+from linkloom.plans.lineage import measure
 from linkloom.sources import text_files
 from linkloom.sources.dumps import PAGE_START, DumpScan, codec_of, list_dump_files, literal_path, scan_dump
 from linkloom.sources.folders import SET_ASIDE, Stages, absolute, complete_children, publishing
-from linkloom.sources.tables import read_parquet
+from linkloom.sources.tables import publish_tables, read_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -55,15 +58,19 @@ def dump_to_rank_reports(
     if not iterations or iterations[0] < 0:
         raise ValueError("name at least one iteration to report, and none below 0")
     stages = Stages(spark, f"{output}/stages")
+    # A wrong location fails here, before the output folder is tied to it.
     if "parsed" not in stages.finished() and not list_dump_files(spark, dump):
         logger.warning("no dump files in %s", dump)
-    stages.claim(absolute(spark, dump), iterations, jump_chance(damping), report_factor)
+    stages.claim(dump=absolute(spark, dump), ranking=(iterations, jump_chance(damping), float(report_factor)))
 
     if "parsed" not in stages.finished():
         with stages.writing("parsed") as draft:
             scan = scan_dump(spark, dump, link_fields)
-            _titled_links(scan).write.parquet(f"{draft}/records")
-            _write_issues(scan, f"{draft}/issues")
+            concurrently(
+                spark,
+                lambda: _titled_links(scan).write.parquet(f"{draft}/records"),
+                lambda: _write_issues(scan, f"{draft}/issues"),
+            )
     parsed_folder = stages.finished()["parsed"]
     parsed = spark.read.schema("page string, targets array<string>").parquet(f"{parsed_folder}/records")
 
@@ -73,22 +80,34 @@ def dump_to_rank_reports(
 
     if "results" not in complete_children(spark, output):
         ranks = spark.read.parquet(stages.finished()["ranked"])
-        page_count = ranks.count()
         with publishing(spark, f"{output}/results") as draft:
-            text_files.write_link_lists(outlink_lists(ranks.select("page"), edges_of(parsed)), f"{draft}/outlinks")
-            text_files.write_page_count(spark, page_count, f"{draft}/page-count")
-            for iteration in iterations:
-                report = top_pages(ranks.selectExpr("page", f"rank_{iteration} AS rank"), page_count, report_factor)
-                text_files.write_report(report, f"{draft}/report-{iteration}")
+            _write_results(parsed, ranks, iterations, report_factor, draft)
     return _report_issues(spark, f"{parsed_folder}/issues")
 
 
+def _write_results(parsed: DataFrame, ranks: DataFrame, iterations: list[int], factor: float, folder: str) -> None:
+    spark = ranks.sparkSession
+    pages = measure(ranks.select("page"))
+
+    def write_report(iteration: int) -> None:
+        report = top_pages(ranks.selectExpr("page", f"rank_{iteration} AS rank"), pages.rows, factor)
+        text_files.write_report(report, f"{folder}/report-{iteration}")
+
+    concurrently(
+        spark,
+        lambda: text_files.write_link_lists(outlink_lists(pages.frame, edges_of(parsed, pages)), f"{folder}/outlinks"),
+        lambda: text_files.write_page_count(spark, pages.rows, f"{folder}/page-count"),
+        *(partial(write_report, iteration) for iteration in iterations),
+    )
+
+
 def dump_to_inlink_lists(spark: SparkSession, dump: str, output: str) -> DumpIssues:
     """Write for every page of a dump the pages that link to it."""
     with publishing(spark, output) as draft:
         scan = scan_dump(spark, dump, link_fields)
         parsed = _titled_links(scan)
-        text_files.write_link_lists(inlink_lists(distinct_pages(parsed), edges_of(parsed)), draft)
+        pages = page_set(parsed)
+        text_files.write_link_lists(inlink_lists(pages.frame, edges_of(parsed, pages)), draft)
         _write_issues(scan, f"{draft}/{SET_ASIDE}/files")
     return _report_issues(spark, f"{output}/{SET_ASIDE}/files")
 
@@ -164,11 +183,13 @@ def load_dump(spark: SparkSession, dump: str, table: str) -> int:
         }
 
     scan = scan_dump(spark, pending, typed)
-    with publishing(spark, f"{table}/load-{len(complete_children(spark, table)):06d}") as draft:
-        pages = scan.records().where("page IS NOT NULL").withColumn("codec", codec_of("file_name"))
-        pages.select("file_name", "codec", "page", "wiki_id", "revised_at", "body").write.parquet(f"{draft}/pages")
-        scan.records().where("page IS NULL").select("file_name", "record_xml").write.parquet(f"{draft}/quarantine")
-        scan.files().drop("file_path").write.parquet(f"{draft}/files")
+    pages = scan.records().where("page IS NOT NULL").withColumn("codec", codec_of("file_name"))
+    publish_tables(
+        f"{table}/load-{len(complete_children(spark, table)):06d}",
+        pages=pages.select("file_name", "codec", "page", "wiki_id", "revised_at", "body"),
+        quarantine=scan.records().where("page IS NULL").select("file_name", "record_xml"),
+        files=scan.files().drop("file_path"),
+    )
     return scan.endings.rows
 
 

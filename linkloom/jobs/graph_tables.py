@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from linkloom.operators.extraction import edges_of, record_targets, untitled_records
 from linkloom.operators.graph import Graph, page_set
 from linkloom.operators.link_statistics import clean_edges
+from linkloom.plans.lineage import measure
 from linkloom.sources.folders import publishing
+from linkloom.sources.tables import publish_tables
 from linkloom.sources.text_files import write_report
 
 logger = logging.getLogger(__name__)
@@ -18,11 +20,10 @@ logger = logging.getLogger(__name__)
 
 def store_link_graph(records: DataFrame, output: str) -> None:
     """Publish `vertices` (page, records), `edges` (src, dst) with parallel edges, and `quarantine`."""
-    with publishing(records.sparkSession, output) as draft:
-        parsed = record_targets(records)
-        parsed.groupBy("page").agg(F.count("*").alias("records")).write.parquet(f"{draft}/vertices")
-        edges_of(parsed).write.parquet(f"{draft}/edges")
-        untitled_records(records).write.parquet(f"{draft}/quarantine")
+    parsed = record_targets(records)
+    vertices = measure(parsed.groupBy("page").agg(F.count("*").alias("records")))
+    edges = edges_of(parsed, vertices)
+    publish_tables(output, vertices=vertices.frame, edges=edges, quarantine=untitled_records(records))
 
 
 def store_clean_edges(titles: DataFrame, links: DataFrame, output: str) -> int:
@@ -38,9 +39,12 @@ def store_clean_edges(titles: DataFrame, links: DataFrame, output: str) -> int:
 
 def store_encoded_graph(graph: Graph, output: str) -> None:
     """Publish `dictionary` (page, vertex_id) and `edges` (src_id, dst_id), one row per link."""
-    with publishing(graph.links.sparkSession, output) as draft:
-        graph.vertices.frame.selectExpr("page", "id AS vertex_id").write.parquet(f"{draft}/dictionary")
-        graph.links.selectExpr("src AS src_id", "dst AS dst_id").write.parquet(f"{draft}/edges")
+    graph.require_ordered_ids()
+    publish_tables(
+        output,
+        dictionary=graph.vertices.frame.selectExpr("page", "id AS vertex_id"),
+        edges=graph.links.selectExpr("src AS src_id", "dst AS dst_id"),
+    )
 
 
 def store_sorted_scores(scores: DataFrame, output: str) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.operators.edits import last_edits, page_targets, titled_edits, untitled_edits
 from linkloom.operators.graph import Graph
 from linkloom.operators.rank_variants import rank_from_scores
+from linkloom.plans.actions import concurrently
 from linkloom.plans.lineage import checkpoint, measure
 from linkloom.sources.tables import SCHEMAS
 from linkloom.sources.versioned import VersionedTable
@@ -38,8 +39,11 @@ class TargetTable:
         stamps = stored.selectExpr("page", "struct(edited_at, edit_id) AS stored")
         is_newer = "stored.edit_id IS NULL OR struct(edited_at, edit_id) > stored"
         newer = latest.frame.join(stamps, "page", "left").where(is_newer)
-        self.quarantine.write(self.quarantine.next_version(), untitled_edits(edits))
-        self.pages.write(version, newer)
+        concurrently(
+            self.pages.spark,
+            lambda: self.pages.write(version, newer),
+            lambda: self.quarantine.write(self.quarantine.next_version(), untitled_edits(edits)),
+        )
 
 
 class ScoreTable:

@@ -17,6 +17,7 @@ from linkloom.operators.ranking import DAMPING, ITERATIONS, REPORT_FACTOR
 from linkloom.plans.lineage import checkpoint, measure
 from linkloom.sources import text_files
 from linkloom.sources.folders import Stages, absolute, exists, mark, publishing
+from linkloom.sources.tables import publish_tables
 
 # Marks a state that a run wrote itself: it has one sound line per page and needs no cleaning.
 _CLEAN_MARKER = "_CLEAN"
@@ -66,7 +67,7 @@ def start_rank_run(
     """Count, initialise and update out-link lists, saving every state. Returns the states' folders."""
     stages = Stages(spark, run)
     text = text_files.read_lines(spark, outlinks)
-    stages.claim(absolute(spark, outlinks), ranking.jump_chance(damping))
+    stages.claim(outlinks=absolute(spark, outlinks))
     if not saved_states(spark, run):
         lists = measure(link_lists.current_link_lists(text))
         if "count" not in stages.finished():
@@ -110,6 +111,7 @@ def _run_updates(stages: Stages, iterations: int, damping: float) -> dict[int, s
     last = max(saved_states(stages.spark, stages.path), default=None)
     if last is None:
         raise FileNotFoundError(f"no complete iteration in {stages.path}")
+    stages.claim(damping=ranking.jump_chance(damping))
     if last < iterations:
         page_count = _page_count(stages)
         with ranking.later_states(_counted(_read_state(stages, last), page_count), page_count, damping) as states:
@@ -143,8 +145,9 @@ def _write_clean_state(state: DataFrame, path: str) -> None:
 def validate_rank_state(state_lines: DataFrame, output: str) -> DataFrame:
     """Check (line_id, line_text) rows, and publish the sound ones as `state` and the rest as `quarantine`."""
     checked = checkpoint(link_lists.check_state_lines(state_lines))
-    with publishing(state_lines.sparkSession, output) as draft:
-        sound = checked.where("status = 'ok'").select("page", "rank", lines.links("line_text").alias("links"))
-        sound.write.parquet(f"{draft}/state")
-        checked.where("status != 'ok'").select("line_id", "status", "line_text").write.parquet(f"{draft}/quarantine")
+    publish_tables(
+        output,
+        state=checked.where("status = 'ok'").select("page", "rank", lines.links("line_text").alias("links")),
+        quarantine=checked.where("status != 'ok'").select("line_id", "status", "line_text"),
+    )
     return checked.drop("line_text")

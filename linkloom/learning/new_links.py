@@ -39,6 +39,7 @@ class LinkForecast:
         def made_before(instant: datetime) -> Column:
             return F.bool_or(F.isnull("added_at") | (F.col("added_at") < instant))
 
+        graph.require_ordered_ids()
         dated = graph.weighted(old=made_before(cutoff), older=made_before(cutoff - horizon))
         self._graph, self._count = graph, count
         self._edges = dated.frame.where("src != dst")

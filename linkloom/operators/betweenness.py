@@ -24,6 +24,7 @@ def approximate_betweenness(graph: Graph, pair_count: int = 2048) -> DataFrame:
 
     The standard error of a share b is sqrt(b * (1 - b) / pair_count).
     """
+    graph.require_ordered_ids()
     pages = graph.page_count
     if pages < 3:
         return graph.vertices.frame.selectExpr("page", "0D AS betweenness")

@@ -24,6 +24,7 @@ def cocited_pages(graph: Graph, count: int = 5, list_links: int = 256) -> DataFr
 
     A page with more than `list_links` links is treated as a list; this changes the cost, not the result.
     """
+    graph.require_ordered_ids()
     edges = graph.simple().frame
     shareable = measure(edges.groupBy("dst").count().where("count > 1").select("dst"))
     edges = checkpoint(lookup(edges, shareable, "dst", "left_semi"))

@@ -18,6 +18,7 @@ def link_communities(graph: Graph, sweeps: int = 2, least_gain: float = 0.01) ->
     and the communities become the nodes of the next level. This goes on until modularity rises by less
     than `least_gain`. Choices rest on whole numbers and hashes, so the same graph gives the same grouping.
     """
+    graph.require_ordered_ids()
     edges = graph.undirected().project("src", "dst", "1L AS weight")
     total = edges.rows
     nodes = measure(edges.frame.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("volume")))

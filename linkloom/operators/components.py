@@ -76,6 +76,7 @@ def strong_components(graph: Graph) -> DataFrame:
 
 def bow_tie_regions(graph: Graph) -> DataFrame:
     """(page, region) around the largest strong component: core, in, out, attached or detached."""
+    graph.require_ordered_ids()
     whole = _Subgraph.whole(graph)
     regions = _regions_around_pivot(graph, whole)
     sizes = dict(regions.groupBy("region").count().collect())

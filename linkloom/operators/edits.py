@@ -99,7 +99,7 @@ def rerank(records: DataFrame, edits: DataFrame) -> DataFrame:
     states = ("before", "after")
     counts = pages.frame.selectExpr(*(f"count_if({state}) AS {state}" for state in states)).first()
     flagged = links.selectExpr("src", "dst", *(f"{state} AND dst_{state} AS {state}" for state in states))
-    graph = Graph.build(pages.frame, checkpoint(flagged))
+    graph = Graph.build(pages.frame, checkpoint(flagged), ordered=False)
     edges = graph.weighted(**{f"links_{state}": F.count_if(state) for state in states})
     lanes = {
         f"rank_{state}": Lane.uniform(counts[state], weight=f"links_{state}", only=F.col(state)) for state in states

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.functions import markup
 from linkloom.functions.names import page_name
 from linkloom.operators.graph import Graph, number_pages, page_set
-from linkloom.plans.lineage import checkpoint
+from linkloom.plans.lineage import Measured, checkpoint
 from linkloom.plans.loops import union_all
 from linkloom.plans.skew import lookup
 
@@ -53,17 +53,18 @@ def links_of(parsed: DataFrame, *keep: str) -> DataFrame:
 
 
 def graph_of(parsed: DataFrame) -> Graph:
-    """The graph of stored (page, targets) rows. Several rows of one page can give parallel edges."""
-    vertices = number_pages(parsed)
+    """The graph of stored (page, targets) rows, for ranking. Several rows of a page can give parallel edges."""
+    vertices = number_pages(parsed, ordered=False)
     # Sources are looked up once per row, before the rows fan out into links.
     links = lookup(parsed, vertices, "page").selectExpr("id AS src", "explode(targets) AS dst")
     encoded = lookup(links, vertices.project("page AS dst", "id"), "dst", keys_like=links_of(parsed))
-    return Graph(vertices, encoded.selectExpr("src", "id AS dst"))
+    return Graph(vertices, encoded.selectExpr("src", "id AS dst"), ordered=False)
 
 
-def edges_of(parsed: DataFrame) -> DataFrame:
-    """The links of stored (page, targets) rows whose target is a page."""
-    return lookup(links_of(parsed), page_set(parsed).project("page AS dst"), "dst", "left_semi").select("src", "dst")
+def edges_of(parsed: DataFrame, pages: Measured | None = None) -> DataFrame:
+    """The links of stored (page, targets) rows whose target is a page. Pass their `page_set` if it is at hand."""
+    targets = (pages or page_set(parsed)).project("page AS dst")
+    return lookup(links_of(parsed), targets, "dst", "left_semi").select("src", "dst")
 
 
 def link_mentions(records: DataFrame) -> DataFrame:

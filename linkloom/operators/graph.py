@@ -22,12 +22,15 @@ def page_set(frame: DataFrame) -> Measured:
     return measure(distinct_pages(frame))
 
 
-def number_pages(frame: DataFrame) -> Measured:
-    """(page, id): the distinct pages, numbered from 0 in code-point order.
+def number_pages(frame: DataFrame, ordered: bool) -> Measured:
+    """(page, id) for the distinct pages.
 
-    The ids depend on the names alone, so ties and hashes come out the same in every run.
+    `ordered` ids run from 0 in code-point order, so ties and hashes come out the same in every run. That
+    costs a sort, which ranking can do without.
     """
-    return number_rows(distinct_pages(frame), ["page"], "id")
+    if ordered:
+        return number_rows(distinct_pages(frame), ["page"], "id")
+    return measure(distinct_pages(frame).withColumn("id", F.monotonically_increasing_id()))
 
 
 def between_pages(links: DataFrame, pages: Measured) -> DataFrame:
@@ -40,23 +43,29 @@ class Graph:
     """A graph with numbers in place of names, so that loops shuffle eight-byte keys.
 
     `vertices` is (page, id). `links` is (src, dst, ...) with one row per link between two pages. It is
-    not stored; an operator takes the one form it needs from `weighted`, `simple` or `undirected`.
+    not stored; an operator takes the one form it needs from the methods below.
     """
 
     vertices: Measured
     links: DataFrame
+    ordered: bool
 
     @classmethod
-    def build(cls, pages: DataFrame, links: DataFrame) -> Graph:
+    def build(cls, pages: DataFrame, links: DataFrame, ordered: bool = True) -> Graph:
         """The graph of the names in `page` and the (src, dst, ...) links between them."""
-        return cls.over(number_pages(pages), links)
+        return cls.over(number_pages(pages, ordered), links, ordered)
 
     @classmethod
-    def over(cls, vertices: Measured, links: DataFrame) -> Graph:
+    def over(cls, vertices: Measured, links: DataFrame, ordered: bool) -> Graph:
         """Encode `links` with the ids from `number_pages`, dropping those to or from missing pages."""
         others = [name for name in links.columns if name not in ("src", "dst")]
         encoded = lookup_ends(links, vertices, "page").selectExpr("src_id AS src", "dst_id AS dst", *others)
-        return cls(vertices, encoded)
+        return cls(vertices, encoded, ordered)
+
+    def require_ordered_ids(self) -> None:
+        """For operators that break ties by id, or draw by it."""
+        if not self.ordered:
+            raise ValueError("this operator needs a graph built with ordered=True")
 
     @property
     def page_count(self) -> int:

@@ -26,12 +26,12 @@ def red_links(pages: Measured, links: DataFrame) -> DataFrame:
 
 def page_degrees(pages: Measured, links: DataFrame) -> DataFrame:
     """(page, in_degree, out_degree, red_links, role) for every page."""
-    named = links.select("src", "dst").where("dst != ''")
+    named = links.select("src", "dst").dropna()
     from_pages = lookup(named, pages.project("page AS src"), "src", "left_semi")
     judged = lookup(from_pages, pages.project("page AS dst", "1 AS edge"), "dst", "left", keys_like=named)
     counts = (
         judged.selectExpr(
-            "stack(2, src, 0, edge, int(edge IS NULL), if(edge = 1, dst, NULL), 1, 0, 0) "
+            "stack(2, src, 0, edge, int(edge IS NULL AND dst != ''), if(edge = 1, dst, NULL), 1, 0, 0) "
             "AS (page, in_degree, out_degree, red_links)"
         )
         .where("page IS NOT NULL")

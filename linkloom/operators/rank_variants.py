@@ -139,7 +139,7 @@ def rank_history(graph: Graph, period_ends: Mapping[int, datetime], period: str)
 def rank_both_ways(graph: Graph) -> DataFrame:
     """(page, rank, reverse_rank, ratio). A high ratio marks a starting point such as a list."""
     links = graph.links.selectExpr("stack(2, src, dst, false, dst, src, true) AS (src, dst, turned)")
-    both = Graph(graph.vertices, links)
+    both = replace(graph, links=links)
     edges = both.weighted(weight=F.expr("count_if(NOT turned)"), turned_weight=F.expr("count_if(turned)"))
     lanes = {
         "rank": Lane.uniform(graph.page_count),

@@ -31,7 +31,7 @@ def graph_through_redirects(records: DataFrame) -> Graph:
     moved = lookup(links_of(parsed), _follow(pages).project("page AS dst", "next"), "dst", "left")
     # A chain that loops stops at a redirect, and a broken one at a missing page. Neither is a vertex.
     links = checkpoint(moved.selectExpr("src", "coalesce(next, dst) AS dst"))
-    return Graph.build(pages.frame.where("next IS NULL"), links)
+    return Graph.build(pages.frame.where("next IS NULL"), links, ordered=False)
 
 
 def _pages(parsed: DataFrame) -> Measured:

@@ -20,6 +20,7 @@ def rank_by_walks(graph: Graph, walks_per_page: int = 30, damping: float = DAMPI
     Walks are never cut short. Those that take the same link in the same step travel as one counted row,
     so a step shuffles at most one row per link however many walks crowd onto a hub.
     """
+    graph.require_ordered_ids()
     numbered, _ = running_totals(graph.weighted().frame, ["src", "dst"], links_so_far=F.col("weight"))
     exits = measure(
         numbered.groupBy(F.col("src").alias("id")).agg(

@@ -9,9 +9,9 @@ from linkloom.plans.lineage import Measured
 from linkloom.sources.tables import read_table
 
 
-def wiki_graph(spark: SparkSession, folder: str) -> Graph:
+def wiki_graph(spark: SparkSession, folder: str, ordered: bool = True) -> Graph:
     """The graph of the tables `page_titles` and `page_links`."""
-    return Graph.build(read_table(spark, folder, "page_titles"), read_table(spark, folder, "page_links"))
+    return Graph.build(read_table(spark, folder, "page_titles"), read_table(spark, folder, "page_links"), ordered)
 
 
 def pages_and_links(spark: SparkSession, folder: str) -> tuple[Measured, DataFrame]:

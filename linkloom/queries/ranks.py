@@ -9,82 +9,87 @@ from pyspark.sql import functions as F
 
 from linkloom.jobs.maintained_tables import ScoreTable
 from linkloom.operators import rank_variants, ranking
+from linkloom.operators.graph import Graph
 from linkloom.plans.lineage import scratch_path
 from linkloom.queries.inputs import wiki_graph
 from linkloom.sources.tables import read_table
 
 
+def _graph(spark: SparkSession, folder: str) -> Graph:
+    return wiki_graph(spark, folder, ordered=False)
+
+
 def rank_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's rank after eight updates."""
-    return ranking.rank_pages(wiki_graph(spark, folder))
+    return ranking.rank_pages(_graph(spark, folder))
 
 
 def rank_report(spark: SparkSession, folder: str) -> DataFrame:
     """The pages with at least 5/N after eight updates, best first."""
-    graph = wiki_graph(spark, folder)
+    graph = _graph(spark, folder)
     return ranking.top_pages(ranking.rank_pages(graph), graph.page_count).orderBy(F.desc("rank"), "page")
 
 
 def rank_step(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's stored score beside its rank one update later, which shows how stale the scores are."""
     scores = read_table(spark, folder, "prior_ranks")
-    return rank_variants.rank_from_scores(wiki_graph(spark, folder), scores, iterations=1)
+    return rank_variants.rank_from_scores(_graph(spark, folder), scores, iterations=1)
 
 
 def rank_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages stay in, enter or leave the report between iterations 1 and 8."""
-    return rank_variants.compare_reports(wiki_graph(spark, folder))
+    return rank_variants.compare_reports(_graph(spark, folder))
 
 
 def rank_mass_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Per iteration, the total rank, the rank about to be lost and the remaining change."""
-    return rank_variants.mass_ledger(wiki_graph(spark, folder))
+    return rank_variants.mass_ledger(_graph(spark, folder))
 
 
 def rank_until_converged(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's rank once the ranks have settled, and the number of updates that took."""
-    return rank_variants.rank_until_converged(wiki_graph(spark, folder))
+    return rank_variants.rank_until_converged(_graph(spark, folder))
 
 
 def rank_redistributing_dangling(spark: SparkSession, folder: str) -> DataFrame:
     """Ranks that sum to 1, because pages without links pass their rank on to all pages."""
-    return rank_variants.rank_redistributing_dangling(wiki_graph(spark, folder))
+    return rank_variants.rank_redistributing_dangling(_graph(spark, folder))
 
 
 def rank_by_topic(spark: SparkSession, folder: str) -> DataFrame:
     """One ranking per topic, as seen from its pages in `topic_portals`."""
-    return rank_variants.rank_by_topic(wiki_graph(spark, folder), read_table(spark, folder, "topic_portals"))
+    return rank_variants.rank_by_topic(_graph(spark, folder), read_table(spark, folder, "topic_portals"))
 
 
 def rank_damping_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The ranks under four damping factors, to show how much they depend on that choice."""
-    return rank_variants.damping_sweep(wiki_graph(spark, folder))
+    return rank_variants.damping_sweep(_graph(spark, folder))
 
 
 def rank_reversed_links(spark: SparkSession, folder: str) -> DataFrame:
     """The rank along reversed links beside the usual one, to find lists and overviews."""
-    return rank_variants.rank_both_ways(wiki_graph(spark, folder))
+    return rank_variants.rank_both_ways(_graph(spark, folder))
 
 
 def trusted_rank_share(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each page's rank stems from pages labelled as clean; link farms get little."""
     clean = read_table(spark, folder, "page_labels").where("NOT is_spam")
-    return rank_variants.trusted_share(wiki_graph(spark, folder), clean)
+    return rank_variants.trusted_share(_graph(spark, folder), clean)
 
 
 def hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's score as a hub, which points to good pages, and as an authority, which hubs point to."""
-    return rank_variants.hubs_and_authorities(wiki_graph(spark, folder))
+    return rank_variants.hubs_and_authorities(_graph(spark, folder))
 
 
 def rank_history(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
     """The rank report at the end of each quarter of `year`, from the links that existed by then."""
     ends = {quarter: datetime(year + quarter // 4, quarter % 4 * 3 + 1, 1, tzinfo=UTC) for quarter in (1, 2, 3, 4)}
-    return rank_variants.rank_history(wiki_graph(spark, folder), ends, "quarter")
+    return rank_variants.rank_history(_graph(spark, folder), ends, "quarter")
 
 
 def refresh_rank_table(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a working copy of `prior_ranks` from the present graph, and list what that changed."""
     table = ScoreTable(spark, scratch_path(spark, "scores"))
     table.load(read_table(spark, folder, "prior_ranks"))
-    return table.refresh(wiki_graph(spark, folder))
+    return table.refresh(_graph(spark, folder))

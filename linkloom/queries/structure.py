@@ -84,7 +84,7 @@ def cocited_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_triangles(spark: SparkSession, folder: str) -> DataFrame:
     """The triangles at each page and its local clustering, which expose navigation boxes and link farms."""
-    return cohesion.page_triangles(wiki_graph(spark, folder))
+    return cohesion.page_triangles(wiki_graph(spark, folder, ordered=False))
 
 
 def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,12 +94,12 @@ def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 def weak_components(spark: SparkSession, folder: str) -> DataFrame:
     """The islands of the wiki: groups of pages connected by links in any direction."""
-    return components.weak_components(wiki_graph(spark, folder))
+    return components.weak_components(wiki_graph(spark, folder, ordered=False))
 
 
 def strong_components(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of pages that all reach each other, and the closed ones that trap rank."""
-    return components.strong_components(wiki_graph(spark, folder))
+    return components.strong_components(wiki_graph(spark, folder, ordered=False))
 
 
 def bow_tie_regions(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Loops leave one checkpoint per pass; let Spark drop those that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs hundreds of small plans. These three trim the fixed cost of building and compiling each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -101,8 +101,9 @@ def scan_dump(
     too_large = ~splittable & (F.col("_metadata.file_size") > large_file_bytes)
     spread = _placed(text.where(too_large)).repartition(shuffle_partitions(spark), "place")
 
-    piece, start = F.col("value"), F.lit(start_tag)
-    record = F.when(piece.contains(start), F.concat(F.substr(piece, F.instr(piece, start)), F.lit(end_tag)))
+    piece = F.col("value")
+    from_start = F.substr(piece.cast("binary"), F.octet_length(F.substring_index(piece, start_tag, 1)) + 1)
+    record = F.when(piece.contains(start_tag), F.concat(from_start.cast("string"), F.lit(end_tag)))
     extracted = fields(F.col("record"))
     pieces = write_through(
         _placed(text.where(~too_large))

@@ -82,12 +82,15 @@ class Stages:
     spark: SparkSession
     path: str
 
-    def claim(self, *arguments: object) -> None:
+    def claim(self, **arguments: object) -> None:
         """Tie the folder to a run's arguments, so that a different run cannot pick up its stages."""
-        own = f"arguments-{hashlib.sha256(repr(arguments).encode()).hexdigest()[:16]}"
-        if any(name.startswith("arguments-") and name != own for name in self.finished()):
-            raise ValueError(f"{self.path} belongs to a run with other arguments")
-        mark(self.spark, f"{self.path}/{own}", SUCCESS_MARKER)
+        present = self.finished()
+        markers = {name: f"argument-{name}-{_digest(value)}" for name, value in arguments.items()}
+        for name, marker in markers.items():
+            if any(stage.startswith(f"argument-{name}-") and stage != marker for stage in present):
+                raise ValueError(f"{self.path} belongs to a run with other arguments: {name} differs")
+        for marker in markers.values():
+            mark(self.spark, f"{self.path}/{marker}", SUCCESS_MARKER)
 
     def finished(self) -> dict[str, str]:
         """The folder of every finished stage, by stage name."""
@@ -99,3 +102,7 @@ class Stages:
         retries = (f"{name}.retry-{attempt}" for attempt in itertools.count(1))
         folders = (f"{self.path}/{folder}" for folder in itertools.chain([name], retries))
         return publishing(self.spark, next(folder for folder in folders if not exists(self.spark, folder)))
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.sources.folders import total_bytes
+from linkloom.plans.actions import concurrently
+from linkloom.sources.folders import publishing, total_bytes
 
 _LINES = "line_id bigint, line_text string"
 
@@ -47,3 +50,10 @@ def read_parquet(spark: SparkSession, schema: str, folders: list[str]) -> DataFr
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(*folders)
+
+
+def publish_tables(output: str, **tables: DataFrame) -> None:
+    """Write each table as Parquet into the subfolder of its name. They appear in `output` all at once."""
+    spark = next(iter(tables.values())).sparkSession
+    with publishing(spark, output) as draft:
+        concurrently(spark, *(partial(table.write.parquet, f"{draft}/{name}") for name, table in tables.items()))

@@ -25,7 +25,7 @@ _FOLDER = re.compile(r"(\d{10})\.(changes|snapshot)")
 class VersionedTable:
     """With a `key`, a row replaces earlier rows of that key; without one, the table only grows.
 
-    A keyed table folds its changes into a snapshot once `snapshot_every` folders are in use. Folders
+    The changes are folded into a snapshot once `snapshot_every` folders are in use. Folders
     before the latest snapshot are no longer read and may be expired.
     """
 
@@ -58,7 +58,7 @@ class VersionedTable:
         if deleted_keys is not None:
             tombstones = deleted_keys.selectExpr(*self.key, f"{version}L AS _version", "true AS _deleted")
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        if self.key and len(folders := self._in_use(version)) >= self.snapshot_every:
+        if len(folders := self._in_use(version)) >= self.snapshot_every:
             self.replace(version, self._visible(self._latest(self._stored(folders).unionByName(changes))))
         else:
             self._publish(changes, f"{version:010d}.changes")

@@ -41,7 +41,9 @@ class StreamJob(ABC):
 
     def start(self, arrivals: str, files_per_batch: int = 1000, every: str | None = None) -> StreamingQuery:
         """Watch `arrivals` at an interval such as '1 minute'; without one, stop once all files are done."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.input_table]).option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark would skip a file that arrives with a modification time over a week old.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(SCHEMAS[self.input_table]).options(**options)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(reader.parquet(arrivals))

@@ -9,6 +9,7 @@ from linkloom.operators.extraction import links_of, record_targets, untitled_rec
 from linkloom.operators.graph import Graph, number_pages, page_set
 from linkloom.operators.rank_variants import rank_within
 from linkloom.operators.ranking import Lane
+from linkloom.plans.actions import concurrently
 from linkloom.plans.lineage import checkpoint, measure
 from linkloom.plans.skew import lookup
 from linkloom.sources.tables import SCHEMAS
@@ -43,10 +44,13 @@ class LinkGraphStream(StreamJob):
 
         # A page is new only once, so each waiting link is released once.
         released = self.waiting.read(before=version, matching=new_pages.project("page AS dst"))
-        self.edges.write(version, links.where("found").drop("found").unionByName(released))
-        self.waiting.write(version, links.where("found IS NULL"))
-        self.pages.write(version, new_pages.frame)
-        self.quarantine.write(version, untitled_records(batch))
+        concurrently(
+            self.spark,
+            lambda: self.edges.write(version, links.where("found").drop("found").unionByName(released)),
+            lambda: self.waiting.write(version, links.where("found IS NULL")),
+            lambda: self.pages.write(version, new_pages.frame),
+            lambda: self.quarantine.write(version, untitled_records(batch)),
+        )
 
     def result(self) -> DataFrame:
         """(record_id, src, dst) for each record and each of its targets that is a page."""
@@ -95,14 +99,14 @@ class RankRefreshStream(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str, titles: DataFrame, relative_error: float = 0.01) -> None:
         super().__init__(spark, store)
-        self.vertices = number_pages(titles)
+        self.vertices = number_pages(titles, ordered=False)
         self.relative_error = relative_error
         self.links = self.table("links", "src string, dst string")
         self.ranks = self.table("ranks", "page string, rank double", "page")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.links.write(version, batch)
-        graph = Graph.over(self.vertices, self.links.read(before=version + 1))
+        graph = Graph.over(self.vertices, self.links.read(before=version + 1), ordered=False)
         earlier = self.ranks.read(before=version).withColumnRenamed("rank", "old_rank")
         self.ranks.replace(version, rank_within(graph, earlier, self.relative_error))
 

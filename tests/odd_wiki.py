@@ -144,5 +144,5 @@ def _linked_pages(chance: random.Random) -> tuple[list[str | None], list[tuple]]
     quarter_start = datetime(2024, 4, 1, tzinfo=UTC)
     times = [None, quarter_start, quarter_start - timedelta(microseconds=1)]
     times += [datetime(2024, month, 15, tzinfo=UTC) for month in range(1, 13)]
-    titles = [*NAMES, *ways_in, *ways_out, *ring, *island, *farm, "Tendril", "Selfish", "Alone", None, *[HUB] * 30]
+    titles = [*NAMES, *ways_in, *ways_out, *ring, *island, *farm, "Tendril", "Selfish", "Alone", "", None, *[HUB] * 30]
     return titles, [(src, dst, chance.choice(times)) for src, dst in pairs]

@@ -1,6 +1,7 @@
 """Models are judged on held-out data, which must have no influence on them."""
 
 import itertools
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import numpy as np
@@ -91,7 +92,7 @@ def test_new_links_beat_the_most_linked_pages(spark, graph, wiki, larger_tables)
     assert all(above[3] >= below[3] for above, below in itertools.pairwise(found) if above[0] == below[0])
     assert forecast.hits() == {"model": hits, "baseline": baseline}
     assert hits >= 1.25 * baseline
-    without_new_links = Graph(graph.vertices, graph.links.where(is_old))
+    without_new_links = replace(graph, links=graph.links.where(is_old))
     assert rows_of(LinkForecast(without_new_links, FORECAST_CUTOFF).suggestions()) == found
 
 

@@ -2,6 +2,7 @@
 
 import itertools
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import Window
@@ -63,8 +64,14 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, skewed, capsys):
     wide = measure(spark.range(10).selectExpr("id AS key", "array(repeat('x', 1000)) AS texts"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2KB"}):
         assert broadcast_limit(spark) == 2048
-        assert "SortMergeJoin" not in plan_of(lookup(skewed, narrow, "key"), capsys)
-        assert "SortMergeJoin" in plan_of(lookup(skewed, wide, "key"), capsys)
+        assert re.search("BroadcastHashJoin .* Inner", plan_of(lookup(skewed, narrow, "key"), capsys))
+        assert not re.search("BroadcastHashJoin .* Inner", plan_of(lookup(skewed, wide, "key"), capsys))
+
+
+def test_a_table_too_large_to_hash_per_task_is_joined_by_sorting(spark, skewed, capsys):
+    table = measure(spark.range(10).toDF("key"))
+    assert "ShuffledHashJoin" in plan_of(lookup(skewed, table, "key"), capsys)
+    assert "SortMergeJoin" in plan_of(lookup(skewed, replace(table, size_bytes=10**12), "key"), capsys)
 
 
 def test_tiled_join_makes_each_match_once_and_spreads_them(skewed):

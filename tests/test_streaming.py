@@ -1,6 +1,7 @@
 """Streaming jobs end with the same tables whatever the order of arrival, and survive a stop in mid-batch."""
 
 import itertools
+import os
 import random
 import re
 from collections import defaultdict
@@ -22,7 +23,10 @@ from tests.helpers import assert_matches_sql, by_page, rows_of
 
 @pytest.fixture
 def replay(spark, odd_tables, tmp_path, monkeypatch):
-    """Feed a job its table in three shuffled files, and stop it once after the second batch's first write."""
+    """Feed a job its table in three shuffled files, and stop it once in the middle of the second.
+
+    The third file arrives with a modification time far in the past.
+    """
 
     def run(job_type, *fixed_tables):
         def new_job():
@@ -37,8 +41,8 @@ def replay(spark, odd_tables, tmp_path, monkeypatch):
 
         write = VersionedTable.write
 
-        def write_and_stop(table, version, *changes):
-            write(table, version, *changes)
+        def write_and_stop(table, version, rows, deleted_keys=None):
+            write(table, version, rows, deleted_keys)
             if version == 1:
                 raise InterruptedError("stopped on purpose")
 
@@ -47,6 +51,7 @@ def replay(spark, odd_tables, tmp_path, monkeypatch):
             new_job().catch_up(str(arrivals), files_per_batch=1)
 
         pq.write_table(rows.take(order[2::3]), arrivals / "2.parquet")
+        os.utime(arrivals / "2.parquet", (1, 1))
         job = new_job()
         job.catch_up(str(arrivals), files_per_batch=1)
         return job
