@@ -22,7 +22,10 @@ def inlinks_to_outlink_lists(spark: SparkSession, inlinks: str, output: str) ->
 
 
 def count_pages(spark: SparkSession, outlinks: str, output: str) -> Row:
-    """Write the count file for out-link lists. Returns the pages as `n` and their lines as `list_lines`."""
+    """Write the count file for out-link lists.
+
+    Returns the number of pages as `n`, and of their lines as `list_lines`.
+    """
     with publishing(spark, output) as draft:
         counts = link_lists.count_listed_pages(text_files.read_lines(spark, outlinks)).first()
         text_files.write_page_count(spark, counts.n, draft)

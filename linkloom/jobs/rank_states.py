@@ -64,7 +64,10 @@ def _counted(pages: DataFrame, page_count: int) -> DataFrame:
 def start_rank_run(
     spark: SparkSession, outlinks: str, run: str, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> dict[int, str]:
-    """Count, initialise and update out-link lists, saving every state. Returns the states' folders."""
+    """Count, initialise and update out-link lists, saving every state.
+
+    Returns the folder of each iteration's state.
+    """
     stages = Stages(spark, run)
     text = text_files.read_lines(spark, outlinks)
     stages.claim(outlinks=absolute(spark, outlinks))
@@ -86,7 +89,10 @@ def resume_rank_run(
     damping: float = DAMPING,
     report_factor: float = REPORT_FACTOR,
 ) -> DataFrame:
-    """Go on from a run's last complete state and write its report. Returns (page, rank, reported)."""
+    """Go on from a run's last complete state and write its report.
+
+    Returns the final (page, rank, reported).
+    """
     stages = Stages(spark, run)
     states = _run_updates(stages, iterations, damping)
     if iterations not in states:

@@ -30,6 +30,9 @@ from linkloom.plans.skew import lookup
 
 _LANES_PER_RUN = 16
 
+# Below this, floating-point noise could keep a loop from ever ending.
+_FINEST_TOLERANCE = 1e-12
+
 
 def compare_reports(graph: Graph, first: int = 1, last: int = ITERATIONS) -> DataFrame:
     """The pages reported after either of two iterations, and whether they stayed, entered or left."""
@@ -58,8 +61,8 @@ def mass_ledger(graph: Graph, iterations: int = ITERATIONS) -> DataFrame:
 
 def rank_until_converged(graph: Graph, tolerance: float = 1e-6, damping: float = DAMPING) -> DataFrame:
     """(page, rank, iterations) after the first update whose absolute changes sum to less than `tolerance`."""
-    if tolerance <= 0:
-        raise ValueError("the tolerance must be positive")
+    if tolerance < _FINEST_TOLERANCE:
+        raise ValueError(f"the tolerance must be at least {_FINEST_TOLERANCE}")
     change = F.expr("coalesce(sum(abs(rank - previous_rank)), 0) AS change")
     with plain_rank_loop(graph, damping) as loop:
         updates = enumerate(passes(loop.start, loop.update_keeping_previous, change), start=1)
@@ -90,8 +93,8 @@ def rank_within(graph: Graph, scores: DataFrame, relative_error: float, damping:
     echo, tracks what the links make of a known input about the size of the ranks. If the change is
     nowhere more than c times that input, the error is nowhere more than c times the echo.
     """
-    if relative_error <= 0:
-        raise ValueError("the relative error must be positive")
+    if relative_error < _FINEST_TOLERANCE:
+        raise ValueError(f"the relative error must be at least {_FINEST_TOLERANCE}")
     echo_input = "(base_echo - (echo - previous_echo))"
     factor = f"max(if({echo_input} > 0, abs(rank - previous_rank) / {echo_input}, double('inf')))"
     error = F.expr(f"coalesce({factor} * max(previous_echo / rank), 0) AS error")

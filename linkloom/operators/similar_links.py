@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import Graph
-from linkloom.plans.lineage import checkpoint, measure
-from linkloom.plans.skew import lookup, lookup_ends, tiled_join
+from linkloom.plans.lineage import Measured, checkpoint, measure
+from linkloom.plans.skew import lookup, tiled_join
 
 # Equally popular targets are ordered by this many hash classes, not one by one.
 _TIE_CLASSES = 32
@@ -18,17 +18,40 @@ _TIE_CLASSES = 32
 def similar_link_sets(graph: Graph, threshold: Fraction = Fraction(4, 5), least_links: int = 5) -> DataFrame:
     """(page_a, page_b, shared, jaccard) for all pages whose link sets are at least `threshold` similar.
 
-    With targets ordered from rare to popular, two similar sets must share one of their first few. Pages
-    are matched on those alone, so a hub that most pages link to pairs nothing up. No pair is missed, and
-    every candidate is checked against the whole sets.
+    Pages with equal sets are compared through one of them, and only spelt out in the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    edges = graph.simple().frame
+    fingerprint = {"size": "count(*)", "low": "bit_xor(xxhash64(0, dst))", "high": "bit_xor(xxhash64(1, dst))"}
+    sets = edges.groupBy("src").agg(*(F.expr(f"{sql} AS {name}") for name, sql in fingerprint.items()))
+    pages = checkpoint(sets.where(f"size >= {least_links}").join(graph.vertices.frame, F.expr("src = id")))
+    groups = measure(pages.groupBy(*fingerprint).agg(F.min("src").alias("first"), F.count("*").alias("copies")))
+    members = checkpoint(lookup(pages, groups, list(fingerprint)).select("first", "page"))
+
+    distinct_sets = measure(lookup(edges, groups.project("first AS src"), "src", "left_semi"))
+    equal = groups.frame.where("copies > 1").selectExpr("first", "first", "size", "1D")
+    similar = checkpoint(_similar_sets(distinct_sets, threshold).union(equal))
+
+    half_named = checkpoint(tiled_join(similar, members.toDF("a", "one"), "a"))
+    return (
+        tiled_join(half_named, members.toDF("b", "other"), "b")
+        .where("a != b OR one < other")
+        .selectExpr("least(one, other) AS page_a", "greatest(one, other) AS page_b", "shared", "jaccard")
+    )
+
+
+def _similar_sets(edges: Measured, threshold: Fraction) -> DataFrame:
+    """(a, b, shared, jaccard) for each pair of similar sources.
+
+    With targets ordered from rare to popular, two similar sets must share one of their first few. They
+    are matched on those alone, so a hub that most pages link to pairs nothing up. No pair is missed, and
+    every candidate is checked against the whole sets.
+    """
     part, whole = threshold.numerator, threshold.denominator
-    edges = graph.simple()
-    rare = checkpoint(_in_rarity_order(edges.frame).where(f"size >= {least_links} AND rest * {whole} >= size * {part}"))
+    rare = checkpoint(_rarest_targets(edges.frame, threshold))
 
-    # The smaller set of a pair shares at least 2t/(1+t) of its links, which shortens its prefix further.
+    # The smaller set of a pair shares at least 2t/(1+t) of its links, which leaves it even fewer to match on.
     smaller = rare.where(f"rest * {whole + part} >= size * {2 * part}").toDF("dst", "a", "a_size", "a_rest")
     candidates = checkpoint(
         tiled_join(smaller, rare.toDF("dst", "b", "b_size", "b_rest"), "dst")
@@ -38,33 +61,29 @@ def similar_link_sets(graph: Graph, threshold: Fraction = Fraction(4, 5), least_
         .distinct()
     )
     links_of_a = tiled_join(candidates, edges.frame.selectExpr("src AS a", "dst"), "a")
-    similar = checkpoint(
+    return (
         lookup(links_of_a, edges.project("src AS b", "dst"), ["b", "dst"], "left_semi")
         .groupBy("a", "b", "sizes")
         .agg(F.count("*").alias("shared"))
         .where(f"shared * {whole} >= (sizes - shared) * {part}")
-    )
-    return lookup_ends(similar, graph.vertices, "id", ends=("a", "b")).selectExpr(
-        "least(a_page, b_page) AS page_a",
-        "greatest(a_page, b_page) AS page_b",
-        "shared",
-        "shared / (sizes - shared) AS jaccard",
+        .selectExpr("a", "b", "shared", "shared / (sizes - shared) AS jaccard")
     )
 
 
-def _in_rarity_order(edges: DataFrame) -> DataFrame:
-    """(dst, src, size, rest) for shared targets: of the source's `size` targets, `rest` are no rarer.
+def _rarest_targets(edges: DataFrame, threshold: Fraction) -> DataFrame:
+    """(dst, src, size, rest) for each target that can be the rarest one that a source shares with a similar one.
 
-    The window runs over a page's classes of equally rare targets, so even a huge list gives few rows.
+    Of the source's `size` targets, `rest` are no rarer than this one. The window runs over a page's
+    classes of equally rare targets, so even a huge list gives it few rows.
     """
     linkers = measure(edges.groupBy("dst").agg(F.count("*").alias("linkers")))
     classed = checkpoint(lookup(edges, linkers, "dst").withColumn("tie", F.pmod(F.xxhash64("dst"), _TIE_CLASSES)))
     of_page = Window.partitionBy("src")
-    classes = (
+    classes = measure(
         classed.groupBy("src", "linkers", "tie")
         .count()
         .withColumn("size", F.sum("count").over(of_page))
         .withColumn("rest", F.sum("count").over(of_page.orderBy(F.desc("linkers"), "tie")))
-        .where("linkers > 1")
+        .where(f"linkers > 1 AND rest * {threshold.denominator} >= size * {threshold.numerator}")
     )
-    return classed.join(classes, ["src", "linkers", "tie"]).select("dst", "src", "size", "rest")
+    return lookup(classed, classes, ["src", "linkers", "tie"]).select("dst", "src", "size", "rest")

@@ -91,8 +91,8 @@ class Measured:
         return "shuffle_hash" if per_task <= _HASH_TABLE_BYTES else "merge"
 
     def for_join(self) -> DataFrame:
-        """The frame, marked for broadcast only if it fits."""
-        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+        """The frame, marked for a broadcast if it fits and for a shuffle if not. For joins without hot keys."""
+        return self.frame.hint("broadcast" if self.fits_broadcast else self.shuffle_strategy)
 
     def project(self, *expressions: str) -> Measured:
         """Pick or rename columns. The size is kept as an upper bound."""

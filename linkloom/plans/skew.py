@@ -98,7 +98,7 @@ def lookup(
         scattered = hot.scatter(rows, keys, F.xxhash64(F.spark_partition_id(), *others[:1]))
         copies = hot.replicate(table.frame, keys)
     else:
-        return rows.join(table.frame.hint(table.shuffle_strategy), keys, how)
+        return rows.join(table.for_join(), keys, how)
     return scattered.join(copies.hint(table.shuffle_strategy), [*keys, SLICE], how).drop(SLICE)
 
 

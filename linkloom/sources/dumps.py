@@ -38,6 +38,8 @@ LARGE_FILE_BYTES = 128 * 1024 * 1024
 # Offsets are summed within runs of 2^16 pieces, so a huge unsplittable file is no single window.
 _RUN_BITS = 16
 
+_PIECE_KEY = ["file_path", "split", "place"]
+
 Fields = Callable[[Column], Mapping[str, Column]]
 
 
@@ -53,6 +55,7 @@ class DumpScan:
 
     pieces: DataFrame
     endings: Measured
+    unclosed_tails: Measured
     field_names: tuple[str, ...]
 
     def files(self) -> DataFrame:
@@ -78,8 +81,7 @@ class DumpScan:
         return self._closed(located).select("file_path", _file_name(), "byte_offset", "byte_length", *self.field_names)
 
     def _closed(self, pieces: DataFrame) -> DataFrame:
-        unclosed_tails = self.endings.for_join().where("cut_off")
-        return pieces.where("opened").join(unclosed_tails, ["file_path", "split", "place"], "left_anti")
+        return pieces.where("opened").join(self.unclosed_tails.for_join(), _PIECE_KEY, "left_anti")
 
 
 def scan_dump(
@@ -120,7 +122,8 @@ def scan_dump(
             *(column.alias(name) for name, column in extracted.items()),
         )
     )
-    return DumpScan(pieces, _file_endings(pieces, start_tag, end_tag), tuple(extracted))
+    endings = _file_endings(pieces, start_tag, end_tag)
+    return DumpScan(pieces, endings, measure(endings.frame.where("cut_off").select(_PIECE_KEY)), tuple(extracted))
 
 
 def scan_tagged_records(spark: SparkSession, path: str, start_tag: str, end_tag: str) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from linkloom.plans.settings import session_settings
 from linkloom.sources.tables import SCHEMAS
 from linkloom.sources.versioned import VersionedTable
 
@@ -31,6 +32,10 @@ class StreamJob(ABC):
         """The part of the job that runs on the stream itself, before it is cut into batches."""
         return stream
 
+    def query_settings(self) -> dict[str, object]:
+        """SQL settings that the streaming query takes with it when it starts."""
+        return {}
+
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
         """Bring the stored tables up to date with one batch."""
@@ -45,14 +50,15 @@ class StreamJob(ABC):
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         reader = self.spark.readStream.schema(SCHEMAS[self.input_table]).options(**options)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(reader.parquet(arrivals))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store}/progress")
             .trigger(**trigger)
             .foreachBatch(self.apply)
-            .start()
         )
+        with session_settings(self.spark, self.query_settings()):
+            return writer.start()
 
     def catch_up(self, arrivals: str, files_per_batch: int = 1000) -> DataFrame:
         """Process the files that have arrived since the last run, and return the result."""

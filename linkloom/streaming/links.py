@@ -11,10 +11,20 @@ from linkloom.operators.rank_variants import rank_within
 from linkloom.operators.ranking import Lane
 from linkloom.plans.actions import concurrently
 from linkloom.plans.lineage import checkpoint, measure
+from linkloom.plans.settings import partitions_for
 from linkloom.plans.skew import lookup
 from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming.base import StreamJob
 
+# State that holds every linked pair is too much for the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+}
+
 
 class LinkGraphStream(StreamJob):
     """The edge table of arriving dump records. A red link waits until its target's record comes."""
@@ -58,17 +68,26 @@ class LinkGraphStream(StreamJob):
 
 
 class InlinkCountStream(StreamJob):
-    """Every page's in-link counts. Pairs seen and counts live in Spark's state store; changes are upserted."""
+    """Every page's in-link counts. Pairs seen and counts live in Spark's state store; changes are upserted.
+
+    The first run fixes the number of state partitions for good, from the expected `links_per_page`.
+    """
 
     input_table = "page_links"
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, store: str, titles: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, store: str, titles: DataFrame, links_per_page: int = 10) -> None:
         super().__init__(spark, store)
         self.pages = page_set(titles)
+        self.links_per_page = links_per_page
         counts = "page string, in_degree bigint, linking_pages bigint, last_added timestamp"
         self.counts = self.table("counts", counts, "page")
 
+    def query_settings(self) -> dict[str, object]:
+        defaults = {name: value for name, value in _STATE_ON_DISK.items() if self.spark.conf.get(name, None) is None}
+        partitions = partitions_for(self.spark, self.pages.rows * self.links_per_page)
+        return {**defaults, "spark.sql.shuffle.partitions": partitions}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         first_sightings = stream.select("src", "dst").dropDuplicates().selectExpr("src", "dst", "NULL", "true")
         events = stream.selectExpr("src", "dst", "added_at", "false AS new_linker").union(first_sightings)

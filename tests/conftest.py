@@ -17,8 +17,8 @@ def spark() -> SparkSession:
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": 8,
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        "spark.buffer.pageSize": "2m",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": False,
         # No result may depend on the time zone, so the tests run in one that is far from UTC.
         "spark.sql.session.timeZone": "Australia/Adelaide",

@@ -133,10 +133,11 @@ def _linked_pages(chance: random.Random) -> tuple[list[str | None], list[tuple]]
         return [f"{prefix}_{number}" for number in range(length)]
 
     ways_in, ways_out, ring = row("In", 4), row("Out", 4), row("Ring", 5)
-    island, farm = row("Island", 3), row("Farm", 10)
+    island, farm, copies = row("Island", 3), row("Farm", 10), row("Copy", 5)
     pairs = [(chance.choice(NAMES), _target(chance)) for _ in range(330)]
     pairs += [(HUB, page) for page in NAMES[::2]] + [("a", page) for page in NAMES[::3]] + [("A", HUB)] * 25
     pairs += [(HUB, page) for page in NEAR_MISSES] + list(itertools.permutations(farm, 2))
+    pairs += itertools.product(copies, farm[1:])
     for path in ([*ways_in, HUB], [HUB, *ways_out], [HUB, *ring, ring[0]], island, [ways_in[1], "Tendril"]):
         pairs += itertools.pairwise(path)
     pairs += [("Selfish", "Selfish"), ("Gone", HUB), ("Gone", "Lost")]
@@ -144,5 +145,6 @@ def _linked_pages(chance: random.Random) -> tuple[list[str | None], list[tuple]]
     quarter_start = datetime(2024, 4, 1, tzinfo=UTC)
     times = [None, quarter_start, quarter_start - timedelta(microseconds=1)]
     times += [datetime(2024, month, 15, tzinfo=UTC) for month in range(1, 13)]
-    titles = [*NAMES, *ways_in, *ways_out, *ring, *island, *farm, "Tendril", "Selfish", "Alone", "", None, *[HUB] * 30]
+    titles = [*NAMES, *ways_in, *ways_out, *ring, *island, *farm, *copies]
+    titles += ["Tendril", "Selfish", "Alone", "", None, *[HUB] * 30]
     return titles, [(src, dst, chance.choice(times)) for src, dst in pairs]

@@ -8,8 +8,10 @@ from linkloom.jobs.graph_tables import store_sorted_scores
 from linkloom.jobs.link_lists import MALFORMED
 from linkloom.plans.settings import session_settings
 from linkloom.sources import text_files
+from linkloom.sources.tables import SCHEMAS, read_table
+from linkloom.streaming.links import InlinkCountStream
 from tests.brute_force import Wiki
-from tests.helpers import by_page, frame, lines_in, part_files, write_files
+from tests.helpers import by_page, frame, lines_in, part_files, write_files, write_tables
 
 LEAVES = ["$", "1999", "NaN", *(f"L{number}" for number in range(8))]
 PAGES = [*LEAVES, "Hub", "Paris,_Texas"]
@@ -146,6 +148,23 @@ def test_a_query_is_saved_as_a_table(spark, run, odd_tables, tmp_path):
     assert "Hub" in by_page(spark.read.parquet(str(tmp_path / "out")))
 
 
+@pytest.mark.parametrize(
+    ("command", "tags", "rows"),
+    [("audit-dump", [], 3), ("index-dump", [], 15), ("cut-records", ["<title>", "</title>"], 16)],
+)
+def test_dump_inspections_are_saved_as_tables(spark, run, dump, tmp_path, command, tags, rows):
+    run(command, dump, tmp_path / "out", *tags)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == rows
+
+
+def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
+    tables = write_tables(tmp_path, page_titles=enumerate("ab"))
+    frame(spark, [("a", "b", None)] * 2, SCHEMAS["page_links"]).write.parquet(f"{tmp_path}/arrivals")
+    run("stream", "inlink-counts", tmp_path / "arrivals", tmp_path / "store", "--tables", tables)
+    job = InlinkCountStream(spark, f"{tmp_path}/store", read_table(spark, tables, "page_titles"))
+    assert by_page(job.result()) == {"b": (2, 1, None)}
+
+
 def test_sorted_scores_continue_from_file_to_file(spark, tmp_path):
     scores = [(f"p{number}", float(1 + number % 7)) for number in range(200)]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):

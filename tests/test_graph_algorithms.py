@@ -60,6 +60,11 @@ def test_bow_tie(graph, wiki):
     assert by_page(components.bow_tie_regions(graph)) == expected
 
 
+def test_operators_that_break_ties_by_name_refuse_unordered_ids(spark, odd_tables):
+    with pytest.raises(ValueError, match="ordered"):
+        components.bow_tie_regions(wiki_graph(spark, odd_tables, ordered=False))
+
+
 def test_the_core_is_the_first_of_the_largest_components_not_the_best_connected(spark):
     pages, links = "abuvwxyz", ["ab", "ba", "yz", "zy", "uz", "vz", "zw", "za"]
     regions = by_page(components.bow_tie_regions(graph_from(spark, pages, links)))

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from linkloom.learning import embedding, roles, spam, topics
@@ -113,6 +114,12 @@ def test_roles(graph, wiki):
     assert within <= 0.35 * points.var(axis=0).sum()
 
 
+def test_all_roles_are_used_even_if_k_means_leaves_some_empty(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(roles, "KMeans", lambda k, **options: KMeans(k=k - 2, **options))
+    found = roles.cluster_link_roles(wiki_graph(spark, odd_tables))
+    assert rows_of(found.select("cluster").distinct()) == list(zip(range(6)))
+
+
 def test_the_nearest_vector_mostly_has_the_same_topic(graph, wiki, labels):
     found = by_page(embedding.embed_pages(graph))
     assert sorted(found) == wiki.pages

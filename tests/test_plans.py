@@ -14,6 +14,7 @@ from linkloom.plans.loops import adjacency_of
 from linkloom.plans.ordering import PART, join_sorted, number_rows, running_totals, with_previous
 from linkloom.plans.settings import SLICE_ROWS, broadcast_limit, partitions_for, session_settings
 from linkloom.plans.skew import lookup, repeat_rows, tiled_join, top_per_group
+from tests.brute_force import Wiki
 from tests.helpers import graph_from, rows_of
 
 ROWS = 3000
@@ -134,6 +135,21 @@ def test_a_rank_update_shuffles_partial_sums_and_nothing_else(spark, capsys):
     assert "InMemoryTableScan" in plan
 
 
+def test_a_loop_survives_losing_all_that_executors_hold(spark):
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    pages, links = "abcd", ["ab", "bc", "ca", "cd"]
+    with plain_rank_loop(graph_from(spark, pages, links)) as loop:
+        state = loop.start
+        for _ in range(3):
+            state = checkpoint(loop.update(state))
+            for cached in context.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(cached, True)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    ranks = [rank for _, rank in rows_of(state.select("id", "rank"))]
+    assert ranks == pytest.approx(list(Wiki(pages, links).ranks(3).values()))
+
+
 def test_a_failed_loop_restores_the_session_and_frees_its_cache(spark):
     edges = measure(spark.range(3).selectExpr("id AS src", "id AS dst"))
     before = spark.conf.getAll
