@@ -24,12 +24,12 @@ def inlinks_to_outlink_lists(spark: SparkSession, inlinks: str, output: str) ->
 def count_pages(spark: SparkSession, outlinks: str, output: str) -> Row:
     """Write the count file for out-link lists.
 
-    Returns the number of pages as `n`, and of their lines as `list_lines`.
+    Returns `n`, the number of pages as read back from the file, and `list_lines`, the number of their lines.
     """
     with publishing(spark, output) as draft:
         counts = link_lists.count_listed_pages(text_files.read_lines(spark, outlinks)).first()
         text_files.write_page_count(spark, counts.n, draft)
-    return counts
+    return Row(n=text_files.read_page_count(spark, output), list_lines=counts.list_lines)
 
 
 def explode_adjacency(spark: SparkSession, outlinks: str, output: str) -> None:

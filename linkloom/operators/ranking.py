@@ -18,6 +18,7 @@ from linkloom.operators.graph import Graph
 from linkloom.plans.lineage import Measured, checkpoint, measure
 from linkloom.plans.loops import Adjacency, adjacency_of, repeat
 
+# The chance that a reader follows a link, and the number of updates in a run.
 DAMPING = 0.85
 ITERATIONS = 8
 

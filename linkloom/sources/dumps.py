@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from linkloom.plans.lineage import Measured, measure, write_through
 from linkloom.plans.settings import shuffle_partitions
 
+# The tags around one page of a dump.
 PAGE_START = "<page>"
 PAGE_END = "</page>"
 

@@ -1,4 +1,7 @@
-"""The file-to-file jobs, run from the command line: formats, restarts and refusals."""
+"""The file-to-file jobs, run from the command line: formats, restarts and refusals.
+
+The dumps and the damaged files here are made up for the tests.
+"""
 
 import pytest
 
