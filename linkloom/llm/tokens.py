@@ -37,7 +37,8 @@ _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 class Vocabulary:
     """A tokenizer as sent to the executors, the id that ends every document, and the least type that holds an id."""
 
-    encoder: Broadcast
+    shared: Broadcast
+    encoder_type: type[_TextEncoder]
     end_id: int
     narrow_type: np.dtype
 
@@ -47,11 +48,15 @@ class Vocabulary:
         definition = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE)).read_text("utf-8")
         narrow_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
         kind = _WordEncoder if _encodes_words_alone(json.loads(definition)) else _TextEncoder
-        return cls(spark.sparkContext.broadcast(kind(definition, narrow_type)), end_id, narrow_type)
+        return cls(spark.sparkContext.broadcast({"definition": definition}), kind, end_id, narrow_type)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by the end id, and the offsets of the texts."""
-        ids, bounds = self.encoder.value.encode(texts.cast(pa.large_string()))
+        # A worker keeps a broadcast's value between tasks, and with it the encoder.
+        state = self.shared.value
+        if "encoder" not in state:
+            state["encoder"] = self.encoder_type(state["definition"], self.narrow_type)
+        ids, bounds = state["encoder"].encode(texts.cast(pa.large_string()))
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
