@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm.decontamination import find_contamination
+from linkloom.llm.near_duplicates import near_duplicate_groups
 from linkloom.llm.packing import pack_documents
 from linkloom.llm.pseudonyms import pseudonymize
 from linkloom.llm.repetition import judge_repetition
 from linkloom.llm.sharding import assign_shards
 from linkloom.llm.token_store import read_token_store, write_token_store
 from linkloom.llm.tokens import Vocabulary
+from linkloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from linkloom.plans.lineage import scratch_path
 
 SCHEMAS = {
@@ -59,6 +61,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group, where two link if their three-word shingles have a similarity of 0.9 or more."""
+    return near_duplicate_groups(read_corpus_table(spark, folder, "documents"), shingle_words=3, similarity=0.9)
+
+
 def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with pseudonyms in place of personal data, and how many there are."""
     rewritten = pseudonymize(read_corpus_table(spark, folder, "documents"), pseudonym_key(spark))
@@ -93,3 +100,11 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         "int(NULL) AS grown_shard",
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity. The labels of a third of the documents are `held_out`, to judge the model by."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_toxicity_model(docs, labels.where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
