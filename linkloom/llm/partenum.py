@@ -108,19 +108,16 @@ def shared_signatures(texts: DataFrame, width: int, scheme: PartEnum, expected:
         for run in row_runs(batches, _SIGN_RUN_BYTES):
             shared, rest = _sift(_postings(run, width, scheme, ranges))
             yield _bundled(rest, rest["signature"].to_numpy() >> 32)
-            yield _bundled(shared, -1 - (scramble(shared["doc_id"].to_numpy().view(np.uint64)) % ranges).view(np.int64))
-
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, rows = [], 0
-        for batch in batches:
-            for run in runs(pc.list_value_length(batch["signature"]).to_numpy(), _POSTINGS_PER_RANGE):
-                if rows > _POSTINGS_PER_RANGE:
-                    shared, rest = _sift(pa.concat_batches(waiting))
-                    yield shared
-                    waiting, rows = [rest], 0
-                waiting.append(pa.record_batch({name: batch[name][run].flatten() for name in _POSTINGS}))
-                rows += len(waiting[-1])
-        yield _sift(pa.concat_batches(waiting))[0]
+            # Negative routes spread the postings that are known to be shared, and pass them through.
+            yield _bundled(shared, ~(scramble(shared["doc_id"].to_numpy().view(np.uint64)) % ranges).view(np.int64))
+
+    def sift(route: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        postings = (
+            pa.record_batch({name: batch[name][run].flatten() for name in _POSTINGS})
+            for batch in batches
+            for run in runs(pc.list_value_length(batch["signature"]).to_numpy(), _POSTINGS_PER_RANGE)
+        )
+        yield from postings if route[0].as_py() < 0 else _repeated(postings)
 
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _POSTINGS.items())
     columns = ", ".join(f"{name} {kind}" for name, kind in _POSTINGS.items())
@@ -153,6 +150,19 @@ def _postings(run: pa.RecordBatch, width: int, scheme: PartEnum, ranges: int) ->
     )
 
 
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The postings whose signature repeats. Memory follows the distinct signatures, not the postings."""
+    waiting, rows = [], 0
+    for postings in batches:
+        if rows > _POSTINGS_PER_RANGE:
+            shared, rest = _sift(pa.concat_batches(waiting))
+            yield shared
+            waiting, rows = [rest], 0
+        waiting.append(postings)
+        rows += len(postings)
+    yield _sift(pa.concat_batches(waiting))[0]
+
+
 def _sift(postings: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """The postings whose signature repeats, and a rest that has each signature once.
 
