@@ -104,7 +104,7 @@ def _balance(items: Measured, shards: int, lot_size: int) -> DataFrame:
         levels.append(store(_difference(dealt.where("lot > 0"), shards).withColumn("bundle", bundle)))
         items = store_measured(levels[-1].groupBy(F.col("bundle").alias("item")).agg(F.sum("weight").alias("weight")))
 
-    finalists = union_all([items.frame, *skipping]).withColumn("lot", F.lit(0))
+    finalists = union_all([items.frame, *skipping]).withColumn("lot", F.expr("0L"))
     placed = last = store(_difference(finalists, shards).selectExpr("item", "part AS shard"))
     for members in reversed(levels):
         unbundled = members.join(placed.withColumnRenamed("item", "bundle"), "bundle")
@@ -113,13 +113,13 @@ def _balance(items: Measured, shards: int, lot_size: int) -> DataFrame:
 
 
 def _difference(items: DataFrame, parts: int) -> DataFrame:
-    """(item, weight, part), with each lot partitioned by itself."""
+    """(item, weight, lot, part), with each lot partitioned by itself."""
 
     def partition(lot: pa.Table) -> pa.Table:
-        lot = lot.select(["item", "weight"]).sort_by("item")
+        lot = lot.select(["item", "weight", "lot"]).sort_by("item")
         return lot.append_column("part", pa.array(largest_differencing(lot["weight"].to_pylist(), parts), pa.int32()))
 
-    return items.groupBy("lot").applyInArrow(partition, "item binary, weight long, part int")
+    return items.groupBy("lot").applyInArrow(partition, "item binary, weight long, lot long, part int")
 
 
 def _first_slots(cells: DataFrame) -> DataFrame:
