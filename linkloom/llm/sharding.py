@@ -2,7 +2,7 @@
 
 Documents with equal texts form a group that is never split. While there are too many groups for one
 task, they are dealt into lots, and differencing turns each lot into one bundle per shard. The bundles
-are the items of the next level. One lot of every level skips ahead to the last differencing, whose
+are the items of the next level. Two lots of every level skip ahead to the last differencing, whose
 small items fill the gaps that heavy groups and coarse bundles leave.
 """
 
@@ -24,6 +24,8 @@ from linkloom.plans.ordering import running_totals
 
 # The last differencing takes this many lots, besides those that skip ahead.
 _LAST_LOTS = 8
+# One lot weighs as much as one bundle per shard, which is the most that the gaps can add up to.
+_SKIPPING_LOTS = 2
 
 # A group's rows are counted and numbered in up to this many cells, so that no task gets a whole group.
 _CELLS_PER_GROUP = 1 << 16
@@ -94,14 +96,14 @@ def largest_differencing(weights: Sequence[int], parts: int) -> list[int]:
 
 def _balance(items: Measured, shards: int, lot_size: int) -> DataFrame:
     """(item, shard) for (item, weight) rows."""
-    levels, skipping = [], []
+    levels, skipping, skips = [], [], F.col("lot") < _SKIPPING_LOTS
     for level in itertools.count():
         if items.rows <= _LAST_LOTS * lot_size:
             break
         dealt = items.frame.withColumn("lot", F.pmod(F.xxhash64("item"), math.ceil(items.rows / lot_size)))
-        skipping.append(dealt.where("lot = 0").drop("lot"))
+        skipping.append(dealt.where(skips).drop("lot"))
         bundle = F.concat_ws("/", F.lit(level), "lot", "part").cast("binary")
-        levels.append(store(_difference(dealt.where("lot > 0"), shards).withColumn("bundle", bundle)))
+        levels.append(store(_difference(dealt.where(~skips), shards).withColumn("bundle", bundle)))
         items = store_measured(levels[-1].groupBy(F.col("bundle").alias("item")).agg(F.sum("weight").alias("weight")))
 
     finalists = union_all([items.frame, *skipping]).withColumn("lot", F.expr("0L"))
