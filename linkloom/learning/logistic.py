@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,12 @@ from linkloom.plans.lineage import observed
 _WEIGHT_DIGITS = 5
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], label: str, shrinkage: float) -> Column:
+def fit_probability(
+    examples: DataFrame, features: Sequence[str], label: str, shrinkage: float, rising: Sequence[str] = ()
+) -> Column:
     """Fit a logistic regression on the SQL expressions `features`, and return its probability as a column.
 
+    The features that are also in `rising` cannot get a negative weight.
     If the boolean `label` never varies there is nothing to learn, and the smoothed base rate is returned.
     """
     vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS array<double>)"))
@@ -28,7 +33,11 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str, sh
     )
     if seen["positives"] in (0, seen["examples"]):
         return F.lit((seen["positives"] + 1) / (seen["examples"] + 2))
-    model = LogisticRegression(regParam=shrinkage, maxIter=30, tol=1e-5).fit(stored)
+    learner = LogisticRegression(regParam=shrinkage, maxIter=30, tol=1e-5)
+    if rising:
+        bounds = [0.0 if feature in rising else -math.inf for feature in features]
+        learner.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), bounds))
+    model = learner.fit(stored)
     terms = zip([model.intercept, *model.coefficients], ["1", *features], strict=True)
     margin = " + ".join(f"{weight:.{_WEIGHT_DIGITS}f}D * ({feature})" for weight, feature in terms)
     return F.expr(f"1 / (1 + exp(-({margin})))")

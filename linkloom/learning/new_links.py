@@ -13,8 +13,9 @@ from linkloom.plans.lineage import checkpoint
 from linkloom.plans.ordering import number_rows
 from linkloom.plans.skew import lookup, lookup_ends, repeat_rows, top_per_group
 
+_POPULARITY = "log1p(dst_in_degree)"
 _FEATURES = (
-    "log1p(dst_in_degree)",
+    _POPULARITY,
     "log1p(src_out_degree)",
     "returning",
     "returning * log1p(dst_in_degree)",
@@ -31,8 +32,8 @@ class LinkForecast:
 
     New links go to much-linked pages or return a link. The model learns the chance of each from the
     last `horizon` before the cutoff, given the links before that. For a target that does not link back,
-    the chance depends on its popularity alone, so scoring the most popular eligible pages and all that
-    link back covers every page that could be among the best.
+    the chance depends on its popularity alone and never falls with it. So scoring the most popular
+    eligible pages and all that link back covers every page that could be among the best.
     """
 
     def __init__(self, graph: Graph, cutoff: datetime, horizon: timedelta = timedelta(days=92), count: int = 5) -> None:
@@ -46,7 +47,7 @@ class LinkForecast:
 
         recent = self._edges.where("old AND NOT older").selectExpr("src", "dst", "true AS made")
         examples = self._candidates("older").join(recent, ["src", "dst"], "left").fillna({"made": False})
-        chance = fit_probability(examples, _FEATURES, "made", shrinkage=1e-4)
+        chance = fit_probability(examples, _FEATURES, "made", shrinkage=1e-4, rising=[_POPULARITY])
         self._scored = checkpoint(self._candidates("old").select("src", "dst", "dst_in_degree", chance.alias("score")))
 
     def suggestions(self) -> DataFrame:

@@ -1,12 +1,14 @@
 """Estimate betweenness from one random shortest path for each of many random pairs of pages.
 
-The sample size that a given error needs does not grow with the graph (Riondato and Kornaropoulos, 2014).
+The sample size that a given error needs grows only with the logarithm of the graph's size
+(Riondato and Kornaropoulos, 2014).
 Each pair is searched from both ends, always on its cheaper side, so a search touches a small part of
 the edges and rarely opens a hub (Borassi and Natale, 2016).
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +21,28 @@ from linkloom.plans.loops import Adjacency, adjacency_of, settle
 from linkloom.plans.skew import lookup
 
 
-def approximate_betweenness(graph: Graph, pair_count: int = 2048) -> DataFrame:
+def pairs_needed(pages: int, error: float, relative_error: float, confidence: float) -> int:
+    """The pairs after which, with this `confidence`, every share b is within `error + relative_error * b`.
+
+    It is Bernstein's inequality at the hardest share, with a union bound over the pages.
+    """
+    hardest = min(1.0, error / relative_error) if relative_error else 1.0
+    per_pair = 2 * hardest / (error + relative_error * hardest) ** 2 + 2 / (3 * error)
+    return math.ceil(per_pair * pages / (pages - 2) * math.log(2 * pages / (1 - confidence)))
+
+
+def approximate_betweenness(
+    graph: Graph, error: float = 0.02, relative_error: float = 0.1, confidence: float = 0.99
+) -> DataFrame:
     """(page, betweenness): the share of shortest paths between other pages that pass through it.
 
-    The standard error of a share b is sqrt(b * (1 - b) / pair_count).
+    With the given `confidence`, no page is off by more than `error` plus `relative_error` of its true share.
     """
     graph.require_ordered_ids()
     pages = graph.page_count
     if pages < 3:
         return graph.vertices.frame.selectExpr("page", "0D AS betweenness")
+    pair_count = pairs_needed(pages, error, relative_error, confidence)
 
     # Node 2v is vertex v in the search from the start, node 2v + 1 in the search back from the end.
     edges = graph.simple()

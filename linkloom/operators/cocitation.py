@@ -1,7 +1,7 @@
 """Each page's most related pages: those most often linked from the same pages.
 
 The counts are the sparse product of the link matrix with itself. A list page with k links would put k²
-pairs into it, so the largest lists are left out of the product and handled by signature instead. A
+pairs into it, so long lists are left out of the product and handled by signature instead. A
 page's signature is the set of such lists that link to it, and pages with equal signatures are
 interchangeable as far as the lists go. The result is exact.
 """
@@ -15,9 +15,6 @@ from linkloom.operators.graph import Graph
 from linkloom.plans.lineage import Measured, checkpoint, measure
 from linkloom.plans.skew import lookup, lookup_ends, tiled_join, top_per_group
 
-# Bounds the length of a signature. Further long lists go through the product, tile by tile.
-_MOST_LISTS = 4096
-
 
 def cocited_pages(graph: Graph, count: int = 5, list_links: int = 256) -> DataFrame:
     """(page, position, related, shared): the `count` pages that share the most linkers, at least two.
@@ -29,7 +26,7 @@ def cocited_pages(graph: Graph, count: int = 5, list_links: int = 256) -> DataFr
     shareable = measure(edges.groupBy("dst").count().where("count > 1").select("dst"))
     edges = checkpoint(lookup(edges, shareable, "dst", "left_semi"))
     sizes = edges.groupBy("src").agg(F.count("*").alias("size"))
-    lists = measure(sizes.where(f"size > {list_links}").orderBy(F.desc("size"), "src").limit(_MOST_LISTS))
+    lists = measure(sizes.where(f"size > {list_links}"))
     signatures = measure(
         lookup(edges, lists, "src")
         .groupBy(F.col("dst").alias("id"))
@@ -49,7 +46,9 @@ def cocited_pages(graph: Graph, count: int = 5, list_links: int = 256) -> DataFr
         .where("shared > 1")
         .selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared")
     )
-    pairs = through_ordinary.union(_through_lists_alone(signatures, count))
+    leaders = checkpoint(top_per_group(through_ordinary, ["a"], [F.desc("shared"), "b"], count))
+    floors = leaders.where(f"position = {count}").selectExpr("a AS id", "shared AS floor")
+    pairs = leaders.drop("position").union(_through_lists_alone(signatures, floors, count))
     pairs = pairs.groupBy("a", "b").agg(F.max("shared").alias("shared"))
     best = top_per_group(pairs, ["a"], [F.desc("shared"), "b"], count)
     return lookup_ends(checkpoint(best), graph.vertices, "id", ends=("a", "b")).selectExpr(
@@ -57,24 +56,35 @@ def cocited_pages(graph: Graph, count: int = 5, list_links: int = 256) -> DataFr
     )
 
 
-def _through_lists_alone(signatures: Measured, count: int) -> DataFrame:
-    """(a, b, shared): each page's best partners if only the lists counted.
+def _through_lists_alone(signatures: Measured, floors: DataFrame, count: int) -> DataFrame:
+    """(a, b, shared): the partners that could be among a page's best if only the lists counted.
 
-    Any other page that shares nothing but lists with `a` is behind `count` of these, so it cannot be in
-    the result. Signatures are matched instead of pages, and the first pages of each stand for the rest.
+    Signatures are matched instead of pages, and the first pages of each stand for the rest. A page that
+    has `count` partners at its `floor` needs none below it. So it searches only if it has that many
+    lists, and then only under its smallest ones, since it cannot miss all of those and reach the floor.
     """
     members = signatures.frame.where("size(lists) > 1")
     # One more than needed, because a page may find itself among them.
     groups = checkpoint(
         top_per_group(members, ["lists"], ["id"], count + 1).groupBy("lists").agg(F.collect_list("id").alias("firsts"))
     )
+    seekers = checkpoint(members.join(floors, "id", "left").fillna({"floor": 2}).where("floor <= size(lists)"))
+    # Pages with enough others of their own signature need no partner that lacks one of their lists.
+    searches = (
+        seekers.groupBy("lists")
+        .agg(F.min("floor").alias("floor"))
+        .join(groups, "lists")
+        .selectExpr("lists", f"int(if(size(firsts) > {count}, size(lists), floor)) AS floor")
+    )
+    probes = checkpoint(searches.selectExpr("*", "explode(slice(lists, 1, size(lists) - floor + 1)) AS src"))
     # Of two or more shared lists, the smallest is the largest of neither signature.
-    keyed = groups.selectExpr("*", "explode(slice(lists, 1, size(lists) - 1)) AS src")
+    index = groups.selectExpr("lists AS other_lists", "firsts", "explode(slice(lists, 1, size(lists) - 1)) AS src")
     partners = (
-        tiled_join(keyed.drop("firsts"), keyed.withColumnRenamed("lists", "other_lists"), "src")
+        tiled_join(probes, index, "src")
+        .where("size(other_lists) >= floor")
         .withColumn("common", F.array_intersect("lists", "other_lists"))
-        .where("size(common) > 1 AND get(common, 0) = src")
+        .where("size(common) >= floor AND get(common, 0) = src")
         .selectExpr("lists", "explode(firsts) AS b", "bigint(size(common)) AS shared")
     )
     best = measure(top_per_group(partners, ["lists"], [F.desc("shared"), "b"], count + 1))
-    return lookup(members, best, "lists").where("id != b").selectExpr("id AS a", "b", "shared")
+    return lookup(seekers, best, "lists").where("id != b").selectExpr("id AS a", "b", "shared")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import Graph
-from linkloom.plans.lineage import checkpoint, measure
-from linkloom.plans.loops import adjacency_of, settle
+from linkloom.plans.lineage import Measured, checkpoint, measure, write_through
+from linkloom.plans.loops import Adjacency, adjacency_of, store_pass, union_all
 from linkloom.plans.skew import lookup_ends
 
 # The largest h such that h neighbours have a bound of at least h, from a map of bound to neighbours.
@@ -53,25 +55,49 @@ def core_numbers(graph: Graph) -> DataFrame:
     Every page starts with its degree as an upper bound and lowers it to the h-index of its neighbours'
     bounds until nothing changes (Montresor, De Pellegrini and Miorandi, 2013). Pages keep a tally of
     those bounds, so only changes travel. A tally has one entry per distinct bound, not per neighbour.
+
+    A falling bound can only lower bounds that it was not below before. So the pages above the highest
+    bound that still falls are done, and whenever half of the pages are, the others go on in their own graph.
     """
-    with adjacency_of(graph.undirected(), graph.page_count, state_width=8) as adjacency:
-
-        def tallied(votes: DataFrame, name: str) -> DataFrame:
-            counts = votes.groupBy("id", "value").agg(F.expr("sum(vote) AS votes")).where("votes != 0")
-            return counts.groupBy("id").agg(F.expr(f"map_from_entries(collect_list(struct(value, votes))) AS {name}"))
-
-        def lower(state: DataFrame) -> DataFrame:
-            news = adjacency.send(state.where("bound < told").select("id", "bound", "told"))
-            changes = tallied(news.selectExpr("dst AS id", "stack(2, told, -1L, bound, 1L) AS (value, vote)"), "change")
-            return (
-                state.join(changes.hint("shuffle_hash"), "id", "left")
-                .withColumn("tally", F.expr(f"if(change IS NULL, tally, {_CHANGED_TALLY})"))
-                .selectExpr("id", "tally", "bound AS told", f"if(change IS NULL, bound, {_H_INDEX}) AS bound")
-            )
-
-        sizes = adjacency.edges.groupBy("id").agg(F.count("*").alias("value"))
-        start = tallied(adjacency.send(sizes).selectExpr("dst AS id", "value", "1L AS vote"), "tally").selectExpr(
-            "id", "tally", "aggregate(map_values(tally), 0L, (a, b) -> a + b) AS told", f"{_H_INDEX} AS bound"
+    edges, page_count = graph.undirected(), graph.page_count
+    state, done = None, []
+    while True:
+        with adjacency_of(edges, page_count, state_width=8) as adjacency:
+            state, is_open, left = _lower_bounds(adjacency, state or _first_bounds(adjacency), page_count)
+        done.append((state.where(~is_open) if left else state).selectExpr("id", "int(bound) AS core_number"))
+        if not left:
+            return graph.named(union_all(done)).fillna(0)
+        state, page_count = write_through(state.where(is_open)), left
+        edges = measure(lookup_ends(edges.frame, Measured.of_numbers(state.select("id"), left), "id", "left_semi"))
+
+
+def _first_bounds(adjacency: Adjacency) -> DataFrame:
+    sizes = adjacency.edges.groupBy("id").agg(F.count("*").alias("value"))
+    tallies = _tallied(adjacency.send(sizes).selectExpr("dst AS id", "value", "1L AS vote"), "tally")
+    degree = "aggregate(map_values(tally), 0L, (a, b) -> a + b)"
+    return checkpoint(tallies.selectExpr("id", "tally", f"{degree} AS told", f"{_H_INDEX} AS bound"))
+
+
+def _lower_bounds(adjacency: Adjacency, state: DataFrame, page_count: int) -> tuple[DataFrame, Column, int]:
+    """Go on until most pages are done. Returns the state, which pages are open, and how many; 0 at the end."""
+    is_open = F.expr("told > 1")
+    for number in itertools.count(1):
+        news = adjacency.send(state.where("bound < told").select("id", "bound", "told"))
+        changes = _tallied(news.selectExpr("dst AS id", "stack(2, told, -1L, bound, 1L) AS (value, vote)"), "change")
+        lowered = (
+            state.join(changes.hint("shuffle_hash"), "id", "left")
+            .withColumn("tally", F.expr(f"if(change IS NULL, tally, {_CHANGED_TALLY})"))
+            .selectExpr("id", "tally", "bound AS told", f"if(change IS NULL, bound, {_H_INDEX}) AS bound")
         )
-        cores = settle(checkpoint(start), lower, "bound < told")
-    return graph.named(cores.selectExpr("id", "int(bound) AS core_number")).fillna(0)
+        highest = F.expr("max(if(bound < told, told, NULL)) AS highest_falling")
+        state, seen = store_pass(lowered, number, highest, F.count_if(is_open).alias("open"))
+        if seen["highest_falling"] is None:
+            return state, is_open, 0
+        if 2 * seen["open"] < page_count:
+            return state, is_open, seen["open"]
+        is_open = F.col("told").between(2, seen["highest_falling"])
+
+
+def _tallied(votes: DataFrame, name: str) -> DataFrame:
+    counts = votes.groupBy("id", "value").agg(F.expr("sum(vote) AS votes")).where("votes != 0")
+    return counts.groupBy("id").agg(F.expr(f"map_from_entries(collect_list(struct(value, votes))) AS {name}"))

@@ -8,45 +8,85 @@ from pyspark.sql import functions as F
 from linkloom.functions.chance import uniform_sql
 from linkloom.operators.graph import Graph
 from linkloom.operators.ranking import DAMPING, jump_chance
-from linkloom.plans.lineage import measure, observed
-from linkloom.plans.loops import adjacency_of, union_all
+from linkloom.plans.lineage import Measured, measure, observed
+from linkloom.plans.loops import Adjacency, adjacency_of, union_all
 from linkloom.plans.ordering import running_totals
-from linkloom.plans.skew import lookup, repeat_rows
+from linkloom.plans.settings import slice_rows
+from linkloom.plans.skew import SLICE, lookup, repeat_rows
+
+_STEPS_PER_JOB = 12
+
+# So many slices of single walks fit one task, even if all of them take the same link.
+_SLICES_OF_SINGLE_WALKS = 10
 
 
 def rank_by_walks(graph: Graph, walks_per_page: int = 30, damping: float = DAMPING) -> DataFrame:
-    """(page, visits, rank) from walks that start at every page and go on with the chance `damping`.
+    """(page, visits, rank) from independent walks that start at every page and go on with the chance `damping`.
 
-    Walks are never cut short. Those that take the same link in the same step travel as one counted row,
-    so a step shuffles at most one row per link however many walks crowd onto a hub.
+    Walks are never cut short. While there are very many, those that take the same link in the same step
+    travel as one counted row, so a step shuffles at most one row per link however many crowd onto a
+    hub. The rest travel one by one and carry their trail, so that a job takes many steps and stores once.
     """
     graph.require_ordered_ids()
+    exits, onward = _numbered_links(graph)
+    few_walks = _SLICES_OF_SINGLE_WALKS * slice_rows(onward.frame.sparkSession)
+    sizes = [F.expr(f"coalesce({total}(if(choices > 0, walks, 0)), 0) AS {total}") for total in ("sum", "max")]
+
+    arrivals = [graph.vertices.frame.selectExpr("id AS dst", f"{walks_per_page}L AS walks")]
+    crowds = exits.frame.selectExpr("*", f"{walks_per_page}L AS walks", "0 AS step")
+    going = {"sum": walks_per_page * exits.rows, "max": walks_per_page}
+    with adjacency_of(onward, onward.rows) as adjacency:
+        while True:
+            walks = repeat_rows(crowds.where("choices > 0"), "walks", "walk", at_most=going["max"])
+            walks = walks.selectExpr("xxhash64(id, step, walk) AS seed", "step", "first_link", "choices")
+            if going["sum"] <= few_walks:
+                break
+            crowds, going = observed(_step_in_crowds(adjacency, walks, damping), *sizes)
+            arrivals.append(crowds.select("dst", "walks"))
+        arrivals += _finish_one_by_one(adjacency, walks, damping)
+
+    visits = union_all(arrivals).groupBy(F.col("dst").alias("id")).agg(F.sum("walks").alias("visits"))
+    per_visit = jump_chance(damping) / (walks_per_page * max(graph.page_count, 1))
+    return graph.named(visits).withColumn("rank", F.col("visits") * per_visit)
+
+
+def _numbered_links(graph: Graph) -> tuple[Measured, Measured]:
+    """Each page's `choices` of link numbers from `first_link` on, and for each number its target with the same."""
     numbered, _ = running_totals(graph.weighted().frame, ["src", "dst"], links_so_far=F.col("weight"))
     exits = measure(
         numbered.groupBy(F.col("src").alias("id")).agg(
             F.expr("min(links_so_far - weight) AS first_link"), F.expr("sum(weight) AS choices")
         )
     )
-    # The walk runs over link numbers: each leads to its target and to the numbers of that page's links.
     edges = lookup(numbered, exits.project("id AS dst", "first_link", "choices"), "dst", "left")
     links = repeat_rows(edges, "weight", "copy")
-    onward = measure(links.selectExpr("links_so_far - weight + copy AS src", "dst", "first_link", "choices"))
+    return exits, measure(links.selectExpr("links_so_far - weight + copy AS src", "dst", "first_link", "choices"))
 
-    goes_on = f"{uniform_sql('id', 'step', 'walk', '0')} < {damping!r}D"
-    chosen_link = "first_link + pmod(xxhash64(id, step, walk, 1), choices) AS id"
-    counted = (F.expr("count(*) AS walks"), F.expr("max(step) + 1 AS step"))
-    largest_crowd = F.expr("coalesce(max(if(choices > 0, walks, 0)), 0) AS crowd")
 
-    arrivals = [graph.vertices.frame.selectExpr("id AS dst", f"{walks_per_page}L AS walks")]
-    crowds, crowd = exits.frame.selectExpr("*", f"{walks_per_page}L AS walks", "0 AS step"), walks_per_page
-    with adjacency_of(onward, onward.rows) as adjacency:
-        while crowd:
-            walks = repeat_rows(crowds.where("choices > 0"), "walks", "walk", at_most=crowd)
-            taken = walks.where(goes_on).selectExpr(chosen_link, "step").groupBy("id").agg(*counted)
-            crowds, seen = observed(adjacency.send(taken), largest_crowd)
-            crowd = seen["crowd"]
-            arrivals.append(crowds.select("dst", "walks"))
+def _next_link(damping: float) -> str:
+    """SQL for the number of the link that a walk takes next; null if it ends."""
+    goes_on = f"{uniform_sql('seed', '0')} < {damping!r}D"
+    return f"if({goes_on}, first_link + pmod(xxhash64(seed, 1), choices), NULL)"
 
-    visits = union_all(arrivals).groupBy(F.col("dst").alias("id")).agg(F.sum("walks").alias("visits"))
-    per_visit = jump_chance(damping) / (walks_per_page * max(graph.page_count, 1))
-    return graph.named(visits).withColumn("rank", F.col("visits") * per_visit)
+
+def _step_in_crowds(adjacency: Adjacency, walks: DataFrame, damping: float) -> DataFrame:
+    taken = walks.selectExpr(f"{_next_link(damping)} AS id", "step").where("id IS NOT NULL")
+    return adjacency.send(taken.groupBy("id").agg(F.expr("count(*) AS walks"), F.expr("max(step) + 1 AS step")))
+
+
+def _finish_one_by_one(adjacency: Adjacency, walks: DataFrame, damping: float) -> list[DataFrame]:
+    """Tables of (dst, walks) with all further visits of the `walks`."""
+    links = adjacency.edges.drop(SLICE).hint("shuffle_hash")
+    # A walk that has ended takes a negative link number, which matches nothing and crowds no task.
+    link = f"coalesce({_next_link(damping)}, ~shiftrightunsigned(seed, 1)) AS id"
+    visits, still_going = [], F.count("choices").alias("going")
+    while True:
+        walks = walks.withColumn("trail", F.expr("CAST(array() AS array<bigint>)"))
+        for _ in range(_STEPS_PER_JOB):
+            moved = walks.selectExpr(link, "xxhash64(seed, 2) AS seed", "trail").join(links, "id", "left")
+            walks = moved.withColumn("trail", F.expr("if(dst IS NULL, trail, concat(trail, array(dst)))"))
+        walks, seen = observed(walks.select("seed", "first_link", "choices", "trail"), still_going)
+        visits.append(walks.selectExpr("explode(trail) AS dst", "1L AS walks"))
+        if not seen["going"]:
+            return visits
+        walks = walks.where("choices > 0")

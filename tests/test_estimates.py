@@ -79,6 +79,26 @@ def test_harmonic_centrality_is_close_for_pages_with_many_and_with_few_ancestors
     assert found == pytest.approx(Wiki(pages, links).harmonic_centrality(), rel=0.1)
 
 
+def test_harmonic_centrality_is_close_where_a_few_near_pages_outweigh_many_far_ones(spark):
+    hubs, leaves = 200, 50
+    spokes = [(f"h{hub}", f"l{hub}_{leaf}") for hub in range(hubs) for leaf in range(leaves)]
+    links = [*((f"h{hub}", f"h{(hub + 1) % hubs}") for hub in range(hubs)), *spokes, *(pair[::-1] for pair in spokes)]
+    found = by_page(distances.harmonic_centrality(graph_from(spark, {src for src, _ in links}, links)))
+    true = {
+        "h": leaves + sum(1 / gap + leaves / (gap + 1) for gap in range(1, hubs)),
+        "l": 1 + (leaves - 1) / 2 + sum(1 / (gap + 1) + leaves / (gap + 2) for gap in range(1, hubs)),
+    }
+    errors = sorted(abs(centrality / true[page[0]] - 1) for page, centrality in found.items())
+    assert len(errors) == hubs * (leaves + 1) and errors[len(errors) * 95 // 100] < 0.1 and errors[-1] < 0.3
+
+
+def test_the_betweenness_sample_follows_the_error_bound():
+    usual = betweenness.pairs_needed(10**4, error=0.02, relative_error=0.1, confidence=0.99)
+    assert usual < betweenness.pairs_needed(10**10, 0.02, 0.1, 0.99) < 2 * usual
+    assert usual < betweenness.pairs_needed(10**4, 0.02, 0.1, 0.9999)
+    assert betweenness.pairs_needed(10**4, 0.002, 0.1, 0.99) == pytest.approx(10 * usual, rel=0.01)
+
+
 def test_betweenness(graph, wiki):
     found = by_page(betweenness.approximate_betweenness(graph))
     for page, true in wiki.betweenness().items():
@@ -87,5 +107,5 @@ def test_betweenness(graph, wiki):
 
 def test_betweenness_weighs_every_shortest_path_alike(spark):
     pages, links = "sabcdxyt", ["sa", "sb", "sc", "sd", "ax", "bx", "cx", "dy", "xt", "yt"]
-    found = by_page(betweenness.approximate_betweenness(graph_from(spark, pages, links), pair_count=100_000))
+    found = by_page(betweenness.approximate_betweenness(graph_from(spark, pages, links), 0.003, 0.05))
     assert found == pytest.approx(Wiki(pages, links).betweenness(), abs=0.004)
