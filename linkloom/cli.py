@@ -69,6 +69,7 @@ _OPTIONS = {
     "--report-factor": {"type": float, "help": "report pages with at least this many times 1/N (5)"},
     "--strict": {"action": "store_true", "help": "fail if a file is cut off"},
     "--tables": {"type": _text, "help": "the folder of the fixed input tables"},
+    "--keep": {"type": _text, "help": "a new folder for the tables and the report that the analysis stores"},
     "--every": {"type": _text, "help": "keep watching at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": _whole_number, "help": "the most files in one batch (1000)"},
 }
@@ -76,8 +77,8 @@ _OPTIONS = {
 
 def _save(spark: SparkSession, output: str, result: Callable[[], DataFrame]) -> None:
     """Publish a result as Parquet. It is only computed once `output` is known to be free."""
-    with publishing(spark, output) as draft:
-        result().write.parquet(draft)
+    with publishing(spark, output):
+        result().write.parquet(output)
 
 
 def _audit_dump(spark: SparkSession, dump: str, output: str, strict: bool = False) -> None:
@@ -95,9 +96,9 @@ def _cut_records(spark: SparkSession, dump: str, output: str, start_tag: str, en
     _save(spark, output, lambda: scan_tagged_records(spark, dump, start_tag, end_tag))
 
 
-def _query(spark: SparkSession, query: str, tables: str, output: str) -> None:
+def _query(spark: SparkSession, query: str, tables: str, output: str, keep: str | None = None) -> None:
     """Run a ready-made analysis on a folder of tables and save its result."""
-    _save(spark, output, lambda: QUERIES[query](spark, tables))
+    _save(spark, output, lambda: QUERIES[query](spark, tables, **({"output": keep} if keep else {})))
 
 
 def _stream(spark: SparkSession, stream: str, arrivals: str, store: str, tables: str = "", **pace: int | str) -> None:
@@ -122,7 +123,7 @@ _COMMANDS = {
     "audit-dump": (_audit_dump, "dump output --strict"),
     "index-dump": (_index_dump, "dump output"),
     "cut-records": (_cut_records, "dump output start_tag end_tag"),
-    "query": (_query, "query tables output"),
+    "query": (_query, "query tables output --keep"),
     "stream": (_stream, "stream arrivals store --tables --every --files-per-batch"),
 }
 
@@ -148,6 +149,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     if "stream" in options and STREAMS[options["stream"]][1] and "tables" not in options:
         parser.error(f"the stream {options['stream']} needs --tables")
+    if "keep" in options and "output" not in inspect.signature(QUERIES[options["query"]]).parameters:
+        parser.error(f"the query {options['query']} stores no tables to --keep")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("linkloom").setLevel(logging.INFO)
     options.pop("job")(build_session(), **options)

@@ -11,21 +11,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions import markup
+from linkloom.functions.lines import TAB
 from linkloom.operators.extraction import edges_of, graph_of, link_fields, record_page
-from linkloom.operators.graph import page_set
-from linkloom.operators.link_lists import inlink_lists, outlink_lists
+from linkloom.operators.graph import Graph, page_set
+from linkloom.operators.link_lists import inlink_lists
 from linkloom.operators.ranking import DAMPING, ITERATIONS, REPORT_FACTOR, jump_chance, rank_snapshots, top_pages
 from linkloom.plans.actions import concurrently
-from linkloom.plans.lineage import measure
+from linkloom.plans.lineage import Measured, measure_stored
+from linkloom.plans.ordering import join_sorted
 from linkloom.sources import text_files
-from linkloom.sources.dumps import PAGE_START, DumpScan, codec_of, list_dump_files, literal_path, scan_dump
-from linkloom.sources.folders import SET_ASIDE, Stages, absolute, complete_children, publishing
+from linkloom.sources.dumps import PAGE_START, DumpScan, list_dump_files, scan_dump
+from linkloom.sources.folders import SET_ASIDE, Stages, absolute, children, complete_children, publishing
+from linkloom.sources.pieces import codec_of, literal_path
 from linkloom.sources.tables import publish_tables, read_parquet
 
 logger = logging.getLogger(__name__)
 
 PAGE_TABLE_SCHEMA = "file_name string, codec string, page string, wiki_id bigint, revised_at timestamp, body string"
 
+_EDGES_SCHEMA = "src bigint, dst bigint, src_page string, dst_page string, weight bigint"
 _ISSUES_SCHEMA = "file_name string, cut_off boolean, untitled bigint"
 
 
@@ -51,64 +55,82 @@ def dump_to_rank_reports(
 ) -> DumpIssues:
     """Rank a dump and publish its out-link lists, its page count and the reports of chosen iterations.
 
-    They appear together as `outlinks`, `page-count` and `report-<i>` in `<output>/results` once every
-    stage has succeeded. Stages are kept in `<output>/stages`, and a restart skips the finished ones.
+    They are `outlinks`, `page-count` and `report-<i>` in the folder that `published_results` names once
+    every stage has succeeded. Stages are kept in `<output>/stages`, and a restart skips the finished ones.
     """
     iterations = sorted(set(report_at))
     if not iterations or iterations[0] < 0:
         raise ValueError("name at least one iteration to report, and none below 0")
     stages = Stages(spark, f"{output}/stages")
     # A wrong location fails here, before the output folder is tied to it.
-    if "parsed" not in stages.finished() and not list_dump_files(spark, dump):
+    if "graph" not in stages.finished() and not list_dump_files(spark, dump):
         logger.warning("no dump files in %s", dump)
     stages.claim(dump=absolute(spark, dump), ranking=(iterations, jump_chance(damping), float(report_factor)))
 
-    if "parsed" not in stages.finished():
-        with stages.writing("parsed") as draft:
-            scan = scan_dump(spark, dump, link_fields)
-            concurrently(
-                spark,
-                lambda: _titled_links(scan).write.parquet(f"{draft}/records"),
-                lambda: _write_issues(scan, f"{draft}/issues"),
-            )
-    parsed_folder = stages.finished()["parsed"]
-    parsed = spark.read.schema("page string, targets array<string>").parquet(f"{parsed_folder}/records")
+    if "graph" not in stages.finished():
+        with stages.writing("graph") as folder:
+            _write_graph(scan_dump(spark, dump, link_fields), folder)
+    graph_folder = stages.finished()["graph"]
+    vertices = measure_stored(spark.read.schema("page string, id bigint").parquet(f"{graph_folder}/vertices"))
+    edges = measure_stored(spark.read.schema(_EDGES_SCHEMA).parquet(f"{graph_folder}/edges"))
 
     if "ranked" not in stages.finished():
-        with stages.writing("ranked") as draft:
-            rank_snapshots(graph_of(parsed), iterations, damping).write.parquet(draft)
+        graph = Graph.of_weighted(vertices, edges.project("src", "dst", "weight"))
+        with stages.writing("ranked") as folder:
+            rank_snapshots(graph, iterations, damping).write.parquet(folder)
 
-    if "results" not in complete_children(spark, output):
+    if published_results(spark, output) is None:
         ranks = spark.read.parquet(stages.finished()["ranked"])
-        with publishing(spark, f"{output}/results") as draft:
-            _write_results(parsed, ranks, iterations, report_factor, draft)
-    return _report_issues(spark, f"{parsed_folder}/issues")
+        with Stages(spark, output).writing("results") as folder:
+            _write_results(vertices, edges, ranks, iterations, report_factor, folder)
+    return _report_issues(spark, f"{graph_folder}/issues")
 
 
-def _write_results(parsed: DataFrame, ranks: DataFrame, iterations: list[int], factor: float, folder: str) -> None:
-    spark = ranks.sparkSession
-    pages = measure(ranks.select("page"))
+def published_results(spark: SparkSession, output: str) -> str | None:
+    """The complete results of `dump_to_rank_reports`, if any: `<output>/results`, or a retry beside it."""
+    return Stages(spark, output).finished().get("results")
+
+
+def _write_graph(scan: DumpScan, folder: str) -> None:
+    """Store the edges with ids for the ranks and names for the lists, so that red links are dropped once."""
+    graph = graph_of(_titled_links(scan))
+    edges = graph.links.groupBy(graph.links.columns).agg(F.count("*").alias("weight"))
+    concurrently(
+        edges.sparkSession,
+        lambda: edges.write.parquet(f"{folder}/edges"),
+        lambda: graph.vertices.frame.write.parquet(f"{folder}/vertices"),
+        lambda: _write_issues(scan, f"{folder}/issues"),
+    )
+
+
+def _write_results(
+    vertices: Measured, edges: Measured, ranks: DataFrame, iterations: list[int], factor: float, folder: str
+) -> None:
+    def write_lists() -> None:
+        entries = edges.project("src_page AS owner", "dst_page AS item", "weight AS copies")
+        lists = join_sorted(entries, vertices.frame.selectExpr("page AS owner"), TAB)
+        text_files.write_link_lists(lists, f"{folder}/outlinks")
 
     def write_report(iteration: int) -> None:
-        report = top_pages(ranks.selectExpr("page", f"rank_{iteration} AS rank"), pages.rows, factor)
+        report = top_pages(ranks.selectExpr("page", f"rank_{iteration} AS rank"), vertices.rows, factor)
         text_files.write_report(report, f"{folder}/report-{iteration}")
 
     concurrently(
-        spark,
-        lambda: text_files.write_link_lists(outlink_lists(pages.frame, edges_of(parsed, pages)), f"{folder}/outlinks"),
-        lambda: text_files.write_page_count(spark, pages.rows, f"{folder}/page-count"),
+        ranks.sparkSession,
+        write_lists,
+        lambda: text_files.write_page_count(ranks.sparkSession, vertices.rows, f"{folder}/page-count"),
         *(partial(write_report, iteration) for iteration in iterations),
     )
 
 
 def dump_to_inlink_lists(spark: SparkSession, dump: str, output: str) -> DumpIssues:
     """Write for every page of a dump the pages that link to it."""
-    with publishing(spark, output) as draft:
+    with publishing(spark, output):
         scan = scan_dump(spark, dump, link_fields)
         parsed = _titled_links(scan)
         pages = page_set(parsed)
-        text_files.write_link_lists(inlink_lists(pages.frame, edges_of(parsed, pages)), draft)
-        _write_issues(scan, f"{draft}/{SET_ASIDE}/files")
+        text_files.write_link_lists(inlink_lists(pages.frame, edges_of(parsed, pages)), output)
+        _write_issues(scan, f"{output}/{SET_ASIDE}/files")
     return _report_issues(spark, f"{output}/{SET_ASIDE}/files")
 
 
@@ -152,9 +174,9 @@ def audit_dump(spark: SparkSession, dump: str, strict: bool = False) -> DataFram
     scan = scan_dump(spark, dump, flaws)
     if strict and (cut_off := sorted(row.file_name for row in scan.files().where("cut_off").collect())):
         raise CutOffDumpError(f"cut-off dump files: {', '.join(cut_off)}")
-    audited = _per_file(
-        scan, records=F.count("*"), untitled=F.count_if(F.isnull("page")), run_together=F.count_if("merged")
-    ).select("file_name", "file_bytes", "records", "untitled", "run_together", "cut_off")
+    counts = {"records": F.count("*"), "untitled": F.count_if(F.isnull("page")), "run_together": F.count_if("merged")}
+    sized = _per_file(scan, **counts).join(scan.file_sizes, "file_path")
+    audited = sized.select("file_name", "file_bytes", *counts, "cut_off")
     names = list_dump_files(spark, dump).values()
     if len(names) == scan.endings.rows:
         return audited
@@ -185,7 +207,7 @@ def load_dump(spark: SparkSession, dump: str, table: str) -> int:
     scan = scan_dump(spark, pending, typed)
     pages = scan.records().where("page IS NOT NULL").withColumn("codec", codec_of("file_name"))
     publish_tables(
-        f"{table}/load-{len(complete_children(spark, table)):06d}",
+        f"{table}/load-{len(children(spark, table)):06d}",
         pages=pages.select("file_name", "codec", "page", "wiki_id", "revised_at", "body"),
         quarantine=scan.records().where("page IS NULL").select("file_name", "record_xml"),
         files=scan.files().drop("file_path"),

@@ -11,8 +11,8 @@ from linkloom.operators.extraction import edges_of, record_targets, untitled_rec
 from linkloom.operators.graph import Graph, page_set
 from linkloom.operators.link_statistics import clean_edges
 from linkloom.plans.lineage import measure
-from linkloom.sources.folders import publishing
-from linkloom.sources.tables import publish_tables
+from linkloom.sources.folders import publishing, unmarked
+from linkloom.sources.tables import publish_tables, report_table
 from linkloom.sources.text_files import write_report
 
 logger = logging.getLogger(__name__)
@@ -27,12 +27,13 @@ def store_link_graph(records: DataFrame, output: str) -> None:
 
 
 def store_clean_edges(titles: DataFrame, links: DataFrame, output: str) -> int:
-    """Publish the links between existing pages as an edge table. Returns the number of rejected rows."""
-    kept = Observation()
-    with publishing(links.sparkSession, output) as draft:
+    """Publish the links between existing pages as `edges`, with a `report`. Returns the number of rejected rows."""
+    spark, kept = links.sparkSession, Observation()
+    with publishing(spark, output):
         edges = clean_edges(page_set(titles), links)
-        edges.observe(kept, F.expr("coalesce(sum(copies), 0) AS links")).write.parquet(draft)
-    rejected = links.count() - kept.get["links"]
+        unmarked(edges.observe(kept, F.expr("coalesce(sum(copies), 0) AS links"))).parquet(f"{output}/edges")
+        rejected = links.count() - kept.get["links"]
+        unmarked(report_table(spark, kept=kept.get["links"], rejected=rejected)).parquet(f"{output}/report")
     logger.info("kept %d links and rejected %d", kept.get["links"], rejected)
     return rejected
 
@@ -49,5 +50,5 @@ def store_encoded_graph(graph: Graph, output: str) -> None:
 
 def store_sorted_scores(scores: DataFrame, output: str) -> None:
     """Publish all (page, old_rank) rows as report lines, in files whose name order is the order of rank."""
-    with publishing(scores.sparkSession, output) as draft:
-        write_report(scores.withColumnRenamed("old_rank", "rank"), draft, single_file=False)
+    with publishing(scores.sparkSession, output):
+        write_report(scores.withColumnRenamed("old_rank", "rank"), output, single_file=False)

@@ -16,9 +16,9 @@ MALFORMED = f"{SET_ASIDE}/malformed"
 def inlinks_to_outlink_lists(spark: SparkSession, inlinks: str, output: str) -> None:
     """Transpose in-link lists into out-link lists, keeping pages without links."""
     text = text_files.read_lines(spark, inlinks)
-    with publishing(spark, output) as draft:
-        text_files.write_link_lists(link_lists.transpose(link_lists.parse_link_lists(text)), draft)
-        set_malformed_aside(text, lines.list_page, draft)
+    with publishing(spark, output):
+        text_files.write_link_lists(link_lists.transpose(link_lists.parse_link_lists(text)), output)
+        set_malformed_aside(text, lines.list_page, output)
 
 
 def count_pages(spark: SparkSession, outlinks: str, output: str) -> Row:
@@ -26,17 +26,17 @@ def count_pages(spark: SparkSession, outlinks: str, output: str) -> Row:
 
     Returns `n`, the number of pages as read back from the file, and `list_lines`, the number of their lines.
     """
-    with publishing(spark, output) as draft:
+    with publishing(spark, output):
         counts = link_lists.count_listed_pages(text_files.read_lines(spark, outlinks)).first()
-        text_files.write_page_count(spark, counts.n, draft)
+        text_files.write_page_count(spark, counts.n, output)
     return Row(n=text_files.read_page_count(spark, output), list_lines=counts.list_lines)
 
 
 def explode_adjacency(spark: SparkSession, outlinks: str, output: str) -> None:
     """Convert out-link lists into a Parquet edge table (src, dst, copies, share)."""
-    with publishing(spark, output) as draft:
+    with publishing(spark, output):
         lists = link_lists.current_link_lists(text_files.read_lines(spark, outlinks))
-        link_lists.edge_shares(lists).write.parquet(draft)
+        link_lists.edge_shares(lists).write.parquet(output)
 
 
 def set_malformed_aside(text: DataFrame, page_of: PageOfLine, output: str) -> None:

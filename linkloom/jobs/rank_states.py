@@ -7,11 +7,13 @@ in one folder, and can be stopped and restarted at any point.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.functions import lines
-from linkloom.jobs.link_lists import set_malformed_aside
+from linkloom.jobs.link_lists import MALFORMED, set_malformed_aside
 from linkloom.operators import link_lists, ranking
 from linkloom.operators.ranking import DAMPING, ITERATIONS, REPORT_FACTOR
 from linkloom.plans.lineage import checkpoint, measure
@@ -19,7 +21,7 @@ from linkloom.sources import text_files
 from linkloom.sources.folders import Stages, absolute, exists, mark, publishing
 from linkloom.sources.tables import publish_tables
 
-# Marks a state that a run wrote itself: it has one sound line per page and needs no cleaning.
+# Marks a state that this library wrote: it has one sound line per page and needs no cleaning.
 _CLEAN_MARKER = "_CLEAN"
 
 
@@ -27,20 +29,17 @@ def init_rank_state(spark: SparkSession, outlinks: str, output: str, count: str)
     """Turn out-link lists into the starting state, in which every page has the rank 1/N."""
     page_count = text_files.read_page_count(spark, count)
     text = text_files.read_lines(spark, outlinks)
-    with publishing(spark, output) as draft:
+    with publishing(spark, output):
         lists = _counted(link_lists.current_link_lists(text), page_count)
-        text_files.write_rank_state(ranking.initial_state(lists, page_count), draft)
-        set_malformed_aside(text, lines.list_page, draft)
+        _write_clean_state(ranking.initial_state(lists, page_count), output)
+        set_malformed_aside(text, lines.list_page, output)
 
 
 def advance_rank_state(spark: SparkSession, state: str, output: str, count: str, damping: float = DAMPING) -> None:
     """Apply one rank update to a saved state and save the next one."""
     page_count = text_files.read_page_count(spark, count)
-    text = text_files.read_lines(spark, state)
-    with publishing(spark, output) as draft:
-        current = _counted(link_lists.current_rank_state(text), page_count)
-        text_files.write_rank_state(ranking.advance_state(current, page_count, damping), draft)
-        set_malformed_aside(text, lines.state_page, draft)
+    with publishing(spark, output), _cleaned(spark, state, f"{output}/{MALFORMED}") as current:
+        _write_clean_state(ranking.advance_state(_counted(current, page_count), page_count, damping), output)
 
 
 def report_rank_state(
@@ -48,11 +47,20 @@ def report_rank_state(
 ) -> None:
     """Write the pages of a saved state whose rank is at least `report_factor`/N as one ordered file."""
     page_count = text_files.read_page_count(spark, count)
-    text = text_files.read_lines(spark, state)
-    with publishing(spark, output) as draft:
-        current = _counted(link_lists.current_rank_state(text), page_count)
-        text_files.write_report(ranking.top_pages(current, page_count, report_factor), draft)
-        set_malformed_aside(text, lines.state_page, draft)
+    with publishing(spark, output), _cleaned(spark, state, f"{output}/{MALFORMED}", with_links=False) as current:
+        ranks = _counted(current.drop("links"), page_count)
+        text_files.write_report(ranking.top_pages(ranks, page_count, report_factor), output)
+
+
+@contextmanager
+def _cleaned(spark: SparkSession, state: str, aside: str, with_links: bool = True) -> Iterator[DataFrame]:
+    """Yield a saved state with one row per page. Afterwards its malformed lines are written to `aside`."""
+    if exists(spark, f"{state}/{_CLEAN_MARKER}"):
+        yield text_files.read_rank_state(spark, state)
+        return
+    current, malformed = link_lists.sort_out_state(text_files.read_lines(spark, state), with_links)
+    yield current
+    malformed.write.text(aside)
 
 
 def _counted(pages: DataFrame, page_count: int) -> DataFrame:
@@ -74,11 +82,11 @@ def start_rank_run(
     if not saved_states(spark, run):
         lists = measure(link_lists.current_link_lists(text))
         if "count" not in stages.finished():
-            with stages.writing("count") as draft:
-                text_files.write_page_count(spark, lists.rows, draft)
-        with stages.writing("iteration-0") as draft:
-            _write_clean_state(ranking.initial_state(lists.frame, lists.rows), draft)
-            set_malformed_aside(text, lines.list_page, draft)
+            with stages.writing("count") as target:
+                text_files.write_page_count(spark, lists.rows, target)
+        with stages.writing("iteration-0") as target:
+            _write_clean_state(ranking.initial_state(lists.frame, lists.rows), target)
+            set_malformed_aside(text, lines.list_page, target)
     return _run_updates(stages, iterations, damping)
 
 
@@ -101,8 +109,8 @@ def resume_rank_run(
         "page", "rank", ranking.is_reported("rank", _page_count(stages), report_factor).alias("reported")
     )
     if f"report-{iterations}" not in stages.finished():
-        with stages.writing(f"report-{iterations}") as draft:
-            text_files.write_report(final.where("reported"), draft)
+        with stages.writing(f"report-{iterations}") as target:
+            text_files.write_report(final.where("reported"), target)
     return final
 
 
@@ -122,8 +130,8 @@ def _run_updates(stages: Stages, iterations: int, damping: float) -> dict[int, s
         page_count = _page_count(stages)
         with ranking.later_states(_counted(_read_state(stages, last), page_count), page_count, damping) as states:
             for iteration in range(last + 1, iterations + 1):
-                with stages.writing(f"iteration-{iteration}") as draft:
-                    _write_clean_state(next(states), draft)
+                with stages.writing(f"iteration-{iteration}") as target:
+                    _write_clean_state(next(states), target)
     return saved_states(stages.spark, stages.path)
 
 
@@ -136,11 +144,11 @@ def _read_state(stages: Stages, iteration: int) -> DataFrame:
     folder = saved_states(spark, stages.path)[iteration]
     if exists(spark, f"{folder}/{_CLEAN_MARKER}"):
         return text_files.read_rank_state(spark, folder)
-    text = text_files.read_lines(spark, folder)
+    current, malformed = link_lists.sort_out_state(text_files.read_lines(spark, folder))
     if f"malformed-{iteration}" not in stages.finished():
-        with stages.writing(f"malformed-{iteration}") as draft:
-            link_lists.malformed_lines(text, lines.state_page).write.text(draft)
-    return checkpoint(link_lists.current_rank_state(text))
+        with stages.writing(f"malformed-{iteration}") as target:
+            malformed.write.text(target)
+    return current
 
 
 def _write_clean_state(state: DataFrame, path: str) -> None:

@@ -49,9 +49,8 @@ def page_targets(records: DataFrame) -> DataFrame:
     """(page, targets): each page of a dump with the sorted distinct targets of all its records."""
     parsed = record_targets(records)
     entries = measure(links_of(parsed).distinct().selectExpr("src AS owner", "dst AS item", "1L AS copies"))
-    lists = join_sorted(entries, TAB).select(F.col("owner").alias("page"), F.split("text", TAB).alias("targets"))
-    pages = distinct_pages(parsed).join(lists, "page", "left")
-    return pages.selectExpr("page", "coalesce(targets, array()) AS targets")
+    lists = join_sorted(entries, distinct_pages(parsed).toDF("owner"), TAB).whole()
+    return lists.select(F.col("owner").alias("page"), F.array_remove(F.split("text", TAB), "").alias("targets"))
 
 
 def _both_states(records: DataFrame, edits: DataFrame) -> tuple[Measured, DataFrame]:

@@ -53,12 +53,15 @@ def links_of(parsed: DataFrame, *keep: str) -> DataFrame:
 
 
 def graph_of(parsed: DataFrame) -> Graph:
-    """The graph of stored (page, targets) rows, for ranking. Several rows of a page can give parallel edges."""
+    """The graph of stored (page, targets) rows, for ranking. Several rows of a page can give parallel edges.
+
+    Its links also have the names of their ends, as `src_page` and `dst_page`.
+    """
     vertices = number_pages(parsed, ordered=False)
     # Sources are looked up once per row, before the rows fan out into links.
-    links = lookup(parsed, vertices, "page").selectExpr("id AS src", "explode(targets) AS dst")
+    links = lookup(parsed, vertices, "page").selectExpr("id AS src", "page", "explode(targets) AS dst")
     encoded = lookup(links, vertices.project("page AS dst", "id"), "dst", keys_like=links_of(parsed))
-    return Graph(vertices, encoded.selectExpr("src", "id AS dst"), ordered=False)
+    return Graph(vertices, encoded.selectExpr("src", "id AS dst", "page AS src_page", "dst AS dst_page"), ordered=False)
 
 
 def edges_of(parsed: DataFrame, pages: Measured | None = None) -> DataFrame:

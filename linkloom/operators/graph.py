@@ -49,6 +49,13 @@ class Graph:
     vertices: Measured
     links: DataFrame
     ordered: bool
+    stored_edges: Measured | None = None
+
+    @classmethod
+    def of_weighted(cls, vertices: Measured, edges: Measured) -> Graph:
+        """A graph for ranking, from stored (src, dst, weight) edges that need not be encoded or counted again."""
+        links = edges.frame.selectExpr("src", "dst", "explode(sequence(1L, weight))").select("src", "dst")
+        return cls(vertices, links, ordered=False, stored_edges=edges)
 
     @classmethod
     def build(cls, pages: DataFrame, links: DataFrame, ordered: bool = True) -> Graph:
@@ -74,6 +81,8 @@ class Graph:
 
     def weighted(self, **weights: Column) -> Measured:
         """One edge per linked pair with the given aggregates; by default `weight`, its number of links."""
+        if self.stored_edges and not weights:
+            return self.stored_edges
         aggregates = (column.alias(name) for name, column in (weights or {"weight": F.count("*")}).items())
         return measure(self.links.groupBy("src", "dst").agg(*aggregates))
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from linkloom.functions import lines
 from linkloom.operators.graph import distinct_pages
-from linkloom.plans.lineage import measure
-from linkloom.plans.ordering import join_sorted
-from linkloom.plans.skew import lookup, top_per_group
+from linkloom.plans.lineage import measure, write_through
+from linkloom.plans.ordering import SortedLists, join_sorted
+from linkloom.plans.skew import lookup, repeat_rows, top_per_group
 
 PageOfLine = Callable[[str], Column]
 
@@ -26,11 +26,21 @@ def current_link_lists(text: DataFrame) -> DataFrame:
     return _greatest_lines(text, lines.list_page).select("page", lines.links("line_text").alias("links"))
 
 
-def current_rank_state(text: DataFrame) -> DataFrame:
-    """(page, rank, links array) with one row per page: of its several state lines, the greatest counts."""
-    return _greatest_lines(text, lines.state_page).select(
-        "page", lines.state_rank("line_text").alias("rank"), lines.links("line_text").alias("links")
+def sort_out_state(text: DataFrame, with_links: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The (page, rank, links array) of each page's greatest state line, and the malformed lines, in one pass.
+
+    Without links, lines are cut after their first tab ahead of the shuffle; the greatest has the same rank.
+    """
+    page, line = F.col("page"), F.col("line_text")
+    kept = line if with_links else F.concat(F.substring_index(line, lines.TAB, 1), F.lit(lines.TAB))
+    judged = write_through(
+        text.withColumn("page", lines.state_page(line))
+        .groupBy(page, F.when(page.isNull(), line).alias("malformed"))
+        .agg(F.max(F.when(page.isNotNull(), kept)).alias("line_text"), F.count("*").alias("copies"))
     )
+    state = judged.where(page.isNotNull()).select(page, lines.state_rank(line), lines.links(line))
+    malformed = repeat_rows(judged.where(page.isNull()), "copies", "copy")
+    return state.toDF("page", "rank", "links"), malformed.selectExpr("malformed AS line_text")
 
 
 def malformed_lines(text: DataFrame, page_of: PageOfLine) -> DataFrame:
@@ -53,25 +63,26 @@ def _greatest_lines(text: DataFrame, page_of: PageOfLine) -> DataFrame:
     return _well_formed(text, page_of).groupBy("page").agg(F.max("line_text").alias("line_text"))
 
 
-def outlink_lists(pages: DataFrame, edges: DataFrame) -> DataFrame:
-    """(page, links, out_degree) for every page: the targets of its edges, sorted and tab-separated."""
-    return _lists(pages, edges.selectExpr("src AS owner", "dst AS item"), "out_degree")
+def outlink_lists(pages: DataFrame, edges: DataFrame) -> SortedLists:
+    """For every page, the targets of its edges, sorted and tab-separated."""
+    return sorted_lists(pages.selectExpr("page AS owner"), edges.selectExpr("src AS owner", "dst AS item"))
 
 
-def inlink_lists(pages: DataFrame, edges: DataFrame) -> DataFrame:
-    """(page, links, in_degree) for every page: the sources of its edges, sorted and tab-separated."""
-    return _lists(pages, edges.selectExpr("dst AS owner", "src AS item"), "in_degree")
+def inlink_lists(pages: DataFrame, edges: DataFrame, run_items: int | None = None) -> SortedLists:
+    """For every page, the sources of its edges, sorted and tab-separated."""
+    pairs = edges.selectExpr("dst AS owner", "src AS item")
+    return sorted_lists(pages.selectExpr("page AS owner"), pairs, run_items=run_items)
 
 
-def _lists(pages: DataFrame, pairs: DataFrame, degree: str) -> DataFrame:
+def sorted_lists(
+    owners: DataFrame, pairs: DataFrame, separator: str = lines.TAB, run_items: int | None = None
+) -> SortedLists:
+    """For each of the `owners`, the items of its (owner, item) `pairs`, repeats included."""
     entries = measure(pairs.groupBy("owner", "item").agg(F.count("*").alias("copies")))
-    joined = join_sorted(entries, lines.TAB).withColumnRenamed("owner", "page")
-    return pages.join(joined, "page", "left").selectExpr(
-        "page", "coalesce(text, '') AS links", f"coalesce(items, 0) AS {degree}"
-    )
+    return join_sorted(entries, owners, separator, run_items)
 
 
-def transpose(inlinks: DataFrame) -> DataFrame:
+def transpose(inlinks: DataFrame) -> SortedLists:
     """Out-link lists for every name in the (page, links array) in-link lists."""
     names = inlinks.selectExpr("explode(array_append(links, page)) AS page")
     return outlink_lists(distinct_pages(names), inlinks.selectExpr("explode(links) AS src", "page AS dst"))

@@ -101,9 +101,18 @@ class Measured:
 
 def measure(frame: DataFrame, cut: Cut = checkpoint) -> Measured:
     """Store `frame` and note its size on the way."""
+    stored, seen = observed(frame, *_size_metrics(frame), cut=cut)
+    return Measured(stored, **seen)
+
+
+def measure_stored(table: DataFrame) -> Measured:
+    """The size of a table that is stored already, at the price of one scan."""
+    return Measured(table, *table.agg(*_size_metrics(table)).first())
+
+
+def _size_metrics(frame: DataFrame) -> tuple[Column, Column]:
     row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
-    stored, seen = observed(frame, F.expr("count(*) AS rows"), F.expr(f"sum({row_bytes}) AS size_bytes"), cut=cut)
-    return Measured(stored, seen["rows"], seen["size_bytes"] or 0)
+    return F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size_bytes")
 
 
 def _bytes_sql(value: str, data_type: T.DataType) -> str:

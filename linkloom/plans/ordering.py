@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -89,11 +90,31 @@ def carry_across_parts(parts: DataFrame, key: str, closing_value: Column, name:
     return joined.withColumn(name, F.coalesce(name, "_carried")).drop("_carried")
 
 
-def join_sorted(entries: Measured, separator: str) -> DataFrame:
-    """Turn distinct (owner, item, copies) rows into (owner, text, items), with the items joined in order.
+@dataclass(frozen=True)
+class SortedLists:
+    """Lists as (owner, run, text, items) rows. A `short` list is run 0 alone; the `long` ones, if any, have more."""
 
-    A list longer than one slice is sorted and joined in runs by many tasks. Only the finished runs
-    meet, to be glued into the one text value that was asked for.
+    short: DataFrame
+    long: DataFrame | None
+    separator: str
+
+    def runs(self) -> DataFrame:
+        """The runs of all lists. No value grows with the length of a list."""
+        return self.short if self.long is None else self.short.unionByName(self.long)
+
+    def whole(self) -> DataFrame:
+        """(owner, text, items) with each list as one value, for lists that are known to fit in one."""
+        if self.long is None:
+            return self.short.drop("run")
+        text = F.array_join(F.sort_array(F.collect_list(F.struct("run", "text"))).text, self.separator)
+        glued = self.long.groupBy("owner").agg(text.alias("text"), F.sum("items").alias("items"))
+        return self.short.drop("run").unionByName(glued)
+
+
+def join_sorted(entries: Measured, owners: DataFrame, separator: str, run_items: int | None = None) -> SortedLists:
+    """Join distinct (owner, item, copies) rows in order, giving an empty list to each other one of `owners`.
+
+    A run has up to `run_items` distinct items, by default one slice. Many tasks share a longer list.
     """
 
     def joined(rows: DataFrame, *keys: str) -> DataFrame:
@@ -101,17 +122,20 @@ def join_sorted(entries: Measured, separator: str) -> DataFrame:
         pieces = F.transform(ordered, lambda entry: _repeated(entry.item, entry.copies, separator))
         return rows.groupBy(*keys).agg(F.array_join(pieces, separator).alias("text"), F.sum("copies").alias("items"))
 
+    def short(rows: DataFrame, their_owners: DataFrame) -> DataFrame:
+        lists = their_owners.join(joined(rows, "owner"), "owner", "left")
+        return lists.selectExpr("owner", "0L AS run", "coalesce(text, '') AS text", "coalesce(items, 0) AS items")
+
     rows = entries.frame
-    limit = slice_rows(rows.sparkSession)
-    if entries.rows <= limit:
-        return joined(rows, "owner")
-    long_lists = measure(rows.groupBy("owner").count().where(f"count > {limit}").select("owner"))
-    runs = joined(in_parts(lookup(rows, long_lists, "owner", "left_semi"), ["owner", "item"]), "owner", PART)
-    glued = runs.groupBy("owner").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct(PART, "text"))).text, separator).alias("text"),
-        F.sum("items").alias("items"),
-    )
-    return joined(lookup(rows, long_lists, "owner", "left_anti"), "owner").unionByName(glued)
+    limit = run_items or slice_rows(rows.sparkSession)
+    too_long = rows.groupBy("owner").count().where(f"count > {limit}").select("owner")
+    if entries.rows <= limit or not (long_lists := measure(too_long)).rows:
+        return SortedLists(short(rows, owners), None, separator)
+    numbered = number_rows(lookup(rows, long_lists, "owner", "left_semi"), ["owner", "item"], "place").frame
+    firsts = measure(numbered.groupBy("owner").agg(F.min("place").alias("first")))
+    in_runs = lookup(numbered, firsts, "owner").withColumn("run", F.expr(f"(place - first) DIV {limit}"))
+    others = (lookup(frame, long_lists, "owner", "left_anti") for frame in (rows, owners))
+    return SortedLists(short(*others), joined(in_runs, "owner", "run"), separator)
 
 
 def _repeated(item: Column, copies: Column, separator: str) -> Column:

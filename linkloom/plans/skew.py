@@ -18,7 +18,6 @@ SLICE = "_slice"
 _MOST_HOT_KEYS = 10_000
 _MOST_SLICES = 1 << 20
 _SAMPLED_ROWS_PER_SLICE = 200
-_STREAM_SLICES = 4
 
 
 @dataclass(frozen=True)
@@ -88,17 +87,17 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), keys, how)
-    others = [name for name in rows.columns if name not in keys]
-    if rows.isStreaming:
-        # A stream cannot be sampled ahead, so every key gets the same few slices; a batch bounds each.
-        scattered = rows.withColumn(SLICE, F.pmod(F.xxhash64(*keys, *others), _STREAM_SLICES))
-        copies = table.frame.selectExpr("*", f"explode(sequence(0L, {_STREAM_SLICES - 1})) AS {SLICE}")
-    elif hot := HotKeys.find(rows if keys_like is None else keys_like, keys):
-        # A retried task repeats this salt, and the input partition in it separates even identical rows.
-        scattered = hot.scatter(rows, keys, F.xxhash64(F.spark_partition_id(), *others[:1]))
-        copies = hot.replicate(table.frame, keys)
-    else:
+    hot = HotKeys.find(rows if keys_like is None else keys_like, keys)
+    return _shuffle_join(rows, table, keys, how, hot)
+
+
+def _shuffle_join(rows: DataFrame, table: Measured, keys: list[str], how: str, hot: HotKeys | None) -> DataFrame:
+    if hot is None:
         return rows.join(table.for_join(), keys, how)
+    others = [name for name in rows.columns if name not in keys]
+    # A retried task repeats this salt, and the input partition in it separates even identical rows.
+    scattered = hot.scatter(rows, keys, F.xxhash64(F.spark_partition_id(), *others[:1]))
+    copies = hot.replicate(table.frame, keys)
     return scattered.join(copies.hint(table.shuffle_strategy), [*keys, SLICE], how).drop(SLICE)
 
 
@@ -107,10 +106,13 @@ def lookup_ends(
 ) -> DataFrame:
     """Look both ends of `pairs` up by `key`; a column `x` of the table arrives as `src_x` and `dst_x`."""
     values = [name for name in table.frame.columns if name != key]
+    # One sample serves all ends. A key that is hot at one end only is split at the other too, which does no harm.
+    either_end = pairs.select(F.explode(F.array(*ends)).alias(key))
+    hot = None if table.fits_broadcast else HotKeys.find(either_end, [key])
     joined = pairs
     for end in ends:
         side = table.project(f"{key} AS {end}", *(f"{name} AS {end}_{name}" for name in values))
-        joined = lookup(joined, side, end, how, keys_like=pairs)
+        joined = lookup(joined, side, end, how) if side.fits_broadcast else _shuffle_join(joined, side, [end], how, hot)
     return joined
 
 

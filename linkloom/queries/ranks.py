@@ -88,8 +88,8 @@ def rank_history(spark: SparkSession, folder: str, year: int = 2024) -> DataFram
     return rank_variants.rank_history(_graph(spark, folder), ends, "quarter")
 
 
-def refresh_rank_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh a working copy of `prior_ranks` from the present graph, and list what that changed."""
-    table = ScoreTable(spark, scratch_path(spark, "scores"))
+def refresh_rank_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Copy `prior_ranks` to a `ScoreTable` in `output`, refresh it from the present graph, and list what that changed."""
+    table = ScoreTable(spark, output or scratch_path(spark, "scores"))
     table.load(read_table(spark, folder, "prior_ranks"))
     return table.refresh(_graph(spark, folder))

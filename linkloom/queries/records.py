@@ -40,9 +40,9 @@ def distinct_links(spark: SparkSession, folder: str) -> DataFrame:
     return extraction.links_of(extraction.record_targets(_records(spark, folder)), "record_id")
 
 
-def build_link_graph(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the vertex and edge tables, and list them: pages with their records, edges with their copies."""
-    output = scratch_path(spark, "link-graph")
+def build_link_graph(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store `vertices`, `edges` and `quarantine` in `output`; list pages with their records, edges with copies."""
+    output = output or scratch_path(spark, "link-graph")
     store_link_graph(_records(spark, folder), output)
     pages = spark.read.parquet(f"{output}/vertices").selectExpr("'page'", "page", "''", "records")
     edges = spark.read.parquet(f"{output}/edges").groupBy("src", "dst").count().selectExpr("'edge'", "*")
@@ -90,9 +90,9 @@ def category_ancestors(spark: SparkSession, folder: str) -> DataFrame:
     return categories.category_ancestors(_records(spark, folder))
 
 
-def merge_page_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Store each page's link targets, merge the edits into that table and list the pages that remain."""
-    table = TargetTable(spark, scratch_path(spark, "targets"))
+def merge_page_edits(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store each page's link targets as a `TargetTable` in `output`, merge the edits and list the remaining pages."""
+    table = TargetTable(spark, output or scratch_path(spark, "targets"))
     table.load_dump(_records(spark, folder))
     table.apply(read_table(spark, folder, "page_edits"))
     remaining = table.pages.read().where("NOT deleted").withColumnRenamed("edit_id", "last_edit_id")

@@ -17,9 +17,9 @@ def _scores(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "prior_ranks")
 
 
-def sort_by_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Store all scores in one global order, and give each page its position and the running share."""
-    store_sorted_scores(_scores(spark, folder), scratch_path(spark, "sorted-scores"))
+def sort_by_rank(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store all scores in `output` in one global order, and give each page its position and the running share."""
+    store_sorted_scores(_scores(spark, folder), output or scratch_path(spark, "sorted-scores"))
     return rank_statistics.standings(_scores(spark, folder))
 
 
@@ -54,6 +54,7 @@ def rank_indegree_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return rank_statistics.indegree_correlation(*pages_and_links(spark, folder), _scores(spark, folder))
 
 
-def validate_rank_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Check each line of a saved rank state, storing the sound lines apart from the rest."""
-    return rank_states.validate_rank_state(read_table(spark, folder, "state_lines"), scratch_path(spark, "state"))
+def validate_rank_state(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Check each line of a saved rank state, storing in `output` the sound `state` and the `quarantine`."""
+    state_lines = read_table(spark, folder, "state_lines")
+    return rank_states.validate_rank_state(state_lines, output or scratch_path(spark, "state"))

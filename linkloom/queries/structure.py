@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkloom.jobs.graph_tables import store_clean_edges, store_encoded_graph
 from linkloom.operators import (
@@ -17,39 +16,40 @@ from linkloom.operators import (
     repairs,
 )
 from linkloom.operators.graph import between_pages
-from linkloom.plans.lineage import measure, scratch_path
-from linkloom.plans.ordering import join_sorted
+from linkloom.plans.lineage import scratch_path
 from linkloom.queries.inputs import pages_and_links, wiki_graph
 from linkloom.sources.tables import read_table
 
 
-def drop_red_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the links between existing pages as an edge table, and return it."""
-    output = scratch_path(spark, "edges")
+def drop_red_links(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store in `output` the `edges` between existing pages and a `report` of rejected rows; return the edges."""
+    output = output or scratch_path(spark, "edges")
     store_clean_edges(read_table(spark, folder, "page_titles"), read_table(spark, folder, "page_links"), output)
-    return spark.read.parquet(output)
+    return spark.read.parquet(f"{output}/edges")
 
 
-def encode_graph_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the graph with dense ids, and list each page with its id and the ids of its targets."""
-    output = scratch_path(spark, "encoded-graph")
+def encode_graph_ids(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the graph with dense ids in `output`, and list each page with its id and the ids of its targets."""
+    output = output or scratch_path(spark, "encoded-graph")
     store_encoded_graph(wiki_graph(spark, folder), output)
+    pages = spark.read.parquet(f"{output}/dictionary").withColumnRenamed("vertex_id", "owner")
     pairs = spark.read.parquet(f"{output}/edges").toDF("owner", "item")
-    lists = join_sorted(measure(pairs.groupBy("owner", "item").agg(F.count("*").alias("copies"))), ",")
-    pages = spark.read.parquet(f"{output}/dictionary").join(lists, F.expr("vertex_id = owner"), "left")
-    return pages.selectExpr("page", "vertex_id", "coalesce(text, '') AS target_ids")
+    lists = link_lists.sorted_lists(pages.select("owner"), pairs, ",").whole()
+    return pages.join(lists, "owner").selectExpr("page", "owner AS vertex_id", "text AS target_ids")
 
 
-def inlink_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """For every page, the sorted list of the pages that link to it."""
+def inlink_lists(spark: SparkSession, folder: str, run_sources: int = 100) -> DataFrame:
+    """For every page, the sorted pages that link to it, in runs of `run_sources` that are numbered from 0."""
     pages, links = pages_and_links(spark, folder)
-    return link_lists.inlink_lists(pages.frame, between_pages(links, pages))
+    lists = link_lists.inlink_lists(pages.frame, between_pages(links, pages), run_sources)
+    return lists.runs().toDF("page", "run", "links", "link_count")
 
 
 def outlink_lists(spark: SparkSession, folder: str) -> DataFrame:
     """For every page, the sorted list of the existing pages that it links to."""
     pages, links = pages_and_links(spark, folder)
-    return link_lists.outlink_lists(pages.frame, between_pages(links, pages))
+    lists = link_lists.outlink_lists(pages.frame, between_pages(links, pages))
+    return lists.whole().toDF("page", "links", "out_degree")
 
 
 def page_degrees(spark: SparkSession, folder: str) -> DataFrame:

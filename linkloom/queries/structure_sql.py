@@ -10,9 +10,11 @@ ENCODED_GRAPH = f"""WITH {WIKI}, ids AS (SELECT page, row_number() OVER (ORDER B
 SELECT ids.page, ids.id AS vertex_id, coalesce(string_agg(targets.id, ',' ORDER BY targets.id), '') AS target_ids
 FROM ids LEFT JOIN edges ON src = ids.page LEFT JOIN ids AS targets ON targets.page = dst GROUP BY ALL"""
 
-INLINK_LISTS = f"""WITH {WIKI}
-SELECT page, coalesce(string_agg(src, chr(9) ORDER BY src), '') AS links, count(src) AS in_degree
-FROM pages LEFT JOIN edges ON dst = page GROUP BY page"""
+INLINK_RUNS = f"""WITH {WIKI},
+placed AS (SELECT src, dst, (dense_rank() OVER (PARTITION BY dst ORDER BY src) - 1) // 100 AS run FROM edges)
+SELECT page, coalesce(run, 0) AS run, coalesce(string_agg(src, chr(9) ORDER BY src), '') AS links,
+    count(src) AS link_count
+FROM pages LEFT JOIN placed ON dst = page GROUP BY page, placed.run"""
 
 OUTLINK_LISTS = f"""WITH {WIKI}
 SELECT page, coalesce(string_agg(dst, chr(9) ORDER BY dst), '') AS links, count(dst) AS out_degree

@@ -7,49 +7,40 @@ no end tag may have followed: that file is cut off, and its unclosed tail is no
 
 from __future__ import annotations
 
-import re
+from codecs import BOM_UTF8
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.plans.lineage import Measured, measure, write_through
 from linkloom.plans.settings import shuffle_partitions
+from linkloom.sources.pieces import (
+    RUN,
+    codec_of,
+    file_name,
+    in_runs,
+    literal_path,
+    name_of,
+    placed,
+    read_pieces,
+    with_byte_order_mark,
+)
+from linkloom.sources.spans import tagged_spans
 
 # The tags around one page of a dump.
 PAGE_START = "<page>"
 PAGE_END = "</page>"
 
-# The file extensions that Spark decompresses, with their codecs. Of these only bzip2 can be split.
-CODECS = {
-    "bz2": "bzip2",
-    "deflate": "deflate",
-    "gz": "gzip",
-    "gzip": "gzip",
-    "lz4": "lz4",
-    "snappy": "snappy",
-    "zst": "zstd",
-    "zstd": "zstd",
-}
-
 LARGE_FILE_BYTES = 128 * 1024 * 1024
 
-# Offsets are summed within runs of 2^16 pieces, so a huge unsplittable file is no single window.
-_RUN_BITS = 16
-
 _PIECE_KEY = ["file_path", "split", "place"]
 
 Fields = Callable[[Column], Mapping[str, Column]]
 
 
-def codec_of(file_name: Column | str) -> Column:
-    """The codec that a file's extension stands for, or 'none'."""
-    by_extension = F.create_map(*(F.lit(text) for pair in CODECS.items() for text in pair))
-    return F.coalesce(by_extension[F.regexp_extract(file_name, r"\.(\w+)\z", 1)], F.lit("none"))
-
-
 @dataclass(frozen=True)
 class DumpScan:
     """The outcome of one pass over dump files."""
@@ -60,26 +51,32 @@ class DumpScan:
     field_names: tuple[str, ...]
 
     def files(self) -> DataFrame:
-        """One row per non-empty file: file_path, file_name, file_bytes (decompressed) and cut_off."""
-        return self.endings.frame.select("file_path", _file_name(), "file_bytes", "cut_off")
+        """One row per non-empty file: file_path, file_name and cut_off."""
+        return self.endings.frame.select("file_path", file_name(), "cut_off")
+
+    @cached_property
+    def file_sizes(self) -> DataFrame:
+        """(file_path, file_bytes, mark_bytes): each file's decompressed size, and that of its byte-order mark."""
+        files = _with_marks(self.endings.frame)
+        return files.selectExpr("file_path", "text_bytes + mark_bytes AS file_bytes", "mark_bytes")
 
     def records(self) -> DataFrame:
         """One row per record: file_path, file_name and the extracted fields."""
-        return self._closed(self.pieces).select("file_path", _file_name(), *self.field_names)
+        return self._closed(self.pieces).select("file_path", file_name(), *self.field_names)
 
     def located_records(self) -> DataFrame:
         """Like `records`, with each record's byte_offset and byte_length in the decompressed file."""
-        run = ["file_path", "split", "run"]
-        pieces = self.pieces.withColumn("run", F.shiftright("place", _RUN_BITS))
-        in_file = Window.partitionBy("file_path").orderBy("split", "run")
+        pieces = in_runs(self.pieces)
+        bytes_before = F.sum("bytes").over(Window.partitionBy("file_path").orderBy("split", "run")) - F.col("bytes")
         run_starts = (
-            pieces.groupBy(*run)
-            .agg(F.sum("piece_bytes").alias("run_bytes"))
-            .select(*run, (F.sum("run_bytes").over(in_file) - F.col("run_bytes")).alias("run_start"))
+            pieces.groupBy(*RUN)
+            .agg(F.sum("piece_bytes").alias("bytes"))
+            .join(self.file_sizes, "file_path")
+            .select(*RUN, (F.col("mark_bytes") + bytes_before).alias("run_start"))
         )
-        piece_end = F.col("run_start") + F.sum("piece_bytes").over(Window.partitionBy(*run).orderBy("place"))
-        located = pieces.join(run_starts, run).withColumn("byte_offset", piece_end - F.col("byte_length"))
-        return self._closed(located).select("file_path", _file_name(), "byte_offset", "byte_length", *self.field_names)
+        piece_end = F.col("run_start") + F.sum("piece_bytes").over(Window.partitionBy(*RUN).orderBy("place"))
+        located = pieces.join(run_starts, RUN).withColumn("byte_offset", piece_end - F.col("byte_length"))
+        return self._closed(located).select("file_path", file_name(), "byte_offset", "byte_length", *self.field_names)
 
     def _closed(self, pieces: DataFrame) -> DataFrame:
         return pieces.where("opened").join(self.unclosed_tails.for_join(), _PIECE_KEY, "left_anti")
@@ -96,20 +93,21 @@ def scan_dump(
     """Read the files at `path` once, keeping only what `fields` extracts from each record.
 
     An unsplittable file has to be decompressed by one task. If it is over `large_file_bytes`, its
-    pieces are shuffled apart before the far costlier extraction. Byte counts leave out a byte-order mark.
+    pieces are shuffled apart before the far costlier extraction.
     """
-    _check_tags(start_tag, end_tag)
-    text = spark.read.text(path, lineSep=end_tag)
+    if _can_overlap(start_tag, end_tag):
+        raise ValueError(f"the tags {start_tag!r} and {end_tag!r} can overlap; use scan_tagged_records")
+    text = read_pieces(spark, path, end_tag)
     splittable = codec_of("_metadata.file_name").isin("none", "bzip2")
     too_large = ~splittable & (F.col("_metadata.file_size") > large_file_bytes)
-    spread = _placed(text.where(too_large)).repartition(shuffle_partitions(spark), "place")
+    spread = placed(text.where(too_large)).repartition(shuffle_partitions(spark), "place")
 
     piece = F.col("value")
     from_start = F.substr(piece.cast("binary"), F.octet_length(F.substring_index(piece, start_tag, 1)) + 1)
     record = F.when(piece.contains(start_tag), F.concat(from_start.cast("string"), F.lit(end_tag)))
     extracted = fields(F.col("record"))
     pieces = write_through(
-        _placed(text.where(~too_large))
+        placed(text.where(~too_large))
         .unionByName(spread)
         .withColumn("record", record)
         .select(
@@ -129,38 +127,24 @@ def scan_dump(
 
 def scan_tagged_records(spark: SparkSession, path: str, start_tag: str, end_tag: str) -> DataFrame:
     """One (file_name, record) row per span from `start_tag` through the next `end_tag`, tags included."""
+    if _can_overlap(start_tag, end_tag):
+        return tagged_spans(spark, path, start_tag, end_tag).select(file_name(), "record")
     scan = scan_dump(spark, path, lambda record: {"record": record}, start_tag, end_tag)
     return scan.records().select("file_name", "record")
 
 
 def list_dump_files(spark: SparkSession, path: str) -> dict[str, str]:
     """The URI of each file that a scan of `path` covers, empty ones included, with its name."""
-    return {uri: unquote(uri.rpartition("/")[2]) for uri in spark.read.text(path).inputFiles()}
+    return {uri: name_of(uri) for uri in read_pieces(spark, path, PAGE_END).inputFiles()}
 
 
-def _check_tags(start_tag: str, end_tag: str) -> None:
+def _can_overlap(start_tag: str, end_tag: str) -> bool:
+    """Whether tags can share characters in a text, so that a file cannot be split at every end tag."""
     if not start_tag or not end_tag:
         raise ValueError("both a start tag and an end tag are required")
     in_a_row = [(start_tag, end_tag), (end_tag, start_tag), (end_tag, end_tag)]
     chained = any(first.endswith(second[:size]) for first, second in in_a_row for size in range(1, len(second)))
-    if chained or start_tag in end_tag or end_tag in start_tag:
-        raise ValueError(f"the tags {start_tag!r} and {end_tag!r} can overlap, so files cannot be split at them")
-
-
-def _file_name() -> Column:
-    """The last segment of the URI in `file_path`, with its percent escapes undone."""
-    return F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name")
-
-
-def _placed(text: DataFrame) -> DataFrame:
-    """Tag each piece with its file and with (split, place), which rises along that file."""
-    return text.selectExpr(
-        "value",
-        "_metadata.file_path",
-        "_metadata.file_size",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
-    )
+    return chained or start_tag in end_tag or end_tag in start_tag
 
 
 def _last_pieces(pieces: DataFrame, flag: str, *totals: str) -> DataFrame:
@@ -176,31 +160,42 @@ def _last_pieces(pieces: DataFrame, flag: str, *totals: str) -> DataFrame:
 
 
 def _file_endings(pieces: DataFrame, start_tag: str, end_tag: str) -> Measured:
-    """Per file: where its last piece is, its decompressed size and whether it is cut off.
+    """Per file: where its last piece is, the bytes of its text and of its mark, and whether it is cut off.
 
     The text source drops the end tag, so a file that stops right after one looks like a file that
-    stops inside a record. The size of a plain file tells them apart. Compressed files in that doubt,
-    and only those, are read a second time, split at the start tag.
+    stops inside a record. It also drops a byte-order mark. The size of a plain file tells both, unless
+    they are equally long. Files whose ending is in doubt are read a second time, split at the start tag.
     """
-    last = measure(_last_pieces(pieces, "opened", "piece_bytes").withColumn("plain", codec_of("file_path") == "none"))
-    endings = last.frame.withColumn("ends_with_tag", F.expr("plain AND piece_bytes <= file_size"))
-    # At most one path per input file, which is no more than Spark's own file listing holds.
-    in_doubt = [row.file_path for row in last.frame.where("opened AND NOT plain").select("file_path").collect()]
-    if in_doubt:
+    tag, mark = len(end_tag.encode()), len(BOM_UTF8)
+    dropped = F.when(codec_of("file_path") == "none", F.col("file_size") - F.col("piece_bytes") + tag)
+    telling = F.when(F.lit(tag != mark) | (dropped != mark), dropped)
+    last = measure(_last_pieces(pieces, "opened", "piece_bytes").withColumn("dropped", telling))
+    endings = last.frame.withColumn("ends_with_tag", F.expr(f"coalesce(dropped IN ({tag}, {tag + mark}), false)"))
+    if in_doubt := _paths(last.frame.where("opened AND dropped IS NULL")):
         again = pieces.sparkSession.read.text([literal_path(uri) for uri in in_doubt], lineSep=start_tag)
-        closed = _last_pieces(_placed(again).withColumn("closed", F.col("value").endswith(end_tag)), "closed")
+        closed = _last_pieces(placed(again).withColumn("closed", F.col("value").endswith(end_tag)), "closed")
         endings = endings.join(measure(closed.select("file_path", "closed")).for_join(), "file_path", "left")
         endings = endings.withColumn("ends_with_tag", F.coalesce("closed", "ends_with_tag"))
     summary = endings.selectExpr(
         "file_path",
         "split",
         "place",
-        f"piece_bytes - if(ends_with_tag, 0, {len(end_tag.encode())}) AS file_bytes",
+        f"piece_bytes - if(ends_with_tag, 0, {tag}) AS text_bytes",
+        f"dropped - if(ends_with_tag, {tag}, 0) AS mark_bytes",
         "opened AND NOT ends_with_tag AS cut_off",
     )
     return Measured(summary, last.rows, last.size_bytes)
 
 
-def literal_path(uri: str) -> str:
-    """A file's URI as a path that Spark reads without treating any character as a wildcard."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+def _with_marks(files: DataFrame) -> DataFrame:
+    """Fill in `mark_bytes` by looking at the first bytes of the files where it is not known."""
+    spark = files.sparkSession
+    if marked := with_byte_order_mark(spark, _paths(files.where("mark_bytes IS NULL"))):
+        found = spark.createDataFrame([(uri, len(BOM_UTF8)) for uri in marked], "file_path string, found bigint")
+        files = files.join(found, "file_path", "left").withColumn("mark_bytes", F.coalesce("mark_bytes", "found"))
+    return files.fillna({"mark_bytes": 0})
+
+
+def _paths(files: DataFrame) -> list[str]:
+    # At most one path per input file, which is no more than Spark's own file listing holds.
+    return [row.file_path for row in files.select("file_path").collect()]

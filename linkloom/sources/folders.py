@@ -1,20 +1,20 @@
 """Write-once output folders on any file system that Spark can reach.
 
-Nothing here overwrites or deletes. Output is written under a hidden name and renamed when it is whole,
-so a failed job leaves no partial result in view and can simply be started again.
+Nothing here overwrites, deletes or renames, since an object store cannot rename a folder in one step.
+Output is written where it stays, and counts only once the empty file `_SUCCESS` has been added as the
+very last step. A restartable job leaves a half-written folder alone and writes a new one beside it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import itertools
-import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, closing, contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -52,27 +52,45 @@ def mark(spark: SparkSession, folder: str, marker: str) -> None:
     system.createNewFile(location)
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """Up to `count` bytes from the start of a file, decompressed as its name says."""
+    system, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
+    with ExitStack() as streams:
+        stream = streams.enter_context(closing(system.open(location)))
+        if (codec := codecs.getCodec(location)) is not None:
+            stream = streams.enter_context(closing(codec.createInputStream(stream)))
+        return bytes(stream.readNBytes(count))
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the visible files and folders in `path`."""
+    system, location = _locate(spark, path)
+    names = (status.getPath().getName() for status in system.listStatus(location)) if system.exists(location) else ()
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
 def complete_children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the visible folders in `path` that were written to the end."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return []
-    children = (status.getPath() for status in system.listStatus(location))
-    names = (child.getName() for child in children if system.exists(child.suffix(f"/{SUCCESS_MARKER}")))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    return [name for name in children(spark, path) if system.exists(location.suffix(f"/{name}/{SUCCESS_MARKER}"))]
 
 
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a draft path to write to, which becomes `path` if the block succeeds."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
+    """Yield the unused folder `path` to write to, and mark it complete if the block succeeds.
+
+    Spark marks a folder itself. So a write into `path` must be the block's last, or be `unmarked`.
+    """
+    if exists(spark, path):
         raise FileExistsError(f"output already exists: {path}")
-    draft = f"{location.getParent().toString()}/.{location.getName()}.{uuid.uuid4().hex}"
-    yield draft
-    mark(spark, draft, SUCCESS_MARKER)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
-        raise OSError(f"could not publish {draft} as {path}")
+    yield path
+    mark(spark, path, SUCCESS_MARKER)
+
+
+def unmarked(frame: DataFrame) -> DataFrameWriter:
+    """A writer that does not mark its folder as complete, for one part of a larger output."""
+    return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
 @dataclass(frozen=True)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.plans.actions import concurrently
-from linkloom.sources.folders import publishing, total_bytes
+from linkloom.sources.folders import publishing, unmarked
 
 _LINES = "line_id bigint, line_text string"
 
@@ -28,21 +29,10 @@ SCHEMAS = {
     "topic_portals": "topic string, page string",
 }
 
-# Markup costs far more to parse than to read. When such a table is too small for its scan to use every
-# core, its rows are dealt out by this column first.
-_SPREAD_BY = {"dump_records": "record_id", "page_edits": "edit_id"}
-_BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
-_LEAST_BYTES_TO_SPREAD = 512 * 1024
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    path = f"{folder}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if name in _SPREAD_BY and _LEAST_BYTES_TO_SPREAD < total_bytes(spark, path) < cores * _BYTES_PER_SCAN_TASK:
-        return table.repartition(cores, _SPREAD_BY[name])
-    return table
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def read_parquet(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
@@ -53,7 +43,13 @@ def read_parquet(spark: SparkSession, schema: str, folders: list[str]) -> DataFr
 
 
 def publish_tables(output: str, **tables: DataFrame) -> None:
-    """Write each table as Parquet into the subfolder of its name. They appear in `output` all at once."""
+    """Write each table as Parquet into the subfolder of its name. One marker in `output` completes them all."""
     spark = next(iter(tables.values())).sparkSession
-    with publishing(spark, output) as draft:
-        concurrently(spark, *(partial(table.write.parquet, f"{draft}/{name}") for name, table in tables.items()))
+    with publishing(spark, output):
+        concurrently(spark, *(partial(unmarked(table).parquet, f"{output}/{name}") for name, table in tables.items()))
+
+
+def report_table(spark: SparkSession, **figures: float | None) -> DataFrame:
+    """(figure, value) rows, for storing what a job reports beside its result."""
+    cells = (F.struct(F.lit(name), F.lit(value).cast("double")) for name, value in figures.items())
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*cells))).toDF("figure", "value")

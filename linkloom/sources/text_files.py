@@ -1,15 +1,23 @@
-"""Read and write link lists, rank states, the page count and rank reports as text files."""
+"""Read and write link lists, rank states, the page count and rank reports as text files.
+
+The writers leave it to `publishing` to mark their folder as complete.
+"""
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections.abc import Iterator
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions import lines
-from linkloom.plans.ordering import number_rows
-from linkloom.sources.folders import exists
+from linkloom.plans.ordering import SortedLists, number_rows
+from linkloom.sources.folders import absolute, exists, unmarked
 
 # The count file's only line is this label, a tab and the number of pages.
 COUNT_LABEL = "N="
@@ -20,9 +28,32 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line_text")
 
 
-def write_link_lists(lists: DataFrame, path: str) -> None:
-    """Write (page, links) rows, the links tab-separated, as list lines."""
-    lists.select(lines.list_line("page", "links")).write.text(path)
+def write_link_lists(lists: SortedLists, path: str) -> None:
+    """Write lists of tab-separated links as list lines, one per page."""
+    unmarked(lists.short.select(lines.list_line("owner", "text"))).text(path)
+    if lists.long is not None:
+        _stream_lines(lists.long, absolute(lists.long.sparkSession, path))
+
+
+def _stream_lines(runs: DataFrame, folder: str) -> None:
+    """Write each long list's runs into one line without ever holding the line.
+
+    Spark's writers end every row with a separator, so the tasks write through Arrow's file systems. A
+    retried task writes the same bytes to the same name.
+    """
+    uri = quote(re.sub(r"\As3[an]:", "s3:", folder), safe="/:@")
+
+    def write(rows: Iterator[Row]) -> None:
+        if (first := next(rows, None)) is None:
+            return
+        system, path = FileSystem.from_uri(f"{uri}/part-long-{TaskContext.get().partitionId():05d}.txt")
+        with system.open_output_stream(path) as file:
+            for page, own in itertools.groupby(itertools.chain([first], rows), lambda row: row.owner):
+                file.write(page.encode())
+                file.writelines(f"\t{row.text}".encode() for row in own)
+                file.write(b"\n")
+
+    runs.repartition("owner").sortWithinPartitions("owner", "run").foreachPartition(write)
 
 
 def read_link_lists(spark: SparkSession, path: str) -> DataFrame:
@@ -33,7 +64,7 @@ def read_link_lists(spark: SparkSession, path: str) -> DataFrame:
 
 def write_rank_state(state: DataFrame, path: str) -> None:
     """Write (page, rank, links array) rows as state lines."""
-    state.select(lines.state_line("page", F.col("rank"), F.concat_ws(lines.TAB, "links"))).write.text(path)
+    unmarked(state.select(lines.state_line("page", F.col("rank"), F.concat_ws(lines.TAB, "links")))).text(path)
 
 
 def read_rank_state(spark: SparkSession, path: str) -> DataFrame:
@@ -48,7 +79,7 @@ def read_rank_state(spark: SparkSession, path: str) -> DataFrame:
 
 def write_page_count(spark: SparkSession, page_count: int, path: str) -> None:
     """Write the count file: one file of one line in the folder `path`."""
-    spark.range(1, numPartitions=1).select(F.lit(f"{COUNT_LABEL}\t{page_count}")).write.text(path)
+    unmarked(spark.range(1, numPartitions=1).select(F.lit(f"{COUNT_LABEL}\t{page_count}"))).text(path)
 
 
 def read_page_count(spark: SparkSession, path: str) -> int:
@@ -70,7 +101,7 @@ def write_report(ranks: DataFrame, path: str, *, single_file: bool = True) -> No
     """
     order = [F.desc("rank"), "page"]
     ordered = ranks.repartition(1).sortWithinPartitions(*order) if single_file else ranks.orderBy(*order)
-    ordered.select(lines.report_line("page", F.col("rank"))).write.text(path)
+    unmarked(ordered.select(lines.report_line("page", F.col("rank")))).text(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

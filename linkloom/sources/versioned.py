@@ -1,13 +1,18 @@
-"""A Parquet table that changes by adding one folder per version.
+"""A Parquet table that changes by adding folders, each of which holds the changes of a range of versions.
 
-A version holds either changed rows or a whole snapshot, and appears atomically. Writing a version that
-exists does nothing, which makes a replayed batch harmless. There must be only one writer at a time.
+A folder counts once it is marked complete. Writing a version that exists does nothing, which makes a
+replayed batch harmless. There must be only one writer at a time.
+
+Two things keep the cost of a batch apart from the size of the table. Folders are merged only with others
+of similar size, so a row is rewritten a logarithmic number of times. And a large folder is divided into
+buckets by a hash of one column, so a search for a few values opens only their buckets.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,29 +20,38 @@ from pyspark.sql.types import StructType
 
 from linkloom.plans.lineage import Measured
 from linkloom.plans.skew import lookup
-from linkloom.sources.folders import complete_children, publishing
+from linkloom.sources.folders import Stages, children, total_bytes
 from linkloom.sources.tables import read_parquet
 
-_FOLDER = re.compile(r"(\d{10})\.(changes|snapshot)")
+_FOLDER = re.compile(r"(\d{10})-(\d{10})\.buckets-(\d+)")
+
+
+class _Folder(NamedTuple):
+    first: int
+    last: int
+    buckets: int
+    path: str
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """With a `key`, a row replaces earlier rows of that key; without one, the table only grows.
 
-    The changes are folded into a snapshot once `snapshot_every` folders are in use. Folders
-    before the latest snapshot are no longer read and may be expired.
+    Buckets hold about `bucket_bytes` and go by `cluster_by`, or else by the key's first column. About
+    `merge_width` folders are merged at a time. Those that were merged are no longer read and may be expired.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: tuple[str, ...] = ()
-    snapshot_every: int = 32
+    cluster_by: str | None = None
+    merge_width: int = 8
+    bucket_bytes: int = 32 << 20
 
     def next_version(self) -> int:
         """One more than the latest version; 0 for a table that was never written."""
-        return max(self._folders(), default=-1) + 1
+        return max((folder.last for folder in self._in_use()), default=-1) + 1
 
     def read(self, before: int | None = None, matching: Measured | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the version `before`.
@@ -45,41 +59,78 @@ class VersionedTable:
         `matching` holds distinct values of some key columns. Other rows are dropped ahead of the merge.
         """
         folders = self._in_use(before)
-        rows = self._stored(folders)
+        rows = self._stored(folders, matching)
         if matching is not None:
             rows = lookup(rows, matching, matching.frame.columns, "left_semi").select(rows.columns)
-        return self._visible(self._latest(rows) if len(folders) > 1 else rows)
+        return (self._latest(rows) if len(folders) > 1 else rows).where("NOT _deleted").drop("_version", "_deleted")
 
     def write(self, version: int, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Add or update `rows` and remove `deleted_keys`, which must not be among them, as one version."""
-        if version in self._folders():
+        if version < self.next_version():
             return
         changes = self._stamped(rows, version)
         if deleted_keys is not None:
             tombstones = deleted_keys.selectExpr(*self.key, f"{version}L AS _version", "true AS _deleted")
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        if len(folders := self._in_use(version)) >= self.snapshot_every:
-            self.replace(version, self._visible(self._latest(self._stored(folders).unionByName(changes))))
-        else:
-            self._publish(changes, f"{version:010d}.changes")
+        self._publish(changes, version, version)
+        self._compact()
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make `rows` the whole table, as one version."""
-        if version not in self._folders():
-            self._publish(self._stamped(rows, version), f"{version:010d}.snapshot")
-
-    def _folders(self) -> dict[int, str]:
-        matches = (_FOLDER.fullmatch(name) for name in complete_children(self.spark, self.path))
-        return {int(match.group(1)): match.group(0) for match in matches if match}
-
-    def _in_use(self, before: int | None) -> list[str]:
-        """The latest snapshot and the changes after it."""
-        names = [name for version, name in self._folders().items() if before is None or version < before]
-        first = max((place for place, name in enumerate(names) if name.endswith("snapshot")), default=0)
-        return [f"{self.path}/{name}" for name in names[first:]]
-
-    def _stored(self, folders: list[str]) -> DataFrame:
-        return read_parquet(self.spark, f"{self.schema}, _version bigint, _deleted boolean", folders)
+        if version >= self.next_version():
+            self._publish(self._stamped(rows, version), 0, version)
+
+    def _compact(self) -> None:
+        """Merge the newest folders with the oldest one that they have outgrown, and divide those that are too large."""
+        folders = self._in_use()
+        sizes = [total_bytes(self.spark, folder.path) for folder in folders]
+        old_enough = range(len(folders) - self.merge_width + 1)
+        outgrown = (place for place in old_enough if sizes[place] * self.merge_width <= 2 * sum(sizes[place:]))
+        start = next(outgrown, len(folders) - 1)
+        for group in [*(slice(place, place + 1) for place in range(start)), slice(start, None)]:
+            merged = folders[group]
+            buckets = 1 << (sum(sizes[group]) // self.bucket_bytes).bit_length() if self._cluster_column else 1
+            if len(merged) > 1 or merged[0].buckets == 1 < buckets:
+                rows = self._latest(self._stored(merged))
+                # A deletion is needed only while an older folder may hold its row.
+                needed = rows if merged[0] != folders[0] else rows.where("NOT _deleted")
+                needed = needed.hint("rebalance") if buckets == 1 else needed
+                self._publish(needed, merged[0].first, merged[-1].last, buckets)
+
+    @property
+    def _cluster_column(self) -> str | None:
+        return self.cluster_by or next(iter(self.key), None)
+
+    def _in_use(self, before: int | None = None) -> list[_Folder]:
+        """The fewest folders that cover all versions, oldest first."""
+        stages = Stages(self.spark, self.path).finished()
+        matches = filter(None, map(_FOLDER.fullmatch, stages))
+        folders = [_Folder(*map(int, match.groups()), stages[match.group(0)]) for match in matches]
+        chosen = []
+        for folder in sorted(folders, key=lambda folder: (-folder.last, folder.first, -folder.buckets)):
+            if before is None or folder.last < before:
+                chosen.append(folder)
+                before = folder.first
+        return chosen[::-1]
+
+    def _stored(self, folders: list[_Folder], matching: Measured | None = None) -> DataFrame:
+        # Bucket counts are powers of two, so a bucket of the finest folder lies within one of each other folder.
+        finest = max((folder.buckets for folder in folders), default=1)
+        touched = range(finest)
+        if finest > 1 and matching is not None and self._cluster_column in matching.frame.columns:
+            touched = [row[0] for row in matching.frame.selectExpr(self._bucket_sql(finest)).distinct().collect()]
+        paths = [folder.path for folder in folders if folder.buckets == 1]
+        for folder in (folder for folder in folders if folder.buckets > 1):
+            wanted = {f"bucket={number % folder.buckets}" for number in touched}
+            paths += [f"{folder.path}/{name}" for name in children(self.spark, folder.path) if name in wanted]
+        return read_parquet(self.spark, f"{self.schema}, _version bigint, _deleted boolean", paths)
+
+    def _bucket_sql(self, buckets: int) -> str:
+        return f"pmod(xxhash64({self._typed_columns()[self._cluster_column]}), {buckets}) AS bucket"
+
+    def _typed_columns(self) -> dict[str, str]:
+        fields = StructType.fromDDL(self.schema)
+        return {field.name: f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields}
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         if not self.key:
@@ -88,14 +139,13 @@ class VersionedTable:
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        fields = StructType.fromDDL(self.schema)
-        typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
+        typed = (f"{value} AS {name}" for name, value in self._typed_columns().items())
         return rows.selectExpr(*typed, f"{version}L AS _version", "false AS _deleted")
 
-    def _publish(self, rows: DataFrame, name: str) -> None:
-        with publishing(self.spark, f"{self.path}/{name}") as draft:
-            rows.write.parquet(draft)
-
-    @staticmethod
-    def _visible(rows: DataFrame) -> DataFrame:
-        return rows.where("NOT _deleted").drop("_version", "_deleted")
+    def _publish(self, rows: DataFrame, first: int, last: int, buckets: int = 1) -> None:
+        with Stages(self.spark, self.path).writing(f"{first:010d}-{last:010d}.buckets-{buckets}") as folder:
+            if buckets == 1:
+                rows.write.parquet(folder)
+            else:
+                divided = rows.selectExpr("*", self._bucket_sql(buckets)).hint("rebalance", "bucket")
+                divided.write.partitionBy("bucket").parquet(folder)

@@ -8,7 +8,6 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from linkloom.plans.settings import session_settings
 from linkloom.sources.tables import SCHEMAS
 from linkloom.sources.versioned import VersionedTable
 
@@ -22,20 +21,11 @@ class StreamJob(ABC):
     """
 
     input_table: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, store: str) -> None:
         self.spark = spark
         self.store = store
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs on the stream itself, before it is cut into batches."""
-        return stream
-
-    def query_settings(self) -> dict[str, object]:
-        """SQL settings that the streaming query takes with it when it starts."""
-        return {}
-
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
         """Bring the stored tables up to date with one batch."""
@@ -50,21 +40,14 @@ class StreamJob(ABC):
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         reader = self.spark.readStream.schema(SCHEMAS[self.input_table]).options(**options)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.prepare(reader.parquet(arrivals))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store}/progress")
-            .trigger(**trigger)
-            .foreachBatch(self.apply)
-        )
-        with session_settings(self.spark, self.query_settings()):
-            return writer.start()
+        writer = reader.parquet(arrivals).writeStream.option("checkpointLocation", f"{self.store}/progress")
+        return writer.trigger(**trigger).foreachBatch(self.apply).start()
 
     def catch_up(self, arrivals: str, files_per_batch: int = 1000) -> DataFrame:
         """Process the files that have arrived since the last run, and return the result."""
         self.start(arrivals, files_per_batch).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, *key: str) -> VersionedTable:
+    def table(self, name: str, schema: str, *key: str, cluster_by: str | None = None) -> VersionedTable:
         """One of the job's stored tables."""
-        return VersionedTable(self.spark, f"{self.store}/{name}", schema, key)
+        return VersionedTable(self.spark, f"{self.store}/{name}", schema, key, cluster_by)

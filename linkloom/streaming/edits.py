@@ -51,9 +51,9 @@ class LinkChangeStream(StreamJob):
     def __init__(self, spark: SparkSession, store: str, records: DataFrame) -> None:
         super().__init__(spark, store)
         edit = "page string, edit_id bigint, edited_at timestamp"
-        self.edits = self.table("edits", f"{edit}, targets array<string>")
+        self.edits = self.table("edits", f"{edit}, targets array<string>", cluster_by="page")
         self.log = self.table("log", f"{edit}, target string, change string", "page", "edit_id", "target")
-        self.dump = self.table("dump", "page string, target string")
+        self.dump = self.table("dump", "page string, target string", cluster_by="page")
         if not self.dump.next_version():
             self.dump.write(0, links_of(record_targets(records)).distinct().toDF("page", "target"))
 
@@ -61,7 +61,7 @@ class LinkChangeStream(StreamJob):
         arrived = titled_edits(batch)
         self.edits.write(version, arrived)
         touched = _earliest_per_page(arrived)
-        history = lookup(self.edits.read(before=version + 1), touched, "page")
+        history = lookup(self.edits.read(before=version + 1, matching=touched.project("page")), touched, "page")
 
         predecessors = checkpoint(last_edits(history.where("edited_at < since")))
         unedited = measure(touched.frame.select("page").join(predecessors, "page", "left_anti"))
@@ -150,7 +150,8 @@ class EditBurstStream(StreamJob):
     def __init__(self, spark: SparkSession, store: str, gap: timedelta = BURST_GAP) -> None:
         super().__init__(spark, store)
         self.gap = gap
-        self.edits = self.table("edits", "page string, edit_id bigint, edited_at timestamp, editor string")
+        edit = "page string, edit_id bigint, edited_at timestamp, editor string"
+        self.edits = self.table("edits", edit, cluster_by="page")
         counts = "edits bigint, editors bigint, last_edit_id bigint"
         self.bursts = self.table(
             "bursts", f"page string, burst_start timestamp, burst_end timestamp, {counts}", "page", "burst_start"
@@ -165,7 +166,8 @@ class EditBurstStream(StreamJob):
         pause = F.unix_micros("since") - F.unix_micros("burst_end")
         reopened = checkpoint(stored.where(pause <= microseconds(self.gap)))
         redo = _earliest_per_page(reopened.selectExpr("page", "burst_start AS edited_at").union(touched.frame))
-        edits = lookup(self.edits.read(before=version + 1), redo, "page").where("edited_at >= since")
+        history = self.edits.read(before=version + 1, matching=redo.project("page"))
+        edits = lookup(history, redo, "page").where("edited_at >= since")
 
         bursts = checkpoint(edit_bursts(edits.drop("since").distinct(), self.gap))
         self.bursts.write(version, bursts, reopened.join(bursts, list(self.bursts.key), "left_anti"))

@@ -6,25 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators.extraction import links_of, record_targets, untitled_records
-from linkloom.operators.graph import Graph, number_pages, page_set
+from linkloom.operators.graph import Graph, between_pages, number_pages, page_set
 from linkloom.operators.rank_variants import rank_within
 from linkloom.operators.ranking import Lane
 from linkloom.plans.actions import concurrently
-from linkloom.plans.lineage import checkpoint, measure
-from linkloom.plans.settings import partitions_for
+from linkloom.plans.lineage import Measured, checkpoint, measure, measure_stored
 from linkloom.plans.skew import lookup
 from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming.base import StreamJob
 
-# State that holds every linked pair is too much for the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
-}
-
 
 class LinkGraphStream(StreamJob):
     """The edge table of arriving dump records. A red link waits until its target's record comes."""
@@ -34,9 +24,9 @@ class LinkGraphStream(StreamJob):
     def __init__(self, spark: SparkSession, store: str) -> None:
         super().__init__(spark, store)
         link = "record_id bigint, src string, dst string"
-        self.pages = self.table("pages", "page string")
+        self.pages = self.table("pages", "page string", cluster_by="page")
         self.edges = self.table("edges", link)
-        self.waiting = self.table("waiting", link)
+        self.waiting = self.table("waiting", link, "dst", "record_id")
         self.quarantine = self.table("quarantine", f"{SCHEMAS['dump_records']}, reason string")
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -52,12 +42,11 @@ class LinkGraphStream(StreamJob):
         targets = pages.project("page AS dst", "true AS found")
         links = checkpoint(lookup(links_of(parsed, "record_id"), targets, "dst", "left"))
 
-        # A page is new only once, so each waiting link is released once.
-        released = self.waiting.read(before=version, matching=new_pages.project("page AS dst"))
+        released = checkpoint(self.waiting.read(before=version, matching=new_pages.project("page AS dst")))
         concurrently(
             self.spark,
             lambda: self.edges.write(version, links.where("found").drop("found").unionByName(released)),
-            lambda: self.waiting.write(version, links.where("found IS NULL")),
+            lambda: self.waiting.write(version, links.where("found IS NULL"), deleted_keys=released),
             lambda: self.pages.write(version, new_pages.frame),
             lambda: self.quarantine.write(version, untitled_records(batch)),
         )
@@ -68,43 +57,32 @@ class LinkGraphStream(StreamJob):
 
 
 class InlinkCountStream(StreamJob):
-    """Every page's in-link counts. Pairs seen and counts live in Spark's state store; changes are upserted.
-
-    The first run fixes the number of state partitions for good, from the expected `links_per_page`.
-    """
+    """Every page's in-link counts. A batch looks up its own pairs and pages, and upserts the counts that it changes."""
 
     input_table = "page_links"
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, store: str, titles: DataFrame, links_per_page: int = 10) -> None:
+    def __init__(self, spark: SparkSession, store: str, titles: DataFrame) -> None:
         super().__init__(spark, store)
         self.pages = page_set(titles)
-        self.links_per_page = links_per_page
+        self.pairs = self.table("pairs", "src string, dst string", cluster_by="src")
         counts = "page string, in_degree bigint, linking_pages bigint, last_added timestamp"
         self.counts = self.table("counts", counts, "page")
 
-    def query_settings(self) -> dict[str, object]:
-        defaults = {name: value for name, value in _STATE_ON_DISK.items() if self.spark.conf.get(name, None) is None}
-        partitions = partitions_for(self.spark, self.pages.rows * self.links_per_page)
-        return {**defaults, "spark.sql.shuffle.partitions": partitions}
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        first_sightings = stream.select("src", "dst").dropDuplicates().selectExpr("src", "dst", "NULL", "true")
-        events = stream.selectExpr("src", "dst", "added_at", "false AS new_linker").union(first_sightings)
-        return (
-            lookup(events, self.pages.project("page AS src"), "src", "left_semi")
-            .groupBy(F.col("dst").alias("page"))
-            .agg(
-                F.expr("count_if(NOT new_linker) AS in_degree"),
-                F.expr("count_if(new_linker) AS linking_pages"),
-                F.expr("max(added_at) AS last_added"),
-            )
-        )
-
     def apply(self, batch: DataFrame, version: int) -> None:
-        # The batch must be computed even when it is a replay, or the state store would not advance.
-        changed = checkpoint(batch)
-        self.counts.write(version, changed.join(self.pages.for_join(), "page", "left_semi"))
+        latest = F.max("last_added").alias("last_added")
+        edges = between_pages(batch, self.pages).withColumnRenamed("added_at", "last_added")
+        pairs = measure(edges.groupBy("src", "dst").agg(F.count("*").alias("in_degree"), latest))
+        known = self.pairs.read(before=version, matching=pairs.project("src", "dst")).withColumn("known", F.lit(True))
+        marked = pairs.frame.join(known, ["src", "dst"], "left")
+        sums = F.sum("in_degree").alias("in_degree"), F.sum("linking_pages").alias("linking_pages"), latest
+        gains = marked.selectExpr("dst AS page", "in_degree", "bigint(known IS NULL) AS linking_pages", "last_added")
+
+        def add_gains() -> None:
+            per_page = measure(gains.groupBy("page").agg(*sums))
+            earlier = self.counts.read(before=version, matching=per_page.project("page"))
+            self.counts.write(version, per_page.frame.unionByName(earlier).groupBy("page").agg(*sums))
+
+        concurrently(self.spark, add_gains, lambda: self.pairs.write(version, marked.where("known IS NULL")))
 
     def result(self) -> DataFrame:
         """(page, in_degree, linking_pages, last_added) for each page with an edge to it."""
@@ -118,14 +96,21 @@ class RankRefreshStream(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str, titles: DataFrame, relative_error: float = 0.01) -> None:
         super().__init__(spark, store)
-        self.vertices = number_pages(titles, ordered=False)
         self.relative_error = relative_error
-        self.links = self.table("links", "src string, dst string")
+        self.edges = self.table("edges", "src bigint, dst bigint, weight bigint")
         self.ranks = self.table("ranks", "page string, rank double", "page")
+        # The stored edges are in these ids, so a restart must find the same ones.
+        dictionary = self.table("dictionary", "page string, id bigint")
+        if not dictionary.next_version():
+            dictionary.replace(0, number_pages(titles, ordered=False).frame)
+        self.vertices = measure_stored(dictionary.read())
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.links.write(version, batch)
-        graph = Graph.over(self.vertices, self.links.read(before=version + 1), ordered=False)
+        # Only the batch is encoded and counted. A pair may get a row in several batches; their weights add up.
+        arrived = Graph.over(self.vertices, batch, ordered=False).links
+        self.edges.write(version, arrived.groupBy("src", "dst").agg(F.count("*").alias("weight")))
+        edges = self.edges.read(before=version + 1)
+        graph = Graph.of_weighted(self.vertices, Measured.of_numbers(edges, edges.count()))
         earlier = self.ranks.read(before=version).withColumnRenamed("rank", "old_rank")
         self.ranks.replace(version, rank_within(graph, earlier, self.relative_error))
 

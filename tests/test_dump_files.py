@@ -7,6 +7,7 @@ import pytest
 
 from linkloom.jobs import dumps
 from linkloom.plans.settings import session_settings
+from linkloom.sources import pieces
 from linkloom.sources.dumps import scan_dump, scan_tagged_records
 from tests.helpers import by_page, rows_of, write_files
 
@@ -21,6 +22,9 @@ TEXTS = {
     "cut": "<m><page>a</page><page>b",
     "cut-in-tag": "<page>a</page",
     "nothing": "",
+    "marked": "\ufeff<m><page>a</page></m>",
+    "marked-ends-with-tag": "\ufeff<page>a</page><page>b</page>",
+    "cut-after-mark": "\ufeff<page>a</page><page>b",
 }
 
 
@@ -62,12 +66,33 @@ def test_any_two_tags_cut_records(spark, tmp_path):
     assert rows_of(scan_tagged_records(spark, folder, "«", "»")) == [("a.txt", "«one»"), ("a.txt", "«two\r\n»")]
 
 
-@pytest.mark.parametrize("tags", [("", "</a>"), ("<a>", None), ("$$", "$$"), ("<!--", "-->")])
-def test_missing_or_overlapping_tags_are_refused(spark, tmp_path, tags):
+@pytest.mark.parametrize(
+    "tags", [("[[", "]]"), ("{{", "}}"), ("<!--", "-->"), ("$$", "$$"), ("\n=", "=\n"), ("<b", "/b>")]
+)
+def test_any_tags_cut_what_a_search_of_the_whole_file_finds(spark, tmp_path, monkeypatch, tags):
+    chance = random.Random(1)
+    fragments = [*tags * 2, *"".join(tags), "\n", "\n", "\r", "é😀", " "]
+    texts = ["".join(chance.choices(fragments, k=size)) for size in (6000, 20, 20)] + ["\ufeff" + "x".join(tags)]
+    files = {f"{number}{suffix}": text for number, text in enumerate(texts) for suffix in SUFFIXES}
+    pattern = re.compile(".*?".join(map(re.escape, tags)), re.DOTALL)
+    monkeypatch.setattr(pieces, "_RUN_BITS", 5)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2003, "spark.sql.files.openCostInBytes": 0}):
+        found = rows_of(scan_tagged_records(spark, write_files(tmp_path, files), *tags))
+    assert found == sorted((name, span) for name, text in files.items() for span in pattern.findall(text))
+
+
+@pytest.mark.parametrize("tags", [("", "</a>"), ("<a>", None)])
+def test_missing_tags_are_refused(spark, tmp_path, tags):
     with pytest.raises(ValueError, match="tag"):
         scan_tagged_records(spark, str(tmp_path), *tags)
 
 
+@pytest.mark.parametrize(("name", "reason"), [("a.xml.gzip", "plain, .gz or .bz2"), ("a:b.xml", "colon")])
+def test_names_that_spark_would_misread_are_refused(spark, tmp_path, name, reason):
+    with pytest.raises(ValueError, match=reason):
+        dumps.load_dump(spark, write_files(tmp_path / "dump", {name: "<page></page>"}), f"{tmp_path}/table")
+
+
 def test_audit_covers_every_file(spark, odd_files):
     folder, files = odd_files
     expected = {}

@@ -3,18 +3,21 @@
 The dumps and the damaged files here are made up for the tests.
 """
 
+from pathlib import Path
+
 import pytest
 
 from linkloom import cli
 from linkloom.jobs import dumps, rank_states
 from linkloom.jobs.graph_tables import store_sorted_scores
 from linkloom.jobs.link_lists import MALFORMED
+from linkloom.operators.link_lists import inlink_lists, sort_out_state
 from linkloom.plans.settings import session_settings
 from linkloom.sources import text_files
 from linkloom.sources.tables import SCHEMAS, read_table
 from linkloom.streaming.links import InlinkCountStream
 from tests.brute_force import Wiki
-from tests.helpers import by_page, frame, lines_in, part_files, write_files, write_tables
+from tests.helpers import by_page, frame, lines_in, part_files, rows_of, write_files, write_tables
 
 LEAVES = ["$", "1999", "NaN", *(f"L{number}" for number in range(8))]
 PAGES = [*LEAVES, "Hub", "Paris,_Texas"]
@@ -45,6 +48,23 @@ def run(spark):
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The physical plan of every frame that is written or checkpointed."""
+    frame_type, seen = type(spark.range(0)), []
+
+    def noting(action):
+        def noted(frame, *arguments):
+            seen.append(frame._jdf.queryExecution().executedPlan().toString())
+            return action(frame, *arguments)
+
+        return noted
+
+    monkeypatch.setattr(frame_type, "write", property(noting(frame_type.write.fget)))
+    monkeypatch.setattr(frame_type, "checkpoint", noting(frame_type.checkpoint))
+    return seen
+
+
 def stop_at_call(patch, module, name, number):
     """Make a function fail right after its `number`th call has done its work."""
     function, calls = getattr(module, name), []
@@ -66,16 +86,18 @@ def test_results_appear_together_and_a_restart_skips_finished_stages(spark, run,
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_at_call(patch, text_files, "write_report", 1)
         run("rank-dump", dump, output)
-    assert not (output / "results").exists()
+    assert part_files(output / "results/outlinks") and not list(output.glob("results/**/_SUCCESS"))
+    assert dumps.published_results(spark, str(output)) is None
 
     monkeypatch.delattr(dumps, "scan_dump")
     monkeypatch.delattr(dumps, "rank_snapshots")
     assert dumps.dump_to_rank_reports(spark, dump, str(output)) == dumps.DumpIssues(["3.xml"], 1)
-    assert sorted(lines_in(output / "results/outlinks")) == OUTLINK_LINES
-    assert lines_in(output / "results/page-count") == ["N=\t13"]
+    results = Path(dumps.published_results(spark, str(output)))
+    assert sorted(lines_in(results / "outlinks")) == OUTLINK_LINES
+    assert lines_in(results / "page-count") == ["N=\t13"]
     for iteration in (1, 8):
         rank = WIKI.ranks(iteration)["Hub"]
-        assert report_in(output / f"results/report-{iteration}") == [("Hub", pytest.approx(rank))]
+        assert report_in(results / f"report-{iteration}") == [("Hub", pytest.approx(rank))]
     with pytest.raises(ValueError, match="other arguments"):
         run("rank-dump", dump, output, "--damping", 0.5)
 
@@ -106,12 +128,13 @@ def test_a_stopped_run_ends_like_an_uninterrupted_one(spark, run, tmp_path, monk
     assert lines_in(folder / "iteration-0" / MALFORMED) == ["\tno page"]
 
     write_files(folder / "iteration-3", {"part-00000": "Hub, 9.0\t\n"})
+    half_written = lines_in(folder / "iteration-3")
     finished = part_files(folder / "iteration-2")
     final = by_page(rank_states.resume_rank_run(spark, str(folder)))
     assert final == {page: (pytest.approx(rank), page == "Hub") for page, rank in WIKI.ranks().items()}
     assert report_in(folder / "report-8") == [("Hub", final["Hub"][0])]
     assert part_files(folder / "iteration-2") == finished
-    assert lines_in(folder / "iteration-3") == ["Hub, 9.0\t"]
+    assert lines_in(folder / "iteration-3") == half_written
     assert by_page(rank_states.resume_rank_run(spark, str(folder))) == final
 
 
@@ -123,6 +146,34 @@ def test_a_missing_or_wrong_count_stops_the_job(run, tmp_path, count):
     assert not (tmp_path / "next").exists()
 
 
+def test_a_foreign_state_is_read_once_and_its_links_are_not_shuffled_for_a_report(spark, run, tmp_path, plans):
+    write_files(tmp_path, {"state": "a, 0.5\tb\tb\na, 0.5\tb\nb, 0.25\t\nbad\nbad\n", "count": "N=\t2\n"})
+    run("advance", tmp_path / "state", tmp_path / "next", tmp_path / "count", "--damping", 0.5)
+    assert sorted(lines_in(tmp_path / "next")) == ["a, 0.25\tb\tb", "b, 0.5\t"]
+    assert lines_in(tmp_path / "next" / MALFORMED) == ["bad", "bad"]
+    assert sum(plan.count("FileScan text") for plan in plans) == 1
+
+    heads, _ = sort_out_state(text_files.read_lines(spark, f"{tmp_path}/state"), with_links=False)
+    assert by_page(heads) == {"a": (0.5, []), "b": (0.25, [])}
+    assert "substring_index" in plans[-1].partition("Exchange")[2].splitlines()[1]
+
+
+def test_red_links_are_dropped_once_for_the_ranks_and_the_lists(run, dump, tmp_path, plans):
+    run("rank-dump", dump, tmp_path / "out", "--report-at", 1)
+    assert sum(plan.count("Generate explode(targets") for plan in plans) == 1
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_hot_list_is_streamed_into_one_line(spark, tmp_path):
+    pages = [f"é{number}" for number in range(100)]
+    links = [(page, target) for page in pages for target in (pages[0], page, page)]
+    lists = inlink_lists(frame(spark, zip(pages), "page string"), frame(spark, links, "src string, dst string"))
+    assert max(len(text) for _, _, text, _ in rows_of(lists.runs())) < 50
+    text_files.write_link_lists(lists, f"{tmp_path}/in links %20")
+    expected = ("\t".join([page, *sorted(src for src, dst in links if dst == page)]) for page in pages)
+    assert sorted(lines_in(tmp_path / "in links %20")) == sorted(expected)
+
+
 def test_existing_output_is_left_alone(run, tmp_path):
     write_files(tmp_path / "taken", {"part-0": "mine\n"})
     with pytest.raises(FileExistsError):
@@ -139,6 +190,7 @@ def test_existing_output_is_left_alone(run, tmp_path):
         "run in out --damping 1",
         "query unknown in out",
         "stream link-changes a b",
+        "query rank_pages in out --keep tables",
     ],
 )
 def test_wrong_arguments_are_rejected(arguments):
@@ -151,6 +203,28 @@ def test_a_query_is_saved_as_a_table(spark, run, odd_tables, tmp_path):
     assert "Hub" in by_page(spark.read.parquet(str(tmp_path / "out")))
 
 
+def test_the_tables_and_reports_of_a_query_are_kept_where_the_caller_says(spark, run, tmp_path):
+    tables = write_tables(
+        tmp_path,
+        page_titles=enumerate("ab"),
+        page_links=[("a", "b", None), ("a", "gone", None)],
+        page_labels=[("a", "art", False, False), ("b", "art", False, True)],
+        dump_records=[(1, record("a", "[[a]]")), (2, None)],
+    )
+
+    def kept(query, table):
+        if not (tmp_path / query).exists():
+            run("query", query, tables, tmp_path / query / "result", "--keep", tmp_path / query / "kept")
+        return rows_of(spark.read.parquet(f"{tmp_path}/{query}/kept/{table}"))
+
+    assert [edge[:2] for edge in kept("drop_red_links", "edges")] == [("a", "b")]
+    assert kept("drop_red_links", "report") == [("kept", 1), ("rejected", 1)]
+    assert kept("build_link_graph", "quarantine") == [(2, None, "null")]
+    assert [page[0] for page in kept("merge_page_edits", "pages/*")] == ["a"]
+    assert kept("predict_page_topics", "report") == [("accuracy", 1)]
+    assert kept("detect_link_spam", "report") == [("rightly_ordered", None)]
+
+
 @pytest.mark.parametrize(
     ("command", "tags", "rows"),
     [("audit-dump", [], 3), ("index-dump", [], 15), ("cut-records", ["<title>", "</title>"], 16)],

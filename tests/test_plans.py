@@ -117,7 +117,9 @@ def test_a_long_list_is_joined_in_runs_and_stays_in_order(skewed):
     expected = {}
     for owner, item, copies in rows_of(entries.frame):
         expected.setdefault(owner, []).extend([str(item)] * copies)
-    assert rows_of(join_sorted(entries, ",")) == [(key, ",".join(items), len(items)) for key, items in expected.items()]
+    lists = join_sorted(entries, entries.frame.select("owner").distinct(), ",", run_items=20)
+    assert rows_of(lists.whole()) == [(key, ",".join(items), len(items)) for key, items in expected.items()]
+    assert max(len(set(text.split(","))) for _, _, text, _ in rows_of(lists.runs())) == 20
 
 
 def test_the_edges_of_a_hub_are_spread_and_each_is_followed_once(spark, skewed):

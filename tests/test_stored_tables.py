@@ -1,6 +1,8 @@
 """Versioned tables, and the jobs that store or maintain tables."""
 
+import hashlib
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,6 +10,8 @@ from pyspark.errors import PySparkException
 from linkloom.jobs.graph_tables import store_clean_edges, store_link_graph
 from linkloom.jobs.maintained_tables import ScoreTable, TargetTable
 from linkloom.jobs.rank_states import validate_rank_state
+from linkloom.plans.lineage import measure
+from linkloom.sources.folders import unmarked
 from linkloom.sources.tables import SCHEMAS
 from linkloom.sources.versioned import VersionedTable
 from tests.helpers import by_page, frame, graph_from, rows_of
@@ -20,18 +24,43 @@ def edit(edit_id, title, kind, body, hour):
     return edit_id, title, kind, body, None, made, made
 
 
-def test_versions_upsert_delete_and_fold_into_snapshots(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), PAIR, key=("name",), snapshot_every=2)
+def test_versions_upsert_delete_and_merge(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIR, key=("name",), merge_width=3)
     assert rows_of(table.read()) == []
     table.write(0, frame(spark, [("a", 1), ("b", 1), ("c", 1)], PAIR))
     table.write(1, frame(spark, [("a", 2)], PAIR), deleted_keys=frame(spark, [("b",)], "name string"))
     table.write(1, frame(spark, [("replayed", 0)], PAIR))
     table.write(2, frame(spark, [("d", 3)], PAIR))
-    assert (tmp_path / "0000000002.snapshot").exists()
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"0000000000-0000000002.buckets-1"}
     assert by_page(table.read()) == {"a": 2, "c": 1, "d": 3}
     assert by_page(table.read(before=2)) == {"a": 2, "c": 1}
 
 
+def test_a_version_that_stopped_before_its_marker_is_ignored_and_written_again(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIR)
+    table.write(0, frame(spark, [("a", 1)], PAIR))
+    some_parts = frame(spark, [("half", 0, 1, False)], f"{PAIR}, _version bigint, _deleted boolean")
+    unmarked(some_parts).parquet(f"{tmp_path}/0000000001-0000000001.buckets-1")
+    assert (table.next_version(), by_page(table.read())) == (1, {"a": 1})
+    table.write(1, frame(spark, [("b", 2)], PAIR))
+    assert by_page(table.read()) == {"a": 1, "b": 2}
+
+
+def test_small_batches_neither_rewrite_nor_read_a_large_history(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIR, cluster_by="name", merge_width=4, bucket_bytes=100_000)
+    table.write(0, spark.range(30_000).selectExpr("md5(string(id)) AS name", "id AS value"))
+    history = set(table.read().inputFiles())
+    for version in range(1, 14):
+        table.write(version, frame(spark, [("new", version)], PAIR).coalesce(1))
+    files = set(table.read().inputFiles())
+    assert len(history) >= 8 and history < files and len(files - history) <= 5
+
+    names = frame(spark, zip(["new", hashlib.md5(b"7").hexdigest()]), "name string")
+    found = table.read(matching=measure(names))
+    assert len(history & set(found.inputFiles())) == 1
+    assert sorted(value for _, value in rows_of(found)) == sorted([7, *range(1, 14)])
+
+
 def test_late_and_repeated_edits_change_nothing(spark, tmp_path):
     records = [(number, f"<page><title>{page}</title><text>[[Old]]</text></page>") for number, page in enumerate("ABC")]
     table = TargetTable(spark, str(tmp_path))

@@ -80,6 +80,8 @@ def test_red_links_become_edges_when_their_target_arrives(replay, odd_tables):
     job = replay(LinkGraphStream)
     assert_matches_sql(job.result(), f"WITH {DUMP} FROM edges", odd_tables)
     assert rows_of(job.quarantine.read().select("reason")) == [("null",), ("untitled",), ("untitled",)]
+    awaited, pages = (set(rows_of(names)) for names in (job.waiting.read().select("dst"), job.pages.read()))
+    assert awaited and not awaited & pages
 
 
 @pytest.mark.usefixtures("as_if_huge")
