@@ -10,11 +10,11 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.jobs import dumps, link_lists, rank_states
+from linkloom.jobs import dump_files, dumps, link_lists, rank_states, releases
 from linkloom.queries import estimates, models, ranks, records, scores, structure
 from linkloom.session import build_session
 from linkloom.sources.dumps import scan_tagged_records
-from linkloom.sources.folders import publishing
+from linkloom.sources.folders import SUCCESS_MARKER, exists, publishing
 from linkloom.sources.tables import read_table
 from linkloom.streaming.edits import CurrentOutlinkStream, EditBurstStream, LinkChangeStream, TrendingTargetStream
 from linkloom.streaming.links import InlinkCountStream, LinkGraphStream, RankRefreshStream
@@ -67,6 +67,8 @@ _OPTIONS = {
     "--iterations": {"type": _whole_number, "help": "the number of rank updates (8)"},
     "--report-at": {"type": _whole_number, "nargs": "+", "help": "the iterations to report (1 8)"},
     "--report-factor": {"type": float, "help": "report pages with at least this many times 1/N (5)"},
+    "--files": {"type": _whole_number, "help": "the number of files to write (16)"},
+    "--compression": {"choices": ["none", "gzip", "bzip2"], "help": "their compression (gzip)"},
     "--strict": {"action": "store_true", "help": "fail if a file is cut off"},
     "--tables": {"type": _text, "help": "the folder of the fixed input tables"},
     "--keep": {"type": _text, "help": "a new folder for the tables and the report that the analysis stores"},
@@ -91,6 +93,18 @@ def _index_dump(spark: SparkSession, dump: str, output: str) -> None:
     _save(spark, output, lambda: dumps.index_dump(spark, dump))
 
 
+def _fetch_pages(spark: SparkSession, dump: str, index: str, requests: str, output: str) -> None:
+    """Save the records of the pages named in a Parquet table, through an index that is built on first use."""
+    if not exists(spark, f"{index}/{SUCCESS_MARKER}"):
+        dump_files.store_dump_index(spark, dump, index)
+    _save(spark, output, lambda: dump_files.fetch_pages(dump, index, spark.read.parquet(requests)))
+
+
+def _count_templates(spark: SparkSession, dump: str, output: str) -> None:
+    """Save how often and on how many pages each template is called."""
+    _save(spark, output, lambda: dump_files.template_usage(spark, dump))
+
+
 def _cut_records(spark: SparkSession, dump: str, output: str, start_tag: str, end_tag: str) -> None:
     """Save every span of a dump between two literal tags."""
     _save(spark, output, lambda: scan_tagged_records(spark, dump, start_tag, end_tag))
@@ -118,10 +132,14 @@ _COMMANDS = {
     "report": (rank_states.report_rank_state, "state output count --report-factor"),
     "run": (rank_states.start_rank_run, "outlinks run --iterations --damping"),
     "resume": (rank_states.resume_rank_run, "run --iterations --damping --report-factor"),
+    "release": (releases.publish_release, "state output --report-factor"),
     "edges": (link_lists.explode_adjacency, "outlinks output"),
     "load-dump": (dumps.load_dump, "dump table"),
     "audit-dump": (_audit_dump, "dump output --strict"),
     "index-dump": (_index_dump, "dump output"),
+    "fetch-pages": (_fetch_pages, "dump index requests output"),
+    "repack-dump": (dump_files.repack_dump, "dump output --files --compression"),
+    "templates": (_count_templates, "dump output"),
     "cut-records": (_cut_records, "dump output start_tag end_tag"),
     "query": (_query, "query tables output --keep"),
     "stream": (_stream, "stream arrivals store --tables --every --files-per-batch"),

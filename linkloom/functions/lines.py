@@ -31,7 +31,12 @@ def state_page(line: Column | str) -> Column:
 
 def state_rank(line: Column | str) -> Column:
     """The rank of a state line; null if the line is malformed."""
-    return F.regexp_extract(line, _STATE_HEAD, 2).try_cast("double")
+    return state_rank_text(line).try_cast("double")
+
+
+def state_rank_text(line: Column | str) -> Column:
+    """The rank of a state line as it is spelt there."""
+    return F.regexp_extract(line, _STATE_HEAD, 2)
 
 
 def links(line: Column | str) -> Column:

@@ -27,7 +27,7 @@ def current_link_lists(text: DataFrame) -> DataFrame:
 
 
 def sort_out_state(text: DataFrame, with_links: bool = True) -> tuple[DataFrame, DataFrame]:
-    """The (page, rank, links array) of each page's greatest state line, and the malformed lines, in one pass.
+    """In one pass, each page's greatest state line as (page, rank, links array, rank_text), and the malformed ones.
 
     Without links, lines are cut after their first tab ahead of the shuffle; the greatest has the same rank.
     """
@@ -38,9 +38,10 @@ def sort_out_state(text: DataFrame, with_links: bool = True) -> tuple[DataFrame,
         .groupBy(page, F.when(page.isNull(), line).alias("malformed"))
         .agg(F.max(F.when(page.isNotNull(), kept)).alias("line_text"), F.count("*").alias("copies"))
     )
-    state = judged.where(page.isNotNull()).select(page, lines.state_rank(line), lines.links(line))
+    fields = lines.state_rank(line), lines.links(line), lines.state_rank_text(line)
+    state = judged.where(page.isNotNull()).select(page, *fields).toDF("page", "rank", "links", "rank_text")
     malformed = repeat_rows(judged.where(page.isNull()), "copies", "copy")
-    return state.toDF("page", "rank", "links"), malformed.selectExpr("malformed AS line_text")
+    return state, malformed.selectExpr("malformed AS line_text")
 
 
 def malformed_lines(text: DataFrame, page_of: PageOfLine) -> DataFrame:

@@ -20,6 +20,31 @@ def standings(scores: DataFrame) -> DataFrame:
     return lookup(ordered, ties, "old_rank").select("page", "old_rank", "position", "tied_position", share)
 
 
+def movers(scores: DataFrame, ranks: DataFrame, tie_tolerance: float = 1e-9) -> DataFrame:
+    """The pages that have both a stored score and a new `rank`, numbered in `mover_no` by how far they `moved`.
+
+    A position is 1 plus the pages that are ahead by more than the relative `tie_tolerance`.
+    """
+    both = checkpoint(scores.join(ranks, "page"))
+    # Each value is entered twice: to be counted, and slightly raised to read off the count above it.
+    entries = both.selectExpr("page", "stack(2, true, old_rank, false, rank) AS (is_old, value)").selectExpr(
+        "page", "is_old", f"stack(2, value, 1L, value * {1 + tie_tolerance!r}D, 0L) AS (value, counted)"
+    )
+    order = ["is_old", F.desc("value"), "counted", "page"]
+    ahead, totals = running_totals(entries, order, ahead=F.col("counted"))
+    positions = (
+        ahead.where("counted = 0")
+        .groupBy("page")
+        .agg(
+            F.expr(f"max(if(is_old, ahead, NULL)) - {totals['ahead'] // 2} + 1 AS old_position"),
+            F.expr("max(if(is_old, NULL, ahead)) + 1 AS new_position"),
+        )
+    )
+    moved = both.join(positions, "page").withColumn("moved", F.expr("old_position - new_position"))
+    numbered = number_rows(moved, [F.abs("moved").desc(), "page"], "mover_no").frame
+    return numbered.withColumn("mover_no", F.col("mover_no") + 1)
+
+
 def top_pages_per_namespace(pages: Measured, scores: DataFrame, count: int = 10) -> DataFrame:
     """The best existing pages of each namespace, each with its share of the namespace's rank."""
     existing = scores.join(pages.for_join(), "page", "left_semi").withColumn("namespace", namespace("page"))

@@ -14,7 +14,21 @@ from linkloom.plans.skew import lookup, top_per_group
 
 def resolve_redirects(records: DataFrame) -> DataFrame:
     """(page, status, final_target, hops) for each redirect; status is resolved, broken or loop."""
-    pages = _pages(page_fields(records).withColumn("next", markup.redirect_target(F.col("body"))))
+    return _resolved(_pages(page_fields(records).withColumn("next", markup.redirect_target(F.col("body")))))
+
+
+def links_via_redirects(records: DataFrame) -> DataFrame:
+    """(record_id, src, dst, status, replacement, hops) for each link to a redirect; the last two if it is resolved."""
+    parsed = record_targets(records, next=markup.redirect_target(F.col("body")))
+    ends = measure(_resolved(_pages(parsed)).withColumnRenamed("page", "dst"))
+    return lookup(links_of(parsed, "record_id"), ends, "dst").selectExpr(
+        *("record_id", "src", "dst", "status"),
+        "if(status = 'resolved', final_target, NULL) AS replacement",
+        "if(status = 'resolved', hops, NULL) AS hops",
+    )
+
+
+def _resolved(pages: Measured) -> DataFrame:
     ends = lookup(_follow(pages).frame, pages.project("page AS next", "true AS found"), "next", "left")
     return ends.selectExpr(
         "page",

@@ -9,6 +9,7 @@ from linkloom.functions import markup
 from linkloom.functions.lines import TAB
 from linkloom.jobs.graph_tables import store_link_graph
 from linkloom.jobs.maintained_tables import TargetTable
+from linkloom.jobs.search_index import read_search_index, store_search_index
 from linkloom.operators import categories, edits, extraction, ranking, redirects
 from linkloom.plans.lineage import scratch_path
 from linkloom.sources.tables import read_table
@@ -75,6 +76,18 @@ def resolve_redirects(spark: SparkSession, folder: str) -> DataFrame:
     return redirects.resolve_redirects(_records(spark, folder))
 
 
+def links_via_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """The links that pass through a redirect, with the page that they should name instead."""
+    return redirects.links_via_redirects(_records(spark, folder))
+
+
+def build_search_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store in `output` an index from each word to its pages, the most important first, and list it."""
+    output = output or scratch_path(spark, "search-index")
+    store_search_index(_records(spark, folder), output)
+    return read_search_index(spark, output)
+
+
 def rank_through_redirects(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's rank when redirects are folded into the pages that they lead to."""
     return ranking.rank_pages(redirects.graph_through_redirects(_records(spark, folder)))

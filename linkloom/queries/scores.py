@@ -8,8 +8,9 @@ from linkloom.jobs import rank_states
 from linkloom.jobs.graph_tables import store_sorted_scores
 from linkloom.operators import rank_statistics
 from linkloom.operators.graph import page_set
+from linkloom.operators.ranking import rank_pages
 from linkloom.plans.lineage import scratch_path
-from linkloom.queries.inputs import pages_and_links
+from linkloom.queries.inputs import pages_and_links, wiki_graph
 from linkloom.sources.tables import read_table
 
 
@@ -23,6 +24,11 @@ def sort_by_rank(spark: SparkSession, folder: str, output: str | None = None) ->
     return rank_statistics.standings(_scores(spark, folder))
 
 
+def rank_movers(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank the present graph afresh, and list the pages by how far their position moved from the stored scores."""
+    return rank_statistics.movers(_scores(spark, folder), rank_pages(wiki_graph(spark, folder, ordered=False)))
+
+
 def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """The rank that each page would send to each of its targets, to trace where a score comes from."""
     return rank_statistics.contributions(*pages_and_links(spark, folder), _scores(spark, folder))

@@ -37,6 +37,7 @@ PAGE_END = "</page>"
 LARGE_FILE_BYTES = 128 * 1024 * 1024
 
 _PIECE_KEY = ["file_path", "split", "place"]
+RECORD_ORDER = ["file_name", *_PIECE_KEY]
 
 Fields = Callable[[Column], Mapping[str, Column]]
 
@@ -64,14 +65,19 @@ class DumpScan:
         """One row per record: file_path, file_name and the extracted fields."""
         return self._closed(self.pieces).select("file_path", file_name(), *self.field_names)
 
-    def located_records(self) -> DataFrame:
+    def ordered_records(self) -> DataFrame:
+        """Like `records`, with each record's byte_length and the columns of `RECORD_ORDER`."""
+        return self._closed(self.pieces).select(file_name(), *_PIECE_KEY, "byte_length", *self.field_names)
+
+    def located_records(self, count_marks: bool = True) -> DataFrame:
         """Like `records`, with each record's byte_offset and byte_length in the decompressed file."""
+        marks = self.file_sizes if count_marks else self.files().selectExpr("file_path", "0L AS mark_bytes")
         pieces = in_runs(self.pieces)
         bytes_before = F.sum("bytes").over(Window.partitionBy("file_path").orderBy("split", "run")) - F.col("bytes")
         run_starts = (
             pieces.groupBy(*RUN)
             .agg(F.sum("piece_bytes").alias("bytes"))
-            .join(self.file_sizes, "file_path")
+            .join(marks, "file_path")
             .select(*RUN, (F.col("mark_bytes") + bytes_before).alias("run_start"))
         )
         piece_end = F.col("run_start") + F.sum("piece_bytes").over(Window.partitionBy(*RUN).orderBy("place"))

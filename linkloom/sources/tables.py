@@ -27,6 +27,7 @@ SCHEMAS = {
     "prior_ranks": "page string, old_rank double",
     "page_labels": "page string, topic string, is_spam boolean, held_out boolean",
     "topic_portals": "topic string, page string",
+    "page_requests": "request_id bigint, page string",
 }
 
 

@@ -5,19 +5,16 @@ The writers leave it to `publishing` to mark their folder as complete.
 
 from __future__ import annotations
 
-import itertools
 import re
-from collections.abc import Iterator
-from urllib.parse import quote
+from functools import partial
 
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions import lines
 from linkloom.plans.ordering import SortedLists, number_rows
 from linkloom.sources.folders import absolute, exists, unmarked
+from linkloom.sources.task_files import write_runs_as_lines
 
 # The count file's only line is this label, a tab and the number of pages.
 COUNT_LABEL = "N="
@@ -29,31 +26,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_link_lists(lists: SortedLists, path: str) -> None:
-    """Write lists of tab-separated links as list lines, one per page."""
+    """Write lists of tab-separated links as list lines, one per page. A long one is streamed into its line."""
     unmarked(lists.short.select(lines.list_line("owner", "text"))).text(path)
     if lists.long is not None:
-        _stream_lines(lists.long, absolute(lists.long.sparkSession, path))
-
-
-def _stream_lines(runs: DataFrame, folder: str) -> None:
-    """Write each long list's runs into one line without ever holding the line.
-
-    Spark's writers end every row with a separator, so the tasks write through Arrow's file systems. A
-    retried task writes the same bytes to the same name.
-    """
-    uri = quote(re.sub(r"\As3[an]:", "s3:", folder), safe="/:@")
-
-    def write(rows: Iterator[Row]) -> None:
-        if (first := next(rows, None)) is None:
-            return
-        system, path = FileSystem.from_uri(f"{uri}/part-long-{TaskContext.get().partitionId():05d}.txt")
-        with system.open_output_stream(path) as file:
-            for page, own in itertools.groupby(itertools.chain([first], rows), lambda row: row.owner):
-                file.write(page.encode())
-                file.writelines(f"\t{row.text}".encode() for row in own)
-                file.write(b"\n")
-
-    runs.repartition("owner").sortWithinPartitions("owner", "run").foreachPartition(write)
+        in_order = lists.long.repartition("owner").sortWithinPartitions("owner", "run")
+        in_order.foreachPartition(partial(write_runs_as_lines, absolute(in_order.sparkSession, path)))
 
 
 def read_link_lists(spark: SparkSession, path: str) -> DataFrame:

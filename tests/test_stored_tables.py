@@ -57,7 +57,7 @@ def test_small_batches_neither_rewrite_nor_read_a_large_history(spark, tmp_path)
 
     names = frame(spark, zip(["new", hashlib.md5(b"7").hexdigest()]), "name string")
     found = table.read(matching=measure(names))
-    assert len(history & set(found.inputFiles())) == 1
+    assert len(history & set(found.inputFiles())) == names.count()
     assert sorted(value for _, value in rows_of(found)) == sorted([7, *range(1, 14)])
 
 

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 
 from linkloom.jobs.link_lists import explode_adjacency
+from linkloom.jobs.search_index import search
+from linkloom.operators.rank_statistics import movers
 from linkloom.queries import estimates, ranks, records, scores, structure
 from tests.brute_force import Wiki
-from tests.helpers import by_page, rows_of, write_files, write_tables
+from tests.helpers import by_page, frame, rows_of, write_files, write_tables
 
 NOON = datetime(2025, 1, 1, 12, tzinfo=UTC)
 
@@ -54,6 +56,31 @@ def test_redirects_end_break_or_loop(spark, redirecting):
     }
 
 
+def test_links_to_redirects_get_their_replacement(spark, redirecting):
+    assert rows_of(records.links_via_redirects(spark, redirecting).where("src = 'From'")) == [
+        (1, "From", "Bad", "broken", None, None),
+        (1, "From", "Into", "loop", None, None),
+        (1, "From", "Old", "resolved", "End", 2),
+    ]
+
+
+def test_a_search_lists_the_more_important_page_first(spark, tmp_path):
+    pages = dump(("Tea Time", "TEA, tea&amp;ΟΔΟΣ [[Cup]]"), ("Cup", "tea"), ("Cup", "tea"))
+    index = records.build_search_index(spark, write_tables(tmp_path, dump_records=pages), f"{tmp_path}/index")
+    assert {row.term for row in index.collect()} == {"tea", "time", "amp", "οδος", "cup"}
+    assert search(spark, f"{tmp_path}/index", "Tea").collect() == [
+        ("tea", "Cup", 2, False, pytest.approx(0.075 * 1.85)),
+        ("tea", "Tea_Time", 3, True, pytest.approx(0.075)),
+    ]
+
+
+def test_movers_share_positions_despite_rounding(spark):
+    old = frame(spark, [("a", 4.0), ("b", 3.0), ("c", 3.0), ("d", 1.0), ("gone", 9.0)], "page string, old_rank double")
+    new = frame(spark, [("a", 0.1), ("b", 0.3), ("c", 0.2), ("d", 0.1 + 0.2), ("e", 9.0)], "page string, rank double")
+    found = by_page(movers(old, new).drop("old_rank", "rank"))
+    assert found == {"a": (1, 4, -3, 1), "d": (4, 1, 3, 2), "b": (2, 1, 1, 3), "c": (2, 3, -1, 4)}
+
+
 def test_rank_flows_through_redirects(spark, redirecting):
     folded = Wiki(["End", "From"], [("From", "End"), ("From", "End"), ("End", "From")])
     assert by_page(records.rank_through_redirects(spark, redirecting)) == pytest.approx(folded.ranks())
@@ -118,7 +145,7 @@ def test_similar_link_sets_are_all_qualifying_pairs(spark, odd_tables, wiki):
 
 
 def test_the_report_lists_the_best_page_first(spark, tmp_path):
-    hubs = {"c": 40, "a": 20, "d": 60, "b": 20}
+    hubs = {"c": 50, "a": 40, "d": 60, "b": 40}
     links = [(f"{hub}{number}", hub) for hub, count in hubs.items() for number in range(count)]
     pages = [*hubs, *(src for src, _ in links)]
     tables = write_tables(tmp_path, page_titles=enumerate(pages), page_links=[(*link, None) for link in links])
