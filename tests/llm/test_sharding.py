@@ -80,5 +80,5 @@ def test_shards_of_the_sample_table(spark, sample_tables, sample_texts):
     rows = queries.balanced_shards(spark, sample_tables).collect()
     checksums = {doc_id: zlib.crc32(text.encode()) for doc_id, text in sample_texts.items()}
     assert {row.doc_id: row.text_crc32 for row in rows} == checksums
-    sizes = shard_sizes(rows)
-    assert len(sizes) == 40 and sizes[30] < 1.02 * sizes[0]
+    groups = [copies * (len(text.encode()) + 16) for text, copies in Counter(sample_texts.values()).items()]
+    assert shard_sizes(rows) == sorted(totals_of(groups, 40))
