@@ -34,8 +34,12 @@ _FEATURE_SIZES = {
     "place by headline": 3 * len(_PLACES),
     "place by furniture": 2 * len(_PLACES),
     "furniture by headline": 2 * 3,
+    "prose by place": len(_PLACES) * (len(_SHARES) + 1),
+    "holds a menu by place": 2 * len(_PLACES),
+    "landmarks": 3,
 }
-FEATURE_VALUES = sum(_FEATURE_SIZES.values())
+# Nodes within furniture have a second set of values, so that their paragraphs do not count for an article.
+FEATURE_VALUES = 2 * sum(_FEATURE_SIZES.values())
 
 
 class Forest:
@@ -90,6 +94,7 @@ class Forest:
         density = self._density(plain * np.where(self.in_furniture, _FURNITURE_WEIGHT, 1))
         densest = np.lexsort((-density, self.pages))[self.roots]
         place = self._places(densest)
+        is_landmark = self.is_kind("article", "main") & ~self.in_furniture
 
         def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
             return np.digitize(part / np.maximum(whole, 1e-9), _SHARES)
@@ -97,7 +102,7 @@ class Forest:
         values = {
             "constant": np.zeros_like(place),
             "kind": self._kinds,
-            "kind by article": 2 * self._kinds + self.below(self.is_kind("article", "main"))[self.parents],
+            "kind by article": 2 * self._kinds + self.below(is_landmark)[self.parents],
             "names": 2 * self._column("named_furniture") + self._column("named_content"),
             "length": np.digitize(chars, _LENGTHS),
             "link share by leaf": 2 * share(self.totals(link_chars), chars) + (self.chars > 0),
@@ -108,8 +113,12 @@ class Forest:
             "place by headline": 3 * place + self._headline,
             "place by furniture": 2 * place + self._is_furniture,
             "furniture by headline": 3 * self._is_furniture + self._headline,
+            "prose by place": place * (len(_SHARES) + 1) + share(prose, prose[self.roots]),
+            "holds a menu by place": 2 * place + (self.totals((2 * link_chars > self.chars) & ~self.in_furniture) > 0),
+            "landmarks": (self.totals(is_landmark)[self.roots] > 0) * (1 + self.below(is_landmark)),
         }
         firsts = offsets_of(np.array(list(_FEATURE_SIZES.values())))[:-1]
+        firsts = firsts + self.in_furniture[:, None] * (FEATURE_VALUES // 2)
         return np.stack([values[name] for name in _FEATURE_SIZES], axis=1) + firsts
 
     def _column(self, name: str) -> np.ndarray:

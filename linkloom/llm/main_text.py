@@ -68,10 +68,10 @@ def sample_pages(pages: DataFrame, count: int, max_page_bytes: int = 1 << 18) ->
     return pages.where(F.octet_length("html") <= max_page_bytes).orderBy(F.xxhash64("html")).limit(count)
 
 
-def fit_content_model(labelled: DataFrame, max_pages: int = 1000, penalty: float = 0.3) -> ContentModel:
+def fit_content_model(labelled: DataFrame, max_pages: int = 2000, penalty: float = 0.3) -> ContentModel:
     """Fit the model to `sample_pages` of (html, text) rows, where `text` has the wanted blocks, one per line.
 
-    Executors parse the pages; only the nodes' numbers reach the driver. Rows with a null are skipped.
+    Executors parse the pages; only the nodes' numbers are collected. Rows with a null are skipped.
     Without any page, all states are equally likely, and the model extracts nothing.
     """
     sample = sample_pages(labelled.where(F.col("text").isNotNull()), max_pages)
@@ -94,12 +94,13 @@ def _training_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for pages in (batch[run] for batch in batches for run in text_runs(batch["html"])):
         forest = _forest(pages["html"])
         features = forest.features()
+        offsets = np.arange(len(features) + 1) * features.shape[1]
         yield pa.record_batch(
             {
                 "rise": np.arange(len(features)) - forest.parents,
                 "depth": forest.depths,
                 "state": _states(forest, pages["text"].to_pylist()),
-                "features": pa.ListArray.from_arrays(np.arange(len(features) + 1) * features.shape[1], features.ravel()),
+                "features": pa.ListArray.from_arrays(offsets, features.ravel()),
             }
         )
 

@@ -80,8 +80,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model to a hash sample of at most `max_rows` of the (doc_id, toxic) `labels`.
 
-    Spark picks the `max_features` features that best tell the classes apart, and only their values reach
-    the driver. The loss weighs both classes equally, and adds `pairing_strength` times the mean squared
+    Spark picks the `max_features` features that best tell the classes apart, and only their values are
+    collected. The loss weighs both classes equally, and adds `pairing_strength` times the mean squared
     change of the logit between a sentence and its counterfactuals.
 
     Labels with a null or without a document are skipped, and a document with several is toxic if one
