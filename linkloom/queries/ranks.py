@@ -89,7 +89,7 @@ def rank_history(spark: SparkSession, folder: str, year: int = 2024) -> DataFram
 
 
 def refresh_rank_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Copy `prior_ranks` to a `ScoreTable` in `output`, refresh it from the present graph, and list what that changed."""
+    """Copy `prior_ranks` to a `ScoreTable` in `output`, refresh it from the present graph, and list the changes."""
     table = ScoreTable(spark, output or scratch_path(spark, "scores"))
     table.load(read_table(spark, folder, "prior_ranks"))
     return table.refresh(_graph(spark, folder))
