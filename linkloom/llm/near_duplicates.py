@@ -26,7 +26,7 @@ from linkloom.llm.batches import identified_texts, text_of, unused_name, with_te
 from linkloom.llm.components import smallest_reachable
 from linkloom.llm.partenum import PartEnum, shared_signatures
 from linkloom.llm.shingles import first_reachable, shingle_sets
-from linkloom.llm.storage import beside_corpus, store, store_measured
+from linkloom.llm.storage import store, store_measured
 from linkloom.plans.lineage import Measured, observed
 from linkloom.plans.skew import lookup
 
@@ -36,6 +36,9 @@ _LEAST_WEIGHT = 1 << 10
 # Up to this many, blocks are made smaller than memory demands, so that more tasks share the work.
 _BLOCKS_FOR_BALANCE = 16
 
+# The hash of a text, its `version`, picks one of the rows that share an id.
+_TEXT_KEY = ["doc_id", "version"]
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, block_sets: int = 128
@@ -65,11 +68,11 @@ def near_duplicate_groups(
     )
 
     scheme = PartEnum(threshold)
-    distinct_texts = _texts_of(classes.where("size > 0"), texts)
-    shared = store(shared_signatures(distinct_texts, shingle_words, scheme, scheme.expected_signatures(**seen)))
-    members = store(_neighbourhoods(shared).join(classes.drop("fingerprint"), "doc_id"))
-    sets = store_measured(_sets(_texts_of(members.select("doc_id", "version").distinct(), texts), shingle_words))
-    components = smallest_reachable(_spanning_links(members, sets, threshold, block_sets))
+    distinct_texts = _texts_of(Measured.of_numbers(classes.where("size > 0"), seen["sets"]), texts)
+    shared, allowances = shared_signatures(distinct_texts, shingle_words, scheme, scheme.expected_signatures(**seen))
+    members = store_measured(_neighbourhoods(shared, allowances).join(classes.drop("fingerprint"), "doc_id"))
+    sets = store_measured(_sets(_texts_of(members, texts), shingle_words))
+    components = smallest_reachable(_spanning_links(members.frame, sets, threshold, block_sets))
 
     labelled = classes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labels = store_measured(labelled.select("fingerprint", F.coalesce("parent", "doc_id").alias("component_id")))
@@ -99,19 +102,19 @@ def _fingerprints(texts: DataFrame, width: int) -> DataFrame:
     return chosen.select("doc_id", "row.version", "row.size", fingerprint)
 
 
-def _texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    keys = beside_corpus(store_measured(wanted.select("doc_id", "version")))
-    return texts.join(keys, ["doc_id", "version"], "left_semi").drop("version")
+def _texts_of(wanted: Measured, texts: DataFrame) -> DataFrame:
+    return texts.join(wanted.project(*_TEXT_KEY).for_join(), _TEXT_KEY, "left_semi")
 
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:
     def pack(run: pa.Array) -> dict[str, pa.Array]:
         return {"shingles": pa.array([elements.tobytes() for elements in shingle_sets(run, width)])}
 
-    return with_text_columns(texts.dropDuplicates(["doc_id"]), "text", "shingles binary", pack).drop("text")
+    packed = with_text_columns(texts.dropDuplicates(_TEXT_KEY), "text", "shingles binary", pack)
+    return packed.select("doc_id", "shingles")
 
 
-def _neighbourhoods(shared: DataFrame) -> DataFrame:
+def _neighbourhoods(shared: DataFrame, allowances: DataFrame) -> DataFrame:
     """(home, doc_id, centrality): two documents that keep the same signature are members of one `home`.
 
     A signature's home is the smallest id within two steps of it. Unlike a full closure, that cannot chain
@@ -121,6 +124,7 @@ def _neighbourhoods(shared: DataFrame) -> DataFrame:
     in_band = Window.partitionBy("doc_id", "band")
     kept = store(
         lookup(shared, store_measured(buckets), "signature")
+        .join(allowances, ["doc_id", "band"])
         .withColumn("place", F.row_number().over(in_band.orderBy(F.desc("holders"), "signature")))
         .withColumn("centrality", F.sum("holders").over(in_band))
         .where("place > spare")

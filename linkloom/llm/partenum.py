@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 
 from linkloom.llm.batches import row_runs, runs
 from linkloom.llm.shingles import GOLDEN_GAMMA, scramble, shingle_sets
+from linkloom.llm.storage import store
 
 _SUBPARTS = 3
 _SUBSETS = np.array(list(combinations(range(_SUBPARTS), _SUBPARTS - 1)))
@@ -35,7 +36,7 @@ _BAND_RATIO = Fraction(3, 2)
 _SPARE_PART_SHARE = 8
 _SPARE_PARTS = 12
 
-_POSTINGS = {"signature": "long", "doc_id": "long", "band": "int", "spare": "int"}
+_BUNDLES = "route long, high array<int>, low array<int>, doc_id array<long>"
 _POSTINGS_PER_RANGE = 1 << 19
 _SIGN_RUN_BYTES = 3 << 20
 
@@ -95,8 +96,10 @@ class PartEnum:
         return (size + other_size) * (self._below - self._above) // (self._below + self._above)
 
 
-def shared_signatures(texts: DataFrame, width: int, scheme: PartEnum, expected: int) -> DataFrame:
-    """(signature, doc_id, band, spare) for each signature of (doc_id, text) rows that occurs more than once.
+def shared_signatures(texts: DataFrame, width: int, scheme: PartEnum, expected: int) -> tuple[DataFrame, DataFrame]:
+    """For (doc_id, text) rows, (signature, doc_id, band) where a signature repeats, and all (doc_id, band, spare).
+
+    A set lies in two neighbouring bands at most, so `band` is just 0 or 1.
 
     Nearly all of the about `expected` signatures occur once. So they are shuffled in arrays, one per
     range of values, and sifted on both sides of the shuffle. A signature that repeats within a run of
@@ -106,22 +109,22 @@ def shared_signatures(texts: DataFrame, width: int, scheme: PartEnum, expected:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in row_runs(batches, _SIGN_RUN_BYTES):
-            shared, rest = _sift(_postings(run, width, scheme, ranges))
+            postings, allowances = _postings(run, width, scheme, ranges)
+            shared, rest = _sift(postings)
             yield _bundled(rest, rest["signature"].to_numpy() >> 32)
-            # Negative routes spread the postings that are known to be shared, and pass them through.
-            yield _bundled(shared, ~(scramble(shared["doc_id"].to_numpy().view(np.uint64)) % ranges).view(np.int64))
+            # A negative route passes its rows through.
+            settled = pa.concat_batches([shared, allowances])
+            own_route = ~(scramble(run["doc_id"][:1].to_numpy().view(np.uint64)) % ranges).view(np.int64)
+            yield _bundled(settled, own_route.repeat(len(settled)))
 
     def sift(route: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        postings = (
-            pa.record_batch({name: batch[name][run].flatten() for name in _POSTINGS})
-            for batch in batches
-            for run in runs(pc.list_value_length(batch["signature"]).to_numpy(), _POSTINGS_PER_RANGE)
-        )
-        yield from postings if route[0].as_py() < 0 else _repeated(postings)
+        yield from _unbundled(batches) if route[0].as_py() < 0 else _repeated(_unbundled(batches))
 
-    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _POSTINGS.items())
-    columns = ", ".join(f"{name} {kind}" for name, kind in _POSTINGS.items())
-    return texts.mapInArrow(sign, f"route long, {arrays}").groupBy("route").applyInArrow(sift, columns)
+    found = store(texts.mapInArrow(sign, _BUNDLES).groupBy("route").applyInArrow(sift, "signature long, doc_id long"))
+    return (
+        found.where("signature >= 0").selectExpr("signature", "doc_id", "signature % 2 AS band"),
+        found.where("signature < 0").selectExpr("doc_id", "~signature % 2 AS band", "~signature DIV 2 AS spare"),
+    )
 
 
 def _fewest_shared(parts: int, differences: int) -> int:
@@ -131,22 +134,23 @@ def _fewest_shared(parts: int, differences: int) -> int:
     return (parts - with_one_more) * surviving[0] + with_one_more * surviving[1]
 
 
-def _postings(run: pa.RecordBatch, width: int, scheme: PartEnum, ranges: int) -> pa.RecordBatch:
-    """One row per signature. It keeps 32 bits within its range, as a chance match only costs a comparison."""
+def _postings(run: pa.RecordBatch, width: int, scheme: PartEnum, ranges: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """A (signature, doc_id) row per signature, and one per set and band with `spare` in a negative signature.
+
+    The lowest bit holds the band. A signature keeps 32 bits within its range, as a chance match only
+    costs a comparison.
+    """
     signed = (
-        (doc_id, *in_band)
+        (doc_id, band % 2, signatures, spare)
         for doc_id, elements in zip(run["doc_id"].to_pylist(), shingle_sets(run["text"], width), strict=True)
-        for in_band in scheme.sign(elements)
+        for band, signatures, spare in scheme.sign(elements)
     )
     doc_ids, bands, signatures, spares = zip(*signed, strict=True)
     counts = [len(values) for values in signatures]
-    return pa.record_batch(
-        {
-            "signature": (np.concatenate(signatures) % (ranges << 32)).view(np.int64),
-            "doc_id": np.array(doc_ids, np.int64).repeat(counts),
-            "band": np.array(bands, np.int32).repeat(counts),
-            "spare": np.array(spares, np.int32).repeat(counts),
-        }
+    shortened = (np.concatenate(signatures) % (ranges << 31)).view(np.int64)
+    return (
+        pa.record_batch({"signature": 2 * shortened + np.repeat(bands, counts), "doc_id": np.repeat(doc_ids, counts)}),
+        pa.record_batch({"signature": ~(2 * np.array(spares) + bands), "doc_id": np.array(doc_ids)}),
     )
 
 
@@ -166,23 +170,32 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sift(postings: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """The postings whose signature repeats, and a rest that has each signature once.
 
-    In the rest, a marker with a negative `spare` stands in for the postings that were taken out.
+    In the rest, a marker without a `doc_id` stands in for the postings that were taken out.
     """
-    signatures, spares = postings["signature"].to_numpy(), postings["spare"].to_numpy()
+    signatures, doc_ids = postings["signature"].to_numpy(), postings["doc_id"]
     order = np.argsort(signatures)
     equal = np.flatnonzero(np.diff(signatures[order]) == 0)
     has_next, has_previous = np.zeros((2, len(order)), bool)
     has_next[order[equal]] = True
     has_previous[order[equal + 1]] = True
-    marked = postings.drop_columns("spare").append_column("spare", pa.array(np.where(has_next, -1, spares)))
-    return postings.filter((has_next | has_previous) & (spares >= 0)), marked.filter(~has_previous)
+    marked = pa.record_batch({"signature": signatures, "doc_id": pc.if_else(has_next, None, doc_ids)})
+    return postings.filter(has_next | has_previous).drop_null(), marked.filter(~has_previous)
 
 
 def _bundled(postings: pa.RecordBatch, routes: np.ndarray) -> pa.RecordBatch:
-    """One row of arrays per route. A document's postings stay together, which compresses well."""
+    """One row of arrays per route. The high halves of a range's signatures are equal and compress to nothing."""
     order = pc.sort_indices(routes)
     routes, postings = routes[order.to_numpy()], postings.take(order)
     firsts = np.flatnonzero(np.diff(routes, prepend=routes[:1] - 1))
-    offsets = np.append(firsts, len(routes))
-    arrays = {name: pa.ListArray.from_arrays(offsets, postings[name]) for name in _POSTINGS}
-    return pa.record_batch({"route": routes[firsts], **arrays})
+    signatures = postings["signature"].to_numpy()
+    columns = (signatures >> 32).astype(np.int32), signatures.astype(np.int32), postings["doc_id"]
+    arrays = (pa.ListArray.from_arrays(np.append(firsts, len(routes)), column) for column in columns)
+    return pa.record_batch([routes[firsts], *arrays], ["route", "high", "low", "doc_id"])
+
+
+def _unbundled(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bundles:
+        for run in runs(pc.list_value_length(batch["low"]).to_numpy(), _POSTINGS_PER_RANGE):
+            high, low, doc_ids = (batch[name][run].flatten() for name in ("high", "low", "doc_id"))
+            signatures = high.to_numpy().astype(np.int64) << 32 | low.to_numpy().view(np.uint32)
+            yield pa.record_batch({"signature": signatures, "doc_id": doc_ids})
