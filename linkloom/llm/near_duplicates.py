@@ -124,7 +124,7 @@ def _neighbourhoods(shared: DataFrame, allowances: DataFrame) -> DataFrame:
     in_band = Window.partitionBy("doc_id", "band")
     kept = store(
         lookup(shared, store_measured(buckets), "signature")
-        .join(allowances, ["doc_id", "band"])
+        .join(allowances.dropDuplicates(["doc_id", "band"]), ["doc_id", "band"])
         .withColumn("place", F.row_number().over(in_band.orderBy(F.desc("holders"), "signature")))
         .withColumn("centrality", F.sum("holders").over(in_band))
         .where("place > spare")
@@ -190,4 +190,6 @@ def _compare(places: DataFrame, sets: Measured, similarity: Fraction) -> DataFra
         return pa.table({name: tile[name] for name in ("home", "tile", "doc_id")} | found)
 
     columns = "home long, tile long, doc_id long, size long, first long, attached boolean"
-    return lookup(places, sets, "doc_id").groupBy("home", "tile").applyInArrow(compare, columns)
+    # Tiles differ much in size. Ranges even the tasks out, where hashing would put large tiles together.
+    tiles = lookup(places, sets, "doc_id").repartitionByRange("home", "tile")
+    return tiles.groupBy("home", "tile").applyInArrow(compare, columns)
