@@ -15,6 +15,8 @@ _SHARES = (0.001, 0.05, 0.2, 0.5, 0.8, 0.95, 0.999)
 
 # Text within furniture still counts a little, in case a page has nothing else.
 _FURNITURE_WEIGHT = 0.001
+# Text counts more under a name for content, and beside a headline.
+_MARKED_WEIGHT = 3
 
 # Where a node lies as seen from the densest one.
 _PLACES = ("itself", "above", "within", "just before", "just after", "before", "after")
@@ -26,7 +28,7 @@ _FEATURE_SIZES = {
     "kind by article": 2 * len(KINDS),
     "names": 4,
     "length": len(_LENGTHS) + 1,
-    "link share by leaf": 2 * (len(_SHARES) + 1),
+    "link share by leaf": 3 * (len(_SHARES) + 1),
     "share of prose": len(_SHARES) + 1,
     "density": len(_SHARES) + 1,
     "furniture share": len(_SHARES) + 1,
@@ -37,6 +39,7 @@ _FEATURE_SIZES = {
     "prose by place": len(_PLACES) * (len(_SHARES) + 1),
     "holds a menu by place": 2 * len(_PLACES),
     "landmarks": 3,
+    "headlines before": 3,
 }
 # Nodes within furniture have a second set of values, so that their paragraphs do not count for an article.
 FEATURE_VALUES = 2 * sum(_FEATURE_SIZES.values())
@@ -58,12 +61,14 @@ class Forest:
         in_title = np.array([_echoes(node.text, page.title) for page in pages for node in page.nodes])
 
         is_plain = 2 * self._column("link_chars") < self.chars
+        self._in_paragraph = self.is_kind("paragraph", "headline", "heading")[self.parents]
+        self.is_menu_entry = (self.chars > 0) & ~is_plain & ~self._in_paragraph
         under_h1 = self.is_kind("headline")[self.parents] & is_plain
         names_page = self.is_kind("headline", "heading")[self.parents] & in_title
         # 0 for a subtree without a headline, 1 with any, and 2 with one that the page's title repeats.
-        self._headline = np.where(self.totals(names_page) > 0, 2, self.totals(under_h1) > 0)
+        self.headline = np.where(self.totals(names_page) > 0, 2, self.totals(under_h1) > 0)
         self._is_furniture = self.is_kind("furniture", "form", "header") | self._column("named_furniture")
-        holds_article = (self._headline > 0) | (self.totals(self.is_kind("main")) > 0)
+        holds_article = (self.headline > 0) | (self.totals(self.is_kind("main")) > 0)
         self.in_furniture = self.below(self._is_furniture & ~holds_article)
 
     def is_kind(self, *kinds: str) -> np.ndarray:
@@ -91,10 +96,14 @@ class Forest:
         plain = self.chars - link_chars
         chars = self.totals(self.chars)
         prose = self.totals(plain * ~self.in_furniture) + _FURNITURE_WEIGHT * self.totals(plain * self.in_furniture)
-        density = self._density(plain * np.where(self.in_furniture, _FURNITURE_WEIGHT, 1))
+        is_landmark = self.is_kind("article", "main") & ~self.in_furniture
+        marked_content = self.below(is_landmark | self._column("named_content"))
+        weights = np.select([self.in_furniture, marked_content], [_FURNITURE_WEIGHT, _MARKED_WEIGHT], 1)
+        density = self._density(plain * weights) * np.where(self.headline > 0, _MARKED_WEIGHT, 1)
         densest = np.lexsort((-density, self.pages))[self.roots]
         place = self._places(densest)
-        is_landmark = self.is_kind("article", "main") & ~self.in_furniture
+        headlines = offsets_of((self.headline == self.headline[self.roots]) & (self.chars > 0))
+        leaf_kind = (self.chars > 0) * (1 + self._in_paragraph)
 
         def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
             return np.digitize(part / np.maximum(whole, 1e-9), _SHARES)
@@ -105,17 +114,18 @@ class Forest:
             "kind by article": 2 * self._kinds + self.below(is_landmark)[self.parents],
             "names": 2 * self._column("named_furniture") + self._column("named_content"),
             "length": np.digitize(chars, _LENGTHS),
-            "link share by leaf": 2 * share(self.totals(link_chars), chars) + (self.chars > 0),
+            "link share by leaf": 3 * share(self.totals(link_chars), chars) + leaf_kind,
             "share of prose": share(prose, prose[self.roots]),
             "density": share(density, density[densest]),
             "furniture share": share(self.totals(self.chars * self.in_furniture), chars),
             "place": place,
-            "place by headline": 3 * place + self._headline,
+            "place by headline": 3 * place + self.headline,
             "place by furniture": 2 * place + self._is_furniture,
-            "furniture by headline": 3 * self._is_furniture + self._headline,
+            "furniture by headline": 3 * self._is_furniture + self.headline,
             "prose by place": place * (len(_SHARES) + 1) + share(prose, prose[self.roots]),
-            "holds a menu by place": 2 * place + (self.totals((2 * link_chars > self.chars) & ~self.in_furniture) > 0),
+            "holds a menu by place": 2 * place + (self.totals(self.is_menu_entry & ~self.in_furniture) > 0),
             "landmarks": (self.totals(is_landmark)[self.roots] > 0) * (1 + self.below(is_landmark)),
+            "headlines before": (self.headline[self.roots] > 0) * (1 + (headlines[self.ends] > headlines[self.roots])),
         }
         firsts = offsets_of(np.array(list(_FEATURE_SIZES.values())))[:-1]
         firsts = firsts + self.in_furniture[:, None] * (FEATURE_VALUES // 2)
@@ -126,8 +136,7 @@ class Forest:
 
     def _density(self, prose: np.ndarray) -> np.ndarray:
         """The prose that each node holds directly or in its own paragraphs and headings."""
-        in_paragraph = self.is_kind("paragraph", "headline", "heading")[self.parents]
-        holders = np.where(in_paragraph, self.parents[self.parents], self.parents)
+        holders = np.where(self._in_paragraph, self.parents[self.parents], self.parents)
         return np.bincount(holders, prose, len(prose))
 
     def _places(self, densest: np.ndarray) -> np.ndarray:

@@ -52,13 +52,14 @@ def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float =
 
 
 def label_by_landmarks(pages: DataFrame) -> DataFrame:
-    """Labelled pages for free: (html, text) of those that mark their content with exactly one `<article>`."""
+    """Labelled pages for free: (html, text) of those with exactly one `<article>`, if that holds a headline."""
 
     def label(run: pa.Array) -> dict[str, pa.Array]:
         forest = _forest(run)
         articles = forest.is_kind("article") & ~forest.in_furniture
-        texts = forest.texts(forest.below(articles) & ~forest.in_furniture)
-        return {"text": pa.array(texts, pa.string(), mask=forest.totals(articles)[forest.page_bounds[:-1]] != 1)}
+        is_clear = (forest.totals(articles) == 1) & (forest.totals(articles & (forest.headline > 0)) == 1)
+        texts = forest.texts(forest.below(articles) & ~forest.in_furniture & ~forest.is_menu_entry)
+        return {"text": pa.array(texts, pa.string(), mask=~is_clear[forest.page_bounds[:-1]])}
 
     return with_text_columns(pages.select("html"), "html", "text string", label).where("text != ''")
 
