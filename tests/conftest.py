@@ -10,6 +10,9 @@ from linkloom.plans.settings import SLICE_ROWS, session_settings
 from linkloom.session import build_session
 from tests import odd_wiki
 
+# The tests run thousands of tiny jobs, which gain nothing from the optimising compiler and start many processes.
+_JVM_FOR_SMALL_JOBS = "-XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1 -Djdk.lang.Process.launchMechanism=VFORK"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -17,7 +20,7 @@ def spark() -> SparkSession:
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": 8,
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": _JVM_FOR_SMALL_JOBS,
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": False,
         # No result may depend on the time zone, so the tests run in one that is far from UTC.

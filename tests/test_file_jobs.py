@@ -223,6 +223,7 @@ def test_the_tables_and_reports_of_a_query_are_kept_where_the_caller_says(spark,
     assert [page[0] for page in kept("merge_page_edits", "pages/*")] == ["a"]
     assert kept("predict_page_topics", "report") == [("accuracy", 1)]
     assert kept("detect_link_spam", "report") == [("rightly_ordered", None)]
+    assert kept("predict_new_links", "report") == [("baseline", 0), ("model", 0)]
 
 
 @pytest.mark.parametrize(
