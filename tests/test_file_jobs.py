@@ -154,7 +154,7 @@ def test_a_foreign_state_is_read_once_and_its_links_are_not_shuffled_for_a_repor
     assert sum(plan.count("FileScan text") for plan in plans) == 1
 
     heads, _ = sort_out_state(text_files.read_lines(spark, f"{tmp_path}/state"), with_links=False)
-    assert by_page(heads) == {"a": (0.5, []), "b": (0.25, [])}
+    assert by_page(heads) == {"a": (0.5, [], "0.5"), "b": (0.25, [], "0.25")}
     assert "substring_index" in plans[-1].partition("Exchange")[2].splitlines()[1]
 
 
