@@ -8,11 +8,11 @@ across documents and runs without a lookup table or a shuffle, and different val
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
 from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
-from string import digits as DIGITS
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,10 +29,11 @@ _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serials that US social security numbers are issued with.
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _HEX_DIGITS = "0123456789abcdef"
+_KEY_ID_SYMBOLS = string.ascii_uppercase + string.digits
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 # Every value has one of these, and none spans lines.
-_TRIGGER = re.compile("[0-9@]")
+_TRIGGER = re.compile("[0-9@]|A[KS]IA|[a-fA-F]{16}")
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
@@ -45,7 +46,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     - `phone`: 8 to 15 digits after a plus, or the ten-digit North American form. The country prefix stays.
     - `ipv4`: each octet keeps its number of digits.
     - `date`: a calendar day from 1900 to 2099. Slashes read month first where they can, dots day first.
-    - `email`: the part before the @. `secret`: hexadecimal digits assigned to a token, key or password.
+    - `email`: the part before the @.
+    - `secret`: 16 or more hexadecimal digits assigned to a token, key or password, or a cloud access key id.
 
     Anything that fails its validation stays, and so do texts without personal data, null ones included.
     Each row is rewritten by itself, so repeated rows stay equal.
@@ -110,6 +112,11 @@ def _secret(match: re.Match, permutation: Permutation) -> str:
     return pseudonym.upper() if value.isupper() else pseudonym
 
 
+def _key_id(match: re.Match, permutation: Permutation) -> str:
+    prefix, rest = match["value"][:4], match["value"][4:]
+    return prefix + "".join(permutation.symbols(rest, [_KEY_ID_SYMBOLS] * len(rest), "key id"))
+
+
 def _iban(match: re.Match, permutation: Permutation) -> str | None:
     compact = match["value"].replace(" ", "")
     country, check, account = compact[:2], compact[2:4], compact[4:]
@@ -179,8 +186,8 @@ def _within_classes(value: str, permutation: Permutation, tweak: str) -> str:
 
 
 def _class_of(char: str) -> str:
-    if char in DIGITS:
-        return DIGITS
+    if char in string.digits:
+        return string.digits
     if not char.isalnum():
         return char
     block = map(chr, range(ord(char) & ~127, (ord(char) | 127) + 1))
@@ -215,12 +222,13 @@ _YEAR, _DAY, _MONTH = r"(?P<year>(?:19|20)\d\d)", r"(?P<day>\d\d?)", r"(?P<month
 _MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS)})"
 _SIXTEEN_DIGITS = r"\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{4}"
 _EMAIL = r"(?<![\w.%+-])(?P<value>(?P<name>[\w.%+-]{1,254}+)(?P<host>@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}))"
-_SECRET = r"""(?i:token|secret|key|password)\W{1,12}(?P<value>[0-9a-f]{32,128}|[0-9A-F]{32,128})\b"""
+_SECRET = r"""(?i:token|secret|key|password)\W{1,12}(?P<value>[0-9a-f]{16,128}|[0-9A-F]{16,128})\b"""
 _NORTH_AMERICAN = r"(?<![\w+.-])(?:1[.-])?(?P<value>(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\w|[.-]\d)"
 
 _FORMATS: tuple[tuple[str, re.Pattern, Callable[[re.Match, Permutation], str | None]], ...] = (
     ("email", re.compile(_EMAIL), _email),
     ("secret", re.compile(_SECRET), _secret),
+    ("secret", _standalone(r"A[KS]IA[A-Z\d]{16}"), _key_id),
     ("iban", _standalone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban),
     ("phone", _standalone(r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"), _phone),
     ("phone", _standalone(r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d"), _phone),

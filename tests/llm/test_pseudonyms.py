@@ -100,7 +100,7 @@ def test_equal_values_stay_linked_across_spellings(pseudonyms):
 
 def test_the_key_restores_the_texts_and_clean_ones_never_change(spark):
     secret = f'token = "{"0123456789abcdef" * 2}"'
-    private = [" and ".join(VALUES), f"{prose(1, 100_000)} 192.0.2.41", secret, secret]
+    private = [" and ".join(VALUES), f"{prose(1, 100_000)} 192.0.2.41", secret, secret, "AKIA" + "X" * 16]
     clean = [*ODD_TEXTS, *HARMLESS, "7" * 100_000, "a." * 50_000 + "@"]
     rows = [*enumerate(clean), *((None, text) for text in private)]
     rewritten = pseudonymize(documents(spark, rows, "pseudonyms"), KEY)
