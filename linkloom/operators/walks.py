@@ -76,14 +76,15 @@ def _step_in_crowds(adjacency: Adjacency, walks: DataFrame, damping: float) -> D
 
 def _finish_one_by_one(adjacency: Adjacency, walks: DataFrame, damping: float) -> list[DataFrame]:
     """Tables of (dst, walks) with all further visits of the `walks`."""
-    links = adjacency.edges.drop(SLICE).hint("shuffle_hash")
+    links = adjacency.edges.drop(SLICE)
     # A walk that has ended takes a negative link number, which matches nothing and crowds no task.
     link = f"coalesce({_next_link(damping)}, ~shiftrightunsigned(seed, 1)) AS id"
     visits, still_going = [], F.count("choices").alias("going")
     while True:
         walks = walks.withColumn("trail", F.expr("CAST(array() AS array<bigint>)"))
         for _ in range(_STEPS_PER_JOB):
-            moved = walks.selectExpr(link, "xxhash64(seed, 2) AS seed", "trail").join(links, "id", "left")
+            leaving = walks.selectExpr(link, "xxhash64(seed, 2) AS seed", "trail").hint("shuffle_hash")
+            moved = leaving.join(links, "id", "left")
             walks = moved.withColumn("trail", F.expr("if(dst IS NULL, trail, concat(trail, array(dst)))"))
         walks, seen = observed(walks.select("seed", "first_link", "choices", "trail"), still_going)
         visits.append(walks.selectExpr("explode(trail) AS dst", "1L AS walks"))
