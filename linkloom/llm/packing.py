@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.batches import identified_texts, offsets_of, row_runs
 from linkloom.llm.tokens import ENCODE_RUN_BYTES, ID_TYPE, Vocabulary, binary_column
+from linkloom.plans.settings import shuffle_partitions
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _BYTES_PER_DOCUMENT = 64
@@ -48,15 +49,18 @@ def pack_documents(
         for run in row_runs(batches, ENCODE_RUN_BYTES):
             yield _cut(run["doc_id"].to_numpy(), *vocabulary.encode(run["text"]), capacity)
 
-    def pack(pool: pa.Table) -> pa.Table:
-        return _pack(pool.drop_columns("pool"), vocabulary.narrow_type, capacity)
+    def pack(pieces: pa.Table) -> pa.Table:
+        return _pack(pieces.drop_columns("pool"), vocabulary.narrow_type, capacity)
 
+    pool = F.pmod(F.xxhash64("doc_id", "start"), pools).cast("int")
     return (
         texts.mapInArrow(cut, _PIECES)
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start"), pools))
+        .withColumn("pool", pool)
+        # Pools go to the tasks in turn. Hashing would give some tasks several and others none.
+        .repartitionById(min(pools, shuffle_partitions(docs.sparkSession)), "pool")
         .groupBy("pool")
         .applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
-        .withColumn("sequence_id", F.col("sequence_id") * pools + F.pmod(F.xxhash64("doc_id", "start"), pools))
+        .withColumn("sequence_id", F.col("sequence_id") * pools + pool)
     )
 
 
