@@ -17,9 +17,6 @@ from linkloom.plans.settings import shuffle_partitions
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
-# The examples of a conversation grow with the square of its turns, so a task writes only this many of them.
-_EXAMPLES_PER_TASK = 16
-
 
 def escape(text: Column) -> Column:
     """Put one more backslash into `<|`, `<\\|` and so on. No control string is left, and nothing else changes."""
@@ -31,7 +28,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*+\|)", "<")
 
 
-def expand_replies(turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
+def expand_replies(
+    turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = False, examples_per_task: int = 128
+) -> DataFrame:
     """Expand (conv_id, turn, role, text) rows into (conv_id, n_turns, text, loss_start, loss_length, ...).
 
     An example's `text` holds the first `n_turns` turns. Only the last one's escaped text is under the
@@ -41,7 +40,8 @@ def expand_replies(turns: DataFrame, trained_role: str = "assistant", keep_unans
 
     Turns are ordered by `turn` with nulls last, then by role and text. A null role or text is empty.
     Repeated rows are separate turns, rows without a `conv_id` are left out, and other columns are
-    ignored. An example is one value, so a conversation must fit in one.
+    ignored. An example is one value, so a conversation must fit in one. Its examples grow with the square
+    of its turns, so those of a long one are dealt out to tasks, `examples_per_task` at a time.
     """
     ordered = F.struct(
         F.isnull("turn").alias("unnumbered"), "turn", text_of("role").alias("role"), text_of().alias("text")
@@ -55,15 +55,19 @@ def expand_replies(turns: DataFrame, trained_role: str = "assistant", keep_unans
     def ends_example(count: Column) -> Column:
         return F.element_at("turns", count).trainable | (F.lit(keep_unanswered) & (count == F.size("turns")))
 
-    planned = conversations.withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("turns")), ends_example))
-    is_long = F.size("turns") > 2 * _EXAMPLES_PER_TASK
+    ends = F.filter(F.sequence(F.lit(1), F.size("turns")), ends_example)
+    planned = conversations.withColumns({"all_turns": F.size("turns"), "ends": ends})
+    is_long = F.col("all_turns") > 2 * examples_per_task
     spread = (
         planned.where(is_long)
-        .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.size("ends"), F.lit(_EXAMPLES_PER_TASK))))
-        .select("conv_id", "turns", F.slice("ends", F.col("skipped") + 1, _EXAMPLES_PER_TASK).alias("ends"))
+        .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.size("ends"), F.lit(examples_per_task))))
+        .withColumn("ends", F.slice("ends", F.col("skipped") + 1, examples_per_task))
+        .drop("skipped")
+        .where(F.size("ends") > 0)
+        .withColumn("turns", F.slice("turns", 1, F.array_max("ends")))
         .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "ends")
     )
-    prefixes = planned.where(~is_long).union(spread).select("conv_id", "turns", F.explode("ends").alias("n_turns"))
+    prefixes = planned.where(~is_long).union(spread).withColumn("n_turns", F.explode("ends"))
     last = F.element_at("turns", F.col("n_turns"))
     examples = prefixes.withColumns(
         {
@@ -78,7 +82,7 @@ def expand_replies(turns: DataFrame, trained_role: str = "assistant", keep_unans
         (F.length("text") - len(TURN_END) - F.col("loss_length")).alias("loss_start"),
         "loss_length",
         last.trainable.alias("trainable"),
-        (F.col("n_turns") == F.size("turns")).alias("is_whole"),
+        (F.col("n_turns") == F.col("all_turns")).alias("is_whole"),
     )
 
 

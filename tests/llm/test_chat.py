@@ -49,7 +49,8 @@ def test_odd_and_long_conversations_are_read_back_exactly(spark):
     rows = [(None, 0, "assistant", "no id"), *((key, *turn) for key, turns in conversations.items() for turn in turns)]
     random.Random(1).shuffle(rows)
     turns = turns_of(spark, rows).withColumns({"turns": F.lit("mine"), "n_turns": F.lit("mine")})
-    audited = by_page(audit_examples(expand_replies(turns, keep_unanswered=True)).drop("formatted_chars"))
+    examples = expand_replies(turns, keep_unanswered=True, examples_per_task=13)
+    audited = by_page(audit_examples(examples).drop("formatted_chars"))
 
     expected = {}
     for key, said in conversations.items():
