@@ -49,7 +49,16 @@ def text_runs(texts: pa.Array, limit: int = RUN_BYTES) -> Iterator[slice]:
 
 def row_runs(batches: Iterable[pa.RecordBatch], limit: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `limit` bytes of their column `text`."""
-    return (batch[run] for batch in batches for run in text_runs(batch["text"], limit))
+    for batch in batches:
+        for run in text_runs(batch["text"], limit):
+            yield batch[run]
+            release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would stay at its highest peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def with_text_columns(
@@ -62,6 +71,7 @@ def with_text_columns(
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
+            release_memory()
             for run in text_runs(texts):
                 columns = compute(texts[run])
                 yield pa.StructArray.from_arrays([columns[name] for name in names], names)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.batches import identified_texts, offsets_of, row_runs
+from linkloom.llm.batches import identified_texts, offsets_of, release_memory, row_runs
 from linkloom.llm.tokens import ENCODE_RUN_BYTES, ID_TYPE, Vocabulary, binary_column
 from linkloom.plans.settings import shuffle_partitions
 
@@ -50,6 +50,7 @@ def pack_documents(
             yield _cut(run["doc_id"].to_numpy(), *vocabulary.encode(run["text"]), capacity)
 
     def pack(pieces: pa.Table) -> pa.Table:
+        release_memory()
         return _pack(pieces.drop_columns("pool"), vocabulary.narrow_type, capacity)
 
     pool = F.pmod(F.xxhash64("doc_id", "start"), pools).cast("int")

@@ -22,10 +22,10 @@ from linkloom.llm.batches import offsets_of, text_runs
 ID_TYPE = np.dtype("<u4")
 
 # Longer runs share the cost of looking up the remembered words.
-ENCODE_RUN_BYTES = 6 << 20
+ENCODE_RUN_BYTES = 3 << 20
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_REMEMBERED_BYTES = 12 << 20
+_REMEMBERED_BYTES = 7 << 20
 _WORDS_PER_CALL = 256
 _BYTES_PER_CALL = 1 << 16
 
