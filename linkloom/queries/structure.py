@@ -11,6 +11,7 @@ from linkloom.operators import (
     communities,
     components,
     distances,
+    gateways,
     link_lists,
     link_statistics,
     repairs,
@@ -112,6 +113,12 @@ def click_depth(spark: SparkSession, folder: str) -> DataFrame:
     return distances.click_depth(wiki_graph(spark, folder), read_table(spark, folder, "topic_portals"))
 
 
+def gateway_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The single points of failure: pages whose deletion would cut others off from all of `topic_portals`."""
+    graph = wiki_graph(spark, folder, ordered=False)
+    return gateways.gateway_pages(graph, read_table(spark, folder, "topic_portals"))
+
+
 def link_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Communities of pages that link mostly among themselves."""
     return communities.link_communities(wiki_graph(spark, folder))
