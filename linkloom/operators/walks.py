@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from linkloom.functions.chance import uniform_sql
 from linkloom.operators.graph import Graph
 from linkloom.operators.ranking import DAMPING, jump_chance
-from linkloom.plans.lineage import Measured, measure, observed
+from linkloom.plans.lineage import Measured, checkpoint, measure, observed
 from linkloom.plans.loops import Adjacency, adjacency_of, union_all
-from linkloom.plans.ordering import running_totals
+from linkloom.plans.ordering import number_rows
 from linkloom.plans.settings import slice_rows
-from linkloom.plans.skew import SLICE, lookup, repeat_rows
+from linkloom.plans.skew import lookup, repeat_rows
 
-_STEPS_PER_JOB = 12
+# A job carries ended walks to its last step. So the first jobs, which have the most walks, are the shortest.
+_FIRST_JOB_STEPS = 3
+_MOST_JOB_STEPS = 24
 
 # So many slices of single walks fit one task, even if all of them take the same link.
 _SLICES_OF_SINGLE_WALKS = 10
@@ -35,7 +37,8 @@ def rank_by_walks(graph: Graph, walks_per_page: int = 30, damping: float = DAMPI
     arrivals = [graph.vertices.frame.selectExpr("id AS dst", f"{walks_per_page}L AS walks")]
     crowds = exits.frame.selectExpr("*", f"{walks_per_page}L AS walks", "0 AS step")
     going = {"sum": walks_per_page * exits.rows, "max": walks_per_page}
-    with adjacency_of(onward, onward.rows) as adjacency:
+    # Each link number has one row, so there are no hubs to look for.
+    with adjacency_of(onward, graph.page_count, split_hubs=False) as adjacency:
         while True:
             walks = repeat_rows(crowds.where("choices > 0"), "walks", "walk", at_most=going["max"])
             walks = walks.selectExpr("xxhash64(id, step, walk) AS seed", "step", "first_link", "choices")
@@ -52,15 +55,13 @@ def rank_by_walks(graph: Graph, walks_per_page: int = 30, damping: float = DAMPI
 
 def _numbered_links(graph: Graph) -> tuple[Measured, Measured]:
     """Each page's `choices` of link numbers from `first_link` on, and for each number its target with the same."""
-    numbered, _ = running_totals(graph.weighted().frame, ["src", "dst"], links_so_far=F.col("weight"))
-    exits = measure(
-        numbered.groupBy(F.col("src").alias("id")).agg(
-            F.expr("min(links_so_far - weight) AS first_link"), F.expr("sum(weight) AS choices")
-        )
-    )
-    edges = lookup(numbered, exits.project("id AS dst", "first_link", "choices"), "dst", "left")
-    links = repeat_rows(edges, "weight", "copy")
-    return exits, measure(links.selectExpr("links_so_far - weight + copy AS src", "dst", "first_link", "choices"))
+    # Copies of a link are alike, so their order is free. Telling them apart lets tasks share a much-repeated one.
+    links = checkpoint(graph.links.selectExpr("src", "dst", "monotonically_increasing_id() AS link"))
+    numbered = number_rows(links, ["src", "dst", "link"], "link")
+    by_page = numbered.frame.groupBy(F.col("src").alias("id"))
+    exits = measure(by_page.agg(F.expr("min(link) AS first_link"), F.expr("count(*) AS choices")))
+    onward = lookup(numbered.frame, exits.project("id AS dst", "first_link", "choices"), "dst", "left")
+    return exits, Measured.of_numbers(onward.selectExpr("link AS src", "dst", "first_link", "choices"), numbered.rows)
 
 
 def _next_link(damping: float) -> str:
@@ -76,18 +77,16 @@ def _step_in_crowds(adjacency: Adjacency, walks: DataFrame, damping: float) -> D
 
 def _finish_one_by_one(adjacency: Adjacency, walks: DataFrame, damping: float) -> list[DataFrame]:
     """Tables of (dst, walks) with all further visits of the `walks`."""
-    links = adjacency.edges.drop(SLICE)
     # A walk that has ended takes a negative link number, which matches nothing and crowds no task.
-    link = f"coalesce({_next_link(damping)}, ~shiftrightunsigned(seed, 1)) AS id"
-    visits, still_going = [], F.count("choices").alias("going")
+    draw = f"coalesce({_next_link(damping)}, ~shiftrightunsigned(seed, 1)) AS id", "xxhash64(seed, 2) AS seed"
+    longer_trail = "if(dst IS NULL, trail, concat(trail, array(dst))) AS trail"
+    walks, visits, steps = walks.selectExpr(*draw), [], _FIRST_JOB_STEPS
     while True:
-        walks = walks.withColumn("trail", F.expr("CAST(array() AS array<bigint>)"))
-        for _ in range(_STEPS_PER_JOB):
-            leaving = walks.selectExpr(link, "xxhash64(seed, 2) AS seed", "trail").hint("shuffle_hash")
-            moved = leaving.join(links, "id", "left")
-            walks = moved.withColumn("trail", F.expr("if(dst IS NULL, trail, concat(trail, array(dst)))"))
-        walks, seen = observed(walks.select("seed", "first_link", "choices", "trail"), still_going)
+        walks = walks.where("id >= 0").selectExpr("id", "seed", "CAST(array() AS array<bigint>) AS trail")
+        for _ in range(steps):
+            walks = walks.hint("shuffle_hash").join(adjacency.edges, "id", "left").selectExpr(*draw, longer_trail)
+        walks, seen = observed(walks, F.expr("count_if(id >= 0) AS going"))
         visits.append(walks.selectExpr("explode(trail) AS dst", "1L AS walks"))
         if not seen["going"]:
             return visits
-        walks = walks.where("choices > 0")
+        steps = min(2 * steps, _MOST_JOB_STEPS)

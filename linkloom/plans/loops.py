@@ -66,15 +66,17 @@ class Adjacency:
 
 
 @contextmanager
-def adjacency_of(edges: Measured, vertex_count: int, state_width: int = 1) -> Iterator[Adjacency]:
+def adjacency_of(
+    edges: Measured, vertex_count: int, state_width: int = 1, *, split_hubs: bool = True
+) -> Iterator[Adjacency]:
     """Lay out distinct (src, dst, ...) `edges` for a loop, under `fixed_partitions`.
 
     The layout is cached, and a lost part of it is rebuilt from the stored edges. `state_width` is the
-    size of a vertex's state, counted in narrow rows.
+    size of a vertex's state, counted in narrow rows. Without `split_hubs`, no sample is taken to find them.
     """
     spark = edges.frame.sparkSession
     by_source = edges.frame.withColumnRenamed("src", "id")
-    may_have_hubs = min(edges.rows, vertex_count) > slice_rows(spark)
+    may_have_hubs = split_hubs and min(edges.rows, vertex_count) > slice_rows(spark)
     hubs = HotKeys.find(by_source, ["id"]) if may_have_hubs else None
     with fixed_partitions(spark, edges.rows + vertex_count * state_width):
         if hubs is None:
