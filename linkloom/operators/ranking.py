@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import Graph
-from linkloom.plans.lineage import Measured, checkpoint, measure
+from linkloom.plans.lineage import Measured, checkpoint, measure, measure_stored
 from linkloom.plans.loops import Adjacency, adjacency_of, repeat
+from linkloom.plans.skew import lookup
 
 # The chance that a reader follows a link, and the number of updates in a run.
 DAMPING = 0.85
@@ -164,11 +165,13 @@ def advance_state(state: DataFrame, page_count: int, damping: float = DAMPING) -
 
 @contextmanager
 def later_states(state: DataFrame, page_count: int, damping: float = DAMPING) -> Iterator[Iterator[DataFrame]]:
-    """The states that repeated `advance_state` would give, without shuffling the links again each time."""
-    links = state.selectExpr("page AS src", "explode(links) AS dst")
+    """The states that repeated `advance_state` would give. An update shuffles neither links nor names."""
+    linked = state.selectExpr("explode(links) AS page").distinct()
+    everyone = state.join(linked, "page", "full").select("page", "rank", _links_or_empty())
+    pages = measure(everyone.withColumn("id", F.monotonically_increasing_id()))
+    ids = measure_stored(pages.frame.selectExpr("page", "id AS dst"))
+    links = lookup(pages.frame.selectExpr("id AS src", "explode(links) AS page"), ids, "page")
     edges = measure(links.groupBy("src", "dst").agg(F.count("*").alias("weight")))
-    linked = edges.frame.selectExpr("dst AS page").distinct()
-    pages = measure(state.join(linked, "page", "full").select(F.col("page").alias("id"), "rank", _links_or_empty()))
     lane = replace(Lane.uniform(page_count, damping), start=F.coalesce("rank", F.lit(0.0)))
 
     with adjacency_of(edges, pages.rows) as adjacency:
@@ -180,7 +183,7 @@ def later_states(state: DataFrame, page_count: int, damping: float = DAMPING) ->
             while True:
                 ranks = checkpoint(loop.update(ranks))
                 ranked = lists.drop("rank").join(ranks.hint("shuffle_hash"), "id")
-                yield ranked.selectExpr("id AS page", "rank", "links")
+                yield ranked.select("page", "rank", "links")
 
         yield states()
 
