@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from linkloom.operators.extraction import edges_of, record_targets, untitled_records
 from linkloom.operators.graph import Graph, page_set
 from linkloom.operators.link_statistics import clean_edges
+from linkloom.operators.rank_statistics import in_rank_order
 from linkloom.plans.lineage import measure
 from linkloom.sources.folders import publishing, unmarked
 from linkloom.sources.tables import publish_tables, report_table
-from linkloom.sources.text_files import write_report
+from linkloom.sources.text_files import write_sorted_report
 
 logger = logging.getLogger(__name__)
 
@@ -48,7 +49,12 @@ def store_encoded_graph(graph: Graph, output: str) -> None:
     )
 
 
-def store_sorted_scores(scores: DataFrame, output: str) -> None:
-    """Publish all (page, old_rank) rows as report lines, in files whose name order is the order of rank."""
+def store_sorted_scores(scores: DataFrame, output: str) -> DataFrame:
+    """Publish all (page, old_rank) rows as report lines, in files whose name order is the order of rank.
+
+    Returns the sorted rows as `in_rank_order` gives them, so that nobody has to sort them again.
+    """
     with publishing(scores.sparkSession, output):
-        write_report(scores.withColumnRenamed("old_rank", "rank"), output, single_file=False)
+        ordered = in_rank_order(scores)
+        write_sorted_report(ordered.withColumnRenamed("old_rank", "rank"), output)
+    return ordered

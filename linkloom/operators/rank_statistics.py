@@ -12,12 +12,17 @@ from linkloom.plans.ordering import number_rows, running_totals
 from linkloom.plans.skew import lookup, top_per_group
 
 
-def standings(scores: DataFrame) -> DataFrame:
-    """Add each page's `position`, its `tied_position` and the `running_share` of rank down to it."""
+def in_rank_order(scores: DataFrame) -> DataFrame:
+    """Add each page's `position` and the `running_share` of rank down to it. The rows are stored in that order."""
     ordered, totals = running_totals(scores, [F.desc("old_rank"), "page"], position=F.lit(1), running=F.col("old_rank"))
-    ties = measure(ordered.groupBy("old_rank").agg(F.min("position").alias("tied_position")))
     share = (F.col("running") / (totals["running"] or 1)).alias("running_share")
-    return lookup(ordered, ties, "old_rank").select("page", "old_rank", "position", "tied_position", share)
+    return ordered.select("page", "old_rank", "position", share)
+
+
+def standings(ordered: DataFrame) -> DataFrame:
+    """Add to the rows of `in_rank_order` their `tied_position`: the first position with the same score."""
+    ties = measure(ordered.groupBy("old_rank").agg(F.min("position").alias("tied_position")))
+    return lookup(ordered, ties, "old_rank").select("page", "old_rank", "position", "tied_position", "running_share")
 
 
 def movers(scores: DataFrame, ranks: DataFrame, tie_tolerance: float = 1e-9) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.plans.lineage import Measured, checkpoint, measure
-from linkloom.plans.settings import slice_rows
+from linkloom.plans.settings import shuffle_partitions, slice_rows
 from linkloom.plans.skew import lookup
 
 PART = "_part"
@@ -45,12 +45,12 @@ def running_totals(
 ) -> tuple[DataFrame, dict[str, float]]:
     """Add each amount's sum up to and including the row along `order`; also return the grand totals.
 
-    Amounts must not be negative. The result keeps `PART`.
+    Amounts must not be negative. The result keeps `PART`, and its rows are stored in order.
     """
     so_far = Window.partitionBy(PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = checkpoint(
-        in_parts(frame, order).withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-    )
+    # Left to itself, the window would hash the parts, which mixes their order and gives some tasks several.
+    parts = in_parts(frame, order).repartitionById(shuffle_partitions(frame.sparkSession), PART)
+    local = checkpoint(parts.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()}))
     shifted, totals = {}, {}
     for name in amounts:
         before, totals[name] = _offsets(local.groupBy(PART).agg(F.max(name)))

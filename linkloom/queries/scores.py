@@ -20,8 +20,8 @@ def _scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_by_rank(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store all scores in `output` in one global order, and give each page its position and the running share."""
-    store_sorted_scores(_scores(spark, folder), output or scratch_path(spark, "sorted-scores"))
-    return rank_statistics.standings(_scores(spark, folder))
+    ordered = store_sorted_scores(_scores(spark, folder), output or scratch_path(spark, "sorted-scores"))
+    return rank_statistics.standings(ordered)
 
 
 def rank_movers(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,15 +70,14 @@ def read_page_count(spark: SparkSession, path: str) -> int:
     return int(match.group(1))
 
 
-def write_report(ranks: DataFrame, path: str, *, single_file: bool = True) -> None:
-    """Write (page, rank) rows as report lines, highest rank first and ties by page.
-
-    A single file suits a report cut at a threshold. Otherwise the rows are sorted in parallel into
-    files whose name order continues the order of the lines.
-    """
-    order = [F.desc("rank"), "page"]
-    ordered = ranks.repartition(1).sortWithinPartitions(*order) if single_file else ranks.orderBy(*order)
-    unmarked(ordered.select(lines.report_line("page", F.col("rank")))).text(path)
+def write_report(ranks: DataFrame, path: str) -> None:
+    """Write (page, rank) rows as one file, highest rank first and ties by page. It suits rows cut at a threshold."""
+    write_sorted_report(ranks.repartition(1).sortWithinPartitions(F.desc("rank"), "page"), path)
+
+
+def write_sorted_report(ranks: DataFrame, path: str) -> None:
+    """Write (page, rank) rows that are in order already, in files whose name order continues that of the lines."""
+    unmarked(ranks.select(lines.report_line("page", F.col("rank")))).text(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
