@@ -8,7 +8,7 @@ from statistics import correlation
 import pytest
 
 from linkloom.queries import ranks, records, scores, structure
-from tests.helpers import rows_of, write_tables
+from tests.helpers import by_page, rows_of, write_tables
 
 _chance = random.Random(4)
 LINKED = ["hub", "Talk:a", "User:b", "Other:c", *(f"p{number}" for number in range(26))]
@@ -127,6 +127,12 @@ def test_a_refresh_starts_from_the_stored_scores(check):
     check(ranks.refresh_rank_table, [*rows, ("deleted", "delete", SCORES["deleted"], None)])
 
 
+def test_one_step_from_the_stored_scores_and_what_it_sends(check):
+    stepped = ranked(updates=1, start=SCORES)
+    check(ranks.rank_step, ((page, SCORES.get(page), rank) for page, rank in stepped.items()))
+    check(scores.rank_contributions, ((*ends, share) for ends, share in SENT.items()))
+
+
 def test_the_three_greatest_contributors(check):
     def best(page):
         sent = sorted((-share, src) for (src, dst), share in SENT.items() if dst == page)
@@ -199,6 +205,32 @@ def test_fields_anchors_and_funnel_of_a_small_dump(check):
     check(records.graph_build_funnel, [(7, 5, 4, 11, 10, 8, 5, 4, 1, 2, 1, 1)])
 
 
+def test_a_record_counts_only_its_first_mention_of_a_target(check):
+    mentions = [
+        (0, 1, "A_b", "[[C| see ]]", "C", True),
+        (0, 2, "A_b", "[[C]]", "C", False),
+        (0, 3, "A_b", "[[C]]", "C", False),
+        (0, 4, "A_b", "[[#top]]", None, False),
+        (0, 5, "A_b", "[[Gone]]", "Gone", True),
+        (0, 6, "A_b", "[[A b]]", "A_b", True),
+        (0, 7, "A_b", "[[Category:X]]", "Category:X", True),
+        (1, 1, "C", "[[A b|see]]", "A_b", True),
+        (1, 2, "C", "[[Category:X]]", "Category:X", True),
+        (2, 1, "C", "[[D]]", "D", True),
+        (2, 2, "C", "[[A b|see]]", "A_b", True),
+    ]
+    check(records.extract_link_mentions, mentions)
+    check(records.distinct_links, ((key, page, target) for key, _, page, _, target, counted in mentions if counted))
+
+
+def test_the_top_pages_of_a_dump_with_one_record_per_link(spark, tmp_path):
+    bodies = [*((page, "") for page in PAGES), *((src, f"[[{dst}]]") for src, dst in EDGES)]
+    xml = (f"<page><title>{title}</title><text>{body}</text></page>" for title, body in bodies)
+    found = by_page(records.records_to_top_pages(spark, write_tables(tmp_path, dump_records=enumerate(xml))))
+    top = {page: (rank, rank * len(PAGES)) for page, rank in ranked().items() if rank * len(PAGES) >= 5}
+    assert top and found == {page: pytest.approx(values) for page, values in top.items()}
+
+
 def test_ranks_of_a_small_dump_by_mentions_by_category_and_after_edits(check):
     check(records.rank_weighted_by_mentions, ranked([*DUMP_EDGES, *[("A_b", "C")] * 2], DUMP_PAGES).items())
     before = ranked(DUMP_EDGES, DUMP_PAGES)
