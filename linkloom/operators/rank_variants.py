@@ -23,12 +23,14 @@ from linkloom.operators.ranking import (
     rank_snapshots,
     top_pages,
 )
+from linkloom.operators.settling import settling_ranks
 from linkloom.plans.lineage import Measured, checkpoint, observed
 from linkloom.plans.loops import adjacency_of, passes, repeat, union_all
 from linkloom.plans.ordering import number_rows
 from linkloom.plans.skew import lookup
 
 _LANES_PER_RUN = 16
+_UPDATES_PER_BOUND = 4
 
 # Below this, floating-point noise could keep a loop from ever ending.
 _FINEST_TOLERANCE = 1e-12
@@ -95,25 +97,18 @@ def rank_within(graph: Graph, scores: DataFrame, relative_error: float, damping:
     """
     if relative_error < _FINEST_TOLERANCE:
         raise ValueError(f"the relative error must be at least {_FINEST_TOLERANCE}")
-    echo_input = "(base_echo - (echo - previous_echo))"
-    factor = f"max(if({echo_input} > 0, abs(rank - previous_rank) / {echo_input}, double('inf')))"
-    error = F.expr(f"coalesce({factor} * max(previous_echo / rank), 0) AS error")
-
-    vertices = checkpoint(graph.vertices.frame.join(scores, "page", "left"))
-    with adjacency_of(graph.weighted(), graph.page_count) as adjacency:
-        lane = _warm_lane(graph, damping)
-        rough = RankLoop(adjacency, vertices, {"rank": lane})
-        rank = F.col("rank")
-        lanes = {"rank": replace(lane, start=rank), "echo": Lane(rank / jump_chance(damping), rank, damping)}
-        loop = RankLoop(adjacency, repeat(rough.start, rough.update, ITERATIONS), lanes)
-
-        def four_updates(state: DataFrame) -> DataFrame:
-            return loop.update_keeping_previous(repeat(state, loop.update, 3))
-
-        # The bound is relative to the present rank, which may itself be too high by that much.
-        allowed = relative_error / (1 + relative_error)
-        state = next(state for state, seen in passes(loop.start, four_updates, error) if seen["error"] <= allowed)
-    return graph.named(state.select("id", "rank"))
+    known = graph.vertices.frame.join(scores, "page", "left")
+    start = checkpoint(known.select("id", _warm_lane(graph, damping).start.alias("rank")))
+    # The bound is relative to the present rank, which may itself be too high by that much.
+    allowed = relative_error / (1 + relative_error)
+    with settling_ranks(graph, start, damping) as run:
+        for _ in range(ITERATIONS):
+            run.update()
+        run.start_echo()
+        for done in itertools.count(1):
+            error = run.update_with_echo()
+            if done % _UPDATES_PER_BOUND == 0 and error <= allowed:
+                return graph.named(run.ranks())
 
 
 def _warm_lane(graph: Graph, damping: float) -> Lane:
