@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import Graph
+from linkloom.operators.graph import Graph, both_ways
 from linkloom.plans.lineage import Measured, checkpoint, measure, write_through
 from linkloom.plans.loops import adjacency_of
-from linkloom.plans.skew import lookup, lookup_ends
+from linkloom.plans.matrix import run_starts
+from linkloom.plans.skew import SLICE, lookup, lookup_ends
+
+# Tasks carry the code that they run, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_CHOICE = "id bigint, volume bigint, gain double, at_home boolean, community bigint"
 
 
 def link_communities(graph: Graph, sweeps: int = 2, least_gain: float = 0.01) -> DataFrame:
@@ -19,22 +32,24 @@ def link_communities(graph: Graph, sweeps: int = 2, least_gain: float = 0.01) ->
     than `least_gain`. Choices rest on whole numbers and hashes, so the same graph gives the same grouping.
     """
     graph.require_ordered_ids()
-    edges = graph.undirected().project("src", "dst", "1L AS weight")
-    total = edges.rows
-    nodes = measure(edges.frame.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("volume")))
+    pairs = graph.pairs().project("src", "dst", "1L AS weight")
+    total = 2 * pairs.rows
+    nodes = measure(both_ways(pairs).frame.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("volume")))
     members = graph.vertices.frame.selectExpr("id", "id AS label")
     modularity = -1.0
-    while edges.rows:
-        joined = _join_neighbours(nodes, edges, total, sweeps)
+    ends = "src_community", "dst_community"
+    while pairs.rows:
+        joined = _join_neighbours(nodes, both_ways(pairs, "weight"), total, sweeps)
         homes = joined.project("id", "community")
         nodes = measure(joined.frame.groupBy(F.col("community").alias("id")).agg(F.sum("volume").alias("volume")))
-        edges = measure(
-            lookup_ends(edges.frame, homes, "id")
+        pairs = measure(
+            lookup_ends(pairs.frame, homes, "id")
             .where("src_community != dst_community")
-            .groupBy(F.col("src_community").alias("src"), F.col("dst_community").alias("dst"))
-            .agg(F.sum("weight").alias("weight"))
+            .groupBy(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
+            .agg(F.sum("weight").alias("weight")),
+            cut=write_through,
         )
-        gain = _modularity(nodes.frame, edges.frame, total) - modularity
+        gain = _modularity(nodes.frame, pairs.frame, total) - modularity
         if gain > 0:
             moved = lookup(members, homes.project("id AS label", "community"), "label", "left")
             members = checkpoint(moved.selectExpr("id", "coalesce(community, label) AS label"))
@@ -44,9 +59,9 @@ def link_communities(graph: Graph, sweeps: int = 2, least_gain: float = 0.01) ->
     return graph.named_groups(members, "community")
 
 
-def _modularity(nodes: DataFrame, edges: DataFrame, total: int) -> float:
-    """The modularity of taking each node as a community; `edges` are those between different nodes."""
-    losses = nodes.selectExpr(f"pow(volume / {total}, 2) AS loss").union(edges.selectExpr(f"weight / {total}"))
+def _modularity(nodes: DataFrame, pairs: DataFrame, total: int) -> float:
+    """The modularity of taking each node as a community; `pairs` has one row per two linked nodes."""
+    losses = nodes.selectExpr(f"pow(volume / {total}, 2) AS loss").union(pairs.selectExpr(f"2 * weight / {total}"))
     return round(1 - losses.agg(F.sum("loss")).first()[0], 9)
 
 
@@ -56,26 +71,56 @@ def _join_neighbours(nodes: Measured, edges: Measured, total: int, sweeps: int)
     A sweep moves a random half of the nodes and then the other half, since neighbours that all move at
     once would mostly trade places.
     """
-    sized = measure(lookup(edges.frame, nodes.project("id AS dst", "volume"), "dst"))
-    state = nodes.frame.selectExpr("id", "volume", "id AS community", "0 AS turn")
-    on_turn = "pmod(xxhash64(dst, turn DIV 2), 2) = turn % 2"
-    gain = f"weight - double(volume) * (community_volume - if(at_home, volume, 0)) / {total}"
-    with adjacency_of(sized, nodes.rows, state_width=2) as adjacency:
-        for _ in range(2 * sweeps):
-            volumes = state.groupBy("community").agg(F.sum("volume").alias("community_volume"))
-            placed = lookup(state, Measured.of_numbers(volumes, nodes.rows), "community")
-            offers = adjacency.send(placed.drop("volume")).where(on_turn)
-            common = ("volume", "turn", "community", "community_volume")
+    state = nodes.frame.selectExpr("id", "volume", "id AS community")
+    placed = state.withColumn("community_volume", F.col("volume"))
+    with adjacency_of(edges, nodes.rows, state_width=2) as adjacency:
+        for turn in range(2 * sweeps):
+            if turn:
+                volumes = state.groupBy("community").agg(F.sum("volume").alias("community_volume"))
+                placed = lookup(state, Measured.of_numbers(volumes, nodes.rows), "community")
+            sent = adjacency.send(placed).where(f"pmod(xxhash64(dst, {turn // 2}L), 2) = {turn % 2}")
+            offers = sent.selectExpr("dst AS id", "community", "community_volume", "weight", "0L AS volume")
+            homes = placed.selectExpr("id", "community", "community_volume", "0L AS weight", "volume")
+            if hubs := adjacency.hubs:
+                # A hub weighs each community in one of its slices, and then takes the best of their choices.
+                sliced = hubs.scatter(offers, ["id"], F.xxhash64("community")).union(hubs.replicate(homes, ["id"]))
+                gathered = sliced.repartition("id", SLICE).drop(SLICE)
+            else:
+                gathered = offers.union(homes).repartition("id")
             state = checkpoint(
-                offers.selectExpr("dst AS id", *common, "weight", "false AS at_home")
-                .union(placed.selectExpr("id", *common, "0L", "true"))
-                .groupBy("id", *common)
-                .agg(F.expr("sum(weight) AS weight"), F.expr("any(at_home) AS at_home"))
+                gathered.mapInArrow(partial(_best_offers, total), _CHOICE)
                 .groupBy("id")
                 .agg(
                     F.expr("max(volume) AS volume"),
-                    F.expr(f"max(struct({gain}, at_home, community)).community AS community"),
-                    F.expr("max(turn) + 1 AS turn"),
+                    F.expr("max(struct(gain, at_home, community)).community AS community"),
                 )
             )
-    return measure(state.drop("turn"), cut=write_through)
+    return measure(state, cut=write_through)
+
+
+def _best_offers(total: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node's best community within one partition. Only the row of a node's own community has its volume."""
+    if not (batches := list(batches)):
+        return
+    offers = pa.Table.from_batches(batches)
+    order = np.lexsort([offers["community"].to_numpy(), offers["id"].to_numpy()])
+
+    def column(name: str) -> np.ndarray:
+        return offers[name].to_numpy()[order]
+
+    ids, communities = column("id"), column("community")
+    starts = run_starts(ids, communities)
+    ids, communities = ids[starts], communities[starts]
+    firsts = run_starts(ids)
+
+    def highest_of_node(values: np.ndarray) -> np.ndarray:
+        return np.repeat(np.maximum.reduceat(values, firsts), np.diff(firsts, append=len(ids)))
+
+    own_volume = np.maximum.reduceat(column("volume"), starts)
+    volume, at_home = highest_of_node(own_volume), own_volume > 0
+    others = column("community_volume")[starts] - own_volume
+    gain = np.add.reduceat(column("weight"), starts) - volume.astype(float) * others / total
+    merit = np.where(gain == highest_of_node(gain), 1 + at_home, 0)
+    best = np.maximum.reduceat(np.where(merit == highest_of_node(merit), np.arange(len(ids)), 0), firsts)
+    choices = {"id": ids, "volume": volume, "gain": gain, "at_home": at_home, "community": communities}
+    yield pa.record_batch({name: values[best] for name, values in choices.items()})
