@@ -65,11 +65,10 @@ def rank_until_converged(graph: Graph, tolerance: float = 1e-6, damping: float =
     """(page, rank, iterations) after the first update whose absolute changes sum to less than `tolerance`."""
     if tolerance < _FINEST_TOLERANCE:
         raise ValueError(f"the tolerance must be at least {_FINEST_TOLERANCE}")
-    change = F.expr("coalesce(sum(abs(rank - previous_rank)), 0) AS change")
-    with plain_rank_loop(graph, damping) as loop:
-        updates = enumerate(passes(loop.start, loop.update_keeping_previous, change), start=1)
-        done, state = next((done, state) for done, (state, seen) in updates if seen["change"] < tolerance)
-    return graph.named(state.select("id", "rank")).withColumn("iterations", F.lit(done))
+    start = graph.vertices.frame.select("id", Lane.uniform(graph.page_count, damping).start.alias("rank"))
+    with settling_ranks(graph, start, damping) as run:
+        done = next(done for done in itertools.count(1) if run.update() < tolerance)
+        return graph.named(run.ranks()).withColumn("iterations", F.lit(done))
 
 
 def rank_redistributing_dangling(graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:

@@ -14,3 +14,12 @@ def test_ranking_within_an_error_takes_little_disk(spark):
     with disk_limit(spark, 350 * len(pages)):
         found = rank_variants.rank_within(graph, no_scores, relative_error=0.01)
     assert by_page(found) == pytest.approx(Wiki(pages, links).settled_ranks(), rel=0.01)
+
+
+def test_ranking_until_converged_takes_little_disk(spark):
+    pages, links = random_wiki(2000, 4)
+    graph = graph_from(spark, pages, links)
+    with disk_limit(spark, 250 * len(pages)):
+        found = rank_variants.rank_until_converged(graph)
+    expected = Wiki(pages, links).ranks(found.first().iterations)
+    assert by_page(found.drop("iterations")) == pytest.approx(expected, rel=1e-12)
