@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators.extraction import links_of, record_targets, untitled_records
-from linkloom.operators.graph import Graph, between_pages, number_pages, page_set
+from linkloom.operators.graph import Graph, distinct_pages, number_pages
 from linkloom.operators.rank_variants import rank_within
 from linkloom.operators.ranking import Lane
 from linkloom.plans.actions import concurrently
-from linkloom.plans.lineage import Measured, checkpoint, measure, measure_stored
+from linkloom.plans.lineage import Measured, checkpoint, measure, measure_stored, write_through
+from linkloom.plans.ordering import gapless
 from linkloom.plans.skew import lookup
 from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming.base import StreamJob
@@ -63,26 +64,44 @@ class InlinkCountStream(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str, titles: DataFrame) -> None:
         super().__init__(spark, store)
-        self.pages = page_set(titles)
-        self.pairs = self.table("pairs", "src string, dst string", cluster_by="src")
+        if self.table("pairs", "src string, dst string").next_version():
+            raise ValueError(f"{store} holds its pairs by name, which is no longer read: start a new store")
+        self.vertices = self._numbered(distinct_pages(titles))
+        self.pairs = self.table("id_pairs", "src bigint, dst bigint", cluster_by="src")
         counts = "page string, in_degree bigint, linking_pages bigint, last_added timestamp"
         self.counts = self.table("counts", counts, "page")
 
+    def _numbered(self, pages: DataFrame) -> Measured:
+        """(page, id) for `pages`. The stored pairs are in these ids, so a page keeps its own over restarts."""
+        dictionary = self.table("dictionary", "page string, id bigint")
+        version = dictionary.next_version()
+        added = number_pages(pages.join(dictionary.read(), "page", "left_anti"), ordered=False)
+        if added.rows:
+            ids = gapless(added.frame, "id")("id") + dictionary.read().count()
+            dictionary.write(version, added.frame.withColumn("id", ids))
+        known = dictionary.read()
+        return measure(known.join(pages, "page", "left_semi")) if version else measure_stored(known)
+
     def apply(self, batch: DataFrame, version: int) -> None:
         latest = F.max("last_added").alias("last_added")
-        edges = between_pages(batch, self.pages).withColumnRenamed("added_at", "last_added")
-        pairs = measure(edges.groupBy("src", "dst").agg(F.count("*").alias("in_degree"), latest))
-        known = self.pairs.read(before=version, matching=pairs.project("src", "dst")).withColumn("known", F.lit(True))
-        marked = pairs.frame.join(known, ["src", "dst"], "left")
+        # Names are shuffled only to be looked up. All that follows works on ids, which are a fraction of their size.
+        arrived = Graph.over(self.vertices, batch, ordered=False).links
+        edges = write_through(arrived.withColumnRenamed("added_at", "last_added"))
+        pairs = edges.selectExpr("src", "dst", "false AS known")
+        if version:
+            sources = measure(edges.select("src").distinct())
+            pairs = pairs.union(self.pairs.read(before=version, matching=sources).selectExpr("src", "dst", "true"))
+        new_pairs = write_through(pairs.groupBy("src", "dst").agg(F.expr("any(known) AS known")).where("NOT known"))
         sums = F.sum("in_degree").alias("in_degree"), F.sum("linking_pages").alias("linking_pages"), latest
-        gains = marked.selectExpr("dst AS page", "in_degree", "bigint(known IS NULL) AS linking_pages", "last_added")
+        links = edges.selectExpr("dst AS id", "1L AS in_degree", "0L AS linking_pages", "last_added")
+        gains = links.union(new_pairs.selectExpr("dst", "0L", "1L", "NULL")).groupBy("id").agg(*sums)
 
         def add_gains() -> None:
-            per_page = measure(gains.groupBy("page").agg(*sums))
+            per_page = measure(gains.join(self.vertices.for_join(), "id").drop("id"))
             earlier = self.counts.read(before=version, matching=per_page.project("page"))
             self.counts.write(version, per_page.frame.unionByName(earlier).groupBy("page").agg(*sums))
 
-        concurrently(self.spark, add_gains, lambda: self.pairs.write(version, marked.where("known IS NULL")))
+        concurrently(self.spark, add_gains, lambda: self.pairs.write(version, new_pairs))
 
     def result(self) -> DataFrame:
         """(page, in_degree, linking_pages, last_added) for each page with an edge to it."""
