@@ -2,18 +2,20 @@
 
 All three rest on one loop that gives each vertex the lowest label among the vertices that reach it.
 Labels are in random order and travel along shortcuts as well as edges (Shiloach and Vishkin, 1982), so
-a chain of n pages takes a number of passes that grows with log(n), not with n.
+a chain of n pages takes a number of passes that grows with log(n), not with n. Most of a wiki lies a few
+clicks from one pivot, so a cheap flood from there comes first, and the loop only has to finish the rest.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.floods import flood
 from linkloom.operators.graph import Graph, link_counts
 from linkloom.plans.lineage import Measured, measure, observed, write_through
 from linkloom.plans.loops import adjacency_of, store_pass, union_all
@@ -64,9 +66,10 @@ def strong_components(graph: Graph) -> DataFrame:
 
     A trap has a link inside it and none that leaves, so it keeps all the rank that flows in.
     """
+    graph = replace(graph, links=write_through(graph.links.select("src", "dst")))
     labels = measure(_strong_labels(graph, _Subgraph.whole(graph)))
     closed = (
-        lookup_ends(graph.weighted().frame, labels, "id")
+        lookup_ends(graph.links, labels, "id")
         .groupBy(F.col("src_label").alias("label"))
         .agg(F.expr("every(src_label = dst_label) AS is_trap"))
     )
@@ -113,9 +116,10 @@ def _strong_labels(graph: Graph, whole: _Subgraph) -> DataFrame:
     while rest.pairs.rows:
         orders = min(_MOST_ORDERS, whole.pairs.rows // rest.pairs.rows)
         agreeing = "filter(labels, (label, layer) -> layer % 2 = 0 AND label = get(labels, layer + 1))"
+        both = [_FORWARD, _BACKWARD]
+        lowest = _labels_after_flood(graph, whole, both) if rest is whole else _lowest_labels(rest, both, orders)
         judged = measure(
-            _lowest_labels(rest, [_FORWARD, _BACKWARD], orders)
-            .groupBy("id")
+            lowest.groupBy("id")
             .agg(F.expr("sort_array(collect_list(struct(layer, label))).label AS labels"))
             .selectExpr("id", "labels", f"get({agreeing}, 0) AS label")
         ).frame
@@ -133,28 +137,75 @@ def _alone_by_default(graph: Graph, whole: _Subgraph, labels: DataFrame) -> Data
     return every_vertex.select("id", F.coalesce("label", whole.own_label()).alias("label"))
 
 
+def _labels_after_flood(graph: Graph, whole: _Subgraph, directions: Sequence[Direction]) -> DataFrame:
+    """What `_lowest_labels` gives for one order, but for every vertex of `graph`.
+
+    A node that the flood reaches has the lowest label for good. So the arcs into it are dropped, and
+    the pivot takes over those that leave it.
+    """
+    count = len(directions)
+    there, back = (" + ".join(f"{1 << bit} * int({way[end]})" for bit, way in enumerate(directions)) for end in (0, 1))
+    arcs = whole.pairs.frame.selectExpr(f"stack(2, src, dst, {there}, dst, src, {back}) AS (src, dst, layers)")
+    flooded = flood(Measured.of_numbers(arcs, 2 * whole.pairs.rows), graph.vertices.project("id"), whole.pivot, count)
+    open_pairs = lookup_ends(whole.pairs.frame, flooded, "id").where(f"bit_count(src_reached & dst_reached) < {count}")
+    left = measure(
+        _arcs(open_pairs, directions, "reached")
+        .where("getbit(dst_reached, layer) = 0")
+        .selectExpr(
+            f"if(getbit(src_reached, layer) = 1, {whole.pivot * count}L + layer, src) AS src",
+            "dst",
+            "both_ways AND getbit(src_reached, layer) = 0 AS both_ways",
+        )
+        .distinct(),
+        cut=write_through,
+    )
+    nodes = measure(left.frame.selectExpr("explode(array(src, dst)) AS node").distinct())
+    own = nodes.frame.selectExpr(f"node DIV {count} AS id", f"node % {count} AS layer")
+    finished = _spread_labels(left, replace(nodes, frame=own.withColumn("label", whole.own_label())), count)
+    label = F.when(F.expr("getbit(reached, layer) = 1"), _LOWEST_LABEL).otherwise(whole.own_label())
+    every_node = flooded.frame.selectExpr("*", f"explode(sequence(0L, {count - 1})) AS layer")
+    return every_node.join(finished, ["id", "layer"], "left").select(
+        "id", "layer", F.coalesce("label", label).alias("label")
+    )
+
+
 def _lowest_labels(subgraph: _Subgraph, directions: Sequence[Direction], orders: int = 1) -> DataFrame:
     """(id, layer, label): the lowest label that reaches each vertex.
 
-    There is one layer per order and direction, each a separate copy of the graph within one loop. A node
-    knows its label's `owner` and whether the way there is `two_way`. That allows two shortcuts: it takes
-    over the owner's label, and it reports a better label to a `former` owner that it is known to reach.
+    There is one layer per order and direction, each a separate copy of the graph within one loop.
     """
-    layers = list(directions) * orders
+    count = len(directions) * orders
+    arcs = _arcs(subgraph.pairs.frame, list(directions) * orders).drop("layer")
+    nodes = subgraph.vertices.frame.selectExpr("id", f"explode(sequence(0, {count - 1})) AS layer")
+    labelled = nodes.withColumn("label", subgraph.own_label(f"layer DIV {len(directions)}"))
+    edges = Measured.of_numbers(arcs, subgraph.pairs.rows * 2 * count)
+    return _spread_labels(edges, Measured.of_numbers(labelled, subgraph.vertices.rows * count), count)
+
+
+def _arcs(pairs: DataFrame, layers: Sequence[Direction], *of_ends: str) -> DataFrame:
+    """(src, dst, layer, both_ways, ...) between nodes; the columns `of_ends` turn with the direction of an arc."""
     count = len(layers)
     cells = ", ".join(
-        f"{start} * {count} + {layer}, {end} * {count} + {layer}, {allowed}, {there} AND {back}"
+        f"{start} * {count} + {layer}, {end} * {count} + {layer}, {layer}, {allowed}, {there} AND {back}"
+        + "".join(f", {start}_{name}, {end}_{name}" for name in of_ends)
         for layer, (there, back) in enumerate(layers)
         for start, end, allowed in (("src", "dst", there), ("dst", "src", back))
     )
-    arcs = subgraph.pairs.frame.selectExpr(f"stack({2 * count}, {cells}) AS (src, dst, allowed, both_ways)")
-    edges = Measured.of_numbers(arcs.where("allowed").drop("allowed"), subgraph.pairs.rows * 2 * count)
-    node_count = subgraph.vertices.rows * count
-    state = (
-        subgraph.vertices.frame.selectExpr("id", f"explode(sequence(0, {count - 1})) AS layer")
-        .withColumn("label", subgraph.own_label(f"layer DIV {len(directions)}"))
-        .selectExpr(f"id * {count} + layer AS id", "label")
-        .selectExpr("*", "id AS owner", "true AS two_way", "true AS changed", "bigint(NULL) AS former")
+    names = "src, dst, layer, allowed, both_ways" + "".join(f", src_{name}, dst_{name}" for name in of_ends)
+    return pairs.selectExpr(f"stack({2 * count}, {cells}) AS ({names})").where("allowed").drop("allowed")
+
+
+def _spread_labels(edges: Measured, nodes: Measured, count: int) -> DataFrame:
+    """Lower the labels of (id, layer, label) `nodes` along the `_arcs` of `count` layers until none changes.
+
+    A node knows its label's `owner` and whether the way there is `two_way`. That allows two shortcuts: it takes
+    over the owner's label, and it reports a better label to a `former` owner that it is known to reach.
+    """
+    node_count = nodes.rows
+    if not edges.rows:
+        return nodes.frame
+    state = nodes.frame.selectExpr(f"id * {count} + layer AS id", "label").selectExpr(
+        "*", "id AS owner", "true AS two_way", "true AS changed", "bigint(NULL) AS former"
     )
     best_offer = [F.expr(f"min_by({name}, label) AS new_{name}") for name in ("label", "owner", "two_way")]
     changes = F.expr("count_if(changed) AS changes")
