@@ -58,7 +58,8 @@ class _Subgraph:
 def weak_components(graph: Graph) -> DataFrame:
     """(page, component, component_size): pages connected in any direction, named after the first."""
     whole = _Subgraph.whole(graph)
-    return graph.named_groups(_alone_by_default(graph, whole, _lowest_labels(whole, [_EITHER_WAY])), "component")
+    labels = _labels_after_flood(graph, whole, [_EITHER_WAY])
+    return graph.named_groups(labels.select("id", "label"), "component")
 
 
 def strong_components(graph: Graph) -> DataFrame:
@@ -81,7 +82,7 @@ def bow_tie_regions(graph: Graph) -> DataFrame:
     """(page, region) around the largest strong component: core, in, out, attached or detached."""
     graph.require_ordered_ids()
     whole = _Subgraph.whole(graph)
-    regions = _regions_around_pivot(graph, whole)
+    regions = write_through(_regions_around_pivot(graph, whole))
     sizes = dict(regions.groupBy("region").count().collect())
     # Every other strong component lies within one region, so a core larger than each is the largest.
     if sizes.pop("core", 0) > max(sizes.values(), default=-1):
@@ -92,7 +93,8 @@ def bow_tie_regions(graph: Graph) -> DataFrame:
 
 
 def _regions_around_pivot(graph: Graph, whole: _Subgraph) -> DataFrame:
-    reached = _lowest_labels(whole, [_FORWARD, _BACKWARD, _EITHER_WAY]).where(F.col("label") == _LOWEST_LABEL)
+    labels = _labels_after_flood(graph, whole, [_FORWARD, _BACKWARD, _EITHER_WAY])
+    reached = labels.where(F.col("label") == _LOWEST_LABEL)
     flags = reached.groupBy("id").agg(F.expr("any(layer = 0) AS from_pivot"), F.expr("any(layer = 1) AS to_pivot"))
     return graph.vertices.frame.join(flags, "id", "left").selectExpr(
         "page",

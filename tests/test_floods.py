@@ -33,3 +33,8 @@ def test_strong_components_loop_over_the_fringe_only(fringed):
     graph, wiki = fringed
     found = by_page(components.strong_components(graph).select("page", "component"))
     assert found == {page: min(members) for page, members in wiki.strong_components().items()}
+
+
+def test_the_bow_tie_loops_over_the_fringe_only(fringed):
+    graph, wiki = fringed
+    assert by_page(components.bow_tie_regions(graph)) == wiki.bow_tie()
