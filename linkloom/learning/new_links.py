@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.learning.logistic import fit_probability
-from linkloom.operators.graph import Graph, link_counts, linked_pairs
-from linkloom.plans.lineage import checkpoint
+from linkloom.operators.graph import Graph, link_counts, linked_pairs, neighbour_ties
+from linkloom.plans.lineage import Measured, observed, write_through
 from linkloom.plans.ordering import number_rows
 from linkloom.plans.skew import lookup, lookup_ends, repeat_rows, top_per_group
 
@@ -48,17 +48,19 @@ class LinkForecast:
         recent = self._edges.where("old AND NOT older").selectExpr("src", "dst", "true AS made")
         examples = self._candidates("older").join(recent, ["src", "dst"], "left").fillna({"made": False})
         chance = fit_probability(examples, _FEATURES, "made", shrinkage=1e-4, rising=[_POPULARITY])
-        self._scored = checkpoint(self._candidates("old").select("src", "dst", "dst_in_degree", chance.alias("score")))
+        scored = self._candidates("old").select("src", "dst", "dst_in_degree", chance.alias("score"))
+        self._scored = write_through(scored)
+        self._suggested = write_through(self._best("score"))
 
     def suggestions(self) -> DataFrame:
         """(page, position, target, score) for every page with an old link."""
-        return lookup_ends(checkpoint(self._best("score")), self._graph.vertices, "id").selectExpr(
+        return lookup_ends(self._suggested, self._graph.vertices, "id").selectExpr(
             "src_page AS page", "position", "dst_page AS target", "score"
         )
 
     def hits(self) -> dict[str, int]:
         """How many suggestions of the 'model', and of the 'baseline' of most-linked pages, came true."""
-        suggested = self._best("score").selectExpr("src", "dst", "true AS by_model")
+        suggested = self._suggested.selectExpr("src", "dst", "true AS by_model")
         both = suggested.union(self._best("dst_in_degree").selectExpr("src", "dst", "false"))
         came_true = both.join(self._edges.where("NOT old"), ["src", "dst"], "left_semi")
         counts = came_true.selectExpr("count_if(by_model) AS model", "count_if(NOT by_model) AS baseline")
@@ -69,24 +71,31 @@ class LinkForecast:
 
     def _candidates(self, known: str) -> DataFrame:
         """The missing links worth scoring among the edges flagged `known`, with the counts of both ends."""
-        edges = self._edges.where(known).select("src", "dst")
-        counts = checkpoint(link_counts(self._graph.vertices.frame.select("id"), linked_pairs(edges)))
-        pages = number_rows(counts, [F.desc("in_degree"), "id"], "place")
-        # Enough of the most popular pages remain even if a page is one of them and links to the others.
-        seekers = counts.where("out_degree > 0").selectExpr("id AS src", f"out_degree + 1 + {self._count} AS needed")
-        popular = lookup(repeat_rows(seekers, "needed", "place"), pages.project("place", "id AS dst"), "place")
-        missing = checkpoint(
-            popular.selectExpr("src", "dst", "place", "0 AS returning", "false AS present")
-            .union(edges.selectExpr("stack(2, src, dst, NULL, 0, true, dst, src, NULL, 1, false)"))
-            .groupBy("src", "dst")
-            .agg(
-                F.min("place").alias("place"),
-                F.max("returning").alias("returning"),
-                F.bool_or("present").alias("present"),
-            )
-            .where("NOT present AND src != dst")
+        pairs = write_through(linked_pairs(self._edges.where(known)))
+        counts, seen = observed(
+            link_counts(self._graph.vertices.frame.select("id"), pairs),
+            F.expr("coalesce(max(out_degree), 0) AS most_links"),
         )
-        most_popular = top_per_group(missing.where("returning = 0"), ["src"], ["place"], self._count).drop("position")
-        candidates = checkpoint(most_popular.union(missing.where("returning = 1")).select("src", "dst", "returning"))
+        pages = number_rows(counts, [F.desc("in_degree"), "id"], "place")
+        ties = neighbour_ties(pairs).withColumnsRenamed({"id": "src", "other": "dst"})
+        popular = self._popular_strangers(pages, ties, seen["most_links"]).selectExpr("src", "dst", "0 AS returning")
+        candidates = write_through(popular).union(ties.where("NOT links_out").selectExpr("src", "dst", "1"))
         described = lookup_ends(candidates, pages.project("id", "in_degree", "out_degree", "mutual"), "id")
         return described.where("src_out_degree > 0")
+
+    def _popular_strangers(self, pages: Measured, ties: DataFrame, most_links: int) -> DataFrame:
+        """(src, dst, ...): the most popular pages that could be suggested to a page and have no link with it."""
+        # Enough of the most popular pages remain even if a page is one of them and links to the others.
+        spare = 1 + self._count
+        leading = pages.frame.where(f"place < {most_links + spare}").selectExpr("place", "id AS dst")
+        leaders = Measured.of_numbers(leading, min(most_links + spare, pages.rows))
+        taken = write_through(lookup(ties, leaders, "dst").select("src", "place"))
+        seekers = (
+            pages.frame.where("out_degree > 0")
+            .selectExpr("id AS src", "out_degree")
+            .join(taken.groupBy("src").count(), "src", "left")
+            .selectExpr("src", f"least(out_degree, coalesce(count, 0)) + {spare} AS needed")
+        )
+        places = repeat_rows(seekers, "needed", "place", at_most=most_links + spare)
+        free = lookup(places.join(taken, ["src", "place"], "left_anti"), leaders, "place", keys_like=places)
+        return top_per_group(free.where("src != dst"), ["src"], ["place"], self._count)
