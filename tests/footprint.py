@@ -6,8 +6,10 @@ import os
 import random
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from unittest import mock
 from urllib.parse import urlparse
 
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 from linkloom.plans.lineage import checkpoint_folder
@@ -37,3 +39,17 @@ def disk_limit(spark: SparkSession, most_bytes: int) -> Iterator[None]:
     yield
     taken = sum(size for path, size in _file_sizes(spark).items() if path not in earlier)
     assert taken <= most_bytes, f"{taken} bytes on disk"
+
+
+@contextmanager
+def peak_disk_limit(spark: SparkSession, most_bytes: int) -> Iterator[None]:
+    """Fail if the block's files take more than this at the end of any pass, before its messages are freed."""
+    earlier, taken, free = _file_sizes(spark), [], RDD.cleanShuffleDependencies
+
+    def measure_and_free(messages: RDD) -> None:
+        taken.append(sum(size for path, size in _file_sizes(spark).items() if path not in earlier))
+        free(messages, blocking=True)
+
+    with mock.patch.object(RDD, "cleanShuffleDependencies", measure_and_free):
+        yield
+    assert max(taken) <= most_bytes, f"{max(taken)} bytes on disk"
