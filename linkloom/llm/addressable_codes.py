@@ -19,6 +19,9 @@ WORD = np.dtype("<u8")
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
 
+# Packing passes over its rows 64 times, so it takes only as many at once as the processor's cache holds.
+_PACK_ROWS = 1 << 12
+
 
 def encode(values: np.ndarray) -> np.ndarray:
     """The code of unsigned numbers of up to 32 bits, with the chunk widths that make it shortest."""
@@ -64,6 +67,19 @@ class _Level:
         joined = (self.chunks[words] >> shifts) | (self.chunks[words + 1] << (64 - shifts))
         return joined.astype(np.uint32) & ((1 << self.width) - 1)
 
+    def chunks_between(self, start: int, end: int) -> np.ndarray:
+        """Eight chunks fill `width` bytes, so every eighth is read with the same stride and shift."""
+        first, rows = start // 8, -(-end // 8) - start // 8
+        chunks = np.empty((rows, 8), np.uint32)
+        for number in range(8):
+            byte, shift = divmod(number * self.width, 8)
+            chunks[:, number] = np.ndarray(rows, WORD, self.chunks, first * self.width + byte, self.width) >> shift
+        return chunks.ravel()[start - 8 * first : end - 8 * first] & ((1 << self.width) - 1)
+
+    def goes_on_between(self, start: int, end: int) -> np.ndarray:
+        marks = np.unpackbits(self.bitmap.view(np.uint8)[start // 8 : -(-end // 8)], bitorder="little")
+        return marks[start % 8 :][: end - start].view(bool)
+
     def goes_on(self, places: np.ndarray) -> np.ndarray:
         return (self.bitmap[places >> 6] >> (places & 63).view(np.uint64)) & 1 == 1
 
@@ -93,20 +109,35 @@ class Codes:
 
     def at(self, positions: np.ndarray) -> np.ndarray:
         """The numbers at any positions, each read by itself."""
-        return self._read(np.asarray(positions, np.int64), consecutive=False)
+        places = np.asarray(positions, np.int64)
+        if len(places):
+            self._require_within(places.min(), places.max())
+        return self._read(places)
 
     def between(self, start: int, end: int) -> np.ndarray:
         """The numbers from `start` up to `end`. They are neighbours in every level, so one rank each suffices."""
-        return self._read(np.arange(start, end), consecutive=True)
+        if end <= start:
+            return np.empty(0, np.uint32)
+        self._require_within(start, end - 1)
+        return self._read_range(int(start), int(end))
 
-    def _read(self, places: np.ndarray, consecutive: bool, depth: int = 0) -> np.ndarray:
-        if depth == 0 and len(places) and not 0 <= places.min() <= places.max() < self._size:
+    def _require_within(self, lowest: int, highest: int) -> None:
+        if lowest < 0 or highest >= self._size:
             raise IndexError(f"positions must lie between 0 and {self._size - 1}")
+
+    def _read(self, places: np.ndarray, depth: int = 0) -> np.ndarray:
         level = self._levels[depth]
         values = level.chunks_at(places)
         if len(level.bitmap) and len(longer := np.flatnonzero(level.goes_on(places))):
-            below = level.rank(places[:1]) + np.arange(len(longer)) if consecutive else level.rank(places[longer])
-            values[longer] |= self._read(below, consecutive, depth + 1) << level.width
+            values[longer] |= self._read(level.rank(places[longer]), depth + 1) << level.width
+        return values
+
+    def _read_range(self, start: int, end: int, depth: int = 0) -> np.ndarray:
+        level = self._levels[depth]
+        values = level.chunks_between(start, end)
+        if len(level.bitmap) and len(longer := np.flatnonzero(level.goes_on_between(start, end))):
+            below = level.rank(np.array([start])).item()
+            values[longer] |= self._read_range(below, below + len(longer), depth + 1) << level.width
         return values
 
 
@@ -117,10 +148,15 @@ def _blocks(count: int) -> int:
 def _pack(chunks: np.ndarray, width: int) -> np.ndarray:
     """Put each 64 chunks into `width` words. A spare word at the end lets every read take two."""
     rows = np.pad(chunks, (0, -len(chunks) % 64)).reshape(-1, 64)
+    parts = (_pack_rows(rows[first : first + _PACK_ROWS], width) for first in range(0, len(rows), _PACK_ROWS))
+    return np.concatenate([*parts, np.zeros(1, WORD)])
+
+
+def _pack_rows(rows: np.ndarray, width: int) -> np.ndarray:
     words = np.zeros((width + 1, len(rows)), WORD)
     for number, column in enumerate(rows.T):
         word, shift = divmod(number * width, 64)
         wide = column.astype(WORD)
         words[word] |= wide << shift
         words[word + 1] |= wide >> (64 - shift)
-    return np.pad(words[:-1].T.ravel(), (0, 1))
+    return words[:-1].T.ravel()

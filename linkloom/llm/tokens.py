@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -11,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -21,17 +23,23 @@ from linkloom.llm.batches import offsets_of, text_runs
 # Binary columns named `ids` hold values of this type, which a data loader can view without copying.
 ID_TYPE = np.dtype("<u4")
 
-# Longer runs share the cost of looking up the remembered words.
+# Longer runs share the cost of adding to the remembered words.
 ENCODE_RUN_BYTES = 3 << 20
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_REMEMBERED_BYTES = 7 << 20
+_REMEMBERED_BYTES = 32 << 20
+_SLOT_BITS = 22
+_WORDS_PER_LOOKUP = 1 << 15
 _WORDS_PER_CALL = 256
 _BYTES_PER_CALL = 1 << 16
 
 # The bytes with which a control or white-space character can start in UTF-8.
 _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# Line feeds and punctuation, which never share a token with a letter before them.
+_MARKS = b"\n!\"'()*,-./:;?[]"
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -96,7 +104,7 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, definition: str, narrow_type: np.dtype) -> None:
         super().__init__(definition, narrow_type)
-        self._known = pa.array([], pa.large_string()), pa.array([], pa.binary())
+        self._memory = _WordMemory()
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
@@ -112,17 +120,22 @@ class _WordEncoder(_TextEncoder):
         added = self._tokenizer.get_added_tokens_decoder().values()
         return ~np.isin(np.arange(256), [*_SPACE_LEADS, *(token.content.encode()[0] for token in added)])
 
+    @cached_property
+    def _is_mark(self) -> bytes:
+        """For each byte, whether it is a mark that no added token contains."""
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values()).encode()
+        return bytes(byte in _MARKS and byte not in added for byte in range(256))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         bounds, data = _contents(texts)
         is_cut = self._word_starts(data)
+        is_cut[self._mark_cuts(data)] = True
+        # White space that ends a text does not lead the first word of the next one.
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        known_words, known_ids = self._known
-        coded = pa.concat_arrays([known_words, _sliced(texts.type, pa.py_buffer(data), cuts)]).dictionary_encode()
-        word_ids = pa.concat_arrays([known_ids, self._encode_words(coded.dictionary[len(known_words) :])])
-        if coded.dictionary.nbytes <= _REMEMBERED_BYTES:
-            self._known = coded.dictionary, word_ids
-        id_bounds, ids = _contents(word_ids.cast(pa.large_binary()).take(coded.indices[len(known_words) :]))
+        words = _sliced(texts.type, pa.py_buffer(data), cuts)
+        id_bounds, ids = _contents(self._memory.ids_of(words, self._encode_words))
         return ids.view(self._narrow_type), id_bounds[np.searchsorted(cuts, bounds)] // self._narrow_type.itemsize
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
@@ -131,6 +144,13 @@ class _WordEncoder(_TextEncoder):
         starts[spaces] = self._starts_word[data[spaces + 1]]
         return starts
 
+    def _mark_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Cuts that free a word from the marks around it, so that it is not a new word beside each of them."""
+        marks = 1 + np.flatnonzero(np.frombuffer(data[1:-1].tobytes().translate(self._is_mark), bool))
+        # The last line feed before a word is a token by itself.
+        feeds = marks[(data[marks] == ord("\n")) & self._starts_word[data[marks + 1]]]
+        return np.concatenate([marks[_IS_LETTER[data[marks - 1]]], feeds, feeds + 1])
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Words that may follow each other share a call, and their bytes tell the ids apart."""
         bounds, data = _contents(words)
@@ -141,6 +161,71 @@ class _WordEncoder(_TextEncoder):
         return binary_column(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
 
 
+class _WordMemory:
+    """The ids of recent words. A lookup's work does not grow with their number, and unused words make room.
+
+    A word's hash picks a slot, which names the last word stored with it. The two words are then compared
+    whole, so a shared slot costs another call to the tokenizer but never gives wrong ids.
+    """
+
+    def __init__(self) -> None:
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._clear()
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """Each word's ids as a large binary. `encode` gets the distinct words that are not remembered."""
+        numbers = np.empty(len(words), np.int32)
+        for first in range(0, len(words), _WORDS_PER_LOOKUP):
+            some = slice(first, first + _WORDS_PER_LOOKUP)
+            numbers[some] = self._find(words[some])
+        if len(unknown := np.flatnonzero(numbers == 0)):
+            new = words.take(unknown).dictionary_encode()
+            numbers[unknown] = len(self._words) + new.indices.to_numpy()
+            self._add(new.dictionary, encode(new.dictionary))
+        ids = self._ids.take(numbers)
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._make_room()
+        return ids
+
+    def _clear(self) -> None:
+        # Number 0 is the empty word, and stands for every unknown one.
+        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+        self._used = np.zeros(1, bool)
+        self._slots.fill(0)
+
+    def _find(self, words: pa.Array) -> np.ndarray:
+        numbers = self._slots.take(_slots_of(words))
+        numbers *= pc.equal(self._words.take(numbers), words).to_numpy(zero_copy_only=False)
+        self._used[numbers] = True
+        return numbers
+
+    def _add(self, words: pa.Array, ids: pa.Array) -> None:
+        self._slots[_slots_of(words)] = len(self._words) + np.arange(len(words))
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids.cast(pa.large_binary())])
+        self._used = np.pad(self._used, (0, len(words)))
+
+    def _make_room(self) -> None:
+        """Keep the words that were met again since they were stored, as many as fill half the room."""
+        words, ids = self._words, self._ids
+        used = 1 + np.flatnonzero(self._used[1:])
+        sizes = sum(pc.binary_length(values).to_numpy()[used] + 8 for values in (words, ids))
+        kept = used[np.cumsum(sizes) <= _REMEMBERED_BYTES // 2]
+        self._clear()
+        self._add(words.take(kept), ids.take(kept))
+
+
+def _slots_of(words: pa.Array) -> np.ndarray:
+    """A hash of each word's length and of its first and last eight bytes."""
+    bounds, data = _contents(words)
+    lengths = np.diff(bounds).view(np.uint64)
+    eight_before = np.ndarray(len(data) + 9, "<u8", np.pad(data, 8), strides=1)
+    foreign_bits = 64 - 8 * np.minimum(lengths, 8)
+    first, last = eight_before[bounds[:-1] + 8] << foreign_bits, eight_before[bounds[1:]] >> foreign_bits
+    mixed = first * 0x9E3779B97F4A7C15 + last * 0xBF58476D1CE4E5B9 + lengths * 0x94D049BB133111EB
+    return (mixed >> (64 - _SLOT_BITS)).view(np.int64)
+
+
 def _encodes_words_alone(definition: dict) -> bool:
     """Whether this is a plain byte-level BPE, whose tokens never reach from one word into the next."""
     split, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]

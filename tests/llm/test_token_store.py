@@ -38,6 +38,17 @@ def test_small_numbers_take_less_room_and_bounds_are_checked():
         Codes(words).at([100_000])
 
 
+def test_ranges_of_a_long_code_start_and_end_anywhere():
+    values = skewed_numbers(2, 600_001, 20)
+    codes = Codes(encode(values))
+    assert np.array_equal(codes.between(0, len(values)), values)
+    for start, length in itertools.product([*range(9), 511, len(values) - 17], range(18)):
+        assert codes.between(start, start + length).tolist() == values[start : start + length].tolist()
+    for start, end in (-1, 5), (5, len(values) + 1):
+        with pytest.raises(IndexError):
+            codes.between(start, end)
+
+
 def test_odd_rows_come_back_in_order_from_many_files(spark, vocabulary, ids_of, tmp_path):
     texts = [*ODD_TEXTS, prose(1, 40_000), *(prose(seed, seed) for seed in range(100))]
     rows = [(-(2**63), "first"), *enumerate(texts, -3), (2**63 - 1, "twice"), (2**63 - 1, "twice")]

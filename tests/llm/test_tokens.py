@@ -4,10 +4,12 @@ import itertools
 import os
 
 import pyarrow as pa
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
+from linkloom.llm import tokens
 from linkloom.llm.tokens import Vocabulary
 
 FRAGMENTS = [" ", " ", " ", "\n", "\t", " ", " ", "\x1c", "a", "the", "'s", "é", "😀", "7", ".", "<|endoftext|>"]
@@ -29,3 +31,55 @@ def test_other_kinds_of_tokenizer_get_whole_texts(spark):
     path, texts = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), ["Hello  big\nWorld", ""]
     expected = [[*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 70_000] for text in texts]
     assert encoded(Vocabulary.load(spark, path, end_id=70_000), texts) == expected
+
+
+@pytest.fixture
+def tokenized(monkeypatch):
+    """Collects the texts that reach the tokenizer."""
+    seen, encode = [], tokens._TextEncoder.encode
+
+    def recording(self, texts):
+        seen.extend(texts.to_pylist())
+        return encode(self, texts)
+
+    monkeypatch.setattr(tokens._TextEncoder, "encode", recording)
+    return seen
+
+
+def test_a_known_word_is_not_tokenized_again_beside_a_mark(spark, ids_of, tokenized):
+    vocabulary, text = Vocabulary.load(spark), "Rivers flow, flow; flow!\nRivers flow\n\nRivers flow"
+    encoded(vocabulary, ["Rivers flow"])
+    tokenized.clear()
+    assert encoded(vocabulary, [text]) == [ids_of(text)]
+    assert not any(char.isalpha() for char in "".join(tokenized))
+
+
+def test_a_full_memory_learns_common_words_and_forgets_rare_ones(spark, ids_of, tokenized, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 4000)
+    vocabulary = Vocabulary.load(spark)
+    for run in range(60):
+        text = "".join(f" rare{run}x{number}y" for number in range(20)) + " latecomer" * (run >= 20)
+        assert encoded(vocabulary, [text]) == [ids_of(text)]
+    encoded(vocabulary, [" rare0x0y"])
+    assert "".join(tokenized).count("latecomer") <= 2
+    assert "".join(tokenized).count("rare0x0y") == 2
+
+
+@pytest.mark.parametrize("room", [0, 200, 1 << 20])
+def test_words_that_differ_only_in_the_middle_keep_their_own_ids(spark, ids_of, monkeypatch, room):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", room)
+    vocabulary, texts = Vocabulary.load(spark), [f" samestart{middle}sameending" for middle in "abc\0"]
+    for some in (texts, texts[:1], [""], texts[::-1], texts[1:]):
+        assert encoded(vocabulary, some) == [ids_of(text) for text in some]
+
+
+@pytest.mark.parametrize("added", [[], ["s.s", "\n\n"], [AddedToken("s", single_word=True), "<s'>"]])
+def test_cuts_at_marks_change_no_id(spark, tmp_path, added):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.add_tokens(added)
+    tokenizer.save(f"{tmp_path}/tokenizer.json")
+    vocabulary = Vocabulary.load(spark, f"{tmp_path}/tokenizer.json")
+    parts = [" ", "\n", "\u2003", "s", "é", "7", ".", "'", "<s'>"]
+    texts = ["".join(some) for some in itertools.product(parts, repeat=5)]
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 0] for text in texts]
+    assert encoded(vocabulary, texts) == expected
